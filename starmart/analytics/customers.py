@@ -25,7 +25,7 @@ def purchases(sales: DataFrame, before: date | None = None) -> DataFrame:
 
 
 def with_sales_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each account with its ``sale_rows`` and ``total_sold``, which are 0 and null without sales."""
+    """Each account with its ``sale_rows`` and ``total_sold``: 0 and null if it has no sales."""
     totals = sales.groupBy("cust_id").agg(
         F.count("*").alias("sale_rows"), exact_sum("amount_sold").alias("total_sold")
     )
@@ -91,7 +91,7 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For each month's first-time buyers, how many buy again in each later month, and for how much."""
+    """For each month's first-time buyers, how many buy in each later month, and for how much."""
     month, cohort = F.col("month"), F.col("cohort_month")
     active, size = F.col("active_customers"), F.col("cohort_size")
     months_since = (F.year(month) - F.year(cohort)) * 12 + F.month(month) - F.month(cohort)
@@ -103,7 +103,8 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .groupBy(cohort, months_since.cast("long").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), exact_sum("sold").alias("total_sold"))
         .withColumn("cohort_size", F.max(active).over(Window.partitionBy(cohort)))
-        .select(cohort, "months_since", size, active, (active / size).alias("retention"), "total_sold")
+        .withColumn("retention", active / size)
+        .select(cohort, "months_since", size, active, "retention", "total_sold")
     )
 
 
@@ -115,7 +116,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     """
     keys = F.array_compact(F.array(email_key("cust_email"), phone_key("cust_phone")))
     contacts = customers.select("cust_id", F.explode(keys).alias("contact"))
-    holders = contacts.groupBy("contact").agg(F.min("cust_id").alias("first"), F.count("*").alias("n"))
+    first = F.min("cust_id").alias("first")
+    holders = contacts.groupBy("contact").agg(first, F.count("*").alias("n"))
     shared = holders.where(F.col("n") > 1)
     links = lookup(contacts, shared, "contact", "inner").select("cust_id", "first")
     clusters = connected_components(customers.select("cust_id"), links)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
@@ -11,8 +11,8 @@ from starmart.operators.joins import lookup
 
 # A sketch keeps at most 2**14 hashes, which gives a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
-# A percentile's position is off by at most one row in this many.
-PERCENTILE_ACCURACY = 10_000
+# A quantile sketch keeps about three times this many amounts. Positions are off by some 0.04%.
+QUANTILE_SKETCH_SIZE = 8192
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -32,7 +32,7 @@ def buyer_sketches(sales: DataFrame) -> DataFrame:
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
-    """Estimated buyers per channel by month, year and all time, from the monthly summaries alone."""
+    """Estimated buyers per channel by month, year and all time, from the summaries alone."""
     level = F.when(F.grouping("month") == 0, "month").when(F.grouping("year") == 0, "year")
     groupings = [["channel_id", "month"], ["channel_id", "year"], ["channel_id"]]
     buyers = F.theta_sketch_estimate(F.theta_union_agg("buyers", SKETCH_LOG_SIZE))
@@ -50,15 +50,24 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def amount_percentiles(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The median and upper percentiles of sale amounts per category and year."""
+    """The median and upper percentiles of sale amounts per category and year.
+
+    Amounts are sketched as whole cents, so each estimate is, to the last digit, one that occurs.
+    """
     amounts = sales.select("prod_id", "time_id", "amount_sold").dropna()
-    found = F.percentile_approx("amount_sold", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    cents = (F.col("amount_sold") * 100).cast("long")
+    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
+
+    def amount_at(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))
+        return (found.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
     return (
         lookup(amounts, products.select("prod_id", "prod_category"), "prod_id", "inner")
         .groupBy("prod_category", F.year("time_id").cast("long").alias("sale_year"))
         .agg(
             F.count("*").alias("sale_rows"),
-            *(found[index].alias(name) for index, name in enumerate(PERCENTILES)),
+            *(amount_at(share).alias(name) for name, share in PERCENTILES.items()),
         )
     )
 

@@ -10,7 +10,7 @@ from starmart.storage.lake import SNAPSHOT_DATE
 
 
 def regional_cart_value(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Carts, lines and revenue by the user's country and state, which are null for unknown users."""
+    """Carts, lines and revenue by the user's country and state, both null for unknown users."""
     regions = one_row_per(users.select("user_id", "country", "state"), "user_id")
     priced = orders.dropna(subset=["cart_id", "total", "discounted_total"])
     carts = priced.groupBy("cart_id", "user_id").agg(

@@ -46,6 +46,11 @@ def sales_below_min_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.below_minimum_price(folder.sales(), folder.sales("products"))
 
 
+def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns with the day on which their customer last bought the product, if ever."""
+    return revenue.matched_returns(DataFolder(spark, data_dir).sales())
+
+
 def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity bought in each category responds to price cuts."""
     folder = DataFolder(spark, data_dir)

@@ -8,6 +8,8 @@ from starmart.functions.money import MONEY_TOTAL, exact_sum
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import running_totals
 
+MEASURES = ("quantity_sold", "amount_sold")
+TIME_LEVELS = ("all", "year", "quarter", "month")
 PERIOD_COLUMNS = ("calendar_year", "calendar_quarter_number", "calendar_month_number")
 # The share of revenue, in percent, at which classes A and B end.
 CLASS_A_PCT, CLASS_B_PCT = 80, 95
@@ -18,34 +20,67 @@ def _dated_amounts(sales: DataFrame) -> DataFrame:
     return sales.where("prod_id IS NOT NULL AND time_id IS NOT NULL AND amount_sold IS NOT NULL")
 
 
+def _units_sold(sales: DataFrame) -> DataFrame:
+    return sales.where("quantity_sold > 0").select("prod_id", "channel_id", *MEASURES)
+
+
 def calendar_rollup(sales: DataFrame, times: DataFrame, channels: DataFrame) -> DataFrame:
     """Rows, exact distinct buyers and revenue by month, quarter, year and all time.
 
-    Each ``time_level`` comes per channel class and across ``all_channels``. Sales are reduced to
-    one row per buyer, month and class before they are multiplied by the eight groupings.
+    Each ``time_level`` comes per channel class and across ``all_channels``. Counting distinct
+    buyers in eight groupings would shuffle the sales eight times over. Each buyer's first row in a
+    period is marked instead. Marks add up, so subtotals come from one row per month and class.
     """
-    groups = [*PERIOD_COLUMNS, "channel_class"]
+    groups, depths = [*PERIOD_COLUMNS, "channel_class"], range(len(TIME_LEVELS))
+    sales = sales.select("time_id", "channel_id", "cust_id", "amount_sold")
     dated = lookup(sales, times.select("time_id", *PERIOD_COLUMNS), "time_id", "inner")
     classes = channels.select("channel_id", "channel_class")
-    per_buyer = (
+    scopes = {"overall": ["cust_id"], "in_class": ["cust_id", "channel_class"]}
+    first_rows = {
+        f"{scope}_{depth}": F.count_if(F.isnotnull("cust_id") & (F.col(scope) <= depth))
+        for scope in scopes
+        for depth in depths
+    }
+    finest = (
         lookup(dated, classes, "channel_id", "inner", keys_like=sales)
         .groupBy(*groups, "cust_id")
         .agg(F.count("*").alias("rows"), F.sum("amount_sold").alias("sold"))
+        .withColumns({scope: _widest_new_period(buyer) for scope, buyer in scopes.items()})
+        .groupBy(groups)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("sold").alias("sold"),
+            *(count.alias(name) for name, count in first_rows.items()),
+        )
     )
-    periods = [list(PERIOD_COLUMNS[:depth]) for depth in range(len(PERIOD_COLUMNS) + 1)]
+
+    periods = [list(PERIOD_COLUMNS[:depth]) for depth in depths]
     groupings = periods + [[*period, "channel_class"] for period in periods]
-    year, quarter, month = (F.grouping(name) == 0 for name in PERIOD_COLUMNS)
-    level = F.when(month, "month").when(quarter, "quarter").when(year, "year").otherwise("all")
-    totals = per_buyer.groupingSets(groupings, *groups).agg(
-        level.alias("time_level"),
-        (F.grouping("channel_class") == 1).alias("all_channels"),
+    own_depth = sum(1 - F.grouping(name) for name in PERIOD_COLUMNS)
+    all_channels = F.grouping("channel_class") == 1
+    overall, in_class = (F.array(*(F.sum(f"{scope}_{d}") for d in depths)) for scope in scopes)
+    totals = finest.groupingSets(groupings, *groups).agg(
+        F.lit(list(TIME_LEVELS))[own_depth].alias("time_level"),
+        all_channels.alias("all_channels"),
         F.sum("rows").alias("sale_rows"),
-        F.count_distinct("cust_id").alias("buyers"),
+        F.when(all_channels, overall).otherwise(in_class)[own_depth].alias("buyers"),
         exact_sum("sold").alias("total_sold"),
     )
     return totals.select("time_level", "all_channels", *groups, "sale_rows", "buyers", "total_sold")
 
 
+def _widest_new_period(buyer: list[str]) -> Column:
+    """The index in ``TIME_LEVELS`` of the widest period in which a row is its buyer's first.
+
+    The window holds at most one row per month and class, however much the buyer bought.
+    """
+    in_order = Window.partitionBy(buyer).orderBy(*PERIOD_COLUMNS)
+    widest = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, name in enumerate(PERIOD_COLUMNS, start=1):
+        widest = widest.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth)
+    return widest
+
+
 def year_over_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's monthly revenue beside that of twelve months before, and the growth."""
     month = month_of("time_id").alias("sale_month")
@@ -108,7 +143,7 @@ def category_leaders(sales: DataFrame, products: DataFrame, count: int = 10) ->
 
 
 def abc_classes(sales: DataFrame) -> DataFrame:
-    """Products with positive revenue, ranked and classed by the share of those ranked before them."""
+    """Products with positive revenue, ranked and classed by the share of those ahead of them."""
     total, so_far, overall = F.col("total_sold"), F.col("sold"), F.col("sold_overall")
     per_product = sales.where(F.col("prod_id").isNotNull()).groupBy("prod_id")
     earners = per_product.agg(exact_sum("amount_sold").alias("total_sold")).where(total > 0)
@@ -131,7 +166,7 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 def below_minimum_price(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each product and channel that sold under the minimum price, with the revenue given away."""
     minimums = products.select("prod_id", "prod_min_price").dropna()
-    checked = sales.where((F.col("quantity_sold") > 0) & F.col("amount_sold").isNotNull())
+    checked = _units_sold(sales).where(F.col("amount_sold").isNotNull())
     gap = F.col("quantity_sold") * F.col("prod_min_price") - F.col("amount_sold")
     return (
         lookup(checked, minimums, "prod_id", "inner")
@@ -145,6 +180,26 @@ def below_minimum_price(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def matched_returns(sales: DataFrame) -> DataFrame:
+    """Each customer's returns per product and day, with the day they last bought that product.
+
+    A return without any purchase before it has no such day and is worth a look. The window runs
+    over daily sums, so it stays short even for a walk-in account.
+    """
+    amount, day = F.col("amount_sold"), F.col("return_date")
+    so_far = Window.partitionBy("cust_id", "prod_id").orderBy(day)
+    return (
+        _dated_amounts(sales)
+        .where(F.col("cust_id").isNotNull())
+        .groupBy("cust_id", "prod_id", F.to_date("time_id").alias("return_date"))
+        .agg(exact_sum(F.when(amount < 0, -amount)).alias("refunded"), F.max(amount).alias("most"))
+        .withColumn("purchase_date", F.max(F.when(F.col("most") > 0, day)).over(so_far))
+        .where(F.col("refunded").isNotNull())
+        .withColumn("days_kept", F.datediff(day, "purchase_date").cast("long"))
+        .drop("most")
+    )
+
+
 def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of paid over list price.
 
@@ -157,7 +212,7 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     x, y = F.log(amount / quantity / list_price), F.log(quantity)
     listed = products.where("prod_list_price > 0")
     listed = listed.select("prod_id", "prod_category", "prod_list_price")
-    priced = lookup(sales.where("quantity_sold > 0 AND amount_sold > 0"), listed, "prod_id", "inner")
+    priced = lookup(_units_sold(sales).where("amount_sold > 0"), listed, "prod_id", "inner")
     slope = F.when(F.var_pop(x) >= MIN_PRICE_VARIANCE, F.covar_pop(x, y) / F.var_pop(x))
     return priced.groupBy("prod_category").agg(
         F.count("*").alias("sale_rows"),

@@ -29,19 +29,17 @@ def phone_key(phone: Column | str) -> Column:
     return F.when(is_real, digits)
 
 
-def unaccented(text: Column | str) -> Column:
-    """Text in lower case and without accents, whether they were composed or not."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(plain, r"\p{M}", "")
-
-
 def name_key(name: Column | str) -> Column:
-    """Only the unaccented letters and digits of a name; null if it has none."""
-    return F.nullif(F.regexp_replace(unaccented(name), r"[^\p{L}\p{N}]", ""), F.lit(""))
+    """Only the letters and digits of a name, in lower case and unaccented; null if it has none."""
+    lower = F.lower(name)
+    unaccented = F.translate(lower, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.when(F.octet_length(name) == F.length(name), lower).otherwise(unaccented)
+    return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
-def distinct_words(text: Column | str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(unaccented(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+def words_of(text: Column | str) -> Column:
+    """The runs of letters and digits in a text, in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def near_spellings(word: Column) -> Column:

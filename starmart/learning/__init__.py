@@ -1 +1 @@
-"""Models learned from the facts: segments, lapse scores, forecasts, offers, categories and links."""
+"""Learned models: segments, lapse scores, forecasts, offers, categories and customer links."""

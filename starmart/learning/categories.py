@@ -1,16 +1,17 @@
-"""Product categories predicted from names and descriptions, by cross-validated naive Bayes."""
+"""Product categories predicted from names and descriptions.
+
+The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, 2003), which copes well with
+categories of very different sizes, such as a real one and its stray spellings.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import distinct_words
+from starmart.functions.text import words_of
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
 FOLDS = 10
-# Words added to every category's size, so that a stray spelling of a category does not win on the
-# few words of its one product.
-PRIOR_WORDS = 200
 
 
 def _outside_each_fold(amount: Column) -> Column:
@@ -23,43 +24,24 @@ def fill_categories(products: DataFrame) -> DataFrame:
     """Each product's own category, a ``predicted_category``, and the one to use of the two.
 
     Products are dealt into folds by id, and each is predicted from the other folds' labels only. A
-    label therefore never explains itself, and agreement with it measures the model fairly. Naive
-    Bayes is a table of counts, so all folds' models come out of one aggregation.
+    label therefore never explains itself, and agreement with it measures the model fairly. A
+    product without any known word gets the commonest category.
     """
-    fold, category = F.col("fold"), F.col("prod_category")
-    texts = materialize(
-        products.select(
-            "prod_id",
-            category,
-            F.pmod(F.xxhash64("prod_id"), FOLDS).cast("int").alias("fold"),
-            distinct_words(F.concat_ws(" ", "prod_name", "prod_desc")).alias("words"),
-        )
-    )
-    words = texts.select("prod_id", category, fold, F.explode("words").alias("word"))
-    sizes = (
-        texts.where(category.isNotNull())
-        .groupBy(category)
-        .agg(
-            _outside_each_fold(F.lit(1)).alias("category_products"),
-            _outside_each_fold(F.size("words")).alias("category_words"),
-        )
-    )
-    weights = materialize(_word_weights(words, sizes))
+    category = F.col("prod_category")
+    fold = F.pmod(F.xxhash64("prod_id"), FOLDS).cast("int").alias("fold")
+    words = words_of(F.concat_ws(" ", "prod_name", "prod_desc")).alias("words")
+    texts = materialize(products.select("prod_id", category, fold, words))
 
-    weight = F.col("weights")[fold]
-    prior = F.log(F.col("category_products")[fold])
-    # Fixed-point sums give the same winner in whatever order the words arrive.
-    evidence = (
-        lookup(words.drop(category), weights, "word", "inner")
-        .where(weight > 0)
-        .groupBy("prod_id", category)
-        .agg((F.sum(weight.cast("decimal(8,6)")) + F.max(prior)).alias("score"))
+    labelled = texts.where(category.isNotNull()).groupBy(category)
+    counts = labelled.agg(_outside_each_fold(F.lit(1)).alias("products"))
+    # One row per fold, and so fit to broadcast.
+    commonest = (
+        counts.select(category, F.posexplode("products").alias("fold", "products"))
+        .where(F.col("products") > 0)
+        .groupBy("fold")
+        .agg(F.max(F.struct("products", category)).alias("commonest"))
     )
-    best = evidence.groupBy("prod_id").agg(F.max(F.struct("score", category)).alias("best"))
-
-    per_fold = sizes.select(category, F.posexplode("category_products").alias("fold", "products"))
-    commonest = per_fold.where("products > 0").groupBy(fold)
-    commonest = commonest.agg(F.max(F.struct("products", category)).alias("commonest"))
+    best = _scores(texts).groupBy("prod_id").agg(F.max(F.struct("score", category)).alias("best"))
     predicted = F.coalesce("best.prod_category", "commonest.prod_category")
     return (
         texts.join(best, "prod_id", "left")
@@ -73,23 +55,39 @@ def fill_categories(products: DataFrame) -> DataFrame:
     )
 
 
-def _word_weights(words: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per word and category, for each fold, how much the word speaks for the category.
+def _scores(texts: DataFrame) -> DataFrame:
+    """A ``score`` for each product and each category that shares a word with it."""
+    length = F.size("words").alias("length")
+    words = texts.select("prod_id", "fold", length, F.explode("words").alias("word"))
+    weight, cost = F.col("weights")[F.col("fold")], F.col("costs")[F.col("fold")]
+    # Fixed-point sums give the same winner in whatever order the words arrive.
+    score = F.sum(weight.cast("decimal(8,6)")) - F.max(cost * F.col("length"))
+    return (
+        lookup(words, materialize(_model(texts)), "word", "inner")
+        .where(weight > 0)
+        .groupBy("prod_id", "prod_category")
+        .agg(score.alias("score"))
+    )
 
-    A category's word frequencies are smoothed with those of all texts, which need no labels. A word
-    that a category lacks then weighs nothing and needs no row.
+
+def _model(texts: DataFrame) -> DataFrame:
+    """Per word and category that has it: the word's ``weights``, and the category's ``costs``.
+
+    A word weighs more the rarer it is outside the category, and a larger category costs more per
+    word of text. Both hold one value per fold, so all folds come out of the same aggregations.
     """
-    all_words = words.select(F.count("*")).scalar()
-    usual = words.groupBy("word").count().select("word", (F.col("count") / all_words).alias("usual"))
-    labelled = words.dropna(subset="prod_category").groupBy("word", "prod_category")
-    counts = labelled.agg(_outside_each_fold(F.lit(1)).alias("uses"))
-
-    def weight(uses: Column, size: Column) -> Column:
-        return F.log1p(uses / (size + PRIOR_WORDS) / F.col("usual"))
-
-    return lookup(counts.join(usual, "word"), sizes, "prod_category", keys_like=words).select(
-        "word",
-        "prod_category",
-        "category_products",
-        F.zip_with("uses", "category_words", weight).alias("weights"),
+    words = texts.select("prod_category", "fold", F.explode("words").alias("word"))
+    vocabulary = words.select(F.count_distinct("word")).scalar()
+    labelled, uses = words.dropna(subset="prod_category"), _outside_each_fold(F.lit(1))
+
+    def log_ratio(overall: Column | str, within: str, smoothing: Column | int) -> Column:
+        return F.zip_with(overall, within, lambda n, k: F.log1p(k / (n - k + smoothing)))
+
+    sizes = labelled.groupBy("prod_category").agg(uses.alias("within"))
+    sizes = sizes.withColumns({"overall": labelled.select(uses).scalar(), "vocabulary": vocabulary})
+    costs = log_ratio("overall", "within", F.col("vocabulary")).alias("costs")
+    counts = labelled.groupBy("word", "prod_category").agg(uses.alias("within"))
+    weights = counts.join(labelled.groupBy("word").agg(uses.alias("overall")), "word").select(
+        "word", "prod_category", log_ratio("overall", "within", 1).alias("weights")
     )
+    return lookup(weights, sizes.select("prod_category", costs), "prod_category", keys_like=texts)

@@ -22,12 +22,12 @@ SEASON_YEARS = 5
 def forecast_channels(sales: DataFrame, channels: DataFrame, start: date, days: int) -> DataFrame:
     """For each channel that sold before ``start`` and each of ``days`` from then on, three figures.
 
-    ``forecast_sold`` is learned from sales before ``start`` only. ``baseline_sold`` repeats the last
-    week before it, and ``actual_sold`` is what was sold.
+    ``forecast_sold`` is learned from earlier sales only. ``baseline_sold`` repeats the last
+    week before ``start``, and ``actual_sold`` is what was sold.
     """
     day, sold = F.col("day"), F.col("sold")
     known = sales.where(F.col("time_id") < timestamp(midnight(start + timedelta(days))))
-    per_day = known.groupBy("channel_id", F.datediff(F.to_date("time_id"), F.lit(start)).alias("day"))
+    per_day = known.groupBy("channel_id", F.datediff("time_id", F.lit(start)).alias("day"))
     revenue = per_day.agg(or_zero(exact_sum("amount_sold")).alias("sold"))
     revenue = materialize(revenue.join(channels, "channel_id", "semi"))
 

@@ -24,8 +24,10 @@ MIN_MISSPELT_LENGTH = 4
 
 @dataclass(frozen=True)
 class Rule:
-    """Attributes that must be ``equal``, one that may be ``misspelt`` by a letter, and one that
-    must be ``unknown`` on at least one side, since known values that differ speak against a link.
+    """Attributes that must be ``equal``, and at most one that is forgiven in one of three ways.
+
+    It may be ``misspelt`` by a letter. It may be ``unknown`` on at least one side. Or it may have
+    ``changed``, provided that all accounts with the key agree on it and so are one person.
     """
 
     name: str
@@ -33,6 +35,7 @@ class Rule:
     equal: tuple[str, ...]
     misspelt: str | None = None
     unknown: str | None = None
+    changed: str | None = None
 
 
 # Strongest first. The score ranks the rules; it is not a probability.
@@ -45,6 +48,7 @@ RULES = (
     Rule("city_unknown", 0.8, ("first", "last", "born"), unknown="city"),
     Rule("first_name_unknown", 0.75, ("last", "born", "city"), unknown="first"),
     Rule("last_name_unknown", 0.7, ("first", "born", "city"), unknown="last"),
+    Rule("moved", 0.6, ("first", "last", "born"), changed="city"),
 )
 
 
@@ -72,7 +76,7 @@ def _profiles(people: DataFrame) -> DataFrame:
 
 
 def _match_keys(profiles: DataFrame) -> DataFrame:
-    """For each profile and rule it can serve: the ``key``, and whether it ``lacks`` the unknown."""
+    """Each profile's keys by rule, with whether it ``lacks`` and what may have ``changed``."""
 
     def keys(index: int, rule: Rule) -> Column:
         spellings = F.array(F.lit(""))
@@ -82,62 +86,64 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
             applies &= F.length(rule.misspelt) >= MIN_MISSPELT_LENGTH
         hashes = F.transform(spellings, lambda spelling: F.xxhash64(*rule.equal, spelling))
         lacks = F.isnull(rule.unknown) if rule.unknown else F.lit(True)
-        entry = F.struct(F.lit(index).alias("rule"), lacks.alias("lacks"), hashes.alias("keys"))
-        return F.when(applies, entry)
+        changed = F.xxhash64(rule.changed) if rule.changed else F.lit(None).cast("long")
+        fields = {"rule": F.lit(index), "lacks": lacks, "changed": changed, "keys": hashes}
+        return F.when(applies, F.struct(*(value.alias(name) for name, value in fields.items())))
 
     by_rule = profiles.select("id", F.inline(F.array(*(keys(*rule) for rule in enumerate(RULES)))))
-    return by_rule.select("id", "rule", "lacks", F.explode("keys").alias("key"))
+    return by_rule.withColumn("key", F.explode("keys")).drop("keys")
 
 
 def link_users(user_history: DataFrame, customers: DataFrame) -> DataFrame:
-    """One-to-one links of ``user_id`` and ``cust_id``, with their ``match_rule`` and its score.
+    """At most one ``cust_id`` per ``user_id``, with the ``match_rule`` that found it and its score.
 
-    A user takes the account found by the strongest rule, the least id among equals. If several
-    users take the same account, the one with the strongest rule, then the least id, keeps it.
+    A user takes the account found by the strongest rule, the least id among equals. Several users
+    may take the same account, as people register more than once.
     """
     accounts = _match_keys(_account_profiles(customers)).groupBy("rule", "key")
     accounts = accounts.agg(
         F.min("id").alias("any_account"),
         F.min(F.when(F.col("lacks"), F.col("id"))).alias("lacking_account"),
+        F.min("changed").eqNullSafe(F.max("changed")).alias("is_one_person"),
     )
     account = F.when(F.col("lacks"), F.col("any_account")).otherwise(F.col("lacking_account"))
     found = (
         lookup(_match_keys(_user_profiles(user_history)), accounts, ["rule", "key"], "inner")
+        .where("is_one_person")
         .select(F.col("id").alias("user_id"), "rule", account.alias("cust_id"))
         .dropna()
     )
     chosen = found.groupBy("user_id").agg(F.min(F.struct("rule", "cust_id")).alias("best"))
-    kept = chosen.groupBy("best.cust_id").agg(F.min(F.struct("best.rule", "user_id")).alias("link"))
-    rule = F.col("link.rule")
-    return kept.select(
-        "link.user_id",
-        "cust_id",
+    rule = F.col("best.rule")
+    return chosen.select(
+        "user_id",
+        "best.cust_id",
         F.lit([each.name for each in RULES])[rule].alias("match_rule"),
         F.lit([each.score for each in RULES])[rule].alias("match_score"),
     )
 
 
 def unified_customers(user_history: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per person, with their id in either source or both, and the link's rule and score.
+    """One row per shop user, with their account if one was found, and one per remaining account.
 
-    Names and year of birth come from the account where it has them. The place comes from the shop,
-    which tracks moves.
+    Rows of the same person share a ``person_key``. Names and year of birth come from the account
+    where it has them. The place comes from the shop, which tracks moves.
     """
     users = newest_row_per(user_history, "user_id")
-    linked = users.join(link_users(user_history, customers), "user_id", "left")
-    is_linked = F.col("cust_id").isNotNull()
-    people = customers.join(linked.where(is_linked), "cust_id", "left").unionByName(
-        linked.where(~is_linked), allowMissingColumns=True
-    )
+    linked = materialize(users.join(link_users(user_history, customers), "user_id", "left"))
+    remaining = customers.join(linked.select("cust_id").distinct(), "cust_id", "anti")
+    people = lookup(linked, customers, "cust_id").unionByName(remaining, allowMissingColumns=True)
 
     def first_filled(*names: str) -> Column:
         return F.coalesce(*(F.nullif(name, F.lit("")) for name in names))
 
-    known_to = F.when(~is_linked, "shop").when(F.isnull("user_id"), "sales").otherwise("both")
+    person = F.coalesce(F.concat(F.lit("sales-"), "cust_id"), F.concat(F.lit("shop-"), "user_id"))
+    known_to = F.when(F.isnull("cust_id"), "shop").when(F.isnull("user_id"), "sales")
     return people.select(
+        person.alias("person_key"),
         "user_id",
         "cust_id",
-        known_to.alias("known_to"),
+        known_to.otherwise("both").alias("known_to"),
         "match_rule",
         "match_score",
         first_filled("cust_first_name", "first_name").alias("first_name"),

@@ -47,6 +47,6 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_source_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per person across the shop's users and the sales database's customers."""
+    """The shop's users and the sales database's customers as one dimension, linked by person."""
     folder = DataFolder(spark, data_dir)
     return unified_customers(folder.shop_history("users"), folder.sales("customers"))

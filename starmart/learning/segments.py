@@ -22,16 +22,19 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5) -> DataF
     """
     buyers = materialize(rfm_measures(sales, as_of))
     logs = [F.log1p(F.col(name).cast("double")) for name in MEASURES]
-    moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not any(spread for _, spread in moments):
+    segments = min(segments, buyers.select(*logs).distinct().count())
+    if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
 
+    moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     for seed in SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+        learner = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=0.005)
+        model = learner.fit(points)
         if all(model.summary.clusterSizes):
             break
 

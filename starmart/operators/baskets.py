@@ -36,7 +36,8 @@ def _meet(left: DataFrame, left_member: str, right: DataFrame, right_member: str
     """Join two frames on ``basket``, cutting each basket into ``tiles`` by ``tiles`` parts."""
     tiles = F.col("tiles")
     left = left.withColumn("x", _own_part(left_member, tiles)).withColumn("y", _every_part(tiles))
-    right = right.withColumn("y", _own_part(right_member, tiles)).withColumn("x", _every_part(tiles))
+    right = right.withColumn("x", _every_part(tiles))
+    right = right.withColumn("y", _own_part(right_member, tiles))
     return left.join(right.drop("tiles"), ["basket", "x", "y"])
 
 
@@ -131,7 +132,7 @@ def basket_pagerank(
     damping: float = 0.85,
     links_per_slice: int = LINKS_PER_SLICE,
 ) -> DataFrame:
-    """The PageRank ``score`` of each item that has a neighbour, pairs weighing their shared baskets.
+    """The PageRank ``score`` of each item with a neighbour. A pair weighs its shared baskets.
 
     No pair is formed. An item puts one share of its score into each of its baskets and takes out
     what the others put in, so an iteration is linear in the rows of ``items``. Those rows are
@@ -151,14 +152,14 @@ def basket_pagerank(
 
     by_item = laid_out(lookup(links, nodes, "item"), "item", "basket", item_slices)
     by_basket = laid_out(links, "basket", "item", basket_slices)
-    share = F.col("score") / weight
+    share = (F.col("score") / weight).alias("share")
     new_score = (1 - damping) / node_count + damping * F.sum("pool")
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     try:
         for _ in range(iterations):
-            put_in = scores.select("item", _every_part(item_slices).alias("slice"), share.alias("in"))
+            put_in = scores.select("item", _every_part(item_slices).alias("slice"), share)
             pools = by_item.join(put_in, ["item", "slice"]).groupBy("basket")
-            pools = pools.agg(F.sum("in").alias("pool"), F.count("*").alias("size"))
+            pools = pools.agg(F.sum("share").alias("pool"), F.count("*").alias("size"))
             offered = pools.select("basket", _every_part(basket_slices).alias("slice"), "pool")
             taken_out = by_basket.join(offered, ["basket", "slice"]).select("item", "pool")
             own_part = scores.select("item", (-degree * share).alias("pool"), degree, weight)

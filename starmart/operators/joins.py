@@ -9,6 +9,8 @@ from starmart.operators.frames import shuffle_partitions
 
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
+# Salts are hashed to partitions, and only several for each make the collisions even out.
+SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -31,10 +33,11 @@ def lookup(
     the columns of ``rows`` first and in their order.
 
     If either side is small the join is left to Spark. Otherwise a sample names the keys that hold a
-    notable share of ``rows``, null included. Their rows are salted by the input partition they come
-    from, which a retried task reproduces, and their rows in ``table`` are copied once per salt. The
-    sample only decides where rows are joined, never whether. If ``rows`` is costly to compute, pass
-    a cheaper frame with the same spread of keys as ``keys_like``.
+    notable share of ``rows``, null included. Their rows are salted, and their rows in ``table``
+    copied once per salt. The sample only decides where rows are joined, never whether.
+
+    The salt hashes all columns, so select those needed first. If ``rows`` is costly to compute,
+    pass a cheaper frame with the same spread of keys as ``keys_like``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"unsupported kind of lookup: {how}")
@@ -52,10 +55,18 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: DataFrame
 ) -> DataFrame:
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    sample = probe.sample(HOT_KEY_SAMPLE, seed=0).select(fingerprint.alias("key"))
-    is_hot = fingerprint.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
-    salts = shuffle_partitions(rows)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    is_hot = fingerprint.isin(_hot_values(probe.select(fingerprint.alias("value"))))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    # A retried task draws the same salts, and the partition id also parts identical rows.
+    salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def _hot_values(values: DataFrame) -> list[int]:
+    """The values with a notable share of a sample. There are at most 1 / HOT_KEY_SHARE of them."""
+    counts = values.sample(HOT_KEY_SAMPLE, seed=0).rollup("value").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE) + 1))
+    sampled = largest.pop(None, 0)
+    return [value for value, count in largest.items() if count > max(1, sampled * HOT_KEY_SHARE)]

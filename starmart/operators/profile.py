@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
+from starmart.functions.text import name_key
 from starmart.operators.frames import labelled, union_all
+from starmart.operators.joins import lookup
 from starmart.storage.lake import SNAPSHOT_DATE
 
 
@@ -78,6 +80,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """Values that differ from a commoner one only in case, blanks, punctuation or accents.
+
+    Each comes with its ``row_count`` and its ``usual_spelling``, the least among equally common.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
+    keyed = counts.withColumn("key", name_key(column))
+    commonest = F.min(F.struct(-F.col("row_count"), column))[column].alias("usual_spelling")
+    compared = lookup(keyed, keyed.groupBy("key").agg(commonest), "key", "inner")
+    return compared.where(F.col(column) != F.col("usual_spelling")).drop("key")
+
+
 def _as_text(value: Column, stored_as: DataType) -> Column:
     """A value as text, a timestamp without its fraction of a second."""
     text = value.cast("string")

@@ -33,5 +33,5 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    lifted = {name: F.zeroifnull(name) + F.sum(value).over(so_far) for name, value in totals.items()}
+    lifted = {name: F.zeroifnull(name) + F.sum(totals[name]).over(so_far) for name in totals}
     return sliced.join(F.broadcast(offsets), _SLICE).withColumns(lifted).drop(_SLICE)

@@ -40,7 +40,7 @@ def newest_row_per(history: DataFrame, key: str) -> DataFrame:
     return one_row_per(date_first, key).select(history.columns)
 
 
-def _with_neighbour_dates(rows: DataFrame, history: DataFrame) -> DataFrame:
+def with_neighbour_dates(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add the table's ``previous_date`` and ``next_date`` around each row's ``snapshot_date``."""
     return rows.join(F.broadcast(_timeline(history)), SNAPSHOT_DATE)
 
@@ -68,11 +68,11 @@ def change_feed(history: DataFrame, key: str) -> DataFrame:
     by_date = Window.partitionBy(key).orderBy(SNAPSHOT_DATE)
     now, earlier = F.col("now"), F.col("earlier")
     was_listed = F.lag(SNAPSHOT_DATE).over(by_date) == F.col("previous_date")
-    stays_listed = F.lead(SNAPSHOT_DATE).over(by_date).eqNullSafe(F.col("next_date"))
+    stays = F.lead(SNAPSHOT_DATE).over(by_date).eqNullSafe(F.col("next_date"))
     compared = (
-        _with_neighbour_dates(one_row_per(history, key, SNAPSHOT_DATE), history)
+        with_neighbour_dates(one_row_per(history, key, SNAPSHOT_DATE), history)
         .withColumn("now", F.struct(*values))
-        .withColumns({"earlier": F.when(was_listed, F.lag(now).over(by_date)), "stays": stays_listed})
+        .withColumns({"earlier": F.when(was_listed, F.lag(now).over(by_date)), "stays": stays})
     )
 
     def change(kind: str, day: str, before: Column, after: Column) -> Column:
@@ -104,7 +104,7 @@ def versions_of(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
     was_listed = F.lag(SNAPSHOT_DATE).over(by_date) == F.col("previous_date")
     starts = F.when(was_listed & (F.lag(values).over(by_date) == values), 0).otherwise(1)
     return (
-        _with_neighbour_dates(one_row_per(history, key, SNAPSHOT_DATE), history)
+        with_neighbour_dates(one_row_per(history, key, SNAPSHOT_DATE), history)
         .withColumn("starts", starts)
         .withColumn("version", F.sum("starts").over(by_date))
         .groupBy(key, "version", *tracked)
@@ -130,7 +130,7 @@ def merge_versions(
     arrived = one_row_per(snapshot, key).select(key, F.struct(*tracked).alias("arrived"))
     is_open = F.col("valid_to").isNull()
     is_last = F.col("version").eqNullSafe(F.max("version").over(Window.partitionBy(key)))
-    goes_on = F.col("version").isNotNull() & is_open & F.struct(*tracked).eqNullSafe(F.col("arrived"))
+    goes_on = F.isnotnull("version") & is_open & F.struct(*tracked).eqNullSafe(F.col("arrived"))
     kept = F.struct(
         "version",
         *tracked,
@@ -198,11 +198,12 @@ def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, day: str) -> Dat
     next_listed = F.lead(number).over(Window.partitionBy(key).orderBy(number))
     until = F.coalesce(next_listed - 1, timeline.select(F.max(number)).scalar())
     carried = (
-        _with_neighbour_dates(history.dropna(subset=key), history)
+        with_neighbour_dates(history.dropna(subset=key), history)
         .withColumn("_until", until)
         .select(*history.columns, F.explode(F.sequence(number, "_until")).alias("snapshot_number"))
     )
 
     capped_day = F.when(F.col(day).isNotNull(), F.least(F.col(day), latest_date(history)))
+    # The broadcast side has one row per day from the first snapshot to the last.
     numbered = rows.withColumn("_day", capped_day).join(F.broadcast(in_force), "_day", "left")
     return lookup(numbered, carried, [key, "snapshot_number"]).drop("_day", "snapshot_number")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starmart.operators.frames import labelled, union_all
 from starmart.operators.profile import row_counts
 from starmart.plans.steps import for_each
+from starmart.storage.files import MissingDataError
 from starmart.storage.state import RunLog
 from starmart.storage.warehouse import FactTable, Warehouse
 
@@ -62,8 +63,11 @@ def load_star(
 def audit(warehouse: Warehouse) -> DataFrame:
     """Every stored table of ``staging`` and ``main`` with its ``row_count``."""
     schemas = {"staging": warehouse.staging, "main": warehouse.main}
-    return union_all(
+    counts = [
         labelled(row_counts({table: schema.table(table)}), schema_name=name)
         for name, schema in schemas.items()
         for table in schema.table_names()
-    )
+    ]
+    if not counts:
+        raise MissingDataError(f"nothing has been loaded into {warehouse.name}")
+    return union_all(counts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
 from starmart.functions.money import exact_sum
+from starmart.operators.repeat import row_checksum
 from starmart.plans.sales.extract import SALES
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.versioned import VersionedTable
@@ -21,7 +22,7 @@ def compact_facts(lake: Lake, compacted: VersionedTable) -> None:
     landed = lake.batches(SALES.facts)
 
     def totals(rows: DataFrame) -> Row:
-        checksum = F.sum(F.xxhash64(*landed.columns).cast("decimal(38,0)"))
+        checksum = F.sum(row_checksum(landed.columns))
         return rows.agg(F.count("*"), exact_sum("amount_sold"), checksum).first()
 
     def confirm(written: DataFrame) -> None:
@@ -36,7 +37,7 @@ def compact_facts(lake: Lake, compacted: VersionedTable) -> None:
 
 
 def compaction_summary(compacted: VersionedTable) -> DataFrame:
-    """Per month: its rows and revenue, the batches they came from and the files now holding them."""
+    """Per month: its rows and revenue, the batches they came from and the files they are in."""
     rows = compacted.read()
     per_file = rows.groupBy(SALE_MONTH, BATCH, F.col("_metadata.file_path").alias("file")).agg(
         F.count("*").alias("rows"), F.sum("amount_sold").alias("sold")

@@ -52,7 +52,7 @@ def extract_log(workspace: Workspace) -> RunLog:
 
 
 def extent(facts: DataFrame) -> DataFrame:
-    """One row with the ``row_count`` of the facts and their greatest time, the ``high_watermark``."""
+    """The ``row_count`` of the facts and their greatest time, the ``high_watermark``."""
     greatest = F.max(SALES.time_column).cast("timestamp_ntz")
     return facts.agg(F.count("*").alias("row_count"), greatest.alias("high_watermark"))
 

@@ -1,4 +1,4 @@
-"""Sales that are committed after the watermark has passed their time: measuring and loading them."""
+"""Measuring and loading sales that are committed after the watermark has passed their time."""
 
 from datetime import date, datetime, timedelta
 
@@ -25,8 +25,8 @@ def first_run_date(committed_at: str) -> Column:
     return F.date_add(F.to_date(since_run), 1)
 
 
-def lost_rows(sales: DataFrame) -> DataFrame:
-    """What a daily strict-watermark load leaves behind, per run and ``reason``.
+def lost_sales(sales: DataFrame) -> DataFrame:
+    """The sales that a daily strict-watermark load leaves behind, with their run and ``reason``.
 
     A run's watermark is the greatest time of all earlier runs. The runs are one row per day, which
     one window and a broadcast can hold, so the sales are read twice but never shuffled.
@@ -41,12 +41,36 @@ def lost_rows(sales: DataFrame) -> DataFrame:
         .when(time == watermark, "equal_time")
         .when(time < watermark, "late")
     )
+    compared = by_run.join(F.broadcast(watermarks.dropna()), "run_date")
+    return compared.withColumn("reason", reason).dropna(subset="reason")
+
+
+def losses_per_run(sales: DataFrame) -> DataFrame:
+    """The number and amount of lost sales per run and reason."""
+    losses = lost_sales(sales).groupBy("run_date", "reason", "watermark")
+    amount = exact_sum("amount_sold").alias("lost_amount")
+    return losses.agg(F.count("*").alias("lost_rows"), amount)
+
+
+def lookback_coverage(sales: DataFrame) -> DataFrame:
+    """For each length of lookback that gains anything, the lost sales it would recover.
+
+    Sales without a time are beyond any lookback, so the share may stay below 1. The windows hold
+    one row per length in days.
+    """
+    days = F.col("lookback_days")
+    needed = lost_sales(sales).groupBy(F.datediff("watermark", "time_id").alias("lookback_days"))
+    up_to = Window.orderBy(days.asc_nulls_last())
+    every = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        by_run.join(F.broadcast(watermarks.dropna()), "run_date")
-        .withColumn("reason", reason)
-        .dropna(subset="reason")
-        .groupBy("run_date", "reason", "watermark")
-        .agg(F.count("*").alias("lost_rows"), exact_sum("amount_sold").alias("lost_amount"))
+        needed.agg(F.count("*").alias("rows"), exact_sum("amount_sold").alias("sold"))
+        .select(
+            days.cast("long"),
+            F.sum("rows").over(up_to).alias("recovered_rows"),
+            F.sum("sold").over(up_to).alias("recovered_amount"),
+            (F.sum("rows").over(up_to) / F.sum("rows").over(every)).alias("recovered_share"),
+        )
+        .where(days.isNotNull())
     )
 
 
@@ -71,7 +95,8 @@ def repair_facts(source: DataFrame, workspace: Workspace) -> DataFrame:
     """
     facts, lake = SALES.fact_table(workspace.warehouse), workspace.lake
     name = f"repair-{len(lake.batch_names(REPAIRS)) + 1:06}"
-    lake.write_batch(REPAIRS, missing_rows(source, facts.read()), name)
+    missing = missing_rows(source, facts.read(), F.to_date(SALES.time_column))
+    lake.write_batch(REPAIRS, missing, name)
     repair = lake.batch(REPAIRS, name)
     if not repair.isEmpty():
         facts.append(repair)

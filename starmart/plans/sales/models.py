@@ -75,7 +75,7 @@ def staged(table: str, rows: DataFrame) -> DataFrame:
 def create_staging_views(staging: Schema, models: Schema) -> dict[str, DataFrame]:
     """Define ``stg_<table>`` over each staged table, and return the views by name."""
     return {
-        f"stg_{table}": models.create_view(f"stg_{table}", columns, staging.qualified(table))
+        f"stg_{table}": models.create_view(f"stg_{table}", columns, staging.relation(table))
         for table, columns in STAGED_COLUMNS.items()
     }
 

@@ -16,6 +16,7 @@ from starmart.plans.sales.extract import SALES
 from starmart.plans.sales.job import load_sales, run_sales_job
 from starmart.sources.database import DatabaseAsOf
 from starmart.sources.tables import DataFolder
+from starmart.storage.files import Location
 from starmart.storage.partitioned import PartitionedTable
 from starmart.storage.workspace import Workspace
 
@@ -121,15 +122,26 @@ def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extent(DataFolder(spark, data_dir).sales())
 
 
-def watermark_state(
-    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = EXTRACT_RUNS
-) -> DataFrame:
-    """Extract the facts at each of ``runs``, and return the log of what each took."""
+def _facts_extracted(spark: SparkSession, data_dir: str, runs: Sequence[datetime]) -> Workspace:
     source = DataFolder(spark, data_dir).sales_database()
     workspace = Workspace.scratch(spark, "sales")
     for run_at in runs:
         extract.extract_facts(DatabaseAsOf(source, run_at), run_at, workspace)
-    return extract.extract_log(workspace).read()
+    return workspace
+
+
+def watermark_state(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = EXTRACT_RUNS
+) -> DataFrame:
+    """Extract the facts at each of ``runs``, and return the log of what each took."""
+    return extract.extract_log(_facts_extracted(spark, data_dir, runs)).read()
+
+
+def union_batches(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = BACKFILL_RUNS
+) -> DataFrame:
+    """Extract the facts at each of ``runs``, and read all the batches as one table."""
+    return extract.landed_facts(_facts_extracted(spark, data_dir, runs).lake)
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +191,7 @@ def sales_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the five staging views, and count the rows and filled values of each column."""
     folder, warehouse = DataFolder(spark, data_dir), Workspace.scratch(spark, "sales").warehouse
     for table in SALES.tables:
-        warehouse.staging.attach(table, folder.path_of(f"db_{table}"))
+        warehouse.staging.attach(table, Location(spark, folder.path_of(f"db_{table}")))
     views = models.create_staging_views(warehouse.staging, warehouse.models)
     return union_all(labelled(fill_counts(rows), view_name=name) for name, rows in views.items())
 
@@ -217,7 +229,12 @@ def sales_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a daily strict-watermark load loses, per run and reason."""
-    return late_rows.lost_rows(DataFolder(spark, data_dir).sales())
+    return late_rows.losses_per_run(DataFolder(spark, data_dir).sales())
+
+
+def lookback_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the lost sales each length of lookback would recover."""
+    return late_rows.lookback_coverage(DataFolder(spark, data_dir).sales())
 
 
 def sales_lookback_reload(

@@ -62,7 +62,8 @@ def all_reports(warehouse: Warehouse) -> DataFrame:
 
     def report(name: str, rows: DataFrame) -> DataFrame:
         label, *measures = rows.columns
-        return labelled(rows.select(rows[label].cast("string").alias("label"), *measures), report=name)
+        as_text = F.col(label).cast("string").alias("label")
+        return labelled(rows.select(as_text, *measures), report=name)
 
     unranked = report("product", best_products(sales, main.table("dim_products"))).unionByName(
         report("year", yearly_revenue(sales, main.table("dim_times")))

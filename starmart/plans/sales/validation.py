@@ -7,15 +7,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import fits_broadcast, lookup
 from starmart.plans.sales.models import DIMENSION_KEYS
 from starmart.plans.steps import for_each
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Schema
 
 VALID = "valid"
-# The flag for a key that each dimension lacks, in the order in which they decide a status.
-UNKNOWN_FLAGS = {
+# The status for a key that each dimension lacks, in the order in which they are tested.
+UNKNOWN_STATUS = {
     "products": "unknown_product",
     "customers": "unknown_customer",
     "times": "unknown_time",
@@ -28,42 +28,41 @@ def has_null_key() -> Column:
     return reduce(or_, (F.col(key).isNull() for key in DIMENSION_KEYS.values()))
 
 
-def flag_unknown_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the ``UNKNOWN_FLAGS``: whether each non-null key is absent from its dimension.
+def unknown_keys(sales: DataFrame, dimension: DataFrame, key: str, *groups: str) -> DataFrame:
+    """The non-null keys that ``dimension`` lacks, with their ``count`` of sales per ``groups``."""
+    return sales.dropna(subset=key).groupBy(key, *groups).count().join(dimension, key, "anti")
 
-    The unknown keys are found first, from one column each. They are normally few enough to be
-    broadcast even where the dimension is not, which spares the sales a shuffle per dimension.
-    """
 
-    def unknown_keys(table: str) -> DataFrame:
-        key = DIMENSION_KEYS[table]
-        unknown = sales.select(key).dropna().distinct().join(dimensions[table], key, "anti")
-        return materialize(unknown).withColumn(UNKNOWN_FLAGS[table], F.lit(True))
+def with_status(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each sale with the first fault found in it as its ``status``, or ``valid``.
 
-    flagged = sales
-    for table, unknown in for_each(sales.sparkSession, unknown_keys, UNKNOWN_FLAGS).items():
-        flagged = lookup(flagged, unknown, DIMENSION_KEYS[table], keys_like=sales)
-    return flagged.fillna(False, list(UNKNOWN_FLAGS.values()))
+    The unknown keys are found first, from one column each. They are normally few enough to be
+    broadcast even where the dimension is not, which spares the sales a shuffle per dimension. If
+    they are not, the result is stored, so that it is cheap to read again either way.
+    """
 
+    def find(table: str) -> DataFrame:
+        return materialize(unknown_keys(sales, dimensions[table], DIMENSION_KEYS[table]))
 
-def with_status(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Each sale with the first fault found in it as its ``status``, or ``valid``."""
-    status = F.when(has_null_key(), "null_key")
-    for flag in UNKNOWN_FLAGS.values():
-        status = status.when(F.col(flag), flag)
+    unknown = for_each(sales.sparkSession, find, UNKNOWN_STATUS)
+    flagged, status = sales, F.when(has_null_key(), "null_key")
+    for table, fault in UNKNOWN_STATUS.items():
+        key = DIMENSION_KEYS[table]
+        flagged = lookup(flagged, unknown[table].toDF(key, fault), key, keys_like=sales)
+        status = status.when(F.isnotnull(fault), fault)
     status = status.when(F.isnull("quantity_sold") | F.isnull("amount_sold"), "null_measure")
-    flagged = flag_unknown_keys(sales, dimensions)
-    return flagged.select(*sales.columns, status.otherwise(VALID).alias("status"))
+    rated = flagged.select(*sales.columns, status.otherwise(VALID).alias("status"))
+    return rated if all(map(fits_broadcast, unknown.values())) else materialize(rated)
 
 
 def quarantine_invalid(
     sales: DataFrame, dimensions: Mapping[str, DataFrame], schema: Schema
 ) -> tuple[DataFrame, DataFrame]:
     """Store valid sales as ``sales_clean`` and the rest, with status, as ``sales_quarantine``."""
-    judged = with_status(sales, dimensions)
+    rated = with_status(sales, dimensions)
     tables = {
-        "sales_clean": judged.where(F.col("status") == VALID).drop("status"),
-        "sales_quarantine": judged.where(F.col("status") != VALID),
+        "sales_clean": rated.where(F.col("status") == VALID).drop("status"),
+        "sales_quarantine": rated.where(F.col("status") != VALID),
     }
     stored = for_each(schema.spark, lambda name: schema.replace(name, tables[name]), tables)
     return stored["sales_clean"], stored["sales_quarantine"]

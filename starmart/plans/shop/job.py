@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from starmart.plans.shop.extract import extract_shop
+from pyspark.sql import functions as F
+
+from starmart.plans.shop.extract import extract_shop, order_rows
 from starmart.plans.shop.load import load_shop, stage_shop
 from starmart.plans.shop.models import build_models
 from starmart.plans.steps import Retry, for_each
+from starmart.sources.pages import parse_pages
 from starmart.sources.rest import PageSource
 from starmart.storage.lake import Snapshots
 from starmart.storage.warehouse import Warehouse
@@ -17,13 +20,16 @@ from starmart.storage.workspace import Workspace
 def run_shop_job(source: PageSource, run_date: date, workspace: Workspace) -> None:
     """Extract the API's pages, load staging and the core star, and rebuild the models.
 
-    Every step replaces its own output or adds only what is new, so the job can be run again at will.
+    Every step replaces its own output or adds only what is new, so the job can be repeated at will.
     """
     if not isinstance(source, PageSource):
         raise ValueError(f"unknown source for the shop: {source!r}")
-    warehouse = workspace.warehouse
-    extract_shop(source.responses(), run_date, workspace.lake)
+    warehouse, responses = workspace.warehouse, source.responses()
+    extract_shop(responses, run_date, workspace.lake)
     load_shop(workspace.lake, run_date, warehouse)
+    if "orders" not in warehouse.staging.table_names():
+        # A shop that has yet to see its first order gets empty facts and marts.
+        warehouse.staging.replace("orders", order_rows(parse_pages(responses.where(F.lit(False)))))
     build_models(warehouse.staging, warehouse.models)
 
 

@@ -9,10 +9,10 @@ from starmart.functions.dates import with_day
 from starmart.functions.money import discount_pct
 from starmart.operators.checks import NotNull, Relationship, Unique
 from starmart.operators.frames import labelled, union_all
-from starmart.operators.profile import row_counts
+from starmart.operators.profile import row_counts, spelling_variants
 from starmart.operators.snapshots import change_feed
 from starmart.plans.loading import audit
-from starmart.plans.shop import api_audit, extract, merges, models
+from starmart.plans.shop import api_audit, extract, lake_audit, merges, models
 from starmart.plans.shop.job import run_shop_job
 from starmart.plans.shop.load import SHOP, load_shop, publish_shop, stage_shop
 from starmart.sources.calendar import calendar, calendar_covering
@@ -23,6 +23,7 @@ from starmart.storage.versioned import VersionedTable
 from starmart.storage.warehouse import FactTable, Schema
 from starmart.storage.workspace import Workspace
 
+EXTRACTED = ("products", "users", "orders")
 # The column by which the rows of each landed table are told apart.
 LANDED_KEYS = {"products": "product_id", "users": "user_id", "orders": "cart_id", "dates": "date"}
 
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 
 
 def _lake(spark: SparkSession, data_dir: str) -> Snapshots:
-    return DataFolder(spark, data_dir).shop_snapshots("products", "users", "orders")
+    return DataFolder(spark, data_dir).shop_snapshots(*EXTRACTED)
 
 
 def _latest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -171,7 +172,7 @@ def pending_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest snapshots to a separate warehouse twice, and measure what it then holds."""
+    """Publish the newest snapshots to a separate warehouse twice, and measure what it holds."""
     lake, target = _lake(spark, data_dir), Workspace.scratch(spark, "external").warehouse.staging
     publish_shop(lake, target)
     copied = publish_shop(lake, target)
@@ -223,7 +224,8 @@ def stg_shop_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the product dimension in full from the newest snapshot."""
-    return _stored("dim_products", models.dimension("products", _latest(spark, data_dir, "products")))
+    products = _latest(spark, data_dir, "products")
+    return _stored("dim_products", models.dimension("products", products))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +266,7 @@ def mart_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the mart of lines and revenue per day, and return it by date with undated lines last."""
+    """Rebuild the mart of lines and revenue per day, and return it by date, undated lines last."""
     mart = models.orders_daily(_order_facts(spark, data_dir), calendar(spark))
     return _stored("mart_orders_daily", mart).orderBy(F.asc_nulls_last("date"))
 
@@ -283,7 +285,8 @@ def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact lines without a cart."""
-    return NotNull("fct_orders", "cart_id").violations({"fct_orders": _order_facts(spark, data_dir)})
+    tables = {"fct_orders": _order_facts(spark, data_dir)}
+    return NotNull("fct_orders", "cart_id").violations(tables)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +318,27 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each table's newest snapshot lags behind the others, and how its size changed."""
+    folder = DataFolder(spark, data_dir)
+    return lake_audit.freshness({table: folder.shop_history(table) for table in EXTRACTED})
+
+
+def cart_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carts that each order snapshot added on time or late, edited or lost."""
+    return lake_audit.cart_drift(DataFolder(spark, data_dir).shop_history("orders"))
+
+
+def order_amount_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines whose amounts contradict each other."""
+    return lake_audit.amount_faults(stg_shop_orders(spark, data_dir))
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stray spelling that splits a category in the mart, with the usual spelling."""
+    return spelling_variants(stg_shop_products(spark, data_dir), "category")
+
+
 def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between successive product snapshots."""
     changes = change_feed(DataFolder(spark, data_dir).shop_history("products"), "product_id")

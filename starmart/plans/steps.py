@@ -25,7 +25,7 @@ def for_each(
     """
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+        running = {i: pool.submit(inheritable_thread_target(spark)(step), i) for i in items}
     return {item: future.result() for item, future in running.items()}
 
 

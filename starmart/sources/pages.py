@@ -48,7 +48,7 @@ def answered_body() -> Column:
 def parse_pages(responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TYPES)) -> DataFrame:
     """Add ``usable``, and for each of ``endpoints`` a column of that name with the page's records.
 
-    Responses of other endpoints are only judged. The ``body`` is kept only where it is unusable.
+    Responses of other endpoints only get ``usable``. Only unusable ones keep their ``body``.
     """
 
     def records(endpoint: str) -> Column:
@@ -60,8 +60,8 @@ def parse_pages(responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TY
     has_array = _own_array(parse_leniently(answered_body(), "variant"), "variant").isNotNull()
     usable = F.when(F.col("endpoint").isin(*endpoints), has_records).otherwise(has_array)
     parsed = responses.withColumns({endpoint: records(endpoint) for endpoint in endpoints})
-    judged = parsed.withColumn("usable", usable)
-    return judged.withColumn("body", F.when(~F.col("usable"), F.col("body")))
+    rated = parsed.withColumn("usable", usable)
+    return rated.withColumn("body", F.when(~F.col("usable"), F.col("body")))
 
 
 def outline_pages(responses: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def absolute(self) -> "Location":
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

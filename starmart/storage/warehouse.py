@@ -26,8 +26,9 @@ def identifier(name: str) -> str:
     return name
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _sql_path(location: Location) -> str:
+    """A location as a literal. The catalog would put a relative one under its own folder."""
+    return "'" + location.absolute().path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _finished_loads(folder: Location) -> list[int]:
@@ -42,7 +43,7 @@ class Schema:
         self.name = identifier(name)
         self.location = location
         self.spark = location.spark
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_sql_string(location.path)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_sql_path(location)}")
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{identifier(table)}"
@@ -50,30 +51,33 @@ class Schema:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of whatever ``table`` held, and return them as stored."""
         writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self.qualified(table), path=(self.location / table).path)
+        writer.saveAsTable(self.qualified(table), path=(self.location / table).absolute().path)
         return self.spark.table(self.qualified(table))
 
-    def attach(self, table: str, path: str) -> None:
+    def attach(self, table: str, data: Location) -> None:
         """Register existing Parquet data as ``table`` without copying it."""
-        self.spark.catalog.createTable(self.qualified(table), path=path, source="parquet")
+        self.spark.catalog.createTable(self.qualified(table), data.absolute().path, "parquet")
 
     def create_view(
         self, view: str, columns: Sequence[str], relation: str, condition: str = "true"
     ) -> DataFrame:
-        """Define ``view`` as SQL expressions over a qualified table. It stores no data."""
+        """Define ``view`` as SQL expressions over a ``relation``. It stores no data."""
         query = f"SELECT {', '.join(columns)} FROM {relation} WHERE {condition}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
         return self.spark.table(self.qualified(view))
 
     def table(self, table: str) -> DataFrame:
-        """A stored table or a view. One that was never written to its end is an error."""
+        return self.spark.table(self.relation(table))
+
+    def relation(self, table: str) -> str:
+        """The name by which SQL finds a table or view. One never fully written is an error."""
         if not self.spark.catalog.tableExists(self.qualified(table)):
             folder = self.location / table
             if folder.is_finished():
-                self.attach(table, folder.path)
+                self.attach(table, folder)
             else:
                 self.register_loads(table)
-        return self.spark.table(self.qualified(table))
+        return self.qualified(table)
 
     def table_names(self) -> list[str]:
         folders = {name: self.location / name for name in self.location.names()}
@@ -99,7 +103,7 @@ class Schema:
         if not known:
             self.spark.sql(
                 f"CREATE TABLE {name} ({loaded.schema.toDDL()}, {LOAD_ID} INT) USING parquet "
-                f"PARTITIONED BY ({LOAD_ID}) LOCATION {_sql_string(folder.path)}"
+                f"PARTITIONED BY ({LOAD_ID}) LOCATION {_sql_path(folder)}"
             )
         elif added := loaded.drop(*self.spark.table(name).columns).schema:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")

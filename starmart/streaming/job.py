@@ -1,6 +1,8 @@
 """What all streaming jobs share: a landing folder to read, stored progress, and a stored result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ def arrivals(
     spark: SparkSession, path: str, columns: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in or below ``path``, as a stream with the given columns."""
-    reader = spark.readStream.schema(columns)
-    return reader.options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True).parquet(path)
+    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -45,8 +47,9 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-def add_to_totals(totals: VersionedTable, sums: DataFrame, key: str, batch_id: int) -> None:
-    """Add one batch's sums per ``key`` to a small stored table, once even if it is replayed."""
-    parts = sums.unionByName(totals.read()) if totals.exists() else sums
-    added = [F.sum(name).alias(name) for name in sums.columns if name != key]
-    totals.write(parts.groupBy(key).agg(*added), batch_id)
+def added_up(parts: Sequence[DataFrame], key: str, stored: VersionedTable) -> DataFrame:
+    """The sums per ``key`` of a batch's ``parts``, added to the same columns of a small table."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if stored.exists():
+        rows = rows.unionByName(stored.read().select(rows.columns))
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.drop(key).columns))

@@ -1,8 +1,6 @@
 """Jobs over a stream of sales."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +10,11 @@ from pyspark.sql.types import StructType
 from starmart.functions.dates import month_of
 from starmart.functions.money import exact_sum
 from starmart.plans.sales.late_rows import first_run_date
-from starmart.plans.sales.validation import UNKNOWN_FLAGS, flag_unknown_keys, has_null_key
+from starmart.plans.sales.models import DIMENSION_KEYS
+from starmart.plans.sales.validation import UNKNOWN_STATUS, has_null_key, unknown_keys
 from starmart.storage.files import Location
 from starmart.storage.versioned import MergedTable, VersionedTable
-from starmart.streaming.job import StreamJob, add_to_totals
+from starmart.streaming.job import StreamJob, added_up
 
 SALE_COLUMNS = (
     "prod_id bigint, cust_id bigint, time_id timestamp_ntz, channel_id bigint, promo_id bigint, "
@@ -45,7 +44,8 @@ class SalesDedup(StreamJob):
     """
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(StructType.fromDDL(SALE_COLUMNS).names).writeStream.foreachBatch(self._add)
+        sales = stream.select(StructType.fromDDL(SALE_COLUMNS).names)
+        return sales.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         return self._stored().drop("sale_month", "batch_id")
@@ -55,12 +55,13 @@ class SalesDedup(StreamJob):
         return reader.parquet((self.root / "sales").path)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        new, table = batch.distinct(), self.root / "sales"
+        rows, table = batch.withColumn("batch_id", F.lit(batch_id)), self.root / "sales"
         if table.exists():
             earlier = self._stored_on_days_of(batch).where(F.col("batch_id") < batch_id)
-            is_same = reduce(and_, (new[name].eqNullSafe(earlier[name]) for name in new.columns))
-            new = new.join(earlier, is_same, "anti")
-        placed = new.withColumns({"sale_month": month_of("time_id"), "batch_id": F.lit(batch_id)})
+            rows = rows.unionByName(earlier.drop("sale_month"))
+        first_seen = rows.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
+        new = first_seen.where(F.col("batch_id") == batch_id)
+        placed = new.withColumn("sale_month", month_of("time_id"))
         writer = placed.hint("rebalance", "sale_month").write.partitionBy("sale_month", "batch_id")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
 
@@ -108,7 +109,7 @@ class ChannelDailyRevenue(StreamJob):
 
 
 class QualityMonitor(StreamJob):
-    """Per day of arrival: sales with null keys, with unknown keys, and those that missed their run."""
+    """Per day of arrival: sales with null keys, with unknown keys, and too late for their run."""
 
     def __init__(self, root: Location, dimensions: Mapping[str, DataFrame]):
         super().__init__(root)
@@ -123,24 +124,28 @@ class QualityMonitor(StreamJob):
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         is_late = first_run_date("committed_at") > F.date_add(F.to_date("time_id"), 1)
-        counts = (
-            flag_unknown_keys(batch, self._dimensions)
-            .groupBy(F.to_date("committed_at").alias("commit_date"))
-            .agg(
-                F.count("*").alias("sale_rows"),
-                F.count_if(has_null_key()).alias("null_keys"),
-                *(F.count_if(flag).alias(f"{flag}s") for flag in UNKNOWN_FLAGS.values()),
-                F.count_if(is_late).alias("late_rows"),
-            )
+        arrived = batch.withColumn("commit_date", F.to_date("committed_at"))
+
+        def unknown(table: str) -> DataFrame:
+            dimension, key = self._dimensions[table], DIMENSION_KEYS[table]
+            counts = unknown_keys(arrived, dimension, key, "commit_date")
+            return counts.select("commit_date", F.col("count").alias(f"{UNKNOWN_STATUS[table]}s"))
+
+        own = arrived.groupBy("commit_date").agg(
+            F.count("*").alias("sale_rows"),
+            F.count_if(has_null_key()).alias("null_keys"),
+            *(F.lit(0).alias(f"{status}s") for status in UNKNOWN_STATUS.values()),
+            F.count_if(is_late).alias("late_rows"),
         )
-        add_to_totals(self._counts, counts, "commit_date", batch_id)
+        parts = [own, *map(unknown, UNKNOWN_STATUS)]
+        self._counts.write(added_up(parts, "commit_date", self._counts), batch_id)
 
 
 def merge_spells(spells: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
     """Join each customer's spells that overlap or lie at most ``quiet_days`` apart.
 
     Spells that start in the same stretch of ``quiet_days`` always belong together and are summed
-    first. The window then holds about a dozen rows per customer and year, even for a walk-in account.
+    first. The window then holds about a dozen rows a year, even for a walk-in account.
     """
 
     def combined(rows: DataFrame, part: str) -> DataFrame:
@@ -164,7 +169,7 @@ def merge_spells(spells: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
 
 
 class BuyingSpells(StreamJob):
-    """Each customer's spells of activity. A late sale may join two of them, however old they are."""
+    """Each customer's spells of activity. A late sale may join two of them, however old."""
 
     def __init__(self, root: Location):
         super().__init__(root)

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.snapshots import newest_row_per
 from starmart.plans.shop.extract import QUARANTINE, cart_lines
-from starmart.plans.shop.models import category_mart, category_sums
+from starmart.plans.shop.models import DISCOUNT_PARTS, category_sums, with_mean_discount
 from starmart.sources.pages import counted_pages, parse_pages, unusable_responses
 from starmart.storage.files import Location
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.versioned import MergedTable, VersionedTable
-from starmart.streaming.job import StreamJob, add_to_totals
+from starmart.streaming.job import StreamJob, added_up
 
 USER_COLUMNS = (
     "user_id bigint, first_name string, last_name string, age bigint, gender string, "
@@ -65,7 +65,7 @@ class CartLines(StreamJob):
 
 
 class UserDimension(StreamJob):
-    """One row per user from their newest snapshot. An older one arriving late overwrites nothing."""
+    """One row per user from their newest snapshot. An older one arriving late changes nothing."""
 
     def __init__(self, root: Location):
         super().__init__(root)
@@ -81,18 +81,19 @@ class UserDimension(StreamJob):
 
 
 class CategoryMart(StreamJob):
-    """Revenue by category. The mean discount is kept as a sum and a count, which batches add to."""
+    """Revenue by category. Beside the mean discount it keeps the sum and count to add to."""
 
     def __init__(self, root: Location, products: DataFrame):
         super().__init__(root)
         self._products = products
-        self._sums = VersionedTable(root / "mart_revenue_by_category")
+        self._mart = VersionedTable(root / "mart_revenue_by_category")
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return category_mart(self._sums.read())
+        return self._mart.read().drop(*DISCOUNT_PARTS)
 
     def _add(self, lines: DataFrame, batch_id: int) -> None:
-        add_to_totals(self._sums, category_sums(lines, self._products), "category", batch_id)
+        sums = added_up([category_sums(lines, self._products)], "category", self._mart)
+        self._mart.write(with_mean_discount(sums), batch_id)
