@@ -1,6 +1,7 @@
 """Run the shop's and the sales database's jobs, whole or step by step, and single queries."""
 
 import argparse
+import difflib
 import inspect
 import json
 import logging
@@ -27,10 +28,10 @@ from starmart.plans.shop.job import Target, build_warehouses, run_shop_job
 from starmart.plans.shop.load import load_shop, publish_shop
 from starmart.plans.shop.models import build_models, check_models
 from starmart.session import build_session
-from starmart.sources.addresses import open_database, open_pages
+from starmart.sources.addresses import UnknownSourceError, open_database, open_pages
 from starmart.sources.database import Database, DatabaseAsOf
 from starmart.sources.rest import PageSource
-from starmart.storage.files import Location
+from starmart.storage.files import Location, MissingDataError
 from starmart.storage.jdbc import JdbcSchema
 from starmart.storage.versioned import VersionedTable
 from starmart.storage.warehouse import Warehouse
@@ -154,8 +155,8 @@ class SalesSteps(Steps):
         compact_facts(self._workspace.lake, VersionedTable(self._workspace.home / "sales_by_month"))
 
     def _source(self) -> Database:
-        address, split_by = self._required("source"), {SALES.facts: self._args.split_by}
-        options = self._jdbc_options()
+        address, options = self._required("source"), self._jdbc_options()
+        split_by = {"products": "prod_id", "customers": "cust_id", SALES.facts: self._args.split_by}
         return open_database(self._spark, address, self._args.schema, options, split_by)
 
 
@@ -182,8 +183,16 @@ def _add_source_command(commands, name: str, steps: type[Steps]) -> argparse.Arg
     return command
 
 
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    queries = named_queries()
+    if name not in queries:
+        closest = difflib.get_close_matches(name, queries, n=1, cutoff=0)[0]
+        raise argparse.ArgumentTypeError(f"there is no {name}; did you mean {closest}?")
+    return queries[name]
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    result = named_queries()[args.query](spark, args.data_dir)
+    result = args.query(spark, args.data_dir)
     return result.write.parquet(args.out) if args.out else result
 
 
@@ -203,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="one query over a data folder")
     query.set_defaults(execute=_run_query)
-    query.add_argument("query", choices=named_queries(), metavar="name", help="see 'queries'")
+    query.add_argument("query", type=_query_named, help="a name that 'starmart queries' lists")
     query.add_argument("data_dir")
     query.add_argument("--out", help="new folder for the whole result, as Parquet")
 
@@ -218,7 +227,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {query.__doc__}")
         return 0
     logging.basicConfig(level=logging.WARNING)
-    outcome = args.execute(build_session(), args)
+    try:
+        outcome = args.execute(build_session(), args)
+    except (MissingDataError, UnknownSourceError) as error:
+        raise SystemExit(f"starmart: {error}") from error
     if isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS, truncate=40)
         return 0

@@ -9,7 +9,7 @@ catalog at a cost that is linear in its size.
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import shuffle_partitions
@@ -135,38 +135,45 @@ def basket_pagerank(
     """The PageRank ``score`` of each item with a neighbour. A pair weighs its shared baskets.
 
     No pair is formed. An item puts one share of its score into each of its baskets and takes out
-    what the others put in, so an iteration is linear in the rows of ``items``. Those rows are
-    partitioned once per direction, heavy items and baskets in several slices, and only scores move.
+    what the others put in, so an iteration is linear in the rows of ``items``. Items and baskets
+    with more than ``links_per_slice`` of those rows are handled in several slices.
     """
-    size, degree, weight = F.col("size"), F.col("degree"), F.col("weight")
-    item_slices, basket_slices = F.ceil(degree / links_per_slice), F.ceil(size / links_per_slice)
+    size, item_slices = F.col("size"), F.ceil(F.col("degree") / links_per_slice)
+    extent = F.count("*").alias("degree"), F.sum(size - 1).alias("weight")
     links = materialize(lookup(items, _sizes(items).where(size > 1), "basket", "inner"))
-    nodes = links.groupBy("item").agg(F.count("*").alias("degree"), F.sum(size - 1).alias("weight"))
-    nodes = materialize(nodes)
-    node_count = max(nodes.count(), 1)
-
-    def laid_out(rows: DataFrame, key: str, member: str, slices: Column) -> DataFrame:
-        sliced = rows.select(key, _own_part(member, slices).alias("slice"), member)
-        placed = sliced.repartition(shuffle_partitions(rows), key, "slice")
-        return placed.sortWithinPartitions(key, "slice").persist(StorageLevel.MEMORY_AND_DISK)
-
-    by_item = laid_out(lookup(links, nodes, "item"), "item", "basket", item_slices)
-    by_basket = laid_out(links, "basket", "item", basket_slices)
-    share = (F.col("score") / weight).alias("share")
-    new_score = (1 - damping) / node_count + damping * F.sum("pool")
+    nodes = materialize(links.groupBy("item").agg(*extent, F.max(size).alias("size")))
+    node_count, largest = nodes.agg(F.count("*"), F.max(size)).first()
+    if not node_count:
+        return nodes.select("item", F.lit(0.0).alias("score"))
+
+    sliced = lookup(links, nodes.drop("size"), "item")
+    by_item = (
+        sliced.select(*links.columns, _own_part("basket", item_slices).alias("slice"))
+        .repartition(shuffle_partitions(links), "item", "slice")
+        .sortWithinPartitions("item", "slice")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    share = (F.col("score") / F.col("weight")).alias("share")
+    score = (1 - damping) / node_count + damping * F.sum(F.col("pool") - F.col("share"))
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     try:
         for _ in range(iterations):
-            put_in = scores.select("item", _every_part(item_slices).alias("slice"), share)
-            pools = by_item.join(put_in, ["item", "slice"]).groupBy("basket")
-            pools = pools.agg(F.sum("share").alias("pool"), F.count("*").alias("size"))
-            offered = pools.select("basket", _every_part(basket_slices).alias("slice"), "pool")
-            taken_out = by_basket.join(offered, ["basket", "slice"]).select("item", "pool")
-            own_part = scores.select("item", (-degree * share).alias("pool"), degree, weight)
-            flows = taken_out.unionByName(own_part, allowMissingColumns=True).groupBy("item")
-            kept = F.max(degree).alias("degree"), F.max(weight).alias("weight")
-            scores = materialize(flows.agg(*kept, new_score.alias("score")))
+            shares = scores.select("item", _every_part(item_slices).alias("slice"), share)
+            put_in = by_item.join(shares, ["item", "slice"])
+            pooled = _with_pools(put_in, links_per_slice, largest)
+            scores = materialize(pooled.groupBy("item").agg(*extent, score.alias("score")))
     finally:
         by_item.unpersist()
-        by_basket.unpersist()
     return scores.select("item", "score")
+
+
+def _with_pools(links: DataFrame, links_per_slice: int, largest: int) -> DataFrame:
+    """Add to each link the sum of the shares in its basket, as ``pool``."""
+    fits, slices = F.col("size") <= links_per_slice, F.ceil(F.col("size") / links_per_slice)
+    pooled = links.where(fits).withColumn("pool", F.sum("share").over(Window.partitionBy("basket")))
+    if largest <= links_per_slice:
+        return pooled
+    large = links.where(~fits).withColumn("slice", _own_part("item", slices))
+    pools = large.groupBy("basket", "size").agg(F.sum("share").alias("pool"))
+    pools = pools.select("basket", _every_part(slices).alias("slice"), "pool")
+    return pooled.unionByName(large.join(pools, ["basket", "slice"]))

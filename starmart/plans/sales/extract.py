@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
 from starmart.plans.loading import Star
-from starmart.plans.steps import for_each
+from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.database import Database
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.state import RunLog, file_stamp
@@ -80,6 +80,8 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
             return LandedFacts(None, 0, before, before)
     lake.write_batch(SALES.facts, rows, name)
     count, after = extent(lake.batch(SALES.facts, name)).first()
+    if after:
+        lake.record_last_time(SALES.facts, name, after)
     return LandedFacts(name, count, before, after or before)
 
 
@@ -105,16 +107,20 @@ def extract_facts(
     return landed
 
 
-def extract_sales(
-    source: Database, run_at: datetime, workspace: Workspace, from_midnight: bool = False
-) -> LandedFacts:
+def extract_sales(source: Database, run_at: datetime, workspace: Workspace) -> None:
     """Land the four dimensions and the new facts, with all their columns."""
-    land_dimensions(source, run_at.date(), workspace.lake)
-    return extract_facts(source, run_at, workspace, from_midnight)
+    side_by_side(
+        workspace.spark,
+        lambda: land_dimensions(source, run_at.date(), workspace.lake),
+        lambda: extract_facts(source, run_at, workspace),
+    )
 
 
-def landed_facts(lake: Lake) -> DataFrame:
-    """The facts of all batches. Rows that a batch read again from midnight are left out."""
+def landed_facts(lake: Lake, loaded_until: datetime | None = None) -> DataFrame:
+    """The facts of all batches, or of those that may reach past ``loaded_until``.
+
+    Rows that a batch read again from midnight are left out.
+    """
     start = F.to_timestamp_ntz(BATCH, F.lit(_DELTA_NAME_PATTERN))
     is_own = F.when(F.col(BATCH).startswith(_DELTA_PREFIX), F.col(SALES.time_column) > start)
-    return lake.batches(SALES.facts).where(is_own.otherwise(True)).drop(BATCH)
+    return lake.batches(SALES.facts, loaded_until).where(is_own.otherwise(True)).drop(BATCH)

@@ -3,8 +3,12 @@
 from collections.abc import Iterable
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from starmart.plans.loading import load_star
 from starmart.plans.sales.extract import SALES, extract_sales, landed_facts
+from starmart.plans.steps import for_each
+from starmart.sources.addresses import UnknownSourceError
 from starmart.sources.database import Database, DatabaseAsOf
 from starmart.storage.workspace import Workspace
 
@@ -14,15 +18,20 @@ def load_sales(
 ) -> None:
     """Replace the dimensions from their newest snapshots and append the pending facts.
 
-    Pending facts are sought in all batches, so nothing is lost when several extracts land before
-    one load. Parquet's statistics skip the rows loaded earlier, and only the new ones are staged.
-    A table that has never landed is an error before anything is replaced.
+    Pending facts are sought in every batch that may hold some, so nothing is lost when several
+    extracts land before one load, and only they are staged. A table that has never landed is an
+    error before anything is replaced.
     """
     lake, facts = workspace.lake, SALES.fact_table(workspace.warehouse)
-    landed = {
-        table: facts.pending(landed_facts(lake)) if table == SALES.facts else lake.latest(table)
-        for table in tables
-    }
+    watermark = facts.last_receipt().high_watermark
+    loaded_until = datetime.fromisoformat(watermark) if watermark else None
+
+    def to_stage(table: str) -> DataFrame:
+        if table == SALES.facts:
+            return facts.pending(landed_facts(lake, loaded_until))
+        return lake.latest(table)
+
+    landed = for_each(workspace.spark, to_stage, tables)
     load_star(workspace.warehouse, SALES, landed, run_at)
 
 
@@ -32,6 +41,6 @@ def run_sales_job(source: Database, run_at: datetime, workspace: Workspace) -> N
     All state lies in the workspace, so a run that was stopped is simply started again.
     """
     if not isinstance(source, Database):
-        raise ValueError(f"unknown source for sales: {source!r}")
+        raise UnknownSourceError("a database or its exported tables")
     extract_sales(DatabaseAsOf(source, run_at), run_at, workspace)
     load_sales(run_at, workspace)

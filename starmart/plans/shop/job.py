@@ -10,6 +10,7 @@ from starmart.plans.shop.extract import extract_shop, order_rows
 from starmart.plans.shop.load import load_shop, stage_shop
 from starmart.plans.shop.models import build_models
 from starmart.plans.steps import Retry, for_each
+from starmart.sources.addresses import UnknownSourceError
 from starmart.sources.pages import parse_pages
 from starmart.sources.rest import PageSource
 from starmart.storage.lake import Snapshots
@@ -23,7 +24,7 @@ def run_shop_job(source: PageSource, run_date: date, workspace: Workspace) -> No
     Every step replaces its own output or adds only what is new, so the job can be repeated at will.
     """
     if not isinstance(source, PageSource):
-        raise ValueError(f"unknown source for the shop: {source!r}")
+        raise UnknownSourceError("the live API or stored pages")
     warehouse, responses = workspace.warehouse, source.responses()
     extract_shop(responses, run_date, workspace.lake)
     load_shop(workspace.lake, run_date, warehouse)

@@ -9,7 +9,7 @@ from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
 from starmart.operators.frames import literal_rows
 from starmart.operators.joins import lookup
 from starmart.plans.shop.load import DATE_COLUMNS
-from starmart.plans.steps import for_each
+from starmart.plans.steps import for_each, side_by_side
 from starmart.storage.warehouse import Schema
 
 LINE_MEASURES = ("quantity", "price", "total", "discounted_total")
@@ -160,8 +160,7 @@ def _create_example_view(models: Schema) -> None:
 def build_models(staging: Schema, models: Schema) -> None:
     """Build every model from the staged tables into the ``models`` namespace, each in full."""
     build_star(staging, models)
-    build_marts(models)
-    build_examples(models)
+    side_by_side(models.spark, lambda: build_marts(models), lambda: build_examples(models))
 
 
 def check_models(models: Schema) -> DataFrame:

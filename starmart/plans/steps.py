@@ -29,6 +29,11 @@ def for_each(
     return {item: future.result() for item, future in running.items()}
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, as ``for_each`` does."""
+    for_each(spark, lambda step: step(), steps)
+
+
 @dataclass(frozen=True)
 class Retry:
     """How often a failed step is tried again, and after how long."""

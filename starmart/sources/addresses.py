@@ -9,13 +9,18 @@ from starmart.sources.rest import HttpFetcher, LivePages, PageSource, StoredPage
 from starmart.storage.files import Location
 
 
+class UnknownSourceError(ValueError):
+    def __init__(self, expected: str):
+        super().__init__(f"unknown source: expected {expected}")
+
+
 def open_pages(spark: SparkSession, address: str, store_ids: Sequence[int] = (1,)) -> PageSource:
     """The live API behind a URL with ``{endpoint}`` and ``{skip}``, or stored responses."""
     if "{endpoint}" in address and "{skip}" in address:
         return LivePages(spark, HttpFetcher(address), store_ids)
     if not address.startswith(("http:", "https:", "jdbc:")) and Location(spark, address).exists():
         return StoredPages(spark, address)
-    raise ValueError("unknown source: expected a URL with {endpoint} and {skip}, or stored pages")
+    raise UnknownSourceError("a URL with {endpoint} and {skip}, or stored pages")
 
 
 def open_database(
@@ -30,4 +35,4 @@ def open_database(
         return JdbcDatabase(spark, address, schema, options, split_by)
     if "{table}" in address:
         return FolderDatabase(spark, address)
-    raise ValueError("unknown source: expected a JDBC URL and a schema, or a path with {table}")
+    raise UnknownSourceError("a JDBC URL and a schema, or a path with {table}")

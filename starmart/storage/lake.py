@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from starmart.storage.files import Location, MissingDataError
 
 SNAPSHOT_DATE = "snapshot_date"
 BATCH = "lake_batch"
+_LAST_TIME = "_last_time"
 
 
 class Snapshots(ABC):
@@ -53,12 +54,17 @@ class Lake(Snapshots):
     def dates(self, table: str) -> list[date]:
         return [date.fromisoformat(day) for day in self._finished(table, SNAPSHOT_DATE)]
 
+    def latest_date(self, table: str, as_of: date = date.max) -> date | None:
+        started = map(date.fromisoformat, reversed((self.root / table).names(f"{SNAPSHOT_DATE}=")))
+        due = (day for day in started if day <= as_of)
+        return next((d for d in due if self._folder(table, SNAPSHOT_DATE, d).is_finished()), None)
+
     def snapshot(self, table: str, day: date) -> DataFrame:
         return self._read_one(table, SNAPSHOT_DATE, day)
 
     def history(self, table: str) -> DataFrame:
         """All snapshots with their ``snapshot_date``. A column is null where it was not landed."""
-        return self._read_all(table, SNAPSHOT_DATE, "date")
+        return self._read_many(table, SNAPSHOT_DATE, "date", self.dates(table))
 
     def write_batch(self, table: str, rows: DataFrame, name: str) -> None:
         rows.write.mode("overwrite").parquet(self._folder(table, BATCH, name).path)
@@ -69,9 +75,19 @@ class Lake(Snapshots):
     def batch(self, table: str, name: str) -> DataFrame:
         return self._read_one(table, BATCH, name)
 
-    def batches(self, table: str) -> DataFrame:
-        """All batches, each row with the name of its batch in ``lake_batch``."""
-        return self._read_all(table, BATCH, "string")
+    def record_last_time(self, table: str, name: str, moment: datetime) -> None:
+        """Note the greatest time in a batch that was just written, so that readers can skip it."""
+        (self._folder(table, BATCH, name) / _LAST_TIME).write_text(moment.isoformat())
+
+    def batches(self, table: str, ending_after: datetime | None = None) -> DataFrame:
+        """All batches, each row with the name of its batch in ``lake_batch``.
+
+        Batches known to end no later than ``ending_after`` are left out without being opened.
+        """
+        names = self.batch_names(table)
+        wanted = [name for name in names if not self._ends_by(table, name, ending_after)]
+        rows = self._read_many(table, BATCH, "string", wanted or names[:1])
+        return rows if wanted else rows.where(F.lit(False))
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that has landed, by table name."""
@@ -94,8 +110,12 @@ class Lake(Snapshots):
             raise MissingDataError(f"nothing has landed in {folder.path}")
         return self.spark.read.parquet(folder.path)
 
-    def _read_all(self, table: str, column: str, column_type: str) -> DataFrame:
-        paths = [self._folder(table, column, value).path for value in self._finished(table, column)]
+    def _ends_by(self, table: str, name: str, moment: datetime | None) -> bool:
+        note = self._folder(table, BATCH, name) / _LAST_TIME
+        return bool(moment) and note.exists() and datetime.fromisoformat(note.read_text()) <= moment
+
+    def _read_many(self, table: str, column: str, column_type: str, values: list) -> DataFrame:
+        paths = [self._folder(table, column, value).path for value in values]
         if not paths:
             raise MissingDataError(f"nothing has landed for {table}")
         reader = self.spark.read.options(basePath=(self.root / table).path, mergeSchema=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup
+from starmart.operators.joins import fits_broadcast
 from starmart.storage.files import Location, MissingDataError
 
 _MARKER = "_version_"
@@ -113,8 +113,10 @@ class MergedTable:
             return stored
         arrived = union_all(self._batches.read(batch_id) for batch_id in pending)
         touched = arrived.select(self._keys).distinct()
-        merged = self._merge(lookup(stored, touched, self._keys, "semi").unionByName(arrived))
-        return lookup(stored, touched, self._keys, "anti").unionByName(merged)
+        if not fits_broadcast(touched):
+            return self._merge(stored.unionByName(arrived))
+        merged = self._merge(stored.join(touched, self._keys, "semi").unionByName(arrived))
+        return stored.join(touched, self._keys, "anti").unionByName(merged).select(stored.columns)
 
     def _pending(self) -> dict[int, Location]:
         folded = self._table.version()

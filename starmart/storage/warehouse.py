@@ -6,7 +6,7 @@ between sessions, is registered again the first time it is asked for.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -31,9 +31,11 @@ def _sql_path(location: Location) -> str:
     return "'" + location.absolute().path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _finished_loads(folder: Location) -> list[int]:
-    started = folder.names(f"{LOAD_ID}=")
-    return sorted(int(n) for n in started if (folder / f"{LOAD_ID}={n}" / RECEIPT).exists())
+def _finished_loads(folder: Location, other_than: Container[int] = ()) -> Iterator[int]:
+    """A fact table's finished loads, newest first. Each is looked at only when it is reached."""
+    for load in sorted(map(int, folder.names(f"{LOAD_ID}=")), reverse=True):
+        if load not in other_than and (folder / f"{LOAD_ID}={load}" / RECEIPT).exists():
+            yield load
 
 
 class Schema:
@@ -81,7 +83,7 @@ class Schema:
 
     def table_names(self) -> list[str]:
         folders = {name: self.location / name for name in self.location.names()}
-        return [name for name, at in folders.items() if at.is_finished() or _finished_loads(at)]
+        return [n for n, at in folders.items() if at.is_finished() or any(_finished_loads(at))]
 
     def view_names(self) -> list[str]:
         views = self.spark.sql(f"SHOW VIEWS IN {self.name}").collect()
@@ -90,25 +92,26 @@ class Schema:
     def register_loads(self, table: str) -> None:
         """Tell the catalog of a fact table's finished loads, and of any columns they added."""
         name, folder = self.qualified(table), self.location / table
-        partitions = {f"{LOAD_ID}={load}" for load in _finished_loads(folder)}
+        known = set()
+        if is_registered := self.spark.catalog.tableExists(name):
+            specs = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            known = {int(spec.removeprefix(f"{LOAD_ID}=")) for (spec,) in specs}
+        partitions = [f"{LOAD_ID}={load}" for load in sorted(_finished_loads(folder, known))]
         if not partitions:
-            raise MissingDataError(f"{name} has not been written")
-        known = self.spark.catalog.tableExists(name)
-        if known:
-            partitions -= {spec for (spec,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-            if not partitions:
+            if known:
                 return
-        paths = [(folder / partition).path for partition in sorted(partitions)]
+            raise MissingDataError(f"{name} has not been written")
+        paths = [(folder / partition).path for partition in partitions]
         loaded = self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
-        if not known:
+        if not is_registered:
             self.spark.sql(
                 f"CREATE TABLE {name} ({loaded.schema.toDDL()}, {LOAD_ID} INT) USING parquet "
                 f"PARTITIONED BY ({LOAD_ID}) LOCATION {_sql_path(folder)}"
             )
         elif added := loaded.drop(*self.spark.table(name).columns).schema:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        specs = " ".join(f"PARTITION ({partition})" for partition in sorted(partitions))
-        self.spark.sql(f"ALTER TABLE {name} ADD {specs}")
+        clauses = " ".join(f"PARTITION ({partition})" for partition in partitions)
+        self.spark.sql(f"ALTER TABLE {name} ADD {clauses}")
 
 
 @dataclass(frozen=True)
@@ -140,12 +143,11 @@ class FactTable:
 
     def receipts(self) -> list[Receipt]:
         """The record of all finished loads, oldest first."""
-        return [self._receipt(load) for load in _finished_loads(self._folder)]
+        return [self._receipt(load) for load in sorted(_finished_loads(self._folder))]
 
     def last_receipt(self) -> Receipt:
         """The table's present state. A missing table is empty; an unreadable one is an error."""
-        loads = _finished_loads(self._folder)
-        return self._receipt(loads[-1]) if loads else Receipt()
+        return next(map(self._receipt, _finished_loads(self._folder)), Receipt())
 
     def has_rows(self) -> bool:
         return self.last_receipt().row_count > 0

@@ -1,6 +1,8 @@
 """Every query returns what its plain SQL returns, also on tables roughened by the test."""
 
 import random
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 
 from starmart.cli import named_queries
 from starmart.plain_sql import plain_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
 
@@ -50,13 +52,27 @@ def rough_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(target)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+@pytest.fixture(scope="module", params=["given tables", "rough tables without broadcasts"])
+def results(request, spark, data_dir, rough_dir) -> Iterator[tuple[str, dict[str, Future]]]:
+    """A data folder and each query's result on it. One small query leaves most cores idle, so the
+    queries that this run selects are started together.
+    """
+    session, folder = spark.newSession(), data_dir
+    if request.param != "given tables":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        folder = rough_dir
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield folder, {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql_on_rough_tables_without_broadcasts(
-    spark, rough_dir, no_broadcast, name
-):
-    assert_matches_sql(QUERIES[name](spark, rough_dir), plain_sql(QUERIES[name]), rough_dir)
+def test_query_matches_its_sql(results, name):
+    folder, found = results
+    assert_same_table(found[name].result(), run_sql(plain_sql(QUERIES[name]), folder))

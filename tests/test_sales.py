@@ -92,6 +92,14 @@ class TestLoad:
         extract_at(source, jan(6), restarted)
         assert loaded_times(restarted) == [jan(2), jan(3), jan(3), jan(5), None]
 
+    def test_a_load_does_not_open_batches_that_are_already_in(self, spark, workspace):
+        source = source_of(spark, sale(jan(1)), sale(jan(3)), sale(jan(5)))
+        for run_at in (jan(2), jan(4), jan(6)):
+            extract_at(source, run_at, workspace)
+        opened = extract.landed_facts(workspace.lake, loaded_until=jan(3)).inputFiles()
+        assert opened and all("after-20240103" in file for file in opened)
+        assert extract.landed_facts(workspace.lake, loaded_until=jan(5)).isEmpty()
+
     def test_a_table_that_never_landed_is_an_error(self, spark, workspace):
         extract_at(source_of(spark, sale(jan(1))), jan(2), workspace)
         with pytest.raises(MissingDataError):
