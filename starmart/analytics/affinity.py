@@ -2,18 +2,22 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.baskets import basket_pagerank, neighbour_counts, repeated_pairs
-from starmart.operators.frames import shuffle_partitions
+from starmart.operators.baskets import (
+    basket_pagerank,
+    frequent_itemsets,
+    neighbour_counts,
+    repeated_pairs,
+)
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
 
-def _cart_items(orders: DataFrame) -> DataFrame:
+def cart_items(orders: DataFrame) -> DataFrame:
+    """Each cart as a ``basket`` with each of its products once as an ``item``, stored for reuse."""
     items = orders.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item"))
     return materialize(items.dropna().distinct())
 
@@ -34,7 +38,7 @@ def _counted_pairs(items: DataFrame) -> DataFrame:
 
 def pair_affinity(orders: DataFrame) -> DataFrame:
     """Each pair of products found together in at least two carts, with confidences and lift."""
-    items = _cart_items(orders)
+    items = cart_items(orders)
     all_carts = items.select(F.count_distinct("basket")).scalar()
     both, a, b = (F.col(name).cast("double") for name in ("pair_carts", "carts_a", "carts_b"))
     measures = {"confidence_a_to_b": both / a, "confidence_b_to_a": both / b}
@@ -47,7 +51,7 @@ def affinity_groups(orders: DataFrame, one_cart_in: int = 5) -> DataFrame:
     Two products are linked if they share at least two carts, and at least one in ``one_cart_in`` of
     either's carts. A family is all products connected through links.
     """
-    items = _cart_items(orders)
+    items = cart_items(orders)
     is_strong = F.col("pair_carts") * one_cart_in >= F.greatest("carts_a", "carts_b")
     links = _counted_pairs(items).where(is_strong).select("product_a", "product_b")
     groups = connected_components(items.select("item").distinct(), links)
@@ -56,31 +60,19 @@ def affinity_groups(orders: DataFrame, one_cart_in: int = 5) -> DataFrame:
 
 def copurchase_rank(orders: DataFrame) -> DataFrame:
     """How central each product is to what is bought together: its neighbours and its PageRank."""
-    items = _cart_items(orders)
+    items = cart_items(orders)
     ranked = neighbour_counts(items).join(basket_pagerank(items), "item")
     return ranked.withColumnRenamed("item", "product_id")
 
 
 def frequent_sets(orders: DataFrame, min_carts: int = 5, one_cart_in: int = 500) -> DataFrame:
-    """All sets of two or more products in ``min_carts`` carts and one in ``one_cart_in`` of all.
-
-    Carts are first cut down to the products that are frequent by themselves. There are at most
-    ``one_cart_in`` times the mean cart size of those, which bounds even the largest cart.
-    """
-    items = _cart_items(orders)
+    """All sets of two or more products in ``min_carts`` carts and one in ``one_cart_in`` of all."""
+    items = cart_items(orders)
     all_carts = items.select("basket").distinct().count()
-    needed = max(min_carts, math.ceil(all_carts / one_cart_in))
-    frequent = materialize(_cart_counts(items).where(F.col("carts") >= needed))
-    carts = lookup(items, frequent, "item", "semi").groupBy("basket")
-    carts = materialize(carts.agg(F.collect_list("item").alias("items")).where(F.size("items") > 1))
-
-    # The miner takes a share and rounds up to carts, so half a cart less gives the exact count.
-    support = min(1.0, (needed - 0.5) / max(carts.count(), 1))
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(carts))
-    sets = miner.fit(carts).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+    sets = frequent_itemsets(items, max(min_carts, math.ceil(all_carts / one_cart_in)))
+    return sets.select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").cast("long").alias("set_size"),
-        F.col("freq").alias("carts"),
-        (F.col("freq") / all_carts).alias("support"),
+        F.col("baskets").alias("carts"),
+        (F.col("baskets") / all_carts).alias("support"),
     )

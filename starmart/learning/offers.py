@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.analytics.affinity import cart_items
 from starmart.functions.dates import with_day
 from starmart.operators.baskets import repeated_pairs
 from starmart.operators.joins import lookup
@@ -20,8 +21,7 @@ POPULARITY_WEIGHT = 0.3
 
 def cart_rules(lines: DataFrame) -> DataFrame:
     """For a ``product_id``, each ``offer`` that its carts often hold, with the ``confidence``."""
-    items = lines.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item"))
-    items = materialize(items.dropna().distinct())
+    items = cart_items(lines)
     pairs = materialize(repeated_pairs(items))
     rules = pairs.union(pairs.select("b", "a", "baskets")).toDF("item", "offer", "baskets")
     confidence = F.col("baskets") / (F.col("count") + PRIOR_CARTS)

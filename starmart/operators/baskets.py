@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import shuffle_partitions
+from starmart.operators.frames import partitions_for, union_all
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
@@ -149,7 +149,7 @@ def basket_pagerank(
     sliced = lookup(links, nodes.drop("size"), "item")
     by_item = (
         sliced.select(*links.columns, _own_part("basket", item_slices).alias("slice"))
-        .repartition(shuffle_partitions(links), "item", "slice")
+        .repartition(partitions_for(links), "item", "slice")
         .sortWithinPartitions("item", "slice")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -177,3 +177,40 @@ def _with_pools(links: DataFrame, links_per_slice: int, largest: int) -> DataFra
     pools = large.groupBy("basket", "size").agg(F.sum("share").alias("pool"))
     pools = pools.select("basket", _every_part(slices).alias("slice"), "pool")
     return pooled.unionByName(large.join(pools, ["basket", "slice"]))
+
+
+def frequent_itemsets(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Each set of two or more ``items`` that ``min_baskets`` hold, with its number of ``baskets``.
+
+    Baskets are first cut down to the items that are frequent by themselves. There are at most
+    ``items.count() / min_baskets`` of those, which bounds even the largest basket.
+
+    Sets then grow by one item per pass. A row stands for all baskets that hold a frequent
+    ``prefix`` and the same ``rest`` of greater items, and keeps of those only the ones with which
+    the prefix stays frequent. MLlib's miner is not used, as its in-memory trees overflow the stack
+    on a basket of a few hundred frequent items.
+    """
+    rest, baskets = F.col("rest"), F.sum("baskets").alias("baskets")
+    frequent = items.groupBy("item").count().where(F.col("count") >= min_baskets)
+    holders = (
+        lookup(items, materialize(frequent), "item", "semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .select(F.slice(rest, 1, 0).alias("prefix"), rest, F.lit(1).alias("baskets"))
+    )
+    grown = F.array_append("prefix", F.col("item"))
+    found = []
+    while not (found and found[-1].isEmpty()):
+        holders = materialize(
+            holders.select("*", F.posexplode(rest).alias("position", "item"))
+            .where(F.col("position") + 1 < F.size(rest))
+            .withColumn("rest", F.slice(rest, F.col("position") + 2, F.size(rest)))
+            .groupBy(grown.alias("prefix"), rest)
+            .agg(baskets)
+        )
+        counted = holders.withColumn("item", F.explode(rest)).groupBy("prefix", "item").agg(baskets)
+        found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+        viable = found[-1].groupBy("prefix").agg(F.collect_list("item").alias("viable"))
+        holders = lookup(holders, viable, "prefix", "inner")
+        holders = holders.withColumn("rest", F.array_intersect(rest, "viable")).drop("viable")
+    return union_all(found).select(grown.alias("items"), "baskets")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+PARTITION_BYTES = 16 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, with columns matched by name."""
@@ -35,3 +37,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle has in the session of ``rows``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer assumes for ``rows``."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer where ``rows`` are too few to fill them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows), max(cores, estimated_bytes(rows) // PARTITION_BYTES))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import shuffle_partitions
+from starmart.operators.frames import estimated_bytes, shuffle_partitions
 
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
@@ -17,7 +17,7 @@ _SALT = "_salt"
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def lookup(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import shuffle_partitions
+from starmart.operators.frames import partitions_for
 from starmart.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -20,7 +20,7 @@ def running_totals(
     the cuts. Each range is then summed by itself and lifted by the sum of the ranges before it.
     Those offsets are one row per shuffle partition, so they can be broadcast.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    ranged = rows.repartitionByRange(partitions_for(rows), *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

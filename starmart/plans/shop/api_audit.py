@@ -4,27 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.json_text import parse_leniently
-from starmart.operators.frames import literal_rows, union_all
+from starmart.operators.frames import literal_rows
 from starmart.operators.joins import lookup
 from starmart.sources.pages import (
     LISTING,
     PAGE_KEY,
     PAGE_SIZE,
+    RECORD_TYPES,
     answered_body,
     counted_pages,
     outline_pages,
 )
 from starmart.storage.scratch import materialize
 
-# The keys that every record of an endpoint must have. Only a product's brand is optional.
+# The keys that each kind of object must have, by endpoint and by the object's path within a record.
+# Only a product's brand is optional.
 REQUIRED_KEYS = {
-    "products": ("id", "title", "category", "price", "rating", "stock"),
-    "users": ("id", "firstName", "lastName", "age", "gender", "address"),
-    "carts": ("id", "userId", "products"),
+    ("products", ""): ("id", "title", "category", "price", "rating", "stock"),
+    ("users", ""): ("id", "firstName", "lastName", "age", "gender", "address"),
+    ("users", "address."): ("city", "state", "country"),
+    ("carts", ""): ("id", "userId", "products"),
+    ("carts", "products."): ("id", "quantity", "price", "total", "discountedTotal"),
 }
-# The keys required inside a user's address, and inside each entry of a cart.
-ADDRESS_KEYS = ("city", "state", "country")
-CART_ENTRY_KEYS = ("id", "quantity", "price", "total", "discountedTotal")
 
 
 def audit_listings(responses: DataFrame) -> DataFrame:
@@ -76,61 +77,53 @@ def check_required_keys(responses: DataFrame) -> DataFrame:
     missing value. A typed parse gives null for both, so the keys are read as variants. Each page is
     reduced to its counts before the pages that count are chosen.
     """
-    counts = ("checked", "absent", "explicit_null")
-    per_page = union_all(_key_counts(responses, endpoint) for endpoint in REQUIRED_KEYS)
-    found = counted_pages(per_page).select("endpoint", F.inline("keys"))
-    paths = [
-        (endpoint, prefix + key)
-        for endpoint in REQUIRED_KEYS
-        for prefix, _, keys in _required_objects(endpoint)
-        for key in keys
-    ]
-    required = literal_rows(responses.sparkSession, paths, "endpoint string, field_path string")
-    return (
-        required.unionByName(found, allowMissingColumns=True)
-        .groupBy("endpoint", "field_path")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    pages, fields, counts = _with_objects(responses), [], []
+    for (endpoint, path), keys in REQUIRED_KEYS.items():
+        for key in keys:
+            values = F.col(_objects_column(endpoint, path))[key]
+            kinds = values, F.filter(values, F.isnull), F.filter(values, F.is_variant_null)
+            counts.append(F.array(*map(F.array_size, kinds)))
+            fields.append((len(fields), endpoint, path + key))
+
+    per_page = pages.select("page_id", *PAGE_KEY, "usable", F.array(*counts).alias("counts"))
+    names = ("checked", "absent", "explicit_null")
+    found = (
+        counted_pages(per_page)
+        .select(F.posexplode("counts").alias("field", "counts"))
+        .groupBy("field")
+        .agg(*(F.sum(F.col("counts")[index]).alias(name) for index, name in enumerate(names)))
     )
+    columns = "field int, endpoint string, field_path string"
+    required = literal_rows(responses.sparkSession, fields, columns)
+    return required.join(found, "field", "left").drop("field").fillna(0)
 
 
-def _variant_struct(keys: tuple[str, ...]) -> str:
-    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
+def _objects_column(endpoint: str, path: str = "") -> str:
+    return f"{endpoint}_{path.rstrip('.')}"
 
 
-def _required_objects(endpoint: str) -> list[tuple[str, Column, tuple[str, ...]]]:
-    """Each kind of object in a page's ``records``: its path, an array of them, and their keys."""
-    records = F.col("records")
+def _with_objects(responses: DataFrame) -> DataFrame:
+    """Add ``usable``, and for each kind of object an array of those in the page."""
 
-    def nested(key: str, schema: str) -> Column:
-        parsed = F.transform(records, lambda record: F.try_variant_get(record[key], "$", schema))
-        return F.array_compact(parsed)
+    def object_type(endpoint: str, path: str = "") -> str:
+        return f"struct<{', '.join(f'{key}: variant' for key in REQUIRED_KEYS[endpoint, path])}>"
 
-    kinds = [("", records, REQUIRED_KEYS[endpoint])]
-    if endpoint == "users":
-        kinds.append(("address.", nested("address", _variant_struct(ADDRESS_KEYS)), ADDRESS_KEYS))
-    if endpoint == "carts":
-        entries = nested("products", f"array<{_variant_struct(CART_ENTRY_KEYS)}>")
-        kinds.append(("products.", F.flatten(entries), CART_ENTRY_KEYS))
-    return kinds
+    def records(endpoint: str) -> Column:
+        page_type = f"struct<{endpoint}: array<{object_type(endpoint)}>>"
+        page = parse_leniently(answered_body(), page_type)
+        return F.when(F.col("endpoint") == endpoint, page[endpoint])
 
+    def nested(endpoint: str, key: str, schema: str) -> Column:
+        values = F.col(_objects_column(endpoint))[key]
+        return F.array_compact(F.transform(values, lambda v: F.try_variant_get(v, "$", schema)))
 
-def _key_counts(responses: DataFrame, endpoint: str) -> DataFrame:
-    page_type = f"struct<{endpoint}: array<{_variant_struct(REQUIRED_KEYS[endpoint])}>>"
-    pages = responses.where(F.col("endpoint") == endpoint).withColumn(
-        "records", parse_leniently(answered_body(), page_type)[endpoint]
+    top_level = {_objects_column(endpoint): records(endpoint) for endpoint in RECORD_TYPES}
+    addresses = nested("users", "address", object_type("users", "address."))
+    entries = nested("carts", "products", f"array<{object_type('carts', 'products.')}>")
+    return responses.withColumns(top_level).withColumns(
+        {
+            _objects_column("users", "address."): addresses,
+            _objects_column("carts", "products."): F.flatten(entries),
+            "usable": F.coalesce(*map(F.array_size, top_level)).isNotNull(),
+        }
     )
-    counts = []
-    for depth, (prefix, objects, keys) in enumerate(_required_objects(endpoint)):
-        pages = pages.withColumn(f"objects_{depth}", objects)
-        for key in keys:
-            values = F.col(f"objects_{depth}")[key]
-            counts.append(
-                F.struct(
-                    F.lit(prefix + key).alias("field_path"),
-                    F.size(values).alias("checked"),
-                    F.size(F.filter(values, F.isnull)).alias("absent"),
-                    F.size(F.filter(values, F.is_variant_null)).alias("explicit_null"),
-                )
-            )
-    usable = F.col("records").isNotNull().alias("usable")
-    return pages.select("page_id", *PAGE_KEY, usable, F.array(*counts).alias("keys"))

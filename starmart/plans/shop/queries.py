@@ -84,8 +84,10 @@ def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and id of every record in the complete listings. Failed ones are stored apart."""
     scan = scan_listings(DataFolder(spark, data_dir).shop_api().responses())
     staging = Workspace.scratch(spark, "shop").warehouse.staging
-    if failed := staging.replace("failed_listings", scan.failures).count():
-        log.warning("%s listings failed; see %s", failed, staging.qualified("failed_listings"))
+    failures = staging.replace("failed_listings", scan.failures)
+    if first := failures.first():
+        report = staging.qualified("failed_listings")
+        log.warning("%s of store %s has no answer at offset %s; see %s for all", *first, report)
     return scan.records
 
 

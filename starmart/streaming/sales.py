@@ -43,35 +43,35 @@ class SalesDedup(StreamJob):
     find. Each batch writes folders of its own, so a replay replaces them.
     """
 
+    def __init__(self, root: Location):
+        super().__init__(root)
+        self._table = root / "sales"
+
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         sales = stream.select(StructType.fromDDL(SALE_COLUMNS).names)
         return sales.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return self._stored().drop("sale_month", "batch_id")
+        return self._read(self._table).drop("sale_month", "batch_id")
 
-    def _stored(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{SALE_COLUMNS}, sale_month date, batch_id bigint")
-        return reader.parquet((self.root / "sales").path)
+    def _read(self, *folders: Location) -> DataFrame:
+        reader = self.spark.read.schema(f"{SALE_COLUMNS}, sale_month string, batch_id bigint")
+        return reader.option("basePath", self._table.path).parquet(*(at.path for at in folders))
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        rows, table = batch.withColumn("batch_id", F.lit(batch_id)), self.root / "sales"
-        if table.exists():
-            earlier = self._stored_on_days_of(batch).where(F.col("batch_id") < batch_id)
+        day = F.to_date("time_id")
+        month = F.coalesce(month_of("time_id").cast("string"), F.lit("undated"))
+        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        touched = dict(batch.select(day, month).distinct().collect())
+        if months := set(self._table.names("sale_month=")).intersection(touched.values()):
+            stored = self._read(*(self._table / f"sale_month={name}" for name in months))
+            on_those_days = day.isin([known for known in touched if known]) | day.isNull()
+            earlier = stored.where(on_those_days & (F.col("batch_id") < batch_id))
             rows = rows.unionByName(earlier.drop("sale_month"))
         first_seen = rows.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
-        new = first_seen.where(F.col("batch_id") == batch_id)
-        placed = new.withColumn("sale_month", month_of("time_id"))
-        writer = placed.hint("rebalance", "sale_month").write.partitionBy("sale_month", "batch_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
-
-    def _stored_on_days_of(self, batch: DataFrame) -> DataFrame:
-        day, month = F.to_date("time_id"), F.col("sale_month")
-        days = {day for (day,) in batch.select(day).distinct().collect()}
-        has_undated, days = F.lit(None in days), sorted(days - {None})
-        in_months = month.isin(sorted({day.replace(day=1) for day in days}))
-        nearby = self._stored().where(in_months | (month.isNull() & has_undated))
-        return nearby.where(day.isin(days) | day.isNull())
+        new = first_seen.where(F.col("batch_id") == batch_id).withColumn("sale_month", month)
+        writer = new.hint("rebalance", "sale_month").write.partitionBy("sale_month", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table.path, "overwrite")
 
 
 class ChannelDailyRevenue(StreamJob):
@@ -149,12 +149,13 @@ def merge_spells(spells: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
     """
 
     def combined(rows: DataFrame, part: str) -> DataFrame:
-        return rows.groupBy("cust_id", part).agg(
+        totals = rows.groupBy("cust_id", part).agg(
             F.min("spell_start").alias("spell_start"),
             F.max("spell_end").alias("spell_end"),
             F.sum("sale_rows").alias("sale_rows"),
             exact_sum("total_sold").alias("total_sold"),
-        ).drop(part)
+        )
+        return totals.drop(part)
 
     stretch = F.floor(F.unix_date(F.to_date("spell_start")) / quiet_days)
     in_order = Window.partitionBy("cust_id").orderBy("spell_start")

@@ -6,7 +6,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.baskets import basket_pagerank, neighbour_counts, repeated_pairs
+from starmart.operators.baskets import (
+    basket_pagerank,
+    frequent_itemsets,
+    neighbour_counts,
+    repeated_pairs,
+)
 from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
@@ -145,6 +150,23 @@ def test_a_basket_of_the_whole_catalog_is_not_expanded(spark):
     assert bag(neighbour_counts(items).groupBy("neighbours").count()) == bag([(199_999, 200_000)])
 
 
+def test_frequent_itemsets_equal_brute_force_beside_a_huge_basket(table):
+    chance = random.Random(4)
+    small = [chance.sample(range(-3, 9), chance.randint(1, 6)) for _ in range(60)]
+    small += [[item] for item in range(100, 700)] * 2 + [range(20, 27)] * 2
+    huge = range(-3, 700)
+    rows = [(number, item) for number, basket in enumerate([*small, huge]) for item in basket]
+    subsets = Counter(
+        subset
+        for basket in small
+        for size in range(2, len(basket) + 1)
+        for subset in itertools.combinations(sorted(basket), size)
+    )
+    found = frequent_itemsets(materialize(table("basket bigint, item bigint", *rows)), 3)
+    expected = [(subset, count + 1) for subset, count in subsets.items() if count + 1 >= 3]
+    assert bag([(tuple(subset), count) for subset, count in found.collect()]) == bag(expected)
+
+
 def test_checks_count_their_failures_and_all_run(table):
     models = {
         "child": table("id int", (1,), (9,), (9,), (None,)),
