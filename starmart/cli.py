@@ -24,7 +24,7 @@ from starmart.plans.sales.models import create_staging_views
 from starmart.plans.sales.reports import all_reports
 from starmart.plans.shop import queries as shop_queries
 from starmart.plans.shop.extract import extract_shop
-from starmart.plans.shop.job import Target, build_warehouses, run_shop_job
+from starmart.plans.shop.job import DatabaseTarget, FolderTarget, build_warehouses, run_shop_job
 from starmart.plans.shop.load import load_shop, publish_shop
 from starmart.plans.shop.models import build_models, check_models
 from starmart.session import build_session
@@ -104,16 +104,20 @@ class ShopSteps(Steps):
 
     def publish(self) -> None:
         """copy the newest snapshots to the warehouse at --target"""
-        if self._required("target").startswith("jdbc:"):
-            target = JdbcSchema(self._spark, self._args.target, options=self._jdbc_options())
-        else:
-            target = self._second_warehouse().staging
+        is_database = self._required("target").startswith("jdbc:")
+        target = self._database("STAGING") if is_database else self._second_warehouse().staging
         publish_shop(self._workspace.lake, target)
 
     def fanout(self) -> None:
-        """stage and build the models both here and in the folder --target, with retries"""
-        targets = [Target(self._warehouse), Target(self._second_warehouse())]
-        build_warehouses(self._workspace.lake, targets)
+        """stage and build the models both here and at --target, with retries"""
+        if self._required("target").startswith("jdbc:"):
+            second = DatabaseTarget("the database", self._database)
+        else:
+            second = FolderTarget(self._second_warehouse())
+        build_warehouses(self._spark, self._workspace.lake, [FolderTarget(self._warehouse), second])
+
+    def _database(self, schema: str) -> JdbcSchema:
+        return JdbcSchema(self._spark, self._args.target, schema, self._jdbc_options())
 
     def _source(self) -> PageSource:
         return open_pages(self._spark, self._required("source"), self._args.stores)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 PARTITION_BYTES = 16 * 2**20
+LARGE_INPUT_BYTES = 2**30
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,3 +49,11 @@ def partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer where ``rows`` are too few to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return min(shuffle_partitions(rows), max(cores, estimated_bytes(rows) // PARTITION_BYTES))
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """The few ``rows`` that a filter left of a large input, regrouped so as to be written.
+
+    Each of the input's many partitions would otherwise make a tiny file.
+    """
+    return rows.hint("rebalance") if estimated_bytes(rows) > LARGE_INPUT_BYTES else rows

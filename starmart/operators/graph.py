@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -12,7 +12,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct ids and ``edges`` two columns of those ids.
 
-    Each pass merges every node into a neighbour chosen by a hash. The graph shrinks by a constant
+    Each pass merges every node into a nearby one chosen by a hash. The graph shrinks by a constant
     factor whatever its shape, so even a long chain takes a logarithmic number of ever smaller
     passes, and no component is ever gathered in one place.
     """
@@ -46,11 +46,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the least hash among it and its neighbours, then at that one's choice."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
-    chosen = ends.groupBy("node").agg(F.min("best")["id"].alias("host"))
-    return materialize(_follow(chosen, "host", chosen))
+    """Give each node its neighbour of least hash, or that one's own such neighbour if it is less.
+
+    Looking two steps ahead merges a hub with all its spokes in a single pass.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+
+    both_ways = edges.toDF("node", "other").union(edges.select("b", "a"))
+    chosen = both_ways.groupBy("node").agg(F.min(ranked("other"))["id"].alias("first"))
+    spread = both_ways.select(F.col("other").alias("first"))
+    ahead = lookup(chosen, chosen.toDF("first", "second"), "first", keys_like=spread)
+    host = F.least(ranked("first"), ranked("second"))["id"]
+    return materialize(ahead.select("node", host.alias("host")))
 
 
 def _follow(

@@ -15,16 +15,19 @@ def repeat_rows(
 ) -> DataFrame:
     """Each row ``times`` times, with its copies numbered from 0 in ``index``.
 
-    Copies are made in blocks that are first spread over the cluster, so a row with billions of them
-    occupies neither one task nor one array.
+    A row with more than ``block_size`` copies is first cut into blocks that are spread over the
+    cluster, so even billions of copies occupy neither one task nor one array.
     """
-    count, start = F.col("_times"), F.col("_start")
-    wanted = rows.withColumn("_times", times.cast("long")).where(count > 0)
-    starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(block_size))
-    blocks = wanted.withColumn("_start", F.explode(starts))
-    spread = blocks.repartition(shuffle_partitions(rows), *rows.columns, "_start")
+    count, start, zero = F.col("_times"), F.col("_start"), F.lit(0).cast("long")
+    wanted = rows.withColumn("_times", times.cast("long"))
+    whole = wanted.where(count.between(1, block_size)).withColumn("_start", zero)
+    cut = (
+        wanted.where(count > block_size)
+        .withColumn("_start", F.explode(F.sequence(zero, count - 1, F.lit(block_size))))
+        .repartition(shuffle_partitions(rows), *rows.columns, "_start")
+    )
     numbers = F.sequence(start, F.least(start + block_size, count) - 1)
-    return spread.withColumn(index, F.explode(numbers)).drop("_times", "_start")
+    return whole.union(cut).withColumn(index, F.explode(numbers)).drop("_times", "_start")
 
 
 def row_checksum(columns: Sequence[str]) -> Column:

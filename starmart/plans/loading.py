@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.frames import labelled, union_all
 from starmart.operators.profile import row_counts
@@ -14,6 +15,28 @@ from starmart.storage.state import RunLog
 from starmart.storage.warehouse import FactTable, Warehouse
 
 
+class TableStore(Protocol):
+    """A schema that takes whole tables: in the catalog, or in a database behind JDBC."""
+
+    spark: SparkSession
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame: ...
+
+
+def replace_all(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several tables side by side, and return them as stored."""
+    return for_each(store.spark, lambda name: store.replace(name, tables[name]), tables)
+
+
+def publish(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
+    """Replace tables under upper-case names, which external warehouses accept without quoting."""
+
+    def upper_case(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*(column.upper() for column in rows.columns))
+
+    replace_all(store, {name.upper(): upper_case(rows) for name, rows in tables.items()})
+
+
 @dataclass(frozen=True)
 class Star:
     """A source's tables, and the column of its facts by which new rows are recognised."""

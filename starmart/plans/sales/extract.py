@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
+from starmart.operators.frames import gathered
 from starmart.plans.loading import Star
 from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.database import Database
@@ -78,6 +79,7 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
         rows = source.rows_after(SALES.facts, SALES.time_column, start)
         if rows.isEmpty():
             return LandedFacts(None, 0, before, before)
+        rows = gathered(rows)
     lake.write_batch(SALES.facts, rows, name)
     count, after = extent(lake.batch(SALES.facts, name)).first()
     if after:

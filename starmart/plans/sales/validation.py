@@ -7,7 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import gathered
 from starmart.operators.joins import fits_broadcast, lookup
+from starmart.plans.loading import replace_all
 from starmart.plans.sales.models import DIMENSION_KEYS
 from starmart.plans.steps import for_each
 from starmart.storage.scratch import materialize
@@ -62,9 +64,9 @@ def quarantine_invalid(
     rated = with_status(sales, dimensions)
     tables = {
         "sales_clean": rated.where(F.col("status") == VALID).drop("status"),
-        "sales_quarantine": rated.where(F.col("status") != VALID),
+        "sales_quarantine": gathered(rated.where(F.col("status") != VALID)),
     }
-    stored = for_each(schema.spark, lambda name: schema.replace(name, tables[name]), tables)
+    stored = replace_all(schema, tables)
     return stored["sales_clean"], stored["sales_quarantine"]
 
 

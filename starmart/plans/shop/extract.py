@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import nth_day
+from starmart.operators.frames import gathered
 from starmart.plans.steps import for_each
 from starmart.sources.calendar import FIRST_DAY, calendar
 from starmart.sources.pages import counted_pages, parse_pages, unusable_responses
@@ -59,7 +60,8 @@ def extract_shop(responses: DataFrame, run_date: date, lake: Lake) -> None:
     Each body is parsed once for all five tables. A rerun replaces the day's snapshots. Without any
     order lines no orders snapshot is written, so that an outage does not empty the warehouse.
     """
-    pages = materialize(parse_pages(responses))
+    has_lines = F.exists("carts", lambda cart: F.array_size(cart["products"]) > 0)
+    pages = materialize(parse_pages(responses).withColumn("has_lines", has_lines))
 
     def counted(endpoint: str) -> DataFrame:
         return counted_pages(pages.where(F.col("endpoint") == endpoint))
@@ -69,11 +71,11 @@ def extract_shop(responses: DataFrame, run_date: date, lake: Lake) -> None:
         "users": user_rows(counted("users")),
         "dates": calendar(lake.spark),
         "orders": order_rows(counted("carts")),
-        QUARANTINE: unusable_responses(pages),
+        QUARANTINE: gathered(unusable_responses(pages)),
     }
 
     def land(table: str) -> None:
-        if table != "orders" or not tables[table].isEmpty():
+        if table != "orders" or not counted("carts").where("has_lines").isEmpty():
             lake.write_snapshot(table, tables[table], run_date)
 
     for_each(lake.spark, land, tables)

@@ -1,14 +1,17 @@
 """The shop's daily job, and its fan-out into several warehouses."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starmart.plans.loading import TableStore, publish
 from starmart.plans.shop.extract import extract_shop, order_rows
-from starmart.plans.shop.load import load_shop, stage_shop
-from starmart.plans.shop.models import build_models
+from starmart.plans.shop.load import SHOP, landed, load_shop, publish_shop, stage_shop
+from starmart.plans.shop.models import build_models, mart_tables, staged, star_tables
 from starmart.plans.steps import Retry, for_each
 from starmart.sources.addresses import UnknownSourceError
 from starmart.sources.pages import parse_pages
@@ -34,21 +37,57 @@ def run_shop_job(source: PageSource, run_date: date, workspace: Workspace) -> No
     build_models(warehouse.staging, warehouse.models)
 
 
+class Target(Protocol):
+    """A warehouse that gets the shop's staging tables and models."""
+
+    @property
+    def name(self) -> str: ...
+
+    def load(self, lake: Snapshots) -> None: ...
+
+    def build(self, lake: Snapshots) -> None: ...
+
+
 @dataclass(frozen=True)
-class Target:
-    """A warehouse that gets the shop's models, and the way it stages dates."""
+class FolderTarget:
+    """A warehouse of Parquet folders, which stages dates either as dates or as milliseconds."""
 
     warehouse: Warehouse
     dates_as_millis: bool = False
 
+    @property
+    def name(self) -> str:
+        return self.warehouse.name
+
     def load(self, lake: Snapshots) -> None:
         stage_shop(lake, self.warehouse.staging, self.dates_as_millis)
 
-    def build(self) -> None:
+    def build(self, lake: Snapshots) -> None:
         build_models(self.warehouse.staging, self.warehouse.models)
 
 
-def build_warehouses(lake: Snapshots, targets: Sequence[Target], retry: Retry = Retry()) -> None:
+@dataclass(frozen=True)
+class DatabaseTarget:
+    """A warehouse behind JDBC. ``connect`` opens one of its schemas by name.
+
+    Spark computes the models from the lake, so the staged rows are never read back over JDBC.
+    """
+
+    name: str
+    connect: Callable[[str], TableStore]
+
+    def load(self, lake: Snapshots) -> None:
+        publish_shop(lake, self.connect("STAGING"))
+
+    def build(self, lake: Snapshots) -> None:
+        models = self.connect("MODELS")
+        star = star_tables({t: staged(t, landed(models.spark, lake, t)) for t in SHOP.tables})
+        publish(models, {**star, **mart_tables(star)})
+
+
+def build_warehouses(
+    spark: SparkSession, lake: Snapshots, targets: Iterable[Target], retry: Retry = Retry()
+) -> None:
     """Load each target from the lake and build its models, all targets side by side.
 
     Only the step that failed is tried again. A target that fails for good does not hold up the
@@ -56,7 +95,7 @@ def build_warehouses(lake: Snapshots, targets: Sequence[Target], retry: Retry =
     """
 
     def run(target: Target) -> None:
-        retry.run(f"loading {target.warehouse.name}", lambda: target.load(lake))
-        retry.run(f"building {target.warehouse.name}", target.build)
+        retry.run(f"loading {target.name}", lambda: target.load(lake))
+        retry.run(f"building {target.name}", lambda: target.build(lake))
 
-    for_each(targets[0].warehouse.root.spark, run, targets)
+    for_each(spark, run, targets)

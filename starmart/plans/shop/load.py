@@ -2,12 +2,11 @@
 
 import logging
 from datetime import date
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import epoch_millis, midnight, with_day
-from starmart.plans.loading import Star, load_star
+from starmart.plans.loading import Star, TableStore, load_star, publish
 from starmart.plans.steps import for_each
 from starmart.sources.calendar import calendar
 from starmart.storage.lake import Snapshots
@@ -19,16 +18,6 @@ DATE_COLUMNS = {"dates": "date", "orders": "order_date"}
 log = logging.getLogger(__name__)
 
 
-class TableStore(Protocol):
-    """A schema that takes whole tables: in the catalog, or in a database behind JDBC."""
-
-    spark: SparkSession
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame: ...
-
-    def table(self, table: str) -> DataFrame: ...
-
-
 def landed(spark: SparkSession, lake: Snapshots, table: str, as_of: date = date.max) -> DataFrame:
     """A table's newest snapshot. The calendar is generated if the lake holds none."""
     if table == "dates" and lake.latest_date(table, as_of) is None:
@@ -73,14 +62,8 @@ def stage_shop(lake: Snapshots, staging: TableStore, dates_as_millis: bool = Fal
 def publish_shop(lake: Snapshots, target: TableStore) -> dict[str, date | None]:
     """Copy the newest snapshots unchanged to an external warehouse, replacing what it held.
 
-    Tables and columns get upper-case names, which such warehouses accept without quoting. A table
-    without a snapshot is an error before anything is replaced. Returns the dates copied, by table.
+    A table without a snapshot is an error before anything is replaced. Returns the dates copied, by
+    the tables' names in the target.
     """
-    tables = {table.upper(): landed(target.spark, lake, table) for table in SHOP.tables}
-
-    def publish(table: str) -> None:
-        rows = tables[table]
-        target.replace(table, rows.toDF(*(name.upper() for name in rows.columns)))
-
-    for_each(target.spark, publish, tables)
+    publish(target, {table: landed(target.spark, lake, table) for table in SHOP.tables})
     return {table.upper(): lake.latest_date(table) for table in SHOP.tables}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_day
+from starmart.operators.frames import gathered
 from starmart.operators.snapshots import merge_versions, replace_groups, upsert, versions_of
 from starmart.storage.lake import SNAPSHOT_DATE, Lake
 from starmart.storage.versioned import VersionedTable
@@ -65,6 +66,6 @@ def merge_carts(facts: VersionedTable, orders: DataFrame, day: date, quarantine:
     if stored is not None:
         _refuse_older(stored, F.col(SNAPSHOT_DATE), day)
     has_cart = F.col("cart_id").isNotNull()
-    quarantine.write_snapshot(CARTLESS_LINES, orders.where(~has_cart), day)
+    quarantine.write_snapshot(CARTLESS_LINES, gathered(orders.where(~has_cart)), day)
     arrived = with_day(orders.where(has_cart), "order_date").withColumn(SNAPSHOT_DATE, F.lit(day))
     facts.write(replace_groups(stored, arrived, "cart_id"))

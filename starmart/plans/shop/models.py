@@ -1,5 +1,7 @@
 """The shop's models: staging views, a star schema of order lines, and two marts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from starmart.functions.money import discount_pct
 from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
 from starmart.operators.frames import literal_rows
 from starmart.operators.joins import lookup
+from starmart.plans.loading import replace_all
 from starmart.plans.shop.load import DATE_COLUMNS
-from starmart.plans.steps import for_each, side_by_side
+from starmart.plans.steps import side_by_side
 from starmart.storage.warehouse import Schema
 
 LINE_MEASURES = ("quantity", "price", "total", "discounted_total")
@@ -126,26 +129,17 @@ def example_rows(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, [(1,), (None,)], "id int")
 
 
-def build_star(staging: Schema, models: Schema) -> None:
-    """Create the staging views, and rebuild the dimensions and ``fct_orders`` from them."""
-
-    def create_view(table: str) -> DataFrame:
-        columns = staging_columns(table, staging.table(table))
-        return models.create_view(f"stg_{table}", columns, staging.relation(table))
-
-    views = {table: create_view(table) for table in STAGED_COLUMNS}
+def star_tables(views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three dimensions and ``fct_orders``, from the staging view of each table."""
     tables = {f"dim_{table}": dimension(table, views[table]) for table in DIMENSION_COLUMNS}
-    _rebuild(models, **tables, fct_orders=order_facts(views["orders"], views["dates"]))
+    return {**tables, "fct_orders": order_facts(views["orders"], views["dates"])}
 
 
-def build_marts(models: Schema) -> None:
-    """Rebuild both marts from the stored star schema."""
-    facts = models.table("fct_orders")
-    _rebuild(
-        models,
-        mart_revenue_by_category=revenue_by_category(facts, models.table("dim_products")),
-        mart_orders_daily=orders_daily(facts, models.table("dim_dates")),
-    )
+def mart_tables(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "mart_revenue_by_category": revenue_by_category(star["fct_orders"], star["dim_products"]),
+        "mart_orders_daily": orders_daily(star["fct_orders"], star["dim_dates"]),
+    }
 
 
 def build_examples(models: Schema) -> None:
@@ -158,9 +152,20 @@ def _create_example_view(models: Schema) -> None:
 
 
 def build_models(staging: Schema, models: Schema) -> None:
-    """Build every model from the staged tables into the ``models`` namespace, each in full."""
-    build_star(staging, models)
-    side_by_side(models.spark, lambda: build_marts(models), lambda: build_examples(models))
+    """Build every model from the staged tables into the ``models`` namespace, each in full.
+
+    The staging views come first, then the star schema, and the marts from the star as stored.
+    """
+
+    def create_view(table: str) -> DataFrame:
+        columns = staging_columns(table, staging.table(table))
+        return models.create_view(f"stg_{table}", columns, staging.relation(table))
+
+    def build_star_and_marts() -> None:
+        views = {table: create_view(table) for table in STAGED_COLUMNS}
+        replace_all(models, mart_tables(replace_all(models, star_tables(views))))
+
+    side_by_side(models.spark, build_star_and_marts, lambda: build_examples(models))
 
 
 def check_models(models: Schema) -> DataFrame:
@@ -169,7 +174,3 @@ def check_models(models: Schema) -> DataFrame:
     if "example_second" not in models.view_names():
         _create_example_view(models)
     return run_checks(CHECKS, {check.model: models.table(check.model) for check in CHECKS})
-
-
-def _rebuild(models: Schema, **tables: DataFrame) -> None:
-    for_each(models.spark, lambda name: models.replace(name, tables[name]), tables)

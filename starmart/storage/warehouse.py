@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import gathered
 from starmart.storage.files import Location, MissingDataError
 
 LOAD_ID = "load_id"
@@ -165,7 +166,7 @@ class FactTable:
 
     def load(self, staged: DataFrame) -> Receipt:
         """Append the pending rows of ``staged``. Doing so again adds nothing."""
-        return self.append(self.pending(staged))
+        return self.append(gathered(self.pending(staged)) if self.has_rows() else staged)
 
     def append(self, rows: DataFrame) -> Receipt:
         """Add ``rows`` whatever their times. Columns are matched by name and may be new."""

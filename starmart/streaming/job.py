@@ -12,6 +12,7 @@ from starmart.storage.files import Location
 from starmart.storage.versioned import VersionedTable
 
 MAX_BATCH_BYTES = 64 * 2**30
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arrivals(
@@ -25,6 +26,9 @@ def arrivals(
 class StreamJob(ABC):
     """Keeps its progress and result under ``root``, from which a new instance resumes."""
 
+    # Spark keeps one state store per shuffle partition. A job with little state asks for few.
+    state_partitions: int | None = None
+
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
@@ -40,7 +44,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.sink(stream).option("checkpointLocation", (self.root / "progress").path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query takes a copy of the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last stop, and stop again."""

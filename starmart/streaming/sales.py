@@ -81,6 +81,8 @@ class ChannelDailyRevenue(StreamJob):
     sales themselves are never joined.
     """
 
+    state_partitions = 4
+
     def __init__(self, root: Location, channels: DataFrame):
         super().__init__(root)
         self._channels = channels

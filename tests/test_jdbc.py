@@ -3,15 +3,20 @@
 import uuid
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from starmart.operators.frames import lower_case_columns
 from starmart.plain_sql import plain_sql
 from starmart.plans.sales.extract import SALES
 from starmart.plans.sales.job import run_sales_job
 from starmart.plans.sales.queries import BACKFILL_RUNS, sales_incremental_elt
 from starmart.plans.sales.reports import all_reports
+from starmart.plans.shop import queries as shop
+from starmart.plans.shop.job import DatabaseTarget, build_warehouses
 from starmart.plans.shop.load import publish_shop
+from starmart.plans.steps import Retry
 from starmart.sources.database import JdbcDatabase
 from starmart.sources.tables import DataFolder
 from starmart.storage.jdbc import JdbcSchema
@@ -75,3 +80,12 @@ def test_publishing_twice_leaves_one_exact_copy(spark, url, table, workspace):
     assert target.table("PRODUCTS").columns == ["PRODUCT_ID", "PRODUCT_NAME", "PRICE"]
     assert bag(target.table("PRODUCTS")) == bag(products)
     assert target.table("DATES").count() == 366
+
+
+def test_a_database_gets_the_same_models(spark, url, data_root):
+    folder, connect = DataFolder(spark, str(data_root / "sf0.001")), partial(JdbcSchema, spark, url)
+    lake = folder.shop_snapshots(*shop.EXTRACTED)
+    build_warehouses(spark, lake, [DatabaseTarget("database", connect)], Retry(retries=0))
+    for model in (shop.fct_orders, shop.mart_revenue_by_category, shop.mart_orders_daily):
+        stored = connect("MODELS").table(model.__name__)
+        assert_matches_sql(lower_case_columns(stored), plain_sql(model), folder.path)

@@ -13,6 +13,7 @@ from starmart.operators.baskets import (
     repeated_pairs,
 )
 from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
+from starmart.operators.frames import gathered
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
 from starmart.operators.profile import column_profile
@@ -57,6 +58,11 @@ def test_repeated_rows_are_numbered_and_spread(table):
     assert largest_share(copies) < 0.25
 
 
+def test_few_rows_of_a_large_input_make_few_files(spark):
+    few = spark.range(200_000_000, numPartitions=40).where("id % 1000000 = 0")
+    assert len(materialize(gathered(few)).inputFiles()) == 1
+
+
 def test_missing_rows_counts_copies_and_matches_nulls(table):
     source = table("a int, b int", (1, None), (1, None), (1, None), (2, 2), (3, 3))
     target = table("b int, a int", (None, 1), (2, 2), (2, 2), (9, 9))

@@ -7,7 +7,7 @@ import pytest
 from starmart.plans.loading import audit, load_log
 from starmart.plans.shop import models
 from starmart.plans.shop.extract import extract_shop
-from starmart.plans.shop.job import Target, build_warehouses, run_shop_job
+from starmart.plans.shop.job import FolderTarget, build_warehouses, run_shop_job
 from starmart.plans.shop.load import publish_shop
 from starmart.plans.steps import Retry
 from starmart.sources.rest import StoredPages
@@ -17,6 +17,7 @@ from tests.builders import bag, forget_catalog, page, responses, values
 
 DAY = date(2025, 1, 4)
 NEXT_DAY = date(2025, 1, 5)
+AT_ONCE = Retry(delay_seconds=0)
 
 CATEGORY_MART = [("tools", 2, 400, pytest.approx(20)), ("toys", 2, 80, 25)]
 DAILY_MART = [
@@ -118,14 +119,14 @@ class TestFanOut:
                 if calls.count(step) <= failures.get(step, 0):
                     raise ConnectionError(name)
 
-            class Unreliable(Target):
+            class Unreliable(FolderTarget):
                 def load(self, lake):
                     attempt("load")
                     super().load(lake)
 
-                def build(self):
+                def build(self, lake):
                     attempt("build")
-                    super().build()
+                    super().build(lake)
 
             warehouse = Warehouse(f"{workspace.warehouse.name}_{name}", folder / name)
             return Unreliable(warehouse, dates_as_millis)
@@ -135,7 +136,7 @@ class TestFanOut:
     def test_only_the_failed_step_is_retried(self, target, workspace):
         calls = []
         cloud = target("cloud", calls, dates_as_millis=True, load=1, build=2)
-        build_warehouses(workspace.lake, [cloud], Retry(delay_seconds=0))
+        build_warehouses(workspace.spark, workspace.lake, [cloud], AT_ONCE)
         assert calls == ["load", "load", "build", "build", "build"]
         assert dict(cloud.warehouse.staging.table("orders").dtypes)["order_date"] == "bigint"
         assert bag(cloud.warehouse.models.table("mart_orders_daily")) == bag(DAILY_MART)
@@ -144,6 +145,6 @@ class TestFanOut:
         calls = []
         cloud, local = target("cloud", calls, load=99), target("local", [])
         with pytest.raises(ConnectionError, match="cloud"):
-            build_warehouses(workspace.lake, [cloud, local], Retry(delay_seconds=0))
+            build_warehouses(workspace.spark, workspace.lake, [cloud, local], AT_ONCE)
         assert calls == ["load"] * 3
         assert bag(local.warehouse.models.table("mart_orders_daily")) == bag(DAILY_MART)
