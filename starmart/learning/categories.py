@@ -29,8 +29,7 @@ def fill_categories(products: DataFrame) -> DataFrame:
     """
     category = F.col("prod_category")
     fold = F.pmod(F.xxhash64("prod_id"), FOLDS).cast("int").alias("fold")
-    words = words_of(F.concat_ws(" ", "prod_name", "prod_desc")).alias("words")
-    texts = materialize(products.select("prod_id", category, fold, words))
+    texts = products.select("prod_id", category, fold, "prod_name", "prod_desc")
 
     labelled = texts.where(category.isNotNull()).groupBy(category)
     counts = labelled.agg(_outside_each_fold(F.lit(1)).alias("products"))
@@ -57,26 +56,27 @@ def fill_categories(products: DataFrame) -> DataFrame:
 
 def _scores(texts: DataFrame) -> DataFrame:
     """A ``score`` for each product and each category that shares a word with it."""
-    length = F.size("words").alias("length")
-    words = texts.select("prod_id", "fold", length, F.explode("words").alias("word"))
+    split = texts.withColumn("words", words_of(F.concat_ws(" ", "prod_name", "prod_desc")))
+    length, word = F.size("words").alias("length"), F.explode_outer("words").alias("word")
+    words = materialize(split.select("prod_id", "prod_category", "fold", length, word))
+    words = words.dropna(subset="word")
     weight, cost = F.col("weights")[F.col("fold")], F.col("costs")[F.col("fold")]
     # Fixed-point sums give the same winner in whatever order the words arrive.
     score = F.sum(weight.cast("decimal(8,6)")) - F.max(cost * F.col("length"))
     return (
-        lookup(words, materialize(_model(texts)), "word", "inner")
+        lookup(words.drop("prod_category"), materialize(_model(words)), "word", "inner")
         .where(weight > 0)
         .groupBy("prod_id", "prod_category")
         .agg(score.alias("score"))
     )
 
 
-def _model(texts: DataFrame) -> DataFrame:
+def _model(words: DataFrame) -> DataFrame:
     """Per word and category that has it: the word's ``weights``, and the category's ``costs``.
 
     A word weighs more the rarer it is outside the category, and a larger category costs more per
     word of text. Both hold one value per fold, so all folds come out of the same aggregations.
     """
-    words = texts.select("prod_category", "fold", F.explode("words").alias("word"))
     vocabulary = words.select(F.count_distinct("word")).scalar()
     labelled, uses = words.dropna(subset="prod_category"), _outside_each_fold(F.lit(1))
 
@@ -90,4 +90,4 @@ def _model(texts: DataFrame) -> DataFrame:
     weights = counts.join(labelled.groupBy("word").agg(uses.alias("overall")), "word").select(
         "word", "prod_category", log_ratio("overall", "within", 1).alias("weights")
     )
-    return lookup(weights, sizes.select("prod_category", costs), "prod_category", keys_like=texts)
+    return lookup(weights, sizes.select("prod_category", costs), "prod_category", keys_like=words)

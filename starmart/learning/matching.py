@@ -107,8 +107,10 @@ def link_users(user_history: DataFrame, customers: DataFrame) -> DataFrame:
         F.min("changed").eqNullSafe(F.max("changed")).alias("is_one_person"),
     )
     account = F.when(F.col("lacks"), F.col("any_account")).otherwise(F.col("lacking_account"))
+    users = _match_keys(_user_profiles(user_history))
+    # Spark's size estimates miss that each profile has dozens of keys, so it must not broadcast.
     found = (
-        lookup(_match_keys(_user_profiles(user_history)), accounts, ["rule", "key"], "inner")
+        lookup(users, accounts.hint("merge"), ["rule", "key"], "inner")
         .where("is_one_person")
         .select(F.col("id").alias("user_id"), "rule", account.alias("cust_id"))
         .dropna()

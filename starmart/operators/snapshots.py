@@ -4,14 +4,16 @@ A *history* is all snapshots of a table with their ``snapshot_date``. Windows ov
 run after ``one_row_per``, so they hold at most one row per snapshot.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import literal_rows
 from starmart.operators.joins import lookup
-from starmart.storage.lake import SNAPSHOT_DATE
+from starmart.storage.lake import SNAPSHOT_DATE, snapshot_dates
 
 
 def latest_date(history: DataFrame) -> Column:
@@ -41,20 +43,14 @@ def newest_row_per(history: DataFrame, key: str) -> DataFrame:
 
 
 def with_neighbour_dates(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the table's ``previous_date`` and ``next_date`` around each row's ``snapshot_date``."""
-    return rows.join(F.broadcast(_timeline(history)), SNAPSHOT_DATE)
+    """Add the table's ``previous_date`` and ``next_date`` around each row's ``snapshot_date``.
 
-
-def _timeline(history: DataFrame) -> DataFrame:
-    """One row per snapshot, and so at most one per day, which one task and a broadcast can hold."""
-    in_order = Window.orderBy(SNAPSHOT_DATE)
-    return (
-        history.select(SNAPSHOT_DATE)
-        .distinct()
-        .withColumn("previous_date", F.lag(SNAPSHOT_DATE).over(in_order))
-        .withColumn("next_date", F.lead(SNAPSHOT_DATE).over(in_order))
-        .withColumn("snapshot_number", F.row_number().over(in_order))
-    )
+    The broadcast side has one row per snapshot, and so at most one per day.
+    """
+    days = snapshot_dates(history)
+    columns = f"{SNAPSHOT_DATE} date, previous_date date, next_date date"
+    timeline = literal_rows(rows.sparkSession, zip(days, [None, *days], [*days[1:], None]), columns)
+    return rows.join(F.broadcast(timeline), SNAPSHOT_DATE)
 
 
 def change_feed(history: DataFrame, key: str) -> DataFrame:
@@ -190,20 +186,20 @@ def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, day: str) -> Dat
     the snapshots that lack the key, and each day is mapped to the snapshot then in force. What
     remains is an equi-join, whose cost per row does not grow with the length of the history.
     """
-    timeline = _timeline(history)
-    number = F.col("snapshot_number")
-    last_day = F.coalesce(F.date_sub("next_date", 1), SNAPSHOT_DATE)
-    in_force = timeline.select(F.explode(F.sequence(SNAPSHOT_DATE, last_day)).alias("_day"), number)
+    days, number = snapshot_dates(history) or [date.max], F.col("_number")
+    span = (days[0] + timedelta(offset) for offset in range((days[-1] - days[0]).days + 1))
+    numbers = ((each, bisect_right(days, each)) for each in span)
+    # One row per day from the first snapshot to the last, and so fit to broadcast.
+    in_force = F.broadcast(literal_rows(rows.sparkSession, numbers, "_day date, _number int"))
 
-    next_listed = F.lead(number).over(Window.partitionBy(key).orderBy(number))
-    until = F.coalesce(next_listed - 1, timeline.select(F.max(number)).scalar())
+    next_listed = F.lead(number, 1, len(days) + 1).over(Window.partitionBy(key).orderBy(number))
     carried = (
-        with_neighbour_dates(history.dropna(subset=key), history)
-        .withColumn("_until", until)
-        .select(*history.columns, F.explode(F.sequence(number, "_until")).alias("snapshot_number"))
+        history.dropna(subset=key)
+        .join(in_force, F.col(SNAPSHOT_DATE) == F.col("_day"))
+        .withColumn("_until", next_listed - 1)
+        .select(*history.columns, F.explode(F.sequence(number, "_until")).alias("_number"))
     )
 
-    capped_day = F.when(F.col(day).isNotNull(), F.least(F.col(day), latest_date(history)))
-    # The broadcast side has one row per day from the first snapshot to the last.
-    numbered = rows.withColumn("_day", capped_day).join(F.broadcast(in_force), "_day", "left")
-    return lookup(numbered, carried, [key, "snapshot_number"]).drop("_day", "snapshot_number")
+    capped_day = F.when(F.col(day).isNotNull(), F.least(F.col(day), F.lit(days[-1])))
+    numbered = rows.withColumn("_day", capped_day).join(in_force, "_day", "left")
+    return lookup(numbered, carried, [key, "_number"]).drop("_day", "_number")

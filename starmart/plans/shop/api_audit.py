@@ -34,7 +34,7 @@ def audit_listings(responses: DataFrame) -> DataFrame:
     A listing ``is_complete`` if no page up to its greatest declared total is missing and the
     counted pages hold exactly that many records.
     """
-    pages = materialize(outline_pages(responses))
+    pages = materialize(outline_pages(responses).withColumn("records", F.array_size("ids")))
     counted = counted_pages(pages)
     attempts = pages.groupBy(*LISTING).agg(
         F.count("*").alias("responses"), F.count_if(~F.col("usable")).alias("unusable")
@@ -43,7 +43,7 @@ def audit_listings(responses: DataFrame) -> DataFrame:
 
     offset, total = F.col("page_skip"), F.col("declared_total")
     is_expected = (offset % PAGE_SIZE == 0) & (offset >= 0) & (offset < F.greatest(total, F.lit(1)))
-    sized = counted.select(*PAGE_KEY, F.size("ids").alias("records"))
+    sized = counted.select(*PAGE_KEY, "records")
     arrived = (
         lookup(sized, declared, LISTING, keys_like=pages)
         .groupBy(*LISTING, total)

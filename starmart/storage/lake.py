@@ -14,6 +14,11 @@ BATCH = "lake_batch"
 _LAST_TIME = "_last_time"
 
 
+def snapshot_dates(history: DataFrame) -> list[date]:
+    """The distinct values of ``snapshot_date`` in a table, oldest first."""
+    return sorted(day for (day,) in history.select(SNAPSHOT_DATE).distinct().collect())
+
+
 class Snapshots(ABC):
     """Dated full copies of tables."""
 
@@ -131,8 +136,7 @@ class StackedSnapshots(Snapshots):
 
     def dates(self, table: str) -> list[date]:
         if table in self._histories and table not in self._dates:
-            days = self._histories[table].select(SNAPSHOT_DATE).distinct().collect()
-            self._dates[table] = sorted(day for (day,) in days)
+            self._dates[table] = snapshot_dates(self._histories[table])
         return self._dates.get(table, [])
 
     def snapshot(self, table: str, day: date) -> DataFrame:
