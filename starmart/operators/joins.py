@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
 from starmart.operators.frames import estimated_bytes, shuffle_partitions
 
@@ -12,6 +13,7 @@ HOT_KEY_SAMPLE = 0.01
 # Salts are hashed to partitions, and only several for each make the collisions even out.
 SALTS_PER_PARTITION = 4
 _SALT = "_salt"
+_STEADY_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -36,7 +38,7 @@ def lookup(
     notable share of ``rows``, null included. Their rows are salted, and their rows in ``table``
     copied once per salt. The sample only decides where rows are joined, never whether.
 
-    The salt hashes all columns, so select those needed first. If ``rows`` is costly to compute,
+    The salt reads most columns, so select those needed first. If ``rows`` is costly to compute,
     pass a cheaper frame with the same spread of keys as ``keys_like``.
     """
     if how not in ("left", "inner", "semi", "anti"):
@@ -57,8 +59,10 @@ def _salted_join(
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = fingerprint.isin(_hot_values(probe.select(fingerprint.alias("value"))))
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    # A retried task draws the same salts, and the partition id also parts identical rows.
-    salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts)).otherwise(0)
+    # A retried task must draw the same salts. Floating-point sums and collected arrays may differ
+    # between attempts, so they stay out of the hash. The partition id parts identical rows.
+    steady = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, _STEADY_TYPES)]
+    salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), *steady), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

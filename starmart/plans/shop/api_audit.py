@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.json_text import parse_leniently
+from starmart.functions.json_text import parse_json_as
 from starmart.operators.frames import literal_rows
 from starmart.operators.joins import lookup
 from starmart.sources.pages import (
@@ -110,7 +110,7 @@ def _with_objects(responses: DataFrame) -> DataFrame:
 
     def records(endpoint: str) -> Column:
         page_type = f"struct<{endpoint}: array<{object_type(endpoint)}>>"
-        page = parse_leniently(answered_body(), page_type)
+        page = parse_json_as(answered_body(), page_type)
         return F.when(F.col("endpoint") == endpoint, page[endpoint])
 
     def nested(endpoint: str, key: str, schema: str) -> Column:

@@ -57,7 +57,7 @@ def parse_pages(responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TY
         return F.when(F.col("endpoint") == endpoint, page[endpoint])
 
     has_records = F.coalesce(*(F.array_size(endpoint) for endpoint in endpoints)).isNotNull()
-    has_array = _own_array(parse_leniently(answered_body(), "variant"), "variant").isNotNull()
+    has_array = _own_array("variant").isNotNull()
     usable = F.when(F.col("endpoint").isin(*endpoints), has_records).otherwise(has_array)
     parsed = responses.withColumns({endpoint: records(endpoint) for endpoint in endpoints})
     rated = parsed.withColumn("usable", usable)
@@ -66,16 +66,23 @@ def parse_pages(responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TY
 
 def outline_pages(responses: DataFrame) -> DataFrame:
     """Reduce responses of any endpoint to ``usable``, their stated ``total`` and record ``ids``."""
-    document = F.col("document")
-    parsed = responses.withColumn("document", parse_leniently(answered_body(), "variant"))
-    parsed = parsed.withColumn("ids", _own_array(document, "struct<id: bigint>")["id"])
-    usable = F.col("ids").isNotNull()
-    total = F.when(usable, whole_number(F.try_variant_get(document, "$.total", "variant")))
-    return parsed.select("page_id", *PAGE_KEY, usable.alias("usable"), total.alias("total"), "ids")
-
-
-def _own_array(document: Column, element_type: str) -> Column:
+    record, endpoint, page = "struct<id: bigint>", F.col("endpoint"), F.col("page")
+    arrays = ", ".join(f"{name}: array<{record}>" for name in RECORD_TYPES)
+    page_type = f"struct<total: variant, {arrays}>"
+    records = F.when(~endpoint.isin(*RECORD_TYPES), _own_array(record))
+    for name in RECORD_TYPES:
+        records = records.when(endpoint == name, page[name])
+    parsed = responses.withColumn("page", parse_json_as(answered_body(), page_type))
+    usable = F.col("ids").isNotNull().alias("usable")
+    total = F.when(usable, whole_number(page["total"])).alias("total")
+    with_ids = parsed.withColumn("ids", records["id"])
+    return with_ids.select("page_id", *PAGE_KEY, usable, total, "ids")
+
+
+def _own_array(element_type: str) -> Column:
+    """The array under the name of a response's endpoint, by the slower way that suits any name."""
     path = F.concat(F.lit('$["'), "endpoint", F.lit('"]'))
+    document = parse_leniently(answered_body(), "variant")
     return F.try_variant_get(document, path, f"array<{element_type}>")
 
 

@@ -51,6 +51,16 @@ def test_lookup_spreads_dominant_and_null_keys(spark, skewed, no_broadcast, sett
     assert largest_share(lookup(skewed, names, "key")) < 0.2
 
 
+def test_rounding_noise_does_not_move_salted_rows(table, skewed, no_broadcast, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+
+    def placed(noise):
+        joined = lookup(skewed.withColumn("sum", F.lit(0.3 + noise)), table("key int", (7,)), "key")
+        return bag(joined.select("id", F.spark_partition_id()))
+
+    assert placed(0) == placed(1e-16)
+
+
 def test_repeated_rows_are_numbered_and_spread(table):
     rows = table("name string, n int", ("a", 1000), ("b", 1), ("c", 0), ("d", None), ("e", -2))
     copies = repeat_rows(rows, F.col("n"), "copy", block_size=7)

@@ -108,6 +108,9 @@ def test_the_audit_tells_complete_listings_from_others(spark):
         page(4, "users", [{}], total=250, skip=200, store=2),
         response(5, "users", "", store=3),
         page(6, "users", [], store=4),
+        page(7, "reviews", records(1, 2), store=5),
+        response(8, "users", '{"users":[{"id":1,"id":2}],"total":1}', store=6),
+        response(9, "users", '{"users":[{"id":1}],"total":1,"carts":"other"}', store=7),
     ]
     assert bag(audit_listings(responses(spark, *rows)).drop("endpoint")) == bag(
         [
@@ -115,6 +118,9 @@ def test_the_audit_tells_complete_listings_from_others(spark):
             (2, 1, 0, 250, 3, 2, 1, 0, False),
             (3, 1, 1, None, 1, 1, 0, 0, False),
             (4, 1, 0, 0, 1, 0, 0, 0, True),
+            (5, 1, 0, 2, 1, 0, 2, 2, True),
+            (6, 1, 0, 1, 1, 0, 1, 1, True),
+            (7, 1, 0, 1, 1, 0, 1, 1, True),
         ]
     )
 
