@@ -19,7 +19,9 @@ from starmart.storage.lake import SNAPSHOT_DATE
 from starmart.storage.scratch import materialize
 
 UNKNOWN_BIRTH_YEAR = 1900
-MIN_MISSPELT_LENGTH = 4
+# A letter is forgiven in names of these lengths. Shorter ones differ by too little, and longer text
+# is not a name; both must be equal to match.
+MISSPELT_LENGTHS = (4, 100)
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
         applies = reduce(and_, map(F.isnotnull, rule.equal))
         if rule.misspelt:
             spellings = near_spellings(F.col(rule.misspelt))
-            applies &= F.length(rule.misspelt) >= MIN_MISSPELT_LENGTH
+            applies &= F.length(rule.misspelt).between(*MISSPELT_LENGTHS)
         hashes = F.transform(spellings, lambda spelling: F.xxhash64(*rule.equal, spelling))
         lacks = F.isnull(rule.unknown) if rule.unknown else F.lit(True)
         changed = F.xxhash64(rule.changed) if rule.changed else F.lit(None).cast("long")

@@ -70,7 +70,7 @@ def _salted_join(
 
 def _hot_values(values: DataFrame) -> list[int]:
     """The values with a notable share of a sample. There are at most 1 / HOT_KEY_SHARE of them."""
-    counts = values.sample(HOT_KEY_SAMPLE, seed=0).rollup("value").count()
+    counts = values.sample(False, HOT_KEY_SAMPLE, seed=0).rollup("value").count()
     largest = dict(counts.orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE) + 1))
     sampled = largest.pop(None, 0)
     return [value for value, count in largest.items() if count > max(1, sampled * HOT_KEY_SHARE)]

@@ -26,11 +26,13 @@ from starmart.operators.repeat import repeat_rows
 from starmart.sources.pages import (
     HTTP_OK,
     LISTING,
+    PAGE_KEY,
     PAGE_SIZE,
     RECORD_TYPES,
     RESPONSE_COLUMNS,
     outline_pages,
 )
+from starmart.storage.files import MissingDataError
 from starmart.storage.scratch import materialize
 
 Answer = tuple[int | None, str | None]
@@ -91,7 +93,10 @@ class LivePages(PageSource):
 
     The first pages tell how long their listings are, and the rest are then fetched side by side. If
     those show that a listing has grown meanwhile, its new pages follow. Responses are stored as
-    they come, failures included, so no later step or lost executor repeats a finished request.
+    they come, so no later step repeats a finished request.
+
+    A request without a usable answer is an error, lest an outage be loaded as a smaller shop. With
+    ``allow_gaps`` it is kept among the responses instead.
     """
 
     def __init__(
@@ -101,17 +106,25 @@ class LivePages(PageSource):
         store_ids: Sequence[int] = (1,),
         endpoints: Sequence[str] = tuple(RECORD_TYPES),
         connections: int = 32,
+        allow_gaps: bool = False,
     ):
         self._spark = spark
         self._fetch = fetch
         self._first_pages = list(product(endpoints, store_ids, [0]))
         self._connections = connections
+        self._allow_gaps = allow_gaps
 
     def responses(self) -> DataFrame:
         columns = "endpoint string, store_id bigint, page_skip bigint"
-        waves = [self._answer(literal_rows(self._spark, self._first_pages, columns), 0)]
-        while not (requests := materialize(_following_requests(waves[-1]))).isEmpty():
+        requests, waves = literal_rows(self._spark, self._first_pages, columns), []
+        while not requests.isEmpty():
             waves.append(self._answer(requests, len(waves)))
+            totals = materialize(outline_pages(waves[-1]).select(*PAGE_KEY, "total"))
+            if not self._allow_gaps and (gap := totals.where(F.isnull("total")).first()):
+                raise MissingDataError(
+                    f"{gap.endpoint} of store {gap.store_id} has no page at offset {gap.page_skip}"
+                )
+            requests = _following_requests(totals)
         return union_all(waves)
 
     def _answer(self, requests: DataFrame, wave: int) -> DataFrame:
@@ -134,9 +147,9 @@ def _fetch_all(
             yield pa.RecordBatch.from_pylist([response], schema)
 
 
-def _following_requests(responses: DataFrame) -> DataFrame:
-    """The offsets that the totals in ``responses`` call for, beyond those just asked."""
-    reach = outline_pages(responses).groupBy(*LISTING)
+def _following_requests(totals: DataFrame) -> DataFrame:
+    """The offsets that the pages' stated ``totals`` call for, beyond those just asked."""
+    reach = totals.groupBy(*LISTING)
     reach = reach.agg(F.max("page_skip").alias("asked"), F.max("total").alias("total"))
     more = F.ceil((F.col("total") - F.col("asked")) / PAGE_SIZE) - 1
     offset = F.col("asked") + (F.col("page") + 1) * PAGE_SIZE

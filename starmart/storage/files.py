@@ -10,7 +10,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 class MissingDataError(LookupError):
-    """A job needs a table or snapshot that has never been written to its end."""
+    """A job needs a table, snapshot or page that never arrived whole."""
 
 
 @dataclass(frozen=True)

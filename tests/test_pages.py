@@ -10,6 +10,7 @@ from starmart.plans.shop.api_audit import audit_listings, check_required_keys
 from starmart.sources.addresses import open_pages
 from starmart.sources.pages import counted_pages, parse_pages, scan_listings, unusable_responses
 from starmart.sources.rest import HttpFetcher, LivePages
+from starmart.storage.files import MissingDataError
 from tests.builders import bag, page, response, responses, values
 
 
@@ -147,8 +148,10 @@ def test_live_pages_are_fetched_once_each_and_follow_a_growing_listing(spark, tm
             body = {"users": records(skip, min(100, total - skip)), "total": total}
             (tmp_path / f"users-{store}-{skip}.json").write_text(json.dumps(body))
     fetch = HttpFetcher(tmp_path.as_uri() + "/{endpoint}-{store_id}-{skip}.json", retries=0)
-    fetched = LivePages(spark, fetch, store_ids=[1, 2, 3], endpoints=["users"], connections=4)
-    fetched = fetched.responses()
+    listings = {"store_ids": [1, 2, 3], "endpoints": ["users"], "connections": 4}
+    with pytest.raises(MissingDataError, match="users of store 3 has no page at offset 100"):
+        LivePages(spark, fetch, **listings).responses()
+    fetched = LivePages(spark, fetch, **listings, allow_gaps=True).responses()
 
     (tmp_path / "users-1-0.json").write_text("changed after the fetch")
     asked = [(1, 0), (1, 100), (1, 200), (1, 300), (2, 0), (3, 0), (3, 100), (3, 200)]
