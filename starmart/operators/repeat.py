@@ -1,6 +1,4 @@
-"""Repeating rows, and the difference of two tables in which repeats count."""
-
-from collections.abc import Sequence
+"""Repeating rows any number of times."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,28 +26,3 @@ def repeat_rows(
     )
     numbers = F.sequence(start, F.least(start + block_size, count) - 1)
     return whole.union(cut).withColumn(index, F.explode(numbers)).drop("_times", "_start")
-
-
-def row_checksum(columns: Sequence[str]) -> Column:
-    """A hash of a row, of a type that can be summed over any number of rows."""
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
-
-
-def missing_rows(source: DataFrame, target: DataFrame, period: Column) -> DataFrame:
-    """The rows of ``source`` that ``target`` lacks. Null equals null, and each copy counts.
-
-    The result is that of ``source.exceptAll(target)``, which would shuffle both tables whole and
-    make all copies of a row in one task. Here the tables are first compared by row count and
-    checksum per ``period``, such as the day, and only the periods that differ row by row.
-    """
-    columns, surplus = source.columns, F.col("_surplus")
-    signed = source.withColumn("_surplus", F.lit(1)).unionByName(
-        target.select(columns).withColumn("_surplus", F.lit(-1))
-    )
-    differs = (F.sum(surplus) != 0) | (F.sum(surplus * row_checksum(columns)) != 0)
-    compared = signed.groupBy(period.alias("period")).agg(differs.alias("differs"))
-    periods = {row.period for row in compared.where("differs").collect()}
-    in_doubt = period.isin(list(periods - {None})) | (period.isNull() & F.lit(None in periods))
-    balance = signed.where(in_doubt).groupBy(columns).agg(F.sum(surplus).alias("_surplus"))
-    return repeat_rows(balance, surplus, "_copy").select(columns)

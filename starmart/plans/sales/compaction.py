@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
 from starmart.functions.money import exact_sum
-from starmart.operators.repeat import row_checksum
+from starmart.operators.difference import row_checksum
 from starmart.plans.sales.extract import SALES
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.versioned import VersionedTable

@@ -16,7 +16,7 @@ from starmart.plans.loading import Star
 from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.database import Database
 from starmart.storage.lake import BATCH, Lake
-from starmart.storage.state import RunLog, file_stamp
+from starmart.storage.state import RunLog
 from starmart.storage.workspace import Workspace
 
 SALES = Star(
@@ -39,6 +39,12 @@ class LandedFacts:
     watermark_after: datetime | None
 
 
+def _delta_name(watermark: datetime) -> str:
+    """A name that is safe in a path, such as ``after-20240930T120000.000000``."""
+    text = watermark.isoformat(timespec="microseconds")
+    return _DELTA_PREFIX + text.replace("-", "").replace(":", "")
+
+
 def saved_watermark(workspace: Workspace) -> datetime | None:
     return workspace.watermarks.read(SOURCE_NAME, SALES.facts)
 
@@ -74,7 +80,7 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
     if before is None:
         name, rows = FULL_BATCH, source.table(SALES.facts)
     else:
-        name = _DELTA_PREFIX + file_stamp(before)
+        name = _delta_name(before)
         start = midnight(before) if from_midnight else before
         rows = source.rows_after(SALES.facts, SALES.time_column, start)
         if rows.isEmpty():

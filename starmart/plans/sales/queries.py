@@ -11,7 +11,7 @@ from starmart.functions.money import MONEY_TOTAL, exact_sum
 from starmart.operators.frames import labelled, union_all
 from starmart.operators.profile import column_profile, describe_tables, fill_counts
 from starmart.plans.loading import audit
-from starmart.plans.sales import extract, late_rows, models, reports, validation
+from starmart.plans.sales import daily_mart, extract, late_rows, models, reports, validation
 from starmart.plans.sales.extract import SALES
 from starmart.plans.sales.job import load_sales, run_sales_job
 from starmart.sources.database import DatabaseAsOf
@@ -254,8 +254,8 @@ def daily_revenue_incremental_refresh(
     """Build the daily revenue mart as of ``built_at``, then refresh the days touched since."""
     source = DataFolder(spark, data_dir).sales_database()
     mart = PartitionedTable(Workspace.scratch(spark, "sales").home / "daily_revenue", "sale_date")
-    late_rows.build_daily_revenue(DatabaseAsOf(source, built_at).table(SALES.facts), mart)
-    late_rows.refresh_daily_revenue(source.table(SALES.facts), built_at, mart)
+    daily_mart.build_daily_revenue(DatabaseAsOf(source, built_at).table(SALES.facts), mart)
+    daily_mart.refresh_daily_revenue(source.table(SALES.facts), built_at, mart)
     return mart.read()
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_day
+from starmart.operators.difference import row_checksum
 from starmart.operators.frames import labelled, union_all
-from starmart.operators.repeat import row_checksum
 from starmart.operators.snapshots import change_feed, latest_date, with_neighbour_dates
 from starmart.storage.lake import SNAPSHOT_DATE
 

@@ -44,7 +44,9 @@ class JdbcDatabase(Database):
     """The tables of one database schema. Decimals stay exact and timestamps stay zoneless.
 
     ``split_by`` names a number, date or timestamp column for each large table. Such a table is read
-    over up to ``connections`` connections at once, each taking one range of that column.
+    over up to ``connections`` connections at once, each taking one range of that column. The ranges
+    are equally wide, so the column should have no dominant value.
+
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
     """
 

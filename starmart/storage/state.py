@@ -11,16 +11,11 @@ from pyspark.sql import DataFrame
 from starmart.storage.files import Location
 
 
-def file_stamp(moment: datetime) -> str:
-    """A timestamp as sortable text that is safe in a path, such as 20240930T120000.000000."""
-    return moment.isoformat(timespec="microseconds").replace("-", "").replace(":", "")
-
-
 class Watermarks:
-    """The greatest time extracted so far, per source and table.
+    """The time up to which each source's tables have been extracted.
 
-    Each advance is a new file ``{"last_extracted": "<ISO timestamp>"}`` and the greatest counts. A
-    watermark thus never falls, and a stopped save leaves the previous one in force.
+    Each save is a new, numbered file ``{"last_extracted": "<ISO timestamp>"}`` and the last counts,
+    so a stopped save leaves the previous one in force.
     """
 
     _PREFIX = "watermark-"
@@ -37,9 +32,10 @@ class Watermarks:
         return datetime.fromisoformat(bookmark["last_extracted"])
 
     def save(self, source: str, table: str, last_extracted: datetime) -> None:
-        file = self._root / source / table / f"{self._PREFIX}{file_stamp(last_extracted)}.json"
-        if not file.exists():
-            file.write_text(json.dumps({"last_extracted": last_extracted.isoformat()}))
+        folder = self._root / source / table
+        numbers = (int(name.removesuffix(".json")) for name in folder.names(self._PREFIX))
+        file = folder / f"{self._PREFIX}{max(numbers, default=0) + 1:08}.json"
+        file.write_text(json.dumps({"last_extracted": last_extracted.isoformat()}))
 
 
 class RunLog:

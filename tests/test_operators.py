@@ -13,12 +13,13 @@ from starmart.operators.baskets import (
     repeated_pairs,
 )
 from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
+from starmart.operators.difference import missing_rows
 from starmart.operators.frames import gathered
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
 from starmart.operators.profile import column_profile
 from starmart.operators.ranking import running_totals
-from starmart.operators.repeat import missing_rows, repeat_rows
+from starmart.operators.repeat import repeat_rows
 from starmart.storage.scratch import materialize
 from tests.builders import bag
 

@@ -7,7 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from starmart.plans.sales import compaction, extract, late_rows, models, reports, validation
+from starmart.plans.sales import (
+    compaction,
+    daily_mart,
+    extract,
+    late_rows,
+    models,
+    reports,
+    validation,
+)
 from starmart.plans.sales.extract import SALES
 from starmart.plans.sales.job import load_sales, run_sales_job
 from starmart.sources.addresses import open_database
@@ -59,6 +67,12 @@ class TestExtract:
         assert (workspace.lake.root / "sales").names() == ["lake_batch=full"]
         assert extract.saved_watermark(workspace) == jan(1, 9)
 
+    def test_late_rows_never_lower_the_watermark(self, spark, workspace):
+        source = source_of(spark, sale(jan(5)), sale(jan(1), committed=jan(7)))
+        for run_at in (jan(6), jan(8)):
+            extract_at(source, run_at, workspace)
+        assert extract.saved_watermark(workspace) == jan(5)
+
     def test_a_failed_write_does_not_move_the_watermark(self, spark, workspace):
         broken = TablesInMemory(sales=failing(sales_table(spark, sale(jan(1)))))
         with pytest.raises(Exception, match="stopped for the test"):
@@ -172,9 +186,9 @@ class TestLateRows:
         early = [sale(jan(1)), sale(jan(2)), sale(jan(2), channel=None)]
         late = [sale(jan(2, 9), committed=jan(9)), sale(None, committed=jan(9))]
         mart = PartitionedTable(folder, "sale_date")
-        late_rows.build_daily_revenue(sales_table(spark, *early), mart)
+        daily_mart.build_daily_revenue(sales_table(spark, *early), mart)
         for _ in range(2):
-            days = late_rows.refresh_daily_revenue(sales_table(spark, *early, *late), jan(5), mart)
+            days = daily_mart.refresh_daily_revenue(sales_table(spark, *early, *late), jan(5), mart)
         assert days == [date(2024, 1, 2)]
         assert bag(mart.read()) == bag(
             [

@@ -131,9 +131,9 @@ class TestFactTable:
         assert set(stored.rglob("*.parquet")) == before
 
 
-def test_watermarks_are_kept_per_table_and_never_fall(folder):
+def test_the_last_saved_watermark_counts_for_its_own_table(folder):
     precise = datetime(2024, 1, 2, 3, 4, 5, 6)
-    for moment in (jan(1), precise, precise, jan(2)):
+    for moment in (*map(jan, range(1, 12)), precise, precise):
         Watermarks(folder).save("shop", "orders", moment)
     assert Watermarks(folder).read("shop", "orders") == precise
     assert Watermarks(folder).read("shop", "users") is None
