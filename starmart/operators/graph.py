@@ -12,9 +12,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct ids and ``edges`` two columns of those ids.
 
-    Each pass merges every node into a nearby one chosen by a hash. The graph shrinks by a constant
-    factor whatever its shape, so even a long chain takes a logarithmic number of ever smaller
-    passes, and no component is ever gathered in one place.
+    Each pass merges every node into a nearby one chosen by a hash. On average the graph shrinks by
+    a constant factor, so even a long chain takes a logarithmic number of ever smaller passes,
+    and no component is ever gathered in one place.
     """
     edges = materialize(_simplified(edges.toDF("a", "b")))
     passes = []

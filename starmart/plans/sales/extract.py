@@ -77,10 +77,12 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
     ``from_midnight`` drops the watermark's time of day, for sources that can only be asked by day.
     """
     lake, before = workspace.lake, saved_watermark(workspace)
+    name = _delta_name(before) if before else FULL_BATCH
+    if beyond := set(lake.batch_names(SALES.facts, ending_after=before)) - {name}:
+        raise RuntimeError(f"the watermark was lost or set back: {min(beyond)} would land again")
     if before is None:
-        name, rows = FULL_BATCH, source.table(SALES.facts)
+        rows = source.table(SALES.facts)
     else:
-        name = _delta_name(before)
         start = midnight(before) if from_midnight else before
         rows = source.rows_after(SALES.facts, SALES.time_column, start)
         if rows.isEmpty():

@@ -74,8 +74,10 @@ class Lake(Snapshots):
     def write_batch(self, table: str, rows: DataFrame, name: str) -> None:
         rows.write.mode("overwrite").parquet(self._folder(table, BATCH, name).path)
 
-    def batch_names(self, table: str) -> list[str]:
-        return self._finished(table, BATCH)
+    def batch_names(self, table: str, ending_after: datetime | None = None) -> list[str]:
+        """The finished batches, less those known to end no later than ``ending_after``."""
+        names = self._finished(table, BATCH)
+        return [name for name in names if not self._ends_by(table, name, ending_after)]
 
     def batch(self, table: str, name: str) -> DataFrame:
         return self._read_one(table, BATCH, name)
@@ -85,13 +87,9 @@ class Lake(Snapshots):
         (self._folder(table, BATCH, name) / _LAST_TIME).write_text(moment.isoformat())
 
     def batches(self, table: str, ending_after: datetime | None = None) -> DataFrame:
-        """All batches, each row with the name of its batch in ``lake_batch``.
-
-        Batches known to end no later than ``ending_after`` are left out without being opened.
-        """
-        names = self.batch_names(table)
-        wanted = [name for name in names if not self._ends_by(table, name, ending_after)]
-        rows = self._read_many(table, BATCH, "string", wanted or names[:1])
+        """The rows of the batches that ``batch_names`` gives, with that name in ``lake_batch``."""
+        wanted = self.batch_names(table, ending_after)
+        rows = self._read_many(table, BATCH, "string", wanted or self.batch_names(table)[:1])
         return rows if wanted else rows.where(F.lit(False))
 
     def tables(self) -> dict[str, DataFrame]:

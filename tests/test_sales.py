@@ -73,6 +73,13 @@ class TestExtract:
             extract_at(source, run_at, workspace)
         assert extract.saved_watermark(workspace) == jan(5)
 
+    def test_a_watermark_that_was_set_back_lands_nothing_twice(self, spark, workspace):
+        source = source_of(spark, sale(jan(1)), sale(jan(5)))
+        extract_at(source, jan(6), workspace)
+        workspace.watermarks.save(extract.SOURCE_NAME, SALES.facts, jan(2))
+        with pytest.raises(RuntimeError, match="set back"):
+            extract_at(source, jan(7), workspace)
+
     def test_a_failed_write_does_not_move_the_watermark(self, spark, workspace):
         broken = TablesInMemory(sales=failing(sales_table(spark, sale(jan(1)))))
         with pytest.raises(Exception, match="stopped for the test"):
