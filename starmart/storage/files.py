@@ -4,7 +4,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -13,6 +13,12 @@ class MissingDataError(LookupError):
     """A job needs a table, snapshot or page that never arrived whole."""
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that replaces its folder and marks its end, whatever the cluster's habit."""
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.format("parquet").mode("overwrite")
+
+
 @dataclass(frozen=True)
 class Location:
     """A path on any file system that Spark can reach. ``/`` gives a path below it."""

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.files import Location, MissingDataError
+from starmart.storage.files import Location, MissingDataError, replacing
 
 SNAPSHOT_DATE = "snapshot_date"
 BATCH = "lake_batch"
@@ -54,7 +54,7 @@ class Lake(Snapshots):
         self.spark = root.spark
 
     def write_snapshot(self, table: str, rows: DataFrame, day: date) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(table, SNAPSHOT_DATE, day).path)
+        replacing(rows).save(self._folder(table, SNAPSHOT_DATE, day).path)
 
     def dates(self, table: str) -> list[date]:
         return [date.fromisoformat(day) for day in self._finished(table, SNAPSHOT_DATE)]
@@ -72,7 +72,7 @@ class Lake(Snapshots):
         return self._read_many(table, SNAPSHOT_DATE, "date", self.dates(table))
 
     def write_batch(self, table: str, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(table, BATCH, name).path)
+        replacing(rows).save(self._folder(table, BATCH, name).path)
 
     def batch_names(self, table: str, ending_after: datetime | None = None) -> list[str]:
         """The finished batches, less those known to end no later than ``ending_after``."""

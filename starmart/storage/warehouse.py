@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import gathered
-from starmart.storage.files import Location, MissingDataError
+from starmart.storage.files import Location, MissingDataError, replacing
 
 LOAD_ID = "load_id"
 RECEIPT = "_receipt.json"
@@ -53,8 +53,8 @@ class Schema:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of whatever ``table`` held, and return them as stored."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self.qualified(table), path=(self.location / table).absolute().path)
+        folder = (self.location / table).absolute()
+        replacing(rows).saveAsTable(self.qualified(table), path=folder.path)
         return self.spark.table(self.qualified(table))
 
     def attach(self, table: str, data: Location) -> None:
