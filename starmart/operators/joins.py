@@ -4,22 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
-from starmart.operators.frames import estimated_bytes, shuffle_partitions
+from starmart.operators.frames import fits_broadcast, shuffle_partitions
+from starmart.operators.skew import is_hot, salt
 
 HOT_KEY_SHARE = 0.002
-HOT_KEY_SAMPLE = 0.01
-# Salts are hashed to partitions, and only several for each make the collisions even out.
+# Salts are hashed to partitions, and it takes several for each to even out the collisions.
 SALTS_PER_PARTITION = 4
 _SALT = "_salt"
-_STEADY_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
 
 
 def lookup(
@@ -57,20 +49,8 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: DataFrame
 ) -> DataFrame:
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot = fingerprint.isin(_hot_values(probe.select(fingerprint.alias("value"))))
+    hot = is_hot(probe, fingerprint, HOT_KEY_SHARE)
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    # A retried task must draw the same salts. Floating-point sums and collected arrays may differ
-    # between attempts, so they stay out of the hash. The partition id parts identical rows.
-    steady = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, _STEADY_TYPES)]
-    salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), *steady), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, copied = rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def _hot_values(values: DataFrame) -> list[int]:
-    """The values with a notable share of a sample. There are at most 1 / HOT_KEY_SHARE of them."""
-    counts = values.sample(False, HOT_KEY_SAMPLE, seed=0).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE) + 1))
-    sampled = largest.pop(None, 0)
-    return [value for value, count in largest.items() if count > max(1, sampled * HOT_KEY_SHARE)]
+    salted = rows.withColumn(_SALT, F.when(hot, salt(rows, salts)).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)

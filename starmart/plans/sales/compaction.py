@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_of
 from starmart.functions.money import exact_sum
 from starmart.operators.difference import row_checksum
+from starmart.operators.skew import arranged_by
 from starmart.plans.sales.extract import SALES
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.versioned import VersionedTable
@@ -30,9 +31,8 @@ def compact_facts(lake: Lake, compacted: VersionedTable) -> None:
         if found != expected:
             raise RuntimeError(f"the compacted facts add up to {found}, not {expected}")
 
-    arranged = landed.withColumn(SALE_MONTH, month_of(SALES.time_column))
-    arranged = arranged.hint("rebalance", SALE_MONTH)
-    in_order = arranged.sortWithinPartitions(SALE_MONTH, SALES.time_column)
+    dated = landed.withColumn(SALE_MONTH, month_of(SALES.time_column))
+    in_order = arranged_by(dated, SALE_MONTH).sortWithinPartitions(SALE_MONTH, SALES.time_column)
     compacted.write(in_order, partition_by=[SALE_MONTH], confirm=confirm)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import midnight, timestamp
 from starmart.functions.money import exact_sum
 from starmart.storage.partitioned import PartitionedTable
+from starmart.storage.scratch import materialize
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
@@ -23,8 +24,13 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def _mart_rows(sales: DataFrame, refreshed: bool) -> DataFrame:
+    """Computed once, since the table may look at its rows before it writes them."""
+    return materialize(daily_revenue(sales).withColumn("refreshed", F.lit(refreshed)))
+
+
 def build_daily_revenue(sales: DataFrame, mart: PartitionedTable) -> None:
-    mart.replace_all(daily_revenue(sales).withColumn("refreshed", F.lit(False)))
+    mart.replace_all(_mart_rows(sales, refreshed=False))
 
 
 def refresh_daily_revenue(sales: DataFrame, since: datetime, mart: PartitionedTable) -> list[date]:
@@ -39,5 +45,5 @@ def refresh_daily_revenue(sales: DataFrame, since: datetime, mart: PartitionedTa
     if days:
         # The bound is implied by the list, but unlike the list it reaches the scan.
         rows = sales.where((F.col("time_id") >= timestamp(midnight(days[0]))) & day.isin(days))
-        mart.replace_days(days, daily_revenue(rows).withColumn("refreshed", F.lit(True)))
+        mart.replace_days(days, _mart_rows(rows, refreshed=True))
     return days

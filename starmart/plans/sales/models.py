@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.storage.warehouse import Schema
@@ -87,8 +88,9 @@ def with_attribute(sales: DataFrame, dimension: DataFrame, key: str, attribute:
 
 def wide_sales(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every sale with the attributes that dashboards slice by, null where its key is unknown."""
-    wide = staged("sales", sales)
+    # Where a sale was read keeps identical ones apart through all four salted joins.
+    wide = staged("sales", sales).withColumn("origin", F.spark_partition_id())
     for table, columns in WIDE_COLUMNS.items():
         key = DIMENSION_KEYS[table]
         wide = lookup(wide, dimensions[table].select(key, *columns), key, keys_like=sales)
-    return wide
+    return wide.drop("origin")

@@ -7,8 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import gathered
-from starmart.operators.joins import fits_broadcast, lookup
+from starmart.operators.frames import fits_broadcast, gathered
+from starmart.operators.joins import lookup
 from starmart.plans.loading import replace_all
 from starmart.plans.sales.models import DIMENSION_KEYS
 from starmart.plans.steps import for_each

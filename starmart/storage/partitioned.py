@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.dates import month_of
+from starmart.operators.skew import arranged_by
 from starmart.storage.files import Location, MissingDataError
 
 _PERIOD = "period"
@@ -49,7 +50,7 @@ class PartitionedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         self._swap()
-        arranged = rows.withColumn(_PERIOD, self._period).hint("rebalance", _PERIOD)
+        arranged = arranged_by(rows.withColumn(_PERIOD, self._period), _PERIOD)
         self._overwrite(arranged, "static")
         self._schema_file.write_text(arranged.schema.json())
 
@@ -66,7 +67,7 @@ class PartitionedTable:
     def _replace(self, chosen: Column, periods: list[date], rows: DataFrame) -> None:
         kept = self._rows().where(F.col(_PERIOD).isin(periods) & ~chosen)
         staged = kept.unionByName(rows.where(chosen).withColumn(_PERIOD, self._period))
-        staged.hint("rebalance", _PERIOD).write.mode("overwrite").parquet(self._staged.path)
+        arranged_by(staged, _PERIOD).write.mode("overwrite").parquet(self._staged.path)
         self._staged_periods.write_text(json.dumps(periods, default=str))
         self._swap()
 

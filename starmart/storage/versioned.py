@@ -6,8 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starmart.operators.frames import union_all
-from starmart.operators.joins import fits_broadcast
+from starmart.operators.frames import fits_broadcast, union_all
 from starmart.storage.files import Location, MissingDataError
 
 _MARKER = "_version_"

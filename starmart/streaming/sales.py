@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.dates import month_of
 from starmart.functions.money import exact_sum
+from starmart.operators.skew import arranged_by
 from starmart.plans.sales.late_rows import first_run_date
 from starmart.plans.sales.models import DIMENSION_KEYS
 from starmart.plans.sales.validation import UNKNOWN_STATUS, has_null_key, unknown_keys
@@ -70,7 +71,8 @@ class SalesDedup(StreamJob):
             rows = rows.unionByName(earlier.drop("sale_month"))
         first_seen = rows.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
         new = first_seen.where(F.col("batch_id") == batch_id).withColumn("sale_month", month)
-        writer = new.hint("rebalance", "sale_month").write.partitionBy("sale_month", "batch_id")
+        arranged = arranged_by(new, "sale_month", batch.withColumn("sale_month", month))
+        writer = arranged.write.partitionBy("sale_month", "batch_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._table.path, "overwrite")
 
 

@@ -20,8 +20,9 @@ from starmart.operators.joins import lookup
 from starmart.operators.profile import column_profile
 from starmart.operators.ranking import running_totals
 from starmart.operators.repeat import repeat_rows
+from starmart.operators.skew import arranged_by
 from starmart.storage.scratch import materialize
-from tests.builders import bag
+from tests.builders import bag, values
 
 
 def largest_share(rows):
@@ -62,6 +63,14 @@ def test_rounding_noise_does_not_move_salted_rows(table, skewed, no_broadcast, s
     assert placed(0) == placed(1e-16)
 
 
+def test_only_a_dominant_folder_is_written_by_several_tasks(skewed, no_broadcast, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = materialize(arranged_by(skewed, "key").withColumn("task", F.spark_partition_id()))
+    tasks = placed.groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+    assert values(tasks.where("tasks > 1"), "key") == [7, None]
+    assert bag(placed.drop("task")) == bag(skewed)
+
+
 def test_repeated_rows_are_numbered_and_spread(table):
     rows = table("name string, n int", ("a", 1000), ("b", 1), ("c", 0), ("d", None), ("e", -2))
     copies = repeat_rows(rows, F.col("n"), "copy", block_size=7)
