@@ -78,6 +78,8 @@ class Steps:
 
 
 class ShopSteps(Steps):
+    """The steps of ``starmart shop``. Their docstrings are its help."""
+
     def run(self) -> None:
         """extract, load and build the models"""
         run_shop_job(self._source(), self._args.run_at.date(), self._workspace)
@@ -128,6 +130,8 @@ class ShopSteps(Steps):
 
 
 class SalesSteps(Steps):
+    """The steps of ``starmart sales``. Their docstrings are its help."""
+
     def run(self) -> None:
         """extract and load"""
         run_sales_job(self._source(), self._args.run_at, self._workspace)

@@ -20,6 +20,8 @@ def _occurrences(rows: DataFrame, column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check(ABC):
+    """A rule on one column of a model."""
+
     name: ClassVar[str]
     model: str
     column: str

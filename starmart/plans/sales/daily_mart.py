@@ -30,6 +30,7 @@ def _mart_rows(sales: DataFrame, refreshed: bool) -> DataFrame:
 
 
 def build_daily_revenue(sales: DataFrame, mart: PartitionedTable) -> None:
+    """Compute every day afresh, in place of whatever the mart held."""
     mart.replace_all(_mart_rows(sales, refreshed=False))
 
 

@@ -46,6 +46,7 @@ def _delta_name(watermark: datetime) -> str:
 
 
 def saved_watermark(workspace: Workspace) -> datetime | None:
+    """The time up to which facts have been extracted, or None before the first extract."""
     return workspace.watermarks.read(SOURCE_NAME, SALES.facts)
 
 
@@ -65,6 +66,8 @@ def extent(facts: DataFrame) -> DataFrame:
 
 
 def land_dimensions(source: Database, day: date, lake: Lake) -> None:
+    """Copy each dimension whole, as its snapshot of ``day``."""
+
     def land(table: str) -> None:
         lake.write_snapshot(table, source.table(table), day)
 
@@ -112,6 +115,7 @@ def commit_facts(landed: LandedFacts, run_at: datetime, workspace: Workspace) ->
 def extract_facts(
     source: Database, run_at: datetime, workspace: Workspace, from_midnight: bool = False
 ) -> LandedFacts:
+    """Land the new facts, and only then move the watermark."""
     landed = land_facts(source, workspace, from_midnight)
     commit_facts(landed, run_at, workspace)
     return landed

@@ -103,6 +103,7 @@ def category_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_mean_discount(sums: DataFrame) -> DataFrame:
+    """Add ``avg_discount_pct`` to the sums of ``category_sums``."""
     return sums.withColumn("avg_discount_pct", F.try_divide(*DISCOUNT_PARTS))
 
 
@@ -136,6 +137,7 @@ def star_tables(views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def mart_tables(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Both marts, from the tables of the star schema."""
     return {
         "mart_revenue_by_category": revenue_by_category(star["fct_orders"], star["dim_products"]),
         "mart_orders_daily": orders_daily(star["fct_orders"], star["dim_dates"]),
@@ -143,6 +145,7 @@ def mart_tables(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def build_examples(models: Schema) -> None:
+    """Store the ids 1 and null as ``example_first``, with a view of id 1 as ``example_second``."""
     models.replace("example_first", example_rows(models.spark))
     _create_example_view(models)
 

@@ -40,6 +40,8 @@ PageFetcher = Callable[[str, int, int], Answer]
 
 
 class PageSource(ABC):
+    """Anything that yields the raw responses of one extract."""
+
     @abstractmethod
     def responses(self) -> DataFrame:
         """One row per response, with ``RESPONSE_COLUMNS``. Reading it again fetches nothing."""

@@ -17,6 +17,8 @@ from starmart.storage.lake import SNAPSHOT_DATE, StackedSnapshots
 
 
 class DataFolder:
+    """Reads the tables at ``path``, with lower-case column names."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

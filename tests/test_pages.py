@@ -1,6 +1,7 @@
 """Parsing, paging and auditing the shop's raw responses."""
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -8,7 +9,13 @@ import pytest
 from starmart.plans.shop import extract
 from starmart.plans.shop.api_audit import audit_listings, check_required_keys
 from starmart.sources.addresses import open_pages
-from starmart.sources.pages import counted_pages, parse_pages, scan_listings, unusable_responses
+from starmart.sources.pages import (
+    counted_pages,
+    outline_pages,
+    parse_pages,
+    scan_listings,
+    unusable_responses,
+)
 from starmart.sources.rest import HttpFetcher, LivePages
 from starmart.storage.files import MissingDataError
 from tests.builders import bag, page, response, responses, values
@@ -46,6 +53,27 @@ def test_the_last_usable_answer_counts_and_the_others_are_set_aside(spark):
     }
 
 
+@pytest.mark.parametrize("parse", [parse_pages, outline_pages])
+def test_damaged_bodies_are_usable_exactly_if_a_strict_parser_accepts_them(spark, parse):
+    # One made-up body, cut at every place and damaged at random.
+    body = '{"carts":[{"id":12,"products":[{"total":-1.5e1}],"x":["a\\n",true]}],"total":null}'
+    chance = random.Random(6)
+    bodies = [body[:length] for length in range(len(body) + 1)]
+    for _ in range(3000):
+        place, letter = chance.randint(0, len(body)), chance.choice([*'{}[]",:.0e-\\ \n/\'', ""])
+        bodies.append(body[:place] + letter + body[place + chance.randint(0, 1) :])
+
+    def is_usable(text):
+        try:
+            return isinstance(json.loads(text)["carts"], list)
+        except (ValueError, KeyError):
+            return False
+
+    rows = responses(spark, *(response(n, "carts", text) for n, text in enumerate(bodies)))
+    found = dict(parse(rows).select("page_id", "usable").collect())
+    assert [text for n, text in enumerate(bodies) if found[n] != is_usable(text)] == []
+
+
 def test_products_keep_their_text_and_read_numbers_either_way(spark):
     title = ' "Café" \\ \U0001f600'
     full = {"stock": 5.0, "id": 2**53 + 1, "title": title, "category": "", "price": 7, "x": [1]}

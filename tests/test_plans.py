@@ -55,6 +55,6 @@ def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(plan_of, name):
     assert not re.search(r"Exchange\nInput.*body", plan)
 
 
-@pytest.mark.parametrize("name", ["sales_star_wide", "check_relationships", "top_products"])
+@pytest.mark.parametrize("name", ["join_sales_products", "check_relationships", "top_products"])
 def test_tables_that_grow_are_broadcast_only_by_their_size(plan_of, no_broadcast, name):
     assert "Broadcast" not in plan_of(name)
