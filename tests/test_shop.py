@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from starmart.plans.loading import audit, load_log
-from starmart.plans.shop import models
+from starmart.plans.shop import models, queries
 from starmart.plans.shop.extract import extract_shop
 from starmart.plans.shop.job import FolderTarget, build_warehouses, run_shop_job
 from starmart.plans.shop.load import publish_shop
@@ -77,6 +77,12 @@ def test_the_daily_job_builds_the_marts_and_can_be_run_again(spark, pages, folde
     )
 
 
+def test_the_daily_mart_comes_by_date_with_undated_lines_last(spark, data_dir):
+    *dated, undated = (row.date for row in queries.mart_orders_daily(spark, data_dir).collect())
+    assert dated == sorted(dated)
+    assert undated is None
+
+
 def test_an_unknown_source_is_an_error(workspace):
     with pytest.raises(ValueError, match="unknown source"):
         run_shop_job("somewhere", DAY, workspace)

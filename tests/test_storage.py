@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.storage.files import MissingDataError
 from starmart.storage.lake import Lake
 from starmart.storage.partitioned import PartitionedTable
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, shared_folder
 from starmart.storage.state import Watermarks
 from starmart.storage.versioned import MergedTable, VersionedTable
 from starmart.storage.warehouse import FactTable
@@ -23,6 +24,13 @@ def test_materialized_rows_lie_in_the_sessions_shared_folder(spark):
     assert values(rows, "id") == [0, 1, 2]
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 class TestLake:
     def test_latest_and_history(self, spark, folder):
         lake = Lake(folder)
