@@ -66,12 +66,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, posixpath.dirname(self.path)) / f".draft-{uuid.uuid4().hex}"
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
