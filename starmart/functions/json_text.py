@@ -1,12 +1,17 @@
 """Strict JSON parsing.
 
 Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
-parsed inside a wrapper, whose last field is only reached if the text is exactly one value.
+parsed inside an array, before a seal. The seal is the second and last element only if the text is
+exactly one value. Its name is drawn at random, so no text can imitate it.
 """
 
+import re
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,33 +19,36 @@ _STRICT = {
 }
 
 
-def _wrapped(text: Column | str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+def _sealed(text: Column | str) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
-def _only_value(wrapper: Column) -> Column:
-    """Unwrap inside a lambda, so that the text is parsed once however the plan is rewritten."""
+def parse_leniently(text: Column | str, schema: str) -> Column:
+    """Valid JSON as ``schema``, with null for each field of another type; null if invalid."""
 
     def unwrap(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["rejected"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(sound, F.get(parsed["values"], 0))
+        is_sealed = F.try_variant_get(parsed, f"$.{_SEAL}[1].{_SEAL}", "boolean")
+        return F.when(is_sealed, F.try_variant_get(parsed, f"$.{_SEAL}[0]", schema))
 
-    return F.transform(F.array(wrapper), unwrap)[0]
+    # Inside a lambda the text is parsed once, however the plan is rewritten.
+    return F.transform(F.array(F.try_parse_json(_sealed(text))), unwrap)[0]
 
 
-def _wrapper_type(schema: str) -> str:
-    return f"struct<values: array<{schema}>, closed: boolean, rejected: string>"
+def parse_json_as(text: Column | str, schema: str) -> Column:
+    """As ``parse_leniently``, for a struct, but twice as fast if the fields have their types.
 
+    Such text may also repeat keys, of which the last counts. Whole numbers are read as decimals at
+    first, since Spark would refuse ``5.0`` for an integer.
+    """
+    element = re.sub(r"\bbigint\b", "decimal(21,2)", schema[:-1]) + f", {_SEAL}: boolean>"
+    wrapper = f"struct<{_SEAL}: array<{element}>, rejected: string>"
 
-def parse_leniently(text: Column | str, schema: str) -> Column:
-    """Valid JSON as ``schema``, with null for each field of another type; null if invalid."""
-    wrapper = F.try_parse_json(_wrapped(text))
-    return _only_value(F.try_variant_get(wrapper, "$", _wrapper_type(schema)))
-
+    def unwrap(parsed: Column) -> Column:
+        value, seal = (F.get(parsed[_SEAL], index) for index in range(2))
+        is_sound = seal[_SEAL] & parsed["rejected"].isNull()
+        return F.when(is_sound, value.dropFields(_SEAL).try_cast(schema))
 
-def parse_json_as(text: Column | str, schema: str) -> Column:
-    """As ``parse_leniently``, but twice as fast for text whose fields have the declared types."""
-    well_typed = _only_value(F.from_json(_wrapped(text), _wrapper_type(schema), _STRICT))
+    well_typed = F.transform(F.array(F.from_json(_sealed(text), wrapper, _STRICT)), unwrap)[0]
     return F.coalesce(well_typed, parse_leniently(text, schema))
 
 

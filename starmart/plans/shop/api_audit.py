@@ -10,7 +10,6 @@ from starmart.sources.pages import (
     LISTING,
     PAGE_KEY,
     PAGE_SIZE,
-    RECORD_TYPES,
     answered_body,
     counted_pages,
     outline_pages,
@@ -80,9 +79,7 @@ def check_required_keys(responses: DataFrame) -> DataFrame:
     pages, fields, counts = _with_objects(responses), [], []
     for (endpoint, path), keys in REQUIRED_KEYS.items():
         for key in keys:
-            values = F.col(_objects_column(endpoint, path))[key]
-            kinds = values, F.filter(values, F.isnull), F.filter(values, F.is_variant_null)
-            counts.append(F.array(*map(F.array_size, kinds)))
+            counts.append(F.array(*map(F.array_size, _by_presence(endpoint, path, key))))
             fields.append((len(fields), endpoint, path + key))
 
     per_page = pages.select("page_id", *PAGE_KEY, "usable", F.array(*counts).alias("counts"))
@@ -102,25 +99,44 @@ def _objects_column(endpoint: str, path: str = "") -> str:
     return f"{endpoint}_{path.rstrip('.')}"
 
 
+def _by_presence(endpoint: str, path: str, key: str) -> tuple[Column, Column, Column]:
+    """Arrays of the objects that should have ``key``, that lack it, and that have it as null."""
+    if (endpoint, f"{path}{key}.") not in REQUIRED_KEYS:
+        values = F.col(_objects_column(endpoint, path))[key]
+        return values, F.filter(values, F.isnull), F.filter(values, F.is_variant_null)
+    records = F.col(f"{endpoint}_as_text")
+    return (
+        records,
+        F.filter(records, lambda record: ~F.map_contains_key(record, key)),
+        F.filter(records, lambda record: F.map_contains_key(record, key) & record[key].isNull()),
+    )
+
+
 def _with_objects(responses: DataFrame) -> DataFrame:
-    """Add ``usable``, and for each kind of object an array of those in the page."""
+    """Add ``usable``, and for each kind of object an array of those in the page.
 
-    def object_type(endpoint: str, path: str = "") -> str:
-        return f"struct<{', '.join(f'{key}: variant' for key in REQUIRED_KEYS[endpoint, path])}>"
+    Only single values are read as variants, since a variant refuses an object that repeats a key.
+    To see whether a nested object is there, its record is also read as a map of texts.
+    """
 
-    def records(endpoint: str) -> Column:
-        page_type = f"struct<{endpoint}: array<{object_type(endpoint)}>>"
-        page = parse_json_as(answered_body(), page_type)
-        return F.when(F.col("endpoint") == endpoint, page[endpoint])
+    def object_type(endpoint: str, path: str = "", **nested: str) -> str:
+        fields = (f"{key}: {nested.get(key, 'variant')}" for key in REQUIRED_KEYS[endpoint, path])
+        return f"struct<{', '.join(fields)}>"
 
-    def nested(endpoint: str, key: str, schema: str) -> Column:
-        values = F.col(_objects_column(endpoint))[key]
-        return F.array_compact(F.transform(values, lambda v: F.try_variant_get(v, "$", schema)))
+    def records(endpoint: str, record_type: str) -> Column:
+        page = parse_json_as(answered_body(), f"struct<{endpoint}: array<{record_type}>>")
+        return F.when(F.col("endpoint") == endpoint, page[endpoint])
 
-    top_level = {_objects_column(endpoint): records(endpoint) for endpoint in RECORD_TYPES}
-    addresses = nested("users", "address", object_type("users", "address."))
-    entries = nested("carts", "products", f"array<{object_type('carts', 'products.')}>")
-    return responses.withColumns(top_level).withColumns(
+    types = {
+        "products": object_type("products"),
+        "users": object_type("users", address=object_type("users", "address.")),
+        "carts": object_type("carts", products=f"array<{object_type('carts', 'products.')}>"),
+    }
+    top_level = {_objects_column(name): records(name, kind) for name, kind in types.items()}
+    texts = {f"{name}_as_text": records(name, "map<string, string>") for name in ("users", "carts")}
+    addresses = F.array_compact(F.col(_objects_column("users"))["address"])
+    entries = F.array_compact(F.col(_objects_column("carts"))["products"])
+    return responses.withColumns(top_level | texts).withColumns(
         {
             _objects_column("users", "address."): addresses,
             _objects_column("carts", "products."): F.flatten(entries),

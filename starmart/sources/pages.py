@@ -45,10 +45,13 @@ def answered_body() -> Column:
     return F.when(F.col("http_status") == HTTP_OK, F.col("body"))
 
 
-def parse_pages(responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TYPES)) -> DataFrame:
+def parse_pages(
+    responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TYPES), rate_others: bool = True
+) -> DataFrame:
     """Add ``usable``, and for each of ``endpoints`` a column of that name with the page's records.
 
-    Responses of other endpoints only get ``usable``. Only unusable ones keep their ``body``.
+    Responses of other endpoints only get ``usable``, which without ``rate_others`` is false. Only
+    unusable responses keep their ``body``.
     """
 
     def records(endpoint: str) -> Column:
@@ -57,8 +60,10 @@ def parse_pages(responses: DataFrame, endpoints: Sequence[str] = tuple(RECORD_TY
         return F.when(F.col("endpoint") == endpoint, page[endpoint])
 
     has_records = F.coalesce(*(F.array_size(endpoint) for endpoint in endpoints)).isNotNull()
-    has_array = _own_array("variant").isNotNull()
-    usable = F.when(F.col("endpoint").isin(*endpoints), has_records).otherwise(has_array)
+    usable = F.when(F.col("endpoint").isin(*endpoints), has_records)
+    for other in (name for name in RECORD_TYPES if name not in endpoints and rate_others):
+        usable = usable.when(F.col("endpoint") == other, records(other).isNotNull())
+    usable = usable.otherwise(_own_array("variant").isNotNull() if rate_others else False)
     parsed = responses.withColumns({endpoint: records(endpoint) for endpoint in endpoints})
     rated = parsed.withColumn("usable", usable)
     return rated.withColumn("body", F.when(~F.col("usable"), F.col("body")))

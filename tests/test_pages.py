@@ -74,6 +74,26 @@ def test_damaged_bodies_are_usable_exactly_if_a_strict_parser_accepts_them(spark
     assert [text for n, text in enumerate(bodies) if found[n] != is_usable(text)] == []
 
 
+def test_all_readers_agree_on_bodies_that_are_easily_misjudged(spark):
+    # Made-up bodies. Only the first two are valid JSON.
+    bodies = [
+        ("products", '{"products":[{"id":1,"stock":5.0,"tag":1,"tag":2}],"total":1}'),
+        ("users", '{"users":[{"id":2.0,"address":{"city":"A","x":1,"x":2}}],"total":1}'),
+        ("products", '{"products":[{"id":3}],"total":1}],"x":[1'),
+        ("products", '{"products":[{"id":4}],"total":1},{}]}'),
+    ]
+    rows = responses(spark, *(response(n, *body, store=n) for n, body in enumerate(bodies)))
+    pages = counted_pages(parse_pages(rows))
+    assert bag(extract.product_rows(pages).select("product_id", "stock")) == bag([(1, 5)])
+    assert bag(extract.user_rows(pages).select("user_id", "city")) == bag([(2, "A")])
+    assert values(parse_pages(rows, ["carts"]).where("usable"), "page_id") == [0, 1]
+    assert values(scan_listings(rows).records, "record_id") == [1, 2]
+    assert values(audit_listings(rows).where("is_complete"), "store_id") == [0, 1]
+    keys = {tuple(row[:2]): row[2:] for row in check_required_keys(rows).collect()}
+    assert keys["products", "id"] == keys["users", "address"] == (1, 0, 0)
+    assert keys["users", "address.city"] == (1, 0, 0)
+
+
 def test_products_keep_their_text_and_read_numbers_either_way(spark):
     title = ' "Café" \\ \U0001f600'
     full = {"stock": 5.0, "id": 2**53 + 1, "title": title, "category": "", "price": 7, "x": [1]}
