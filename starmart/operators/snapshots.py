@@ -4,9 +4,8 @@ A *history* is all snapshots of a table with their ``snapshot_date``. Windows ov
 run after ``one_row_per``, so they hold at most one row per snapshot.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,23 +182,25 @@ def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, day: str) -> Dat
     """Add to each row the columns of its key's last snapshot on or before the row's ``day``.
 
     ``history`` has at most one row per key and ``snapshot_date``. Each of its rows is carried over
-    the snapshots that lack the key, and each day is mapped to the snapshot then in force. What
-    remains is an equi-join, whose cost per row does not grow with the length of the history.
+    the snapshots that lack the key, and a binary search of their dates finds the snapshot in force
+    on each day. What remains is an equi-join.
     """
     days, number = snapshot_dates(history) or [date.max], F.col("_number")
-    span = (days[0] + timedelta(offset) for offset in range((days[-1] - days[0]).days + 1))
-    numbers = ((each, bisect_right(days, each)) for each in span)
-    # One row per day from the first snapshot to the last, and so fit to broadcast.
-    in_force = F.broadcast(literal_rows(rows.sparkSession, numbers, "_day date, _number int"))
+    dates, steps = F.lit(days), F.lit([2**n for n in reversed(range(len(days).bit_length()))])
+
+    def snapshots_until(moment: str) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            is_due = F.try_element_at(dates, found + step) <= F.col(moment)
+            return F.when(is_due, found + step).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     next_listed = F.lead(number, 1, len(days) + 1).over(Window.partitionBy(key).orderBy(number))
     carried = (
         history.dropna(subset=key)
-        .join(in_force, F.col(SNAPSHOT_DATE) == F.col("_day"))
+        .withColumn("_number", snapshots_until(SNAPSHOT_DATE))
         .withColumn("_until", next_listed - 1)
         .select(*history.columns, F.explode(F.sequence(number, "_until")).alias("_number"))
     )
-
-    capped_day = F.when(F.col(day).isNotNull(), F.least(F.col(day), F.lit(days[-1])))
-    numbered = rows.withColumn("_day", capped_day).join(in_force, "_day", "left")
-    return lookup(numbered, carried, [key, "_number"]).drop("_day", "_number")
+    numbered = rows.withColumn("_number", snapshots_until(day))
+    return lookup(numbered, carried, [key, "_number"]).drop("_number")

@@ -9,7 +9,7 @@ from starmart.operators.snapshots import as_of_lookup, change_feed, one_row_per,
 from starmart.plans.shop import merges
 from starmart.storage.lake import StackedSnapshots
 from starmart.storage.versioned import VersionedTable
-from tests.builders import bag, failing, values
+from tests.builders import bag, failing, physical_plan, values
 
 D1, D2, D3, D4 = (date(2024, month, 1) for month in (1, 2, 3, 4))
 
@@ -47,6 +47,14 @@ def test_as_of_takes_the_last_snapshot_that_lists_the_key(table):
     assert bag(as_of_lookup(rows, history, "id", "day")) == bag(expected)
 
 
+def test_as_of_costs_nothing_more_for_a_snapshot_in_the_far_future(table):
+    history = table("id int, snapshot_date date, price int", (1, D1, 10), (1, date.max, 99))
+    rows = table("id int, day date", (1, date(9999, 12, 30)), (1, date.max))
+    found = as_of_lookup(rows, history, "id", "day")
+    assert values(found, "price") == [10, 99]
+    assert len(physical_plan(found)) < 10_000
+
+
 class TestAddressHistory:
     EXPECTED = [
         (1, 1, "A", None, None, D1, D3, False),
