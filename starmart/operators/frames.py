@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,6 +22,22 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and the aggregates that will have been taken once they are written."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return rows.observe(observation, *named), observation
+
+
+def all_columns(schemas: Iterable[StructType]) -> StructType:
+    """Every column that any of the schemas has, in the order of their first appearance."""
+    fields = {}
+    for schema in schemas:
+        for field in schema.toNullable():
+            fields.setdefault(field.name.lower(), field)
+    return StructType(list(fields.values()))
+
+
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     names = [name.lower() for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)

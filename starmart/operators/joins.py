@@ -1,4 +1,4 @@
-"""A join from many rows to a keyed table that stays balanced when some keys dominate."""
+"""Joins from many rows to a keyed table that stay balanced when some keys dominate."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import fits_broadcast, shuffle_partitions
-from starmart.operators.skew import is_hot, salt
+from starmart.operators.skew import salt, salts_needed
 
-HOT_KEY_SHARE = 0.002
+# A key is hot if it alone would fill this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.25
 # Salts are hashed to partitions, and it takes several for each to even out the collisions.
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 16
+SIEVE_WORDS = 2**20
 _SALT = "_salt"
 
 
@@ -26,9 +28,9 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The result is that of a plain join, with
     the columns of ``rows`` first and in their order.
 
-    If either side is small the join is left to Spark. Otherwise a sample names the keys that hold a
-    notable share of ``rows``, null included. Their rows are salted, and their rows in ``table``
-    copied once per salt. The sample only decides where rows are joined, never whether.
+    If either side is small the join is left to Spark. Otherwise a sample names the keys that would
+    weigh on their partition, null included. Each gets salts by its share, and its rows in ``table``
+    are copied once per salt. The sample only decides where rows are joined, never whether.
 
     The salt reads most columns, so select those needed first. If ``rows`` is costly to compute,
     pass a cheaper frame with the same spread of keys as ``keys_like``.
@@ -49,8 +51,23 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: DataFrame
 ) -> DataFrame:
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = is_hot(probe, fingerprint, HOT_KEY_SHARE)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    salted = rows.withColumn(_SALT, F.when(hot, salt(rows, salts)).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    partitions = shuffle_partitions(rows)
+    hot_share = HOT_PARTITION_SHARE / partitions
+    salts = salts_needed(probe, fingerprint, hot_share, SALTS_PER_PARTITION * partitions)
+    salted = rows.withColumn(_SALT, salt(rows, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose keys may be in ``table``, and those whose keys surely are not.
+
+    Null equals null. ``rows`` are not shuffled: they are held against a bit set of the table's
+    hashes, which has at most ``SIEVE_WORDS`` words however large the table is.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(sieve, is_set, "semi"), rows.join(sieve, is_set, "anti")

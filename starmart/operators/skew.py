@@ -1,5 +1,8 @@
 """Finding the keys that dominate a table, and salting their rows so that no task gets them all."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
@@ -8,30 +11,35 @@ from starmart.operators.frames import fits_broadcast
 
 SAMPLED_SHARE = 0.01
 HOT_FOLDER_SHARE = 0.1
-SALTS_PER_HOT_FOLDER = 32
+FOLDER_SALTS = 64
 _STEADY_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
-def is_hot(rows: DataFrame, key: Column, share: float) -> Column:
-    """Whether a non-null ``key`` holds more than ``share`` of a sample of ``rows``.
+def salts_needed(rows: DataFrame, key: Column, share: float, salts: int) -> Column:
+    """How many of about ``salts`` a non-null ``key`` gets, by its share of a sample of ``rows``.
 
-    At most ``1 / share`` keys can, so they fit into the condition as literals.
+    A key with no more than ``share`` gets one. At most ``1 / share`` keys have more, so they fit
+    into the expression as literals, in one set for each power of two.
     """
     sample = rows.select(key.alias("key")).sample(False, SAMPLED_SHARE, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count"))
     largest = dict(counts.take(int(1 / share) + 1))
-    bar = max(1, largest.pop(None, 0) * share)
-    return key.isin([value for value, count in largest.items() if count > bar])
+    total, tiers = largest.pop(None, 0), defaultdict(list)
+    for value, count in largest.items():
+        if count > max(1, total * share):
+            tiers[2 ** math.ceil(math.log2(salts * count / total))].append(value)
+    return F.coalesce(*(F.when(key.isin(keys), tier) for tier, keys in tiers.items()), F.lit(1))
 
 
-def salt(rows: DataFrame, salts: int) -> Column:
+def salt(rows: DataFrame, salts: Column) -> Column:
     """A number below ``salts`` for each row, which a retried task draws again.
 
     Floating-point sums and collected arrays may differ between attempts, so they stay out of the
     hash. The partition id parts identical rows.
     """
     steady = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, _STEADY_TYPES)]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *steady), salts)
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *steady), salts)
+    return F.when(salts > 1, drawn).otherwise(0)
 
 
 def arranged_by(rows: DataFrame, column: str, values_like: DataFrame | None = None) -> DataFrame:
@@ -44,6 +52,6 @@ def arranged_by(rows: DataFrame, column: str, values_like: DataFrame | None = No
     probe = rows if values_like is None else values_like
     if fits_broadcast(probe):
         return rows.hint("rebalance", column)
-    dominates = is_hot(probe, F.xxhash64(column), HOT_FOLDER_SHARE)
-    salted = rows.withColumn("_salt", F.when(dominates, salt(rows, SALTS_PER_HOT_FOLDER)))
+    salts = salts_needed(probe, F.xxhash64(column), HOT_FOLDER_SHARE, FOLDER_SALTS)
+    salted = rows.withColumn("_salt", salt(rows, salts))
     return salted.hint("rebalance", column, "_salt").drop("_salt")
