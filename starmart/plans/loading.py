@@ -1,18 +1,19 @@
 """The load that both sources share: landed tables to staging, and staging to the core star."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.frames import labelled, union_all
+from starmart.operators.frames import labelled, observed, union_all
 from starmart.operators.profile import row_counts
 from starmart.plans.steps import for_each
 from starmart.storage.files import MissingDataError
 from starmart.storage.state import RunLog
-from starmart.storage.warehouse import FactTable, Warehouse
+from starmart.storage.warehouse import FactTable, Receipt, Warehouse
 
 
 class TableStore(Protocol):
@@ -60,27 +61,35 @@ def load_log(warehouse: Warehouse) -> RunLog:
 
 
 def load_star(
-    warehouse: Warehouse, star: Star, landed: Mapping[str, DataFrame], run_at: datetime
+    warehouse: Warehouse,
+    star: Star,
+    tables: Collection[str],
+    stage: Callable[[str, Receipt], DataFrame],
+    run_at: datetime,
 ) -> None:
-    """Replace staging with the ``landed`` tables, then the core dimensions, and add the new facts.
+    """Replace the staging ``tables``, then the core dimensions, and add the new facts.
 
-    Tables are loaded side by side and independently. Repeating a load changes nothing.
+    ``stage`` replaces one staging table and returns the rows to load from it, given the state of
+    the facts. A damaged fact table stops the load before anything is written. After that, tables
+    are loaded side by side and independently. Repeating a load changes nothing.
     """
     staging, main = warehouse.staging, warehouse.main
     facts = star.fact_table(warehouse)
+    state = facts.state() if star.facts in tables else Receipt()
 
     def load(table: str) -> None:
-        staged = staging.replace(table, landed[table])
+        staged = stage(table, state)
         if table == star.facts:
-            receipt = facts.load(staged)
+            receipt = facts.load(staged, state)
             name, written, stored = facts.name, receipt.rows_added, receipt.row_count
         else:
-            name = f"dim_{table}"
-            written = stored = main.replace(name, staged).count()
+            name, (counted, size) = f"dim_{table}", observed(staged, rows=F.count("*"))
+            main.replace(name, counted)
+            written = stored = size.get["rows"]
         entry = {"table_name": name, "rows_written": written, "row_count": stored}
         load_log(warehouse).record([{"run_at": run_at, **entry}])
 
-    for_each(staging.spark, load, landed)
+    for_each(staging.spark, load, tables)
 
 
 def audit(warehouse: Warehouse) -> DataFrame:

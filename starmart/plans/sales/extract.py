@@ -7,11 +7,11 @@ written. An extract that is stopped anywhere therefore rewrites its own batch on
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
-from starmart.operators.frames import gathered
+from starmart.operators.frames import gathered, observed
 from starmart.plans.loading import Star
 from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.database import Database
@@ -23,10 +23,17 @@ SALES = Star(
     dimensions=("channels", "products", "customers", "times"), facts="sales", time_column="time_id"
 )
 SOURCE_NAME = "sales_database"
+# The column by which each large table is read in parallel. A day's facts nearly all share one time.
+SPLIT_COLUMNS = {"products": "prod_id", "customers": "cust_id", "sales": "prod_id"}
 
 FULL_BATCH = "full"
 _DELTA_PREFIX = "after-"
-_DELTA_NAME_PATTERN = f"'{_DELTA_PREFIX}'yyyyMMdd'T'HHmmss.SSSSSS"
+# SQL that holds for a landed row unless its batch only read it again from midnight.
+FIRST_READING = (
+    f"CASE WHEN startswith({BATCH}, '{_DELTA_PREFIX}') THEN {SALES.time_column} > "
+    f"to_timestamp_ntz(replace(substr({BATCH}, {len(_DELTA_PREFIX) + 1}), 'T', ' '), "
+    "'yyyyMMdd HHmmss.SSSSSS') ELSE true END"
+)
 
 
 @dataclass(frozen=True)
@@ -59,10 +66,13 @@ def extract_log(workspace: Workspace) -> RunLog:
     return RunLog(workspace.home / "extract_log", columns)
 
 
+def _greatest_time() -> Column:
+    return F.max(SALES.time_column).cast("timestamp_ntz")
+
+
 def extent(facts: DataFrame) -> DataFrame:
     """The ``row_count`` of the facts and their greatest time, the ``high_watermark``."""
-    greatest = F.max(SALES.time_column).cast("timestamp_ntz")
-    return facts.agg(F.count("*").alias("row_count"), greatest.alias("high_watermark"))
+    return facts.agg(F.count("*").alias("row_count"), _greatest_time().alias("high_watermark"))
 
 
 def land_dimensions(source: Database, day: date, lake: Lake) -> None:
@@ -91,11 +101,14 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
         if rows.isEmpty():
             return LandedFacts(None, 0, before, before)
         rows = gathered(rows)
+    rows, written = observed(rows, count=F.count("*"), last=_greatest_time().cast("string"))
     lake.write_batch(SALES.facts, rows, name)
-    count, after = extent(lake.batch(SALES.facts, name)).first()
-    if after:
-        lake.record_last_time(SALES.facts, name, after)
-    return LandedFacts(name, count, before, after or before)
+    count, last = written.get["count"], written.get["last"]
+    if last is None:
+        return LandedFacts(name, count, before, before)
+    after = datetime.fromisoformat(last)
+    lake.record_last_time(SALES.facts, name, after)
+    return LandedFacts(name, count, before, after)
 
 
 def commit_facts(landed: LandedFacts, run_at: datetime, workspace: Workspace) -> None:
@@ -135,6 +148,4 @@ def landed_facts(lake: Lake, loaded_until: datetime | None = None) -> DataFrame:
 
     Rows that a batch read again from midnight are left out.
     """
-    start = F.to_timestamp_ntz(BATCH, F.lit(_DELTA_NAME_PATTERN))
-    is_own = F.when(F.col(BATCH).startswith(_DELTA_PREFIX), F.col(SALES.time_column) > start)
-    return lake.batches(SALES.facts, loaded_until).where(is_own.otherwise(True)).drop(BATCH)
+    return lake.batches(SALES.facts, loaded_until).where(FIRST_READING).drop(BATCH)

@@ -1,38 +1,45 @@
 """The sales job: extract what is new, then load it."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.plans.loading import load_star
-from starmart.plans.sales.extract import SALES, extract_sales, landed_facts
-from starmart.plans.steps import for_each
+from starmart.plans.sales.extract import FIRST_READING, SALES, extract_sales
 from starmart.sources.addresses import UnknownSourceError
 from starmart.sources.database import Database, DatabaseAsOf
+from starmart.storage.files import MissingDataError
+from starmart.storage.lake import BATCH
+from starmart.storage.warehouse import Receipt
 from starmart.storage.workspace import Workspace
 
 
 def load_sales(
-    run_at: datetime, workspace: Workspace, tables: Iterable[str] = SALES.tables
+    run_at: datetime, workspace: Workspace, tables: Collection[str] = SALES.tables
 ) -> None:
     """Replace the dimensions from their newest snapshots and append the pending facts.
 
-    Pending facts are sought in every batch that may hold some, so nothing is lost when several
-    extracts land before one load, and only they are staged. A table that has never landed is an
-    error before anything is replaced.
+    Staging links to the lake, and for the facts to all their batches. Pending facts are sought in
+    every batch that may hold some, so nothing is lost when several extracts land before one load.
+    A table that has never landed is an error before anything is replaced.
     """
-    lake, facts = workspace.lake, SALES.fact_table(workspace.warehouse)
-    watermark = facts.last_receipt().high_watermark
-    loaded_until = datetime.fromisoformat(watermark) if watermark else None
-
-    def to_stage(table: str) -> DataFrame:
-        if table == SALES.facts:
-            return facts.pending(landed_facts(lake, loaded_until))
-        return lake.latest(table)
-
-    landed = for_each(workspace.spark, to_stage, tables)
-    load_star(workspace.warehouse, SALES, landed, run_at)
+    lake, staging = workspace.lake, workspace.warehouse.staging
+    snapshots = {table: lake.latest_folder(table) for table in tables if table != SALES.facts}
+    batches = lake.batch_names(SALES.facts)
+    if SALES.facts in tables and not batches:
+        raise MissingDataError(f"nothing has landed for {SALES.facts}")
+
+    def stage(table: str, loaded: Receipt) -> DataFrame:
+        if table in snapshots:
+            return staging.link(table, snapshots[table])
+        until = datetime.fromisoformat(loaded.high_watermark) if loaded.high_watermark else None
+        may_be_new = F.col(BATCH).isin(lake.batch_names(table, ending_after=until))
+        staged = staging.link(table, lake.root / table, batches)
+        return staged.where(may_be_new).where(FIRST_READING).drop(BATCH)
+
+    load_star(workspace.warehouse, SALES, tables, stage, run_at)
 
 
 def run_sales_job(source: Database, run_at: datetime, workspace: Workspace) -> None:

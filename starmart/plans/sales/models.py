@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.plans.sales.extract import FIRST_READING
+from starmart.storage.lake import BATCH
 from starmart.storage.warehouse import Schema
 
 # The modelled columns of each source table, in order.
@@ -75,10 +77,13 @@ def staged(table: str, rows: DataFrame) -> DataFrame:
 
 def create_staging_views(staging: Schema, models: Schema) -> dict[str, DataFrame]:
     """Define ``stg_<table>`` over each staged table, and return the views by name."""
-    return {
-        f"stg_{table}": models.create_view(f"stg_{table}", columns, staging.relation(table))
-        for table, columns in STAGED_COLUMNS.items()
-    }
+
+    def create(table: str) -> DataFrame:
+        shown = FIRST_READING if BATCH in staging.table(table).columns else "true"
+        relation = staging.relation(table)
+        return models.create_view(f"stg_{table}", STAGED_COLUMNS[table], relation, shown)
+
+    return {f"stg_{table}": create(table) for table in STAGED_COLUMNS}
 
 
 def with_attribute(sales: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:

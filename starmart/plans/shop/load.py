@@ -9,8 +9,8 @@ from starmart.functions.dates import epoch_millis, midnight, with_day
 from starmart.plans.loading import Star, TableStore, load_star, publish
 from starmart.plans.steps import for_each
 from starmart.sources.calendar import calendar
-from starmart.storage.lake import Snapshots
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.lake import Lake, Snapshots
+from starmart.storage.warehouse import Receipt, Warehouse
 
 SHOP = Star(dimensions=("products", "users", "dates"), facts="orders", time_column="order_date")
 DATE_COLUMNS = {"dates": "date", "orders": "order_date"}
@@ -38,15 +38,23 @@ def load_shop(lake: Snapshots, run_date: date, warehouse: Warehouse) -> None:
     """Load staging and the core star from each table's newest snapshot up to ``run_date``.
 
     Only that snapshot is read, since older ones would repeat every key. A table whose first extract
-    is still to come is skipped.
+    is still to come is skipped. One that has a folder of its own, and its dates as dates, is staged
+    without being copied.
     """
-    tables = {}
-    for table in SHOP.tables:
-        if table == "dates" or lake.latest_date(table, run_date):
-            tables[table] = with_dates(table, landed(warehouse.root.spark, lake, table, run_date))
-        else:
-            log.warning("%s has no snapshot up to %s and is not loaded", table, run_date)
-    load_star(warehouse, SHOP, tables, midnight(run_date))
+    staging = warehouse.staging
+    in_lake = {table for table in SHOP.tables if lake.latest_date(table, run_date)}
+    tables = [table for table in SHOP.tables if table in in_lake or table == "dates"]
+    for table in set(SHOP.tables).difference(tables):
+        log.warning("%s has no snapshot up to %s and is not loaded", table, run_date)
+
+    def stage(table: str, _loaded: Receipt) -> DataFrame:
+        rows = landed(staging.spark, lake, table, run_date)
+        dated = with_dates(table, rows)
+        if isinstance(lake, Lake) and table in in_lake and dated.dtypes == rows.dtypes:
+            return staging.link(table, lake.latest_folder(table, run_date))
+        return staging.replace(table, dated)
+
+    load_star(warehouse, SHOP, tables, stage, midnight(run_date))
 
 
 def stage_shop(lake: Snapshots, staging: TableStore, dates_as_millis: bool = False) -> None:

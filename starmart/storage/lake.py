@@ -7,7 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.files import Location, MissingDataError, replacing
+from starmart.operators.frames import all_columns
+from starmart.storage.files import Location, MissingDataError
+from starmart.storage.versioned import VersionedTable
 
 SNAPSHOT_DATE = "snapshot_date"
 BATCH = "lake_batch"
@@ -36,17 +38,19 @@ class Snapshots(ABC):
 
     def latest(self, table: str, as_of: date = date.max) -> DataFrame:
         """The newest snapshot on or before ``as_of``. Having none is an error."""
-        day = self.latest_date(table, as_of)
-        if day is None:
+        return self.snapshot(table, self._required_date(table, as_of))
+
+    def _required_date(self, table: str, as_of: date) -> date:
+        if not (day := self.latest_date(table, as_of)):
             raise MissingDataError(f"the lake has no snapshot of {table}")
-        return self.snapshot(table, day)
+        return day
 
 
 class Lake(Snapshots):
     """Parquet folders ``<table>/snapshot_date=<day>`` and ``<table>/lake_batch=<name>``.
 
-    Writing a folder again replaces it and touches no other. Readers see only folders whose write
-    ran to its end, and open only those they ask for.
+    Each is a versioned table: writing it again replaces it, but only once that write is whole, and
+    touches no other. Readers open only the folders they ask for.
     """
 
     def __init__(self, root: Location):
@@ -54,7 +58,7 @@ class Lake(Snapshots):
         self.spark = root.spark
 
     def write_snapshot(self, table: str, rows: DataFrame, day: date) -> None:
-        replacing(rows).save(self._folder(table, SNAPSHOT_DATE, day).path)
+        self._folder(table, SNAPSHOT_DATE, day).write(rows)
 
     def dates(self, table: str) -> list[date]:
         return [date.fromisoformat(day) for day in self._finished(table, SNAPSHOT_DATE)]
@@ -62,17 +66,21 @@ class Lake(Snapshots):
     def latest_date(self, table: str, as_of: date = date.max) -> date | None:
         started = map(date.fromisoformat, reversed((self.root / table).names(f"{SNAPSHOT_DATE}=")))
         due = (day for day in started if day <= as_of)
-        return next((d for d in due if self._folder(table, SNAPSHOT_DATE, d).is_finished()), None)
+        return next((d for d in due if self._folder(table, SNAPSHOT_DATE, d).exists()), None)
+
+    def latest_folder(self, table: str, as_of: date = date.max) -> Location:
+        """Where the snapshot that ``latest`` reads is kept."""
+        return self._folder(table, SNAPSHOT_DATE, self._required_date(table, as_of)).root
 
     def snapshot(self, table: str, day: date) -> DataFrame:
-        return self._read_one(table, SNAPSHOT_DATE, day)
+        return self._folder(table, SNAPSHOT_DATE, day).read()
 
     def history(self, table: str) -> DataFrame:
         """All snapshots with their ``snapshot_date``. A column is null where it was not landed."""
         return self._read_many(table, SNAPSHOT_DATE, "date", self.dates(table))
 
     def write_batch(self, table: str, rows: DataFrame, name: str) -> None:
-        replacing(rows).save(self._folder(table, BATCH, name).path)
+        self._folder(table, BATCH, name).write(rows)
 
     def batch_names(self, table: str, ending_after: datetime | None = None) -> list[str]:
         """The finished batches, less those known to end no later than ``ending_after``."""
@@ -80,11 +88,11 @@ class Lake(Snapshots):
         return [name for name in names if not self._ends_by(table, name, ending_after)]
 
     def batch(self, table: str, name: str) -> DataFrame:
-        return self._read_one(table, BATCH, name)
+        return self._folder(table, BATCH, name).read()
 
     def record_last_time(self, table: str, name: str, moment: datetime) -> None:
         """Note the greatest time in a batch that was just written, so that readers can skip it."""
-        (self._folder(table, BATCH, name) / _LAST_TIME).write_text(moment.isoformat())
+        self._last_time(table, name).write_text(moment.isoformat())
 
     def batches(self, table: str, ending_after: datetime | None = None) -> DataFrame:
         """The rows of the batches that ``batch_names`` gives, with that name in ``lake_batch``."""
@@ -100,29 +108,29 @@ class Lake(Snapshots):
             if self.dates(name) or self.batch_names(name)
         }
 
-    def _folder(self, table: str, column: str, value: date | str) -> Location:
-        return self.root / table / f"{column}={value}"
+    def _folder(self, table: str, column: str, value: date | str) -> VersionedTable:
+        return VersionedTable(self.root / table / f"{column}={value}")
 
     def _finished(self, table: str, column: str) -> list[str]:
         values = (self.root / table).names(f"{column}=")
-        return [value for value in values if self._folder(table, column, value).is_finished()]
+        return [value for value in values if self._folder(table, column, value).exists()]
 
-    def _read_one(self, table: str, column: str, value: date | str) -> DataFrame:
-        folder = self._folder(table, column, value)
-        if not folder.is_finished():
-            raise MissingDataError(f"nothing has landed in {folder.path}")
-        return self.spark.read.parquet(folder.path)
+    def _last_time(self, table: str, name: str) -> Location:
+        return self._folder(table, BATCH, name).current().folder / _LAST_TIME
 
     def _ends_by(self, table: str, name: str, moment: datetime | None) -> bool:
-        note = self._folder(table, BATCH, name) / _LAST_TIME
-        return bool(moment) and note.exists() and datetime.fromisoformat(note.read_text()) <= moment
+        if moment is None:
+            return False
+        note = self._last_time(table, name)
+        return note.exists() and datetime.fromisoformat(note.read_text()) <= moment
 
     def _read_many(self, table: str, column: str, column_type: str, values: list) -> DataFrame:
-        paths = [self._folder(table, column, value).path for value in values]
-        if not paths:
+        parts = [self._folder(table, column, value).current() for value in values]
+        if not parts:
             raise MissingDataError(f"nothing has landed for {table}")
-        reader = self.spark.read.options(basePath=(self.root / table).path, mergeSchema=True)
-        return reader.parquet(*paths).withColumn(column, F.col(column).cast(column_type))
+        schema = all_columns(part.schema for part in parts).add(column, column_type)
+        reader = self.spark.read.schema(schema).option("basePath", (self.root / table).path)
+        return reader.parquet(*(part.folder.path for part in parts))
 
 
 class StackedSnapshots(Snapshots):

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from starmart.functions.dates import month_of
 from starmart.operators.skew import arranged_by
 from starmart.storage.files import Location, MissingDataError
+from starmart.storage.state import Note
 
 _PERIOD = "period"
 
@@ -20,7 +21,8 @@ class PartitionedTable:
 
     Replacing days rewrites only the periods that hold them. Spark swaps partitions one by one, so
     their new contents are staged whole first. If the swap is stopped, readers are served from the
-    staged copy and the next write completes it.
+    staged copy and the next write completes it. New rows may bring new columns, which are null in
+    the older ones.
     """
 
     def __init__(self, root: Location, time_column: str, daily: bool = False):
@@ -29,13 +31,13 @@ class PartitionedTable:
         self._period = self._day if daily else month_of(time_column)
         self._daily = daily
         self._data = root / "data"
-        self._schema_file = self._data / "_schema.json"
+        self._schema = Note(self._data, "_schema")
         self._staged = root / "staged"
         self._staged_periods = self._staged / "_periods.json"
         self._swapped = self._staged / "_swapped"
 
     def exists(self) -> bool:
-        return self._schema_file.exists()
+        return self._schema.read() is not None
 
     def read(self) -> DataFrame:
         return self._rows().drop(_PERIOD)
@@ -52,7 +54,7 @@ class PartitionedTable:
         self._swap()
         arranged = arranged_by(rows.withColumn(_PERIOD, self._period), _PERIOD)
         self._overwrite(arranged, "static")
-        self._schema_file.write_text(arranged.schema.json())
+        self._schema.save(arranged.schema.jsonValue())
 
     def replace_from(self, first_day: date, rows: DataFrame) -> None:
         """Replace the rows on or after ``first_day`` by those of ``rows`` on the same days."""
@@ -66,8 +68,11 @@ class PartitionedTable:
 
     def _replace(self, chosen: Column, periods: list[date], rows: DataFrame) -> None:
         kept = self._rows().where(F.col(_PERIOD).isin(periods) & ~chosen)
-        staged = kept.unionByName(rows.where(chosen).withColumn(_PERIOD, self._period))
+        arrived = rows.where(chosen).withColumn(_PERIOD, self._period)
+        staged = kept.unionByName(arrived, allowMissingColumns=True)
         arranged_by(staged, _PERIOD).write.mode("overwrite").parquet(self._staged.path)
+        if staged.columns != kept.columns:
+            self._schema.save(staged.schema.jsonValue())
         self._staged_periods.write_text(json.dumps(periods, default=str))
         self._swap()
 
@@ -93,10 +98,9 @@ class PartitionedTable:
         return stored.where(unaffected).unionByName(self._read(self._staged))
 
     def _read(self, folder: Location) -> DataFrame:
-        if not self.exists():
+        if not (schema := self._schema.read()):
             raise MissingDataError(f"nothing has been written to {self._data.path}")
-        schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
-        return self._spark.read.schema(schema).parquet(folder.path)
+        return self._spark.read.schema(StructType.fromJson(schema)).parquet(folder.path)
 
     def _start_of(self, day: date) -> date:
         return day if self._daily else day.replace(day=1)

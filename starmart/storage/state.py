@@ -11,31 +11,45 @@ from pyspark.sql import DataFrame
 from starmart.storage.files import Location
 
 
-class Watermarks:
-    """The time up to which each source's tables have been extracted.
+class Note:
+    """A small JSON value that can be changed.
 
-    Each save is a new, numbered file ``{"last_extracted": "<ISO timestamp>"}`` and the last counts,
-    so a stopped save leaves the previous one in force.
+    Each save is a new, numbered file and the last counts, so a stopped save leaves the previous one
+    in force.
     """
 
-    _PREFIX = "watermark-"
+    def __init__(self, folder: Location, prefix: str):
+        self._folder = folder
+        self._prefix = prefix
+
+    def read(self) -> dict | None:
+        saved = self._folder.names(self._prefix)
+        return json.loads(self._file(saved[-1]).read_text()) if saved else None
+
+    def save(self, value: dict) -> None:
+        saved = self._folder.names(self._prefix)
+        last = max((int(name.removesuffix(".json") or 0) for name in saved), default=0)
+        self._file(f"{last + 1:08}.json").write_text(json.dumps(value))
+
+    def _file(self, ending: str) -> Location:
+        return self._folder / f"{self._prefix}{ending}"
+
+
+class Watermarks:
+    """The time up to which each table was extracted, as ``{"last_extracted": "<ISO time>"}``."""
 
     def __init__(self, root: Location):
         self._root = root
 
     def read(self, source: str, table: str) -> datetime | None:
-        folder = self._root / source / table
-        saved = folder.names(self._PREFIX)
-        if not saved:
-            return None
-        bookmark = json.loads((folder / f"{self._PREFIX}{saved[-1]}").read_text())
-        return datetime.fromisoformat(bookmark["last_extracted"])
+        bookmark = self._note(source, table).read()
+        return bookmark and datetime.fromisoformat(bookmark["last_extracted"])
 
     def save(self, source: str, table: str, last_extracted: datetime) -> None:
-        folder = self._root / source / table
-        numbers = (int(name.removesuffix(".json")) for name in folder.names(self._PREFIX))
-        file = folder / f"{self._PREFIX}{max(numbers, default=0) + 1:08}.json"
-        file.write_text(json.dumps({"last_extracted": last_extracted.isoformat()}))
+        self._note(source, table).save({"last_extracted": last_extracted.isoformat()})
+
+    def _note(self, source: str, table: str) -> Note:
+        return Note(self._root / source / table, "watermark-")
 
 
 class RunLog:

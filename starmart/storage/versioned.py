@@ -1,49 +1,76 @@
-"""Tables that are rewritten from their own contents, yet stay readable if a write is stopped."""
+"""Tables that can be rewritten, even from their own contents, and stay readable all the while."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.frames import fits_broadcast, union_all
+from starmart.operators.joins import sift
 from starmart.storage.files import Location, MissingDataError
 
 _MARKER = "_version_"
 
 
+def _slot(root: Location, number: int | str) -> Location:
+    return root / f"slot-{number}"
+
+
+def _marked_slots(root: Location) -> dict[int, Location]:
+    slots = [_slot(root, number) for number in root.names("slot-")]
+    return {int(version): slot for slot in slots for version in slot.names(_MARKER)}
+
+
+def _marker(slot: Location, version: int) -> Location:
+    return slot / f"{_MARKER}{version}"
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A folder of Parquet files whose columns are known."""
+
+    folder: Location
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+
+
 class VersionedTable:
     """The last ``keep`` versions of a table, each in a Parquet folder of its own.
 
     A write goes to a free folder, or to that of the oldest version, and ends by placing a marker
-    with the version's number and schema. Readers take the greatest marked version.
+    with the version's number and schema. Readers take the greatest marked version. Until there is
+    one, they take the files of a finished plain write into ``root``.
     """
 
     def __init__(self, root: Location, keep: int = 2):
         if keep < 2:
             raise ValueError("the current version must outlast the writing of the next")
-        self._root = root
+        self.root = root
         self._keep = keep
 
-    def versions(self) -> dict[int, Location]:
-        slots = [self._root / f"slot-{slot}" for slot in self._root.names("slot-")]
-        return {int(number): slot for slot in slots for number in slot.names(_MARKER)}
-
     def version(self) -> int:
         """The current version's number, -1 before the first write."""
-        return max(self.versions(), default=-1)
+        return max(_marked_slots(self.root), default=-1)
 
     def exists(self) -> bool:
-        return self.version() >= 0
+        return self.version() >= 0 or self.root.is_finished()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        stored = self.versions()
-        if not stored:
-            raise MissingDataError(f"nothing has been written to {self._root.path}")
-        version = max(stored) if version is None else version
-        schema = json.loads((stored[version] / f"{_MARKER}{version}").read_text())
-        reader = self._root.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(stored[version].path)
+    def current(self) -> Stored:
+        if slots := _marked_slots(self.root):
+            version = max(slots)
+            schema = json.loads(_marker(slots[version], version).read_text())
+            return Stored(slots[version], StructType.fromJson(schema).toNullable())
+        if self.root.is_finished():
+            return Stored(self.root, self.root.spark.read.parquet(self.root.path).schema)
+        raise MissingDataError(f"nothing has been written to {self.root.path}")
+
+    def read(self) -> DataFrame:
+        return self.current().read()
 
     def write(
         self,
@@ -57,29 +84,43 @@ class VersionedTable:
         Streams pass their batch id as ``version``. One that is not newer than the current version
         is skipped, so a batch that is replayed after a restart takes effect once.
         """
-        stored = self.versions()
+        stored = _marked_slots(self.root)
         current = max(stored, default=-1)
         version = current + 1 if version is None else version
         if version <= current:
             return
-        slots = (self._root / f"slot-{slot}" for slot in range(self._keep))
+        slots = (_slot(self.root, number) for number in range(self._keep))
         slot = next((slot for slot in slots if slot not in stored.values()), None)
         slot = slot or stored[min(stored)]
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(slot.path, partitionBy=list(partition_by) or None)
         if confirm:
-            confirm(self._root.spark.read.schema(rows.schema).parquet(slot.path))
-        (slot / f"{_MARKER}{version}").write_text(rows.schema.json())
+            confirm(Stored(slot, rows.schema).read())
+        _marker(slot, version).write_text(rows.schema.json())
+
+
+@dataclass
+class _Contents:
+    """What a merged table consists of: the copy, 0 or 1, of each bucket, and the waiting runs.
+
+    A run has its ``slot``, the number of ``batches`` in it, its ``bytes`` and its ``buckets``.
+    """
+
+    schema: dict
+    copies: list[int | None]
+    runs: list[dict] = field(default_factory=list)
 
 
 class MergedTable:
-    """A large keyed table that a stream keeps current without rewriting it for each small batch.
+    """A large keyed table that a stream keeps current, at a cost that follows the batches' size.
 
     ``merge`` reduces any mixture of stored and new rows to the rows that should stand, key by key.
     It must give the same result in whatever groups the rows reach it, and keys must not be null.
 
-    Batches are kept beside the table and applied when it is read. They are folded into it once they
-    amount to ``fold_share`` of its size or ``max_pending`` have piled up.
+    The table is stored in ``buckets`` by a hash of the key. Batches wait beside it and are applied
+    when it is read. They are gathered in runs of doubling length, so that few runs wait and a row
+    is seldom copied. Once the runs amount to ``fold_share`` of the buckets they touch, those
+    buckets, and no others, are rewritten.
     """
 
     def __init__(
@@ -88,41 +129,90 @@ class MergedTable:
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         fold_share: float = 0.1,
-        max_pending: int = 32,
+        buckets: int = 32,
     ):
-        self._table = VersionedTable(root / "table")
-        self._batches = VersionedTable(root / "batches", keep=max_pending + 1)
+        self._spark = root.spark
+        self._table = root / "buckets"
+        self._runs = root / "runs"
         self._keys = list(keys)
         self._merge = merge
         self._fold_share = fold_share
-        self._max_pending = max_pending
+        self._buckets = buckets
+        self._bucket = F.pmod(F.hash(*self._keys), buckets)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table. Adding the same batch again changes nothing."""
-        if not self._table.exists():
-            self._table.write(self._merge(rows), batch_id)
-        elif batch_id > self._table.version():
-            self._batches.write(self._merge(rows), batch_id)
-            if self._is_fold_due():
-                self._table.write(self.read(), self._batches.version())
+        marked = _marked_slots(self._runs)
+        if batch_id <= max(marked, default=-1):
+            return
+        contents = _Contents(rows.schema.jsonValue(), [None] * self._buckets)
+        in_use = []
+        if marked:
+            contents = self._contents()
+            in_use = [marked[max(marked)], *self._folders(contents.runs)]
+        number = next(number for number in count() if _slot(self._runs, number) not in in_use)
+        self._write_run(rows, contents, number)
+
+        touched = {bucket for run in contents.runs for bucket in run["buckets"]}
+        stored = sum(folder.size_in_bytes() for folder in self._bucket_folders(contents, touched))
+        if touched and sum(run["bytes"] for run in contents.runs) >= self._fold_share * stored:
+            self._fold(contents, touched)
+        _marker(_slot(self._runs, number), batch_id).write_text(json.dumps(asdict(contents)))
 
     def read(self) -> DataFrame:
-        stored, pending = self._table.read(), self._pending()
-        if not pending:
-            return stored
-        arrived = union_all(self._batches.read(batch_id) for batch_id in pending)
-        touched = arrived.select(self._keys).distinct()
-        if not fits_broadcast(touched):
-            return self._merge(stored.unionByName(arrived))
-        merged = self._merge(stored.join(touched, self._keys, "semi").unionByName(arrived))
-        return stored.join(touched, self._keys, "anti").unionByName(merged).select(stored.columns)
-
-    def _pending(self) -> dict[int, Location]:
-        folded = self._table.version()
-        return {number: at for number, at in self._batches.versions().items() if number > folded}
-
-    def _is_fold_due(self) -> bool:
-        pending = self._pending().values()
-        pending_bytes = sum(folder.size_in_bytes() for folder in pending)
-        stored_bytes = self._table.versions()[self._table.version()].size_in_bytes()
-        return len(pending) >= self._max_pending or pending_bytes >= self._fold_share * stored_bytes
+        unaffected, merged = self._applied(self._contents(), range(self._buckets))
+        return unaffected.unionByName(merged)
+
+    def _contents(self) -> _Contents:
+        if not (marked := _marked_slots(self._runs)):
+            raise MissingDataError(f"nothing has been written to {self._runs.path}")
+        contents = _Contents(**json.loads(_marker(marked[max(marked)], max(marked)).read_text()))
+        if len(contents.copies) != self._buckets:
+            raise ValueError(f"{self._table.path} has {len(contents.copies)} buckets")
+        return contents
+
+    def _folders(self, runs: list[dict]) -> list[Location]:
+        return [_slot(self._runs, run["slot"]) for run in runs]
+
+    def _bucket_folders(self, contents: _Contents, buckets: Collection[int]) -> list[Location]:
+        stored = (bucket for bucket in buckets if contents.copies[bucket] is not None)
+        return [self._table / f"key_bucket={n}" / f"copy={contents.copies[n]}" for n in stored]
+
+    def _rows_in(self, folders: list[Location], contents: _Contents) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(contents.schema))
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _write_run(self, rows: DataFrame, contents: _Contents, number: int) -> None:
+        absorbed, batches = [], 1
+        while contents.runs and contents.runs[-1]["batches"] <= batches:
+            absorbed.append(contents.runs.pop())
+            batches += absorbed[-1]["batches"]
+        if absorbed:
+            rows = self._rows_in(self._folders(absorbed), contents).unionByName(rows)
+        run, folder = self._merge(rows), _slot(self._runs, number)
+        run.write.mode("overwrite").parquet(folder.path)
+        contents.schema = run.schema.jsonValue()
+        (buckets,) = self._rows_in([folder], contents).agg(F.collect_set(self._bucket)).first()
+        size = {"batches": batches, "bytes": folder.size_in_bytes()}
+        contents.runs.append({"slot": number, "buckets": buckets, **size})
+
+    def _applied(self, contents: _Contents, buckets: Collection[int]) -> tuple[DataFrame, ...]:
+        """The rows of ``buckets`` that no run bears on, and all others merged with the runs."""
+        stored = self._rows_in(self._bucket_folders(contents, buckets), contents)
+        arrived = self._rows_in(self._folders(contents.runs), contents)
+        if not contents.runs:
+            return stored, arrived
+        affected, unaffected = sift(stored, arrived, self._keys)
+        return unaffected, self._merge(affected.unionByName(arrived))
+
+    def _fold(self, contents: _Contents, touched: set[int]) -> None:
+        """Write each touched bucket over its copy that is not in use."""
+        unaffected, merged = self._applied(contents, touched)
+        spare = [int(copy == 0) for copy in contents.copies]
+        place = {"key_bucket": self._bucket, "copy": F.lit(spare)[self._bucket]}
+        merged = merged.withColumns(place).hint("rebalance", "key_bucket")
+        writer = unaffected.withColumns(place).unionByName(merged).write.partitionBy(*place)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table.path, "overwrite")
+        contents.runs.clear()
+        for number in touched:
+            contents.copies[number] = spare[number]

@@ -1,23 +1,28 @@
 """The warehouse: catalog schemas whose tables are Parquet folders.
 
-The folders are the record. A table that the catalog has forgotten, as the default catalog does
-between sessions, is registered again the first time it is asked for.
+The folders are the record. The catalog is brought in line with them the first time a table is asked
+for, so it may lag behind or, as the default catalog does between sessions, forget everything.
 """
 
 import json
 import re
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.operators.frames import gathered
-from starmart.storage.files import Location, MissingDataError, replacing
+from starmart.operators.frames import all_columns, gathered, observed
+from starmart.storage.files import Location, MissingDataError
+from starmart.storage.lake import BATCH
+from starmart.storage.state import Note
+from starmart.storage.versioned import Stored, VersionedTable
 
 LOAD_ID = "load_id"
 RECEIPT = "_receipt.json"
+_LINK = "_link-"
 
 
 def identifier(name: str) -> str:
@@ -27,9 +32,13 @@ def identifier(name: str) -> str:
     return name
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _sql_path(location: Location) -> str:
     """A location as a literal. The catalog would put a relative one under its own folder."""
-    return "'" + location.absolute().path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return _sql_text(location.absolute().path)
 
 
 def _finished_loads(folder: Location, other_than: Container[int] = ()) -> Iterator[int]:
@@ -46,19 +55,30 @@ class Schema:
         self.name = identifier(name)
         self.location = location
         self.spark = location.spark
+        self._registered: dict[str, Mapping[str | None, Stored]] = {}
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_sql_path(location)}")
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{identifier(table)}"
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of whatever ``table`` held, and return them as stored."""
-        folder = (self.location / table).absolute()
-        replacing(rows).saveAsTable(self.qualified(table), path=folder.path)
-        return self.spark.table(self.qualified(table))
+        """Store ``rows`` as ``table`` and return them as stored. The old rows stay until then."""
+        self._own(table).write(rows)
+        self._registered.pop(table, None)
+        return self.table(table)
+
+    def link(self, table: str, source: Location, batches: Sequence[str] = ()) -> DataFrame:
+        """Replace ``table`` by a folder of the lake, or some of its ``batches``, without copying.
+
+        Should the lake rewrite one of those, the table shows its new rows.
+        """
+        version, path = self._own(table).version(), source.absolute().path
+        self._link(table).save({"replaces_version": version, "path": path, "batches": batches})
+        self._registered.pop(table, None)
+        return self.table(table)
 
     def attach(self, table: str, data: Location) -> None:
-        """Register existing Parquet data as ``table`` without copying it."""
+        """Register any Parquet data as ``table`` for as long as the catalog lasts."""
         self.spark.catalog.createTable(self.qualified(table), data.absolute().path, "parquet")
 
     def create_view(
@@ -74,24 +94,29 @@ class Schema:
 
     def relation(self, table: str) -> str:
         """The name by which SQL finds a table or view. One never fully written is an error."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            folder = self.location / table
-            if folder.is_finished():
-                self.attach(table, folder)
-            else:
-                self.register_loads(table)
+        if parts := self._parts(table):
+            if parts != self._registered.get(table):
+                self._register(table, parts)
+        elif not self.spark.catalog.tableExists(self.qualified(table)):
+            self.register_loads(table)
         return self.qualified(table)
 
     def table_names(self) -> list[str]:
-        folders = {name: self.location / name for name in self.location.names()}
-        return [n for n, at in folders.items() if at.is_finished() or any(_finished_loads(at))]
+        def is_table(folder: Location) -> bool:
+            is_stored = VersionedTable(folder).exists() or any(_finished_loads(folder))
+            return is_stored or bool(Note(folder, _LINK).read())
+
+        return [name for name in self.location.names() if is_table(self.location / name)]
 
     def view_names(self) -> list[str]:
         views = self.spark.sql(f"SHOW VIEWS IN {self.name}").collect()
         return sorted(view.viewName for view in views if not view.isTemporary)
 
-    def register_loads(self, table: str) -> None:
-        """Tell the catalog of a fact table's finished loads, and of any columns they added."""
+    def register_loads(self, table: str, newest: StructType | None = None) -> None:
+        """Tell the catalog of a fact table's finished loads, and of any columns they added.
+
+        The schema of the ``newest`` load, if it is at hand, saves a look at its files.
+        """
         name, folder = self.qualified(table), self.location / table
         known = set()
         if is_registered := self.spark.catalog.tableExists(name):
@@ -99,21 +124,68 @@ class Schema:
             known = {int(spec.removeprefix(f"{LOAD_ID}=")) for (spec,) in specs}
         partitions = [f"{LOAD_ID}={load}" for load in sorted(_finished_loads(folder, known))]
         if not partitions:
-            if known:
-                return
-            raise MissingDataError(f"{name} has not been written")
+            if not known:
+                raise MissingDataError(f"{name} has not been written")
+            self.spark.catalog.refreshTable(name)
+            return
         paths = [(folder / partition).path for partition in partitions]
-        loaded = self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
+        reader = self.spark.read.option("mergeSchema", True)
+        loaded = (reader.schema(newest) if newest and len(paths) == 1 else reader).parquet(*paths)
         if not is_registered:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({loaded.schema.toDDL()}, {LOAD_ID} INT) USING parquet "
-                f"PARTITIONED BY ({LOAD_ID}) LOCATION {_sql_path(folder)}"
-            )
+            self._create(table, loaded.schema, folder, partitioned_by=f"{LOAD_ID} INT")
         elif added := loaded.drop(*self.spark.table(name).columns).schema:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
         clauses = " ".join(f"PARTITION ({partition})" for partition in partitions)
         self.spark.sql(f"ALTER TABLE {name} ADD {clauses}")
 
+    def _own(self, table: str) -> VersionedTable:
+        return VersionedTable(self.location / identifier(table))
+
+    def _link(self, table: str) -> Note:
+        return Note(self.location / identifier(table), _LINK)
+
+    def _parts(self, table: str) -> dict[str | None, Stored]:
+        """Where a replaced or linked table's rows are now: by batch, or all under None."""
+        own, link = self._own(table), self._link(table).read()
+        if not link or link["replaces_version"] != own.version():
+            return {None: own.current()} if own.exists() else {}
+        source = Location(self.spark, link["path"])
+        folders = {name: source / f"{BATCH}={name}" for name in link["batches"]} or {None: source}
+        return {name: VersionedTable(folder).current() for name, folder in folders.items()}
+
+    def _register(self, table: str, parts: Mapping[str | None, Stored]) -> None:
+        """Point the catalog at ``parts``. Its tables are external: dropping one loses no file."""
+        name, whole = self.qualified(table), parts.get(None)
+        exists = self.spark.catalog.tableExists(name)
+        if exists and whole and self.spark.table(name).schema == whole.schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_path(whole.folder)}")
+        else:
+            if exists:
+                self.spark.sql(f"DROP TABLE {name}")
+            if whole:
+                self._create(table, whole.schema, whole.folder)
+            else:
+                self._create_over_batches(table, parts)
+        self._registered[table] = parts
+
+    def _create_over_batches(self, table: str, batches: Mapping[str, Stored]) -> None:
+        columns = all_columns(batch.schema for batch in batches.values())
+        self._create(table, columns, self.location / table, partitioned_by=f"{BATCH} STRING")
+        clauses = " ".join(
+            f"PARTITION ({BATCH} = {_sql_text(name)}) LOCATION {_sql_path(batch.folder)}"
+            for name, batch in batches.items()
+        )
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {clauses}")
+
+    def _create(
+        self, table: str, columns: StructType, folder: Location, partitioned_by: str | None = None
+    ) -> None:
+        partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({columns.toDDL()}) USING parquet "
+            f"{partitioning} LOCATION {_sql_path(folder)}"
+        )
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -129,7 +201,7 @@ class FactTable:
 
     A load counts once its receipt lies beside its files. A load that is stopped halfway therefore
     neither shows rows nor raises the watermark, and no load ever overwrites anything. The last
-    receipt also tells the next load where to start, so loading never scans the table.
+    receipt also tells the next load where to start, once the files' footers have confirmed it.
     """
 
     def __init__(self, schema: Schema, name: str, time_column: str):
@@ -146,44 +218,59 @@ class FactTable:
         """The record of all finished loads, oldest first."""
         return [self._receipt(load) for load in sorted(_finished_loads(self._folder))]
 
-    def last_receipt(self) -> Receipt:
-        """The table's present state. A missing table is empty; an unreadable one is an error."""
-        return next(map(self._receipt, _finished_loads(self._folder)), Receipt())
+    def state(self) -> Receipt:
+        """The last receipt, or an empty one if the table is missing or its files hold no rows.
+
+        Files that cannot be read, or that hold another number of rows, are an error.
+        """
+        loads = list(_finished_loads(self._folder))
+        if not loads:
+            return Receipt()
+        receipt = self._receipt(loads[0])
+        reader = self.schema.spark.read.schema(StructType()).option("ignoreCorruptFiles", False)
+        stored = reader.parquet(*(self._load_folder(load).path for load in loads)).count()
+        if stored not in (0, receipt.row_count):
+            raise MissingDataError(f"{self.name} has {stored} rows, not {receipt.row_count}")
+        return receipt if stored else Receipt()
 
     def has_rows(self) -> bool:
-        return self.last_receipt().row_count > 0
+        return self.state().row_count > 0
 
-    def pending(self, staged: DataFrame) -> DataFrame:
-        """The staged rows that the next load takes.
+    def pending(self, staged: DataFrame, state: Receipt | None = None) -> DataFrame:
+        """The staged rows that the next load takes. A ``state`` at hand need not be found again.
 
         A missing or empty table takes them all. Otherwise a row's time must lie strictly after the
         table's greatest, which leaves out late rows and rows without a time.
         """
-        state = self.last_receipt()
+        state = state or self.state()
         if not state.row_count:
             return staged
         return staged.where(F.col(self.time_column) > self._watermark(state, staged))
 
-    def load(self, staged: DataFrame) -> Receipt:
+    def load(self, staged: DataFrame, state: Receipt | None = None) -> Receipt:
         """Append the pending rows of ``staged``. Doing so again adds nothing."""
-        return self.append(gathered(self.pending(staged)) if self.has_rows() else staged)
+        state = state or self.state()
+        pending = self.pending(staged, state)
+        return self.append(gathered(pending) if state.row_count else pending, state)
 
-    def append(self, rows: DataFrame) -> Receipt:
+    def append(self, rows: DataFrame, state: Receipt | None = None) -> Receipt:
         """Add ``rows`` whatever their times. Columns are matched by name and may be new."""
-        before = self.last_receipt()
-        load = max(map(int, self._folder.names(f"{LOAD_ID}=")), default=0) + 1
-        folder = self._folder / f"{LOAD_ID}={load}"
-        rows.write.parquet(folder.path)
-        written = self.schema.spark.read.schema(rows.schema).parquet(folder.path)
-        greatest = F.greatest(F.max(self.time_column), self._watermark(before, rows))
-        added, watermark = written.agg(F.count("*"), greatest.cast("string")).first()
-        receipt = Receipt(added, before.row_count + added, watermark)
+        state = state or self.state()
+        folder = self._load_folder(max(map(int, self._folder.names(f"{LOAD_ID}=")), default=0) + 1)
+        greatest = F.greatest(F.max(self.time_column), self._watermark(state, rows))
+        counted, written = observed(rows, added=F.count("*"), greatest=greatest.cast("string"))
+        counted.write.parquet(folder.path)
+        added, watermark = written.get["added"], written.get["greatest"]
+        receipt = Receipt(added, state.row_count + added, watermark)
         (folder / RECEIPT).write_text(json.dumps(asdict(receipt)))
-        self.schema.register_loads(self.name)
+        self.schema.register_loads(self.name, rows.schema)
         return receipt
 
+    def _load_folder(self, load: int) -> Location:
+        return self._folder / f"{LOAD_ID}={load}"
+
     def _receipt(self, load: int) -> Receipt:
-        return Receipt(**json.loads((self._folder / f"{LOAD_ID}={load}" / RECEIPT).read_text()))
+        return Receipt(**json.loads((self._load_folder(load) / RECEIPT).read_text()))
 
     def _watermark(self, state: Receipt, like: DataFrame) -> Column:
         return F.lit(state.high_watermark).cast(like.schema[self.time_column].dataType)
@@ -198,7 +285,7 @@ class Warehouse:
 
     @cached_property
     def staging(self) -> Schema:
-        """Copies of what has landed, replaced by each load."""
+        """What has landed, replaced by each load. Where it can, it links to the lake's files."""
         return Schema(f"{self.name}_staging", self.root / "staging")
 
     @cached_property

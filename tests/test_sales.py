@@ -1,5 +1,6 @@
 """The sales jobs and reports."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -121,6 +122,35 @@ class TestLoad:
         assert opened and all("after-20240103" in file for file in opened)
         assert extract.landed_facts(workspace.lake, loaded_until=jan(5)).isEmpty()
 
+    def test_staging_shows_the_lakes_own_files_however_often_it_is_loaded(self, spark, workspace):
+        times = [jan(2, 6), jan(2, 18), jan(3)]
+        source = source_of(spark, *map(sale, times))
+        for run_at in (jan(2, 12), jan(4), jan(4)):
+            extract_at(source, run_at, workspace, from_midnight=True)
+            loaded_times(workspace)
+        reopened = forget_catalog(workspace.warehouse)
+        staged = reopened.staging.table("sales")
+        assert values(staged.where(extract.FIRST_READING), "time_id") == times
+        assert not list(Path(reopened.staging.location.path).rglob("*.parquet"))
+
+    @pytest.mark.parametrize("in_catalog", [True, False])
+    def test_damaged_facts_stop_the_load_before_it_writes(self, spark, workspace, in_catalog):
+        source = source_of(spark, sale(jan(1)), sale(jan(3)))
+        extract_at(source, jan(2), workspace)
+        loaded_times(workspace)
+        extract_at(source, jan(4), workspace)
+        workspace.lake.write_snapshot("channels", spark.range(1), date(2024, 1, 4))
+        stored = Path(workspace.warehouse.root.path)
+        # Deliberate damage, made up for the test.
+        for file in stored.rglob("*.parquet"):
+            file.write_bytes(b"x" * file.stat().st_size)
+        if not in_catalog:
+            workspace = replace(workspace, warehouse=forget_catalog(workspace.warehouse))
+        before = set(stored.rglob("*"))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            load_sales(jan(4), workspace, ["channels", "sales"])
+        assert set(stored.rglob("*")) == before
+
     def test_a_table_that_never_landed_is_an_error(self, spark, workspace):
         extract_at(source_of(spark, sale(jan(1))), jan(2), workspace)
         with pytest.raises(MissingDataError):

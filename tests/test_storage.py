@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.storage.files import MissingDataError
+from starmart.storage.files import Location, MissingDataError
 from starmart.storage.lake import Lake
 from starmart.storage.partitioned import PartitionedTable
 from starmart.storage.scratch import materialize, shared_folder
@@ -57,6 +57,23 @@ class TestLake:
         assert lake.dates("items") == [DAY_1]
         assert lake.history("items").count() == lake.latest("items").count() == 2
 
+    def test_a_stopped_rewrite_leaves_that_days_rows(self, spark, folder):
+        lake = Lake(folder)
+        lake.write_snapshot("items", spark.range(1), DAY_1)
+        lake.write_snapshot("items", spark.range(2), DAY_2)
+        lake.write_batch("facts", spark.range(2), "only")
+        with pytest.raises(Exception, match=STOPPED):
+            lake.write_snapshot("items", failing(spark.range(3)), DAY_2)
+        with pytest.raises(Exception, match=STOPPED):
+            lake.write_batch("facts", failing(spark.range(3)), "only")
+        assert values(lake.latest("items"), "id") == values(lake.batches("facts"), "id") == [0, 1]
+        assert lake.history("items").count() == 3
+
+    def test_a_snapshot_may_also_come_as_plain_files(self, spark, folder):
+        spark.range(2).write.parquet((folder / "items" / f"snapshot_date={DAY_1}").path)
+        Lake(folder).write_snapshot("items", spark.range(1), DAY_2)
+        assert bag(Lake(folder).history("items")) == bag([(0, DAY_1), (1, DAY_1), (0, DAY_2)])
+
     def test_having_no_snapshot_is_an_error(self, folder):
         with pytest.raises(MissingDataError):
             Lake(folder).latest("items")
@@ -71,6 +88,26 @@ class TestSchema:
         assert values(schema.table("low"), "id") == [1]
         assert (schema.table_names(), schema.view_names()) == (["items"], ["low"])
 
+    def test_a_stopped_replace_leaves_the_old_rows(self, spark, workspace):
+        schema = workspace.warehouse.models
+        for rows in (spark.range(5).toDF("other"), spark.range(2)):
+            schema.replace("items", rows)
+        with pytest.raises(Exception, match=STOPPED):
+            schema.replace("items", failing(spark.range(3)))
+        assert values(spark.table(schema.qualified("items")), "id") == [0, 1]
+        assert values(forget_catalog(workspace.warehouse).models.table("items"), "id") == [0, 1]
+
+    def test_links_and_copies_replace_each_other(self, spark, workspace):
+        lake, staging = workspace.lake, workspace.warehouse.staging
+        reopened = forget_catalog(workspace.warehouse).staging
+        lake.write_snapshot("items", spark.range(1), DAY_1)
+        staging.replace("items", spark.range(2))
+        linked = staging.link("items", lake.latest_folder("items"))
+        assert linked.inputFiles() == lake.latest("items").inputFiles()
+        assert reopened.table("items").count() == 1
+        staging.replace("items", spark.range(3))
+        assert (reopened.table("items").count(), lake.latest("items").count()) == (3, 1)
+
     def test_a_new_catalog_finds_the_stored_tables(self, spark, workspace):
         workspace.warehouse.main.replace("items", spark.range(2))
         FactTable(workspace.warehouse.main, "facts", "id").load(spark.range(3))
@@ -138,6 +175,23 @@ class TestFactTable:
             facts.load(days(DAY_2))
         assert set(stored.rglob("*.parquet")) == before
 
+    def test_an_emptied_table_is_refilled_in_full(self, facts, days):
+        staged = days(DAY_1, DAY_2, None)
+        facts.load(staged)
+        for file in Path(facts.schema.location.path).rglob("*.parquet"):
+            file.unlink()
+        assert not facts.has_rows()
+        assert facts.load(staged).row_count == facts.load(staged).row_count == 3
+        assert bag(facts.read()) == bag(staged)
+
+    def test_a_table_that_lost_some_rows_is_an_error(self, facts, days):
+        facts.load(days(DAY_1))
+        facts.load(days(DAY_2))
+        for file in Path(facts.schema.location.path).glob("facts/load_id=1/*.parquet"):
+            file.unlink()
+        with pytest.raises(MissingDataError, match="has 1 rows, not 2"):
+            facts.load(days(DAY_3))
+
 
 def test_the_last_saved_watermark_counts_for_its_own_table(folder):
     precise = datetime(2024, 1, 2, 3, 4, 5, 6)
@@ -174,22 +228,50 @@ class TestVersionedTable:
         assert VersionedTable(folder).read().count() == 1
 
 
-def test_merged_table_applies_small_batches_without_rewriting_itself(table, folder):
-    def summed(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    def add(batch_id, *rows):
-        merged = MergedTable(folder, ["key"], summed, fold_share=100, max_pending=3)
-        merged.add(table("key int, n bigint", *rows), batch_id)
-        return dict(merged.read().collect()), VersionedTable(folder / "table").version()
+class TestMergedTable:
+    @pytest.fixture
+    def add(self, table, folder):
+        """Adds a batch to a table of sums, and gives its sums and the files of its buckets."""
+
+        def summed(rows):
+            return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+        def add(fold_share, batch_id, *rows):
+            merged = MergedTable(folder, ["key"], summed, fold_share, buckets=8)
+            merged.add(table("key int, n bigint", *rows), batch_id)
+            return dict(merged.read().collect()), set(Path(folder.path).glob("buckets/*/*/part-*"))
+
+        return add
+
+    def test_small_batches_are_applied_without_rewriting_it(self, add, folder):
+        totals, files = add(100, 0, (1, 1), (2, 1))
+        assert totals == {1: 1, 2: 1}
+        for _ in range(2):
+            assert add(100, 1, (2, 10), (3, 10)) == ({1: 1, 2: 11, 3: 10}, files)
+        assert add(100, 2) == ({1: 1, 2: 11, 3: 10}, files)
+        assert add(100, 3, (3, 100)) == add(100, 3, (3, 100)) == ({1: 1, 2: 11, 3: 110}, files)
+        for batch_id in range(4, 10):
+            outcome = add(100, batch_id, (1, 1000))
+        assert outcome == ({1: 6001, 2: 11, 3: 110}, files)
+        assert len((folder / "runs").names()) <= 4
+
+    def test_untouched_buckets_keep_their_files(self, add):
+        _, before = add(0, 0, *((key, 1) for key in range(100)))
+        totals, after = add(0, 1, (7, 1))
+        assert totals == dict.fromkeys(range(100), 1) | {7: 2}
+        assert before < after and len({file.parent for file in after - before}) == 1
+
+    def test_a_fold_that_stops_before_its_marker_is_repeated_once(self, add, monkeypatch):
+        def stop(*_):
+            raise RuntimeError(STOPPED)
 
-    assert add(0, (1, 1), (2, 1)) == ({1: 1, 2: 1}, 0)
-    assert add(1, (2, 10), (3, 10)) == add(1, (2, 10), (3, 10)) == ({1: 1, 2: 11, 3: 10}, 0)
-    assert add(2) == ({1: 1, 2: 11, 3: 10}, 0)
-    assert add(3, (3, 100)) == add(3, (3, 100)) == ({1: 1, 2: 11, 3: 110}, 3)
-    for batch_id in range(4, 8):
-        totals, folded = add(batch_id, (1, 1000))
-    assert (totals, folded) == ({1: 4001, 2: 11, 3: 110}, 6)
+        add(0, 0, (1, 1))
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOPPED):
+            patch.setattr(Location, "write_text", stop)
+            add(0, 1, (1, 10))
+        assert add(0, 0)[0] == {1: 1}
+        assert add(0, 1, (1, 10))[0] == {1: 11}
+        assert add(0, 2, (1, 100))[0] == {1: 111}
 
 
 @pytest.mark.parametrize("daily", [False, True])
@@ -213,6 +295,10 @@ class TestPartitionedTable:
         assert stored.read().count() == 6
         assert untouched and all(file.exists() for file in untouched)
 
+    def test_new_rows_may_bring_new_columns(self, stored, rows):
+        stored.replace_from(DAY_2, rows("new", DAY_3).withColumn("extra", F.lit(5)))
+        assert bag(stored.read().drop("day")) == {("old", None): 3, ("new", 5): 1}
+
     def test_a_period_without_new_rows_is_emptied(self, stored, rows):
         stored.replace_from(DAY_2, rows("new", DAY_3))
         assert values(stored.read(), "day") == [date(2023, 12, 1), DAY_1, DAY_3, None]
