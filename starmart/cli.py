@@ -17,7 +17,7 @@ from starmart.operators.profile import describe_tables
 from starmart.plans.loading import audit
 from starmart.plans.sales import queries as sales_queries
 from starmart.plans.sales.compaction import compact_facts
-from starmart.plans.sales.extract import SALES, extract_sales
+from starmart.plans.sales.extract import SALES, SPLIT_COLUMNS, extract_sales
 from starmart.plans.sales.job import load_sales, run_sales_job
 from starmart.plans.sales.late_rows import repair_facts
 from starmart.plans.sales.models import create_staging_views
@@ -38,6 +38,7 @@ from starmart.storage.warehouse import Warehouse
 from starmart.storage.workspace import Workspace
 
 SHOWN_ROWS = 100
+_OUT_HELP = f"new folder for the whole result, as Parquet, in place of showing {SHOWN_ROWS} rows"
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -164,7 +165,7 @@ class SalesSteps(Steps):
 
     def _source(self) -> Database:
         address, options = self._required("source"), self._jdbc_options()
-        split_by = {"products": "prod_id", "customers": "cust_id", SALES.facts: self._args.split_by}
+        split_by = SPLIT_COLUMNS | {SALES.facts: self._args.split_by}
         return open_database(self._spark, address, self._args.schema, options, split_by)
 
 
@@ -188,6 +189,7 @@ def _add_source_command(commands, name: str, steps: type[Steps]) -> argparse.Arg
     now = datetime.now(UTC).isoformat()
     command.add_argument("--run-at", type=_utc_moment, default=now, help="UTC; by default now")
     command.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and such")
+    command.add_argument("--out", help=_OUT_HELP)
     return command
 
 
@@ -199,11 +201,6 @@ def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
     return queries[name]
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    result = args.query(spark, args.data_dir)
-    return result.write.parquet(args.out) if args.out else result
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
@@ -216,13 +213,13 @@ def _parser() -> argparse.ArgumentParser:
     sales = _add_source_command(commands, "sales", SalesSteps)
     sales.add_argument("--source", help="JDBC URL, or path with {table} in it")
     sales.add_argument("--schema", help="the schema behind the JDBC URL")
-    sales.add_argument("--split-by", default=SALES.time_column, help="column to read facts by")
+    sales.add_argument("--split-by", default=SPLIT_COLUMNS[SALES.facts], help="column of the facts")
 
     query = commands.add_parser("query", help="one query over a data folder")
-    query.set_defaults(execute=_run_query)
+    query.set_defaults(execute=lambda spark, args: args.query(spark, args.data_dir))
     query.add_argument("query", type=_query_named, help="a name that 'starmart queries' lists")
     query.add_argument("data_dir")
-    query.add_argument("--out", help="new folder for the whole result, as Parquet")
+    query.add_argument("--out", help=_OUT_HELP)
 
     commands.add_parser("queries", help="list the queries")
     return parser
@@ -239,7 +236,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         outcome = args.execute(build_session(), args)
     except (MissingDataError, UnknownSourceError) as error:
         raise SystemExit(f"starmart: {error}") from error
-    if isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=40)
-        return 0
-    return outcome or 0
+    if not isinstance(outcome, DataFrame):
+        return outcome or 0
+    if args.out:
+        outcome.write.parquet(args.out)
+    else:
+        outcome.show(SHOWN_ROWS, truncate=False)
+    return 0

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,8 @@ class JdbcDatabase(Database):
     """The tables of one database schema. Decimals stay exact and timestamps stay zoneless.
 
     ``split_by`` names a number, date or timestamp column for each large table. Such a table is read
-    over up to ``connections`` connections at once, each taking one range of that column. The ranges
-    are equally wide, so the column should have no dominant value.
+    over up to ``connections`` connections at once, each taking a share of that column's values. The
+    column should have many values even in one day's rows, and no dominant one.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
     """
@@ -77,23 +78,35 @@ class JdbcDatabase(Database):
         table = f"{self._schema}.{identifier(name)}"
         slices = [condition]
         if name in self._split_by:
-            ranges = self._ranges(table, identifier(self._split_by[name]), condition)
-            slices = [f"{condition} AND ({within})" for within in ranges] or slices
+            column = identifier(self._split_by[name])
+            least, greatest = self._extremes(table, column, condition)
+            shares = split_conditions(column, least, greatest, self._connections)
+            slices = [f"{condition} AND ({share})" for share in shares] or slices
         rows = self._spark.read.jdbc(self._url, table, predicates=slices, properties=self._options)
         return lower_case_columns(rows)
 
-    def _ranges(self, table: str, column: str, condition: str) -> list[str]:
-        """Conditions of which each row meets exactly one, spread evenly over the wanted rows."""
+    def _extremes(self, table: str, column: str, condition: str) -> tuple[object, object]:
         query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {condition}"
         reader = self._spark.read.format("jdbc").options(**self._options)
-        least, greatest = reader.load(url=self._url, query=query).collect()[0]
-        if least == greatest or self._connections == 1:
-            return []
-        steps = range(1, self._connections)
-        points = sorted({least + (greatest - least) * step // self._connections for step in steps})
+        return reader.load(url=self._url, query=query).collect()[0]
+
+
+def split_conditions(column: str, least: object, greatest: object, parts: int) -> list[str]:
+    """Conditions of which each row meets exactly one, or none if there is nothing to split.
+
+    Whole numbers go by their remainder, since one stray id would put all others into the first of
+    equally wide ranges. Times and amounts go by such ranges.
+    """
+    if least == greatest or parts == 1:
+        return []
+    if isinstance(least, int) or (isinstance(least, Decimal) and least.as_tuple().exponent >= 0):
+        shares = [f"{{fn MOD({column}, {parts})}} IN ({part}, {-part})" for part in range(parts)]
+    else:
+        points = sorted({least + (greatest - least) * step // parts for step in range(1, parts)})
         cuts = [_jdbc_literal(point) for point in points]
         inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-        return [f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}", f"{column} IS NULL"]
+        shares = [f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
+    return [*shares, f"{column} IS NULL"]
 
 
 def _jdbc_literal(value: object) -> str:

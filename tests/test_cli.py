@@ -26,11 +26,11 @@ def test_the_shop_step_by_step(starmart, data_root, tmp_path):
     assert status == 1
     assert "dim_dates.date_id unique: passed" in output
     starmart("shop", "publish", "--target", tmp_path / "second")
-    assert (tmp_path / "second" / "staging" / "ORDERS" / "_SUCCESS").exists()
+    assert (tmp_path / "second" / "staging" / "ORDERS" / "slot-0" / "_SUCCESS").exists()
     assert "quarantine" in starmart("shop", "profile")[1]
 
 
-def test_the_sales_job_and_its_reports(starmart, data_root):
+def test_the_sales_job_and_its_reports(spark, starmart, data_root, tmp_path):
     source = ("--source", data_root / "sf0.001" / "db_{table}.parquet")
     starmart("sales", "run", *source, "--run-at", "2024-07-01T08:00+02:00")
     starmart("sales", "extract", *source, "--run-at", "2025-02-01")
@@ -40,6 +40,8 @@ def test_the_sales_job_and_its_reports(starmart, data_root):
     assert starmart("sales", "repair", *source)[1] == "0 rows added\n"
     assert "fct_sales" in starmart("sales", "audit")[1]
     assert "channel_rank" in starmart("sales", "report")[1]
+    assert starmart("sales", "audit", "--out", tmp_path / "audit") == (0, "")
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == 10
 
 
 def test_queries_are_listed_and_written(spark, starmart, data_root, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 
 from starmart.operators.frames import lower_case_columns
 from starmart.plain_sql import plain_sql
-from starmart.plans.sales.extract import SALES
+from starmart.plans.sales.extract import SALES, SPLIT_COLUMNS
 from starmart.plans.sales.job import run_sales_job
 from starmart.plans.sales.queries import BACKFILL_RUNS, sales_incremental_elt
 from starmart.plans.sales.reports import all_reports
@@ -17,7 +17,7 @@ from starmart.plans.shop import queries as shop
 from starmart.plans.shop.job import DatabaseTarget, build_warehouses
 from starmart.plans.shop.load import publish_shop
 from starmart.plans.steps import Retry
-from starmart.sources.database import JdbcDatabase
+from starmart.sources.database import JdbcDatabase, split_conditions
 from starmart.sources.tables import DataFolder
 from starmart.storage.jdbc import JdbcSchema
 from tests.builders import bag, jan, sale, sales_table, values
@@ -46,6 +46,18 @@ def test_a_split_scan_returns_every_row_once_with_exact_values(spark, url, split
     assert (read.rdd.getNumPartitions() > 1) == (split_by not in (None, "promo_id"))
 
 
+def test_one_days_facts_are_split_evenly_even_beside_a_stray_id():
+    days_extremes = {"time_id": (jan(2), jan(2)), "prod_id": (1, 2**40)}
+    column = SPLIT_COLUMNS[SALES.facts]
+    assert split_conditions("time_id", *days_extremes["time_id"], parts=3) == []
+    assert split_conditions(column, *days_extremes[column], parts=3) == [
+        "{fn MOD(prod_id, 3)} IN (0, 0)",
+        "{fn MOD(prod_id, 3)} IN (1, -1)",
+        "{fn MOD(prod_id, 3)} IN (2, -2)",
+        "prod_id IS NULL",
+    ]
+
+
 def test_newer_rows_are_chosen_by_the_database(spark, url):
     upload(spark, url, "sales", sales_table(spark, *map(sale, [jan(1), jan(2), jan(2, 6), None])))
     source = JdbcDatabase(spark, url, "TRADE", split_by={"sales": "time_id"})
