@@ -3,19 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import labelled, union_all
 from starmart.operators.joins import lookup
 
 Models = Mapping[str, DataFrame]
-
-
-def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    return rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("occurrences"))
+ModelColumn = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -30,8 +27,13 @@ class Check(ABC):
     def violations(self, models: Models) -> DataFrame:
         """What breaks the check in the given models, which are looked up by name."""
 
-    def failure_count(self, models: Models) -> DataFrame:
-        return self.violations(models).agg(F.count("*").alias("failures"))
+    @abstractmethod
+    def failures(self, is_null: Column, *holders: Column) -> Column:
+        """The failures that one value causes, given its rows in each of the ``columns``."""
+
+    @property
+    def columns(self) -> list[ModelColumn]:
+        return [(self.model, self.column)]
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,9 @@ class NotNull(Check):
     def violations(self, models: Models) -> DataFrame:
         return models[self.model].where(F.col(self.column).isNull())
 
+    def failures(self, is_null: Column, *holders: Column) -> Column:
+        return F.when(is_null, holders[0])
+
 
 @dataclass(frozen=True)
 class Unique(Check):
@@ -51,7 +56,11 @@ class Unique(Check):
     name = "unique"
 
     def violations(self, models: Models) -> DataFrame:
-        return _occurrences(models[self.model], self.column).where(F.col("occurrences") > 1)
+        values = models[self.model].dropna(subset=self.column).groupBy(self.column)
+        return values.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
+
+    def failures(self, is_null: Column, *holders: Column) -> Column:
+        return F.when(~is_null & (holders[0] > 1), 1)
 
 
 @dataclass(frozen=True)
@@ -64,27 +73,57 @@ class Relationship(Check):
 
     def violations(self, models: Models) -> DataFrame:
         keyed = models[self.model].dropna(subset=self.column)
-        return lookup(keyed, self._parent_keys(models), self.column, "anti")
+        parents = models[self.parent].select(F.col(self.parent_column).alias(self.column))
+        return lookup(keyed, parents.distinct(), self.column, "anti")
 
-    def failure_count(self, models: Models) -> DataFrame:
-        """Counted per value first, so that the child's rows are never shuffled."""
-        values = _occurrences(models[self.model], self.column)
-        orphans = values.join(self._parent_keys(models), self.column, "anti")
-        return orphans.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
+    def failures(self, is_null: Column, *holders: Column) -> Column:
+        children, parents = holders
+        return F.when(~is_null & (parents == 0), children)
 
-    def _parent_keys(self, models: Models) -> DataFrame:
-        return models[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
+    @property
+    def columns(self) -> list[ModelColumn]:
+        return [*super().columns, (self.parent, self.parent_column)]
 
 
 def run_checks(checks: Sequence[Check], models: Models) -> DataFrame:
-    """One row per check with its number of ``failures`` and whether it ``passed``."""
-    outcomes = union_all(
-        labelled(
-            check.failure_count(models),
-            model=check.model,
-            column_name=check.column,
-            check_name=check.name,
+    """One row per check with its number of ``failures`` and whether it ``passed``.
+
+    Each checked column is scanned once, and one aggregation counts the rows of every value in all
+    of them. Columns that refer to each other share their values, so nothing is joined.
+    """
+    domains = _domains(checks)
+    by_value = {at for check in checks if not isinstance(check, NotNull) for at in check.columns}
+
+    def scan(number: int, at: ModelColumn) -> DataFrame:
+        model, column = at
+        value = F.col(column) if at in by_value else F.lit(True)
+        tags = F.lit(number).alias("origin"), F.isnull(column).alias("is_null")
+        return models[model].select(*tags, value.alias(domains[at]))
+
+    def outcome(check: Check) -> Column:
+        rows = (F.col(holders[at]) for at in check.columns)
+        return F.struct(
+            F.lit(check.model).alias("model"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
+            F.zeroifnull(F.sum(check.failures(F.col("is_null"), *rows))).alias("failures"),
         )
-        for check in checks
+
+    holders = {at: f"rows_{number}" for number, at in enumerate(domains)}
+    scans = [scan(number, at) for number, at in enumerate(domains)]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    values = stacked.groupBy(stacked.drop("origin").columns).agg(
+        *(F.count_if(F.col("origin") == n).alias(name) for n, name in enumerate(holders.values()))
     )
-    return outcomes.withColumn("passed", F.col("failures") == 0)
+    outcomes = values.agg(F.array(*map(outcome, checks)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
+
+
+def _domains(checks: Sequence[Check]) -> dict[ModelColumn, str]:
+    """A name for each checked column, which it shares with all that some check compares it to."""
+    domains = {}
+    for number, check in enumerate(checks):
+        joined = {domains.get(at) for at in check.columns}
+        members = [*check.columns, *(at for at, name in domains.items() if name in joined)]
+        domains |= dict.fromkeys(members, f"value_{number}")
+    return domains

@@ -176,4 +176,5 @@ def check_models(models: Schema) -> DataFrame:
     # A catalog that lasts only for a session has lost the views of an earlier build.
     if "example_second" not in models.view_names():
         _create_example_view(models)
-    return run_checks(CHECKS, {check.model: models.table(check.model) for check in CHECKS})
+    checked = {check.model for check in CHECKS}
+    return run_checks(CHECKS, {model: models.table(model) for model in checked})

@@ -11,10 +11,11 @@ from starmart.operators.checks import NotNull, Relationship, Unique
 from starmart.operators.frames import labelled, union_all
 from starmart.operators.profile import row_counts, spelling_variants
 from starmart.operators.snapshots import change_feed
-from starmart.plans.loading import audit
+from starmart.plans.loading import audit, replace_all
 from starmart.plans.shop import api_audit, extract, lake_audit, merges, models
 from starmart.plans.shop.job import run_shop_job
-from starmart.plans.shop.load import SHOP, load_shop, publish_shop, stage_shop
+from starmart.plans.shop.load import SHOP, landed, load_shop, publish_shop, stage_shop
+from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.calendar import calendar, calendar_covering
 from starmart.sources.pages import counted_pages, parse_pages, scan_listings
 from starmart.sources.tables import DataFolder
@@ -44,16 +45,17 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
 
 def _counted(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     responses = DataFolder(spark, data_dir).shop_api().responses()
-    return counted_pages(parse_pages(responses.where(F.col("endpoint") == endpoint), [endpoint]))
+    own = responses.where(F.col("endpoint") == endpoint)
+    return counted_pages(parse_pages(own, [endpoint], rate_others=False))
 
 
 def _order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.order_facts(stg_shop_orders(spark, data_dir), calendar(spark))
 
 
-def _built_models(spark: SparkSession, data_dir: str) -> Schema:
+def _built_models(spark: SparkSession, data_dir: str, dates_as_millis: bool = False) -> Schema:
     warehouse = Workspace.scratch(spark, "shop").warehouse
-    stage_shop(_lake(spark, data_dir), warehouse.staging)
+    stage_shop(_lake(spark, data_dir), warehouse.staging, dates_as_millis)
     models.build_models(warehouse.staging, warehouse.models)
     return warehouse.models
 
@@ -220,8 +222,8 @@ def stg_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_shop_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelled columns of a calendar that covers all orders."""
-    return models.staged("dates", calendar_generate(spark, data_dir))
+    """Build the models from dates staged as milliseconds, and return the calendar's view."""
+    return _built_models(spark, data_dir, dates_as_millis=True).table("stg_dates")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +238,8 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the date dimension from a calendar that covers all orders."""
-    return _stored("dim_dates", models.dimension("dates", stg_shop_dates(spark, data_dir)))
+    """Build the models, and return the date dimension that their facts refer to."""
+    return _built_models(spark, data_dir).table("dim_dates")
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +276,15 @@ def mart_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models and report the outcome of every declared check."""
-    return models.check_models(_built_models(spark, data_dir))
+    """Build the checked models from the newest snapshots, and report every check's outcome."""
+    lake, schema = _lake(spark, data_dir), Workspace.scratch(spark, "shop").warehouse.models
+
+    def build_star() -> None:
+        views = for_each(spark, lambda t: models.staged(t, landed(spark, lake, t)), SHOP.tables)
+        replace_all(schema, models.star_tables(views))
+
+    side_by_side(spark, build_star, lambda: models.build_examples(schema))
+    return models.check_models(schema)
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
