@@ -1,6 +1,8 @@
 """Days and zoneless timestamps. No expression here depends on the session time zone."""
 
-from datetime import date, datetime
+from collections.abc import Collection
+from datetime import date, datetime, time
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +47,19 @@ def midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day)
 
 
+def on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a timestamp falls on one of ``days``, as ranges that a Parquet scan can skip by."""
+    conditions = [f"`{column}` IS NULL" if None in days else "false"]
+    numbered = enumerate(sorted(day for day in days if day))
+    for _, entries in groupby(numbered, lambda entry: entry[1].toordinal() - entry[0]):
+        run = [day for _, day in entries]
+        first, last = midnight(run[0]), datetime.combine(run[-1], time.max)
+        conditions.append(
+            f"`{column}` >= TIMESTAMP_NTZ '{first}' AND `{column}` <= TIMESTAMP_NTZ '{last}'"
+        )
+    return F.expr(" OR ".join(conditions))
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a landing folder to read, stored progress, and a stored result."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -23,10 +24,25 @@ def arrivals(
     return reader.parquet(path, recursiveFileLookup=True)
 
 
+def _with_own_session(stream: DataFrame, partitions: int) -> DataFrame:
+    """``stream`` in a new session, which differs from its own only in the shuffle partitions."""
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(_PARTITIONS, partitions)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
+
+
 class StreamJob(ABC):
     """Keeps its progress and result under ``root``, from which a new instance resumes."""
 
-    # Spark keeps one state store per shuffle partition. A job with little state asks for few.
+    # Spark keeps one state store per shuffle partition. A job with little state asks for few, and
+    # then runs in a session of its own.
     state_partitions: int | None = None
 
     def __init__(self, root: Location):
@@ -43,14 +59,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        if self.state_partitions:
+            stream = _with_own_session(stream, self.state_partitions)
         writer = self.sink(stream).option("checkpointLocation", (self.root / "progress").path)
-        # A query takes a copy of the session's settings as it starts.
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, self.state_partitions or usual)
-        try:
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last stop, and stop again."""

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starmart.functions.dates import month_of
+from starmart.functions.dates import month_of, on_days
 from starmart.functions.money import exact_sum
+from starmart.operators.joins import sift
 from starmart.operators.skew import arranged_by
 from starmart.plans.sales.late_rows import first_run_date
 from starmart.plans.sales.models import DIMENSION_KEYS
@@ -36,12 +37,17 @@ class SalesIngest(StreamJob):
         return self.spark.read.parquet((self.root / "fct_sales").path)
 
 
+def _month_name() -> Column:
+    return F.coalesce(month_of("time_id").cast("string"), F.lit("undated"))
+
+
 class SalesDedup(StreamJob):
     """Stores each sale once, however far apart its postings arrive.
 
     Keeping every sale in the state store would duplicate the whole table there. A batch is instead
-    checked against the stored sales of the days it touches, which folders by month keep cheap to
-    find. Each batch writes folders of its own, so a replay replaces them.
+    checked against the stored sales of the days it touches, which folders by month and files sorted
+    by time keep cheap to find. Of those, only the ones that hash like a row of the batch are
+    shuffled. Each batch writes folders of its own, so a replay replaces them.
     """
 
     def __init__(self, root: Location):
@@ -59,20 +65,24 @@ class SalesDedup(StreamJob):
         reader = self.spark.read.schema(f"{SALE_COLUMNS}, sale_month string, batch_id bigint")
         return reader.option("basePath", self._table.path).parquet(*(at.path for at in folders))
 
+    def possible_repeats(self, batch: DataFrame) -> DataFrame | None:
+        """The stored sales that ``batch`` may post again, or None if its months are all new."""
+        touched = dict(batch.select(F.to_date("time_id"), _month_name()).distinct().collect())
+        if not (months := set(self._table.names("sale_month=")).intersection(touched.values())):
+            return None
+        stored = self._read(*(self._table / f"sale_month={name}" for name in months))
+        alike, _ = sift(stored.where(on_days("time_id", touched)), batch, batch.columns)
+        return alike.drop("sale_month")
+
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("time_id")
-        month = F.coalesce(month_of("time_id").cast("string"), F.lit("undated"))
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
-        touched = dict(batch.select(day, month).distinct().collect())
-        if months := set(self._table.names("sale_month=")).intersection(touched.values()):
-            stored = self._read(*(self._table / f"sale_month={name}" for name in months))
-            on_those_days = day.isin([known for known in touched if known]) | day.isNull()
-            earlier = stored.where(on_those_days & (F.col("batch_id") < batch_id))
-            rows = rows.unionByName(earlier.drop("sale_month"))
+        rows, month = batch.withColumn("batch_id", F.lit(batch_id)), _month_name()
+        if (stored := self.possible_repeats(batch)) is not None:
+            rows = rows.unionByName(stored.where(F.col("batch_id") < batch_id))
         first_seen = rows.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
         new = first_seen.where(F.col("batch_id") == batch_id).withColumn("sale_month", month)
         arranged = arranged_by(new, "sale_month", batch.withColumn("sale_month", month))
-        writer = arranged.write.partitionBy("sale_month", "batch_id")
+        folders = ["sale_month", "batch_id"]
+        writer = arranged.sortWithinPartitions(*folders, "time_id").write.partitionBy(folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._table.path, "overwrite")
 
 

@@ -11,7 +11,7 @@ from starmart.plans.sales.models import DIMENSION_KEYS
 from starmart.sources.pages import RESPONSE_COLUMNS
 from starmart.streaming import sales, shop
 from starmart.streaming.job import arrivals
-from tests.builders import bag, jan, page, response, sale, sales_table, values
+from tests.builders import bag, jan, page, physical_plan, response, sale, sales_table, values
 
 
 @pytest.fixture
@@ -52,6 +52,28 @@ def test_dedup_recognises_postings_years_apart(spark, feed):
     assert bag(stored) == bag(sales_table(spark, *first, *second).drop("committed_at").distinct())
 
 
+def test_dedup_reads_only_the_batchs_days_and_keeps_only_its_likes(spark, feed):
+    stored = [sale(jan(day, hour)) for day in (1, 2, 3, 9) for hour in (0, 23)]
+    job = feed(sales.SalesDedup, sales.POSTING_COLUMNS, stored)
+    batch = sales_table(spark, sale(jan(2, 23)), sale(jan(3), "7.00")).drop("committed_at")
+    repeats = job.possible_repeats(batch)
+    assert values(repeats, "time_id") == [jan(2, 23)]
+    assert "GreaterThanOrEqual(time_id,2024-01-02T00:00)" in physical_plan(repeats)
+
+
+def test_a_job_with_little_state_leaves_the_shared_session_alone(spark, table, folder):
+    class Watched(sales.ChannelDailyRevenue):
+        def sink(self, stream):
+            sessions = spark, stream.sparkSession
+            assert [s.conf.get("spark.sql.shuffle.partitions") for s in sessions] == ["8", "4"]
+            return super().sink(stream)
+
+    sales_table(spark, sale(jan(1))).write.parquet((folder / "landing").path)
+    job = Watched(folder / "job", table("channel_id bigint, channel_desc string"))
+    job.catch_up(arrivals(spark, (folder / "landing").path, sales.POSTING_COLUMNS))
+    assert (folder / "job/progress/state/0").names() == ["0", "1", "2", "3", "_metadata"]
+
+
 def test_a_late_sale_corrects_its_own_day(feed, table):
     channels = table("channel_id bigint, channel_desc string", (1, "a"), (2, "a"), (3, None))
     job = feed(
