@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from starmart.operators.baskets import (
     basket_pagerank,
     frequent_itemsets,
+    leaders_only,
     neighbour_counts,
     repeated_pairs,
+    twins,
 )
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
@@ -49,11 +51,13 @@ def affinity_groups(orders: DataFrame, one_cart_in: int = 5) -> DataFrame:
     """Families of products, each named by its least id.
 
     Two products are linked if they share at least two carts, and at least one in ``one_cart_in`` of
-    either's carts. A family is all products connected through links.
+    either's carts. A family is all products connected through links. Products that are in exactly
+    the same carts are linked to the least of them, which alone is paired with others.
     """
     items = cart_items(orders)
-    is_strong = F.col("pair_carts") * one_cart_in >= F.greatest("carts_a", "carts_b")
-    links = _counted_pairs(items).where(is_strong).select("product_a", "product_b")
+    twinned = twins(items)
+    strong = repeated_pairs(leaders_only(items, twinned), one_basket_in=one_cart_in)
+    links = strong.select("a", "b").union(twinned.select("item", "leader"))
     groups = connected_components(items.select("item").distinct(), links)
     return groups.toDF("product_id", "group_id", "group_size")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.affinity import cart_items
 from starmart.functions.dates import with_day
-from starmart.operators.baskets import repeated_pairs
+from starmart.operators.baskets import leaders_only, repeated_pairs, twins
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import running_totals
 from starmart.operators.repeat import repeat_rows
@@ -19,19 +19,53 @@ PRIOR_CARTS = 5
 POPULARITY_WEIGHT = 0.3
 
 
-def cart_rules(lines: DataFrame) -> DataFrame:
-    """For a ``product_id``, each ``offer`` that its carts often hold, with the ``confidence``."""
-    items = cart_items(lines)
-    pairs = materialize(repeated_pairs(items))
-    rules = pairs.union(pairs.select("b", "a", "baskets")).toDF("item", "offer", "baskets")
-    confidence = F.col("baskets") / (F.col("count") + PRIOR_CARTS)
+def cart_rules(items: DataFrame, twinned: DataFrame) -> DataFrame:
+    """For a ``leader``, each leader ``offered`` that its carts often hold, with the ``confidence``.
+
+    A rule holds for all twins of either side, so one also leads from a leader with twins to itself.
+    """
+    pairs = materialize(repeated_pairs(leaders_only(items, twinned)))
+    groups = twinned.groupBy("leader", "spread").count()
+    own = groups.where(F.col("count") > 1).select("leader", "leader", "spread")
+    rules = pairs.union(pairs.select("b", "a", "baskets")).union(own)
+    confidence = F.col("baskets") / (F.col("spread") + PRIOR_CARTS)
     return (
-        lookup(rules, items.groupBy("item").count(), "item")
-        .select(F.col("item").alias("product_id"), "offer", confidence.alias("confidence"))
+        lookup(rules.toDF("leader", "offered", "baskets"), groups, "leader")
+        .select("leader", "offered", confidence.alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
+def _offers_by_rule(lines: DataFrame, owned: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """For each user, the products that rules lead to, with their ``votes`` and ``popularity``.
+
+    Twins get the same votes, so only the ``count`` most popular that the user lacks are needed.
+    """
+    items = cart_items(lines)
+    twinned = twins(items)
+    members = twinned.select(F.col("item").alias("offer"), "leader").join(charts, "offer")
+    lined_up = materialize(running_totals(members, ["leader", "place"], {"turn": F.lit(1)}))
+    extents = lined_up.groupBy(F.col("leader").alias("offered")).agg(
+        F.min("turn").alias("first_turn"), F.count("*").alias("members")
+    )
+    rules = materialize(lookup(materialize(cart_rules(items, twinned)), extents, "offered"))
+
+    held = lookup(owned.toDF("user_id", "item"), twinned, "item", "inner")
+    held = materialize(held.groupBy("user_id", "leader").agg(F.count("*").alias("held")))
+    # Summing in fixed point keeps ties, and so the ranks, the same in whatever order rows arrive.
+    votes = F.sum(F.col("confidence").cast("decimal(8,7)") * F.col("held")).cast("double")
+    already = F.zeroifnull(F.max(F.when(F.col("leader") == F.col("offered"), F.col("held"))))
+    voted = (
+        lookup(held, rules, "leader", "inner")
+        .groupBy("user_id", "first_turn", "members")
+        .agg(votes.alias("votes"), (already + count).alias("depth"))
+    )
+    wanted = repeat_rows(materialize(voted), F.least("members", "depth"), "index")
+    turn = (F.col("first_turn") + F.col("index")).alias("turn")
+    offers = lined_up.select("turn", "offer", "popularity")
+    return lookup(wanted.select("user_id", "votes", turn), offers, "turn", "inner").drop("turn")
+
+
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """Each user's ``count`` best products among those they have not bought, by ``offer_rank``.
 
@@ -46,15 +80,13 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     charts = running_totals(buyers, [F.desc("count"), "offer"], {"place": F.lit(1)})
     charts = materialize(charts.select("offer", "place", popularity.alias("popularity")))
 
-    rules = materialize(lookup(cart_rules(lines), charts.drop("place"), "offer"))
-    by_rule = lookup(owned, rules, "product_id", "inner").drop("product_id")
+    by_rule = _offers_by_rule(lines, owned, charts, count)
     depths = repeat_rows(users, F.col("count") + count, "index")
     places = depths.select("user_id", (F.col("index") + 1).alias("place"))
     by_chart = lookup(places, charts, "place", "inner").drop("place")
     excluded = owned.toDF("user_id", "offer").withColumn("is_owned", F.lit(True))
 
-    # Summing in fixed point keeps ties, and so the ranks, the same in whatever order rows arrive.
-    votes = F.zeroifnull(F.sum(F.col("confidence").cast("decimal(8,7)"))).cast("double")
+    votes = F.zeroifnull(F.max("votes"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         by_rule.unionByName(by_chart, allowMissingColumns=True)

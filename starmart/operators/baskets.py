@@ -18,6 +18,7 @@ from starmart.storage.scratch import materialize
 
 TILE_SIZE = 256
 LINKS_PER_SLICE = 10_000
+_SIGNATURE = ["spread", "first_sum", "second_sum"]
 
 
 def _sizes(items: DataFrame) -> DataFrame:
@@ -57,12 +58,37 @@ class _Split:
             self.unanchored = self.large.join(anchored, ["basket", "item"], "anti")
 
 
-def repeated_pairs(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def twins(items: DataFrame) -> DataFrame:
+    """Each ``item`` that is in several baskets, with the ``leader`` of all that are in just those.
+
+    The leader is the least of such twins, and ``spread`` their number of baskets. Whatever holds
+    for a pair holds for the twins of its items too, so pairs need only be formed of leaders. Sets
+    of baskets are compared by their size and two 64-bit checksums.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20,0)")) for seed in (1, 2)]
+    signed = items.groupBy("item").agg(F.count("*"), *sums).toDF("item", *_SIGNATURE)
+    signed = materialize(signed.where(F.col("spread") > 1))
+    leaders = signed.groupBy(_SIGNATURE).agg(F.min("item").alias("leader"))
+    return materialize(lookup(signed, leaders, _SIGNATURE).select("item", "leader", "spread"))
+
+
+def leaders_only(items: DataFrame, twinned: DataFrame) -> DataFrame:
+    """The rows of ``items`` that hold a leader of ``twinned``, with its ``spread``."""
+    leaders = twinned.where(F.col("item") == F.col("leader")).drop("leader")
+    return materialize(lookup(items, leaders, "item", "inner"))
+
+
+def repeated_pairs(
+    items: DataFrame, tile_size: int = TILE_SIZE, one_basket_in: int | None = None
+) -> DataFrame:
     """The pairs ``a < b`` that share at least two baskets, with their number of ``baskets``.
 
     Of two shared baskets the smaller is neither item's anchor, so leaving anchors out loses no
     pair (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). It can hide only one basket from
     a pair's count, the smaller of the two anchors, and that one is probed.
+
+    With ``one_basket_in``, ``items`` must have each item's ``spread``, and a pair must also share
+    that part of either's baskets. Items whose spreads lie too far apart for that are never paired.
     """
     split = _Split(items, tile_size)
     expanded = split.ordinary
@@ -70,12 +96,15 @@ def repeated_pairs(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         rest = materialize(split.unanchored.drop("size"))
         tiles = _sizes(rest).select("basket", F.ceil(F.col("size") / tile_size).alias("tiles"))
         expanded = expanded.unionByName(lookup(rest, tiles, "basket"))
-    left, right = (expanded.withColumnRenamed("item", side) for side in "ab")
-    together = _meet(left, "a", right, "b").where(F.col("a") < F.col("b"))
-    pairs = together.groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    left, right = (expanded.withColumnsRenamed({"item": s, "spread": f"spread_{s}"}) for s in "ab")
+    together, needed = _meet(left, "a", right, "b").where(F.col("a") < F.col("b")), F.lit(2)
+    if one_basket_in:
+        needed = F.greatest(needed, F.ceil(F.greatest("spread_a", "spread_b") / one_basket_in))
+        together = together.where(F.least("spread_a", "spread_b") >= needed)
+    pairs = together.groupBy("a", "b", needed.alias("needed")).agg(F.count("*").alias("baskets"))
     if split.has_large:
         pairs = _with_shared_anchor(materialize(pairs), split)
-    return pairs.where(F.col("baskets") >= 2)
+    return pairs.where(F.col("baskets") >= F.col("needed")).drop("needed")
 
 
 def _with_shared_anchor(pairs: DataFrame, split: _Split) -> DataFrame:
@@ -89,7 +118,7 @@ def _with_shared_anchor(pairs: DataFrame, split: _Split) -> DataFrame:
     probes = anchored.select(*pairs.columns, basket.alias("basket"), other.alias("item"))
     found = F.col("size").isNotNull().cast("long")
     probed = lookup(probes, split.large, ["basket", "item"])
-    return probed.select("a", "b", (F.col("baskets") + found).alias("baskets"))
+    return probed.select("a", "b", "needed", (F.col("baskets") + found).alias("baskets"))
 
 
 def neighbour_counts(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from starmart.operators.baskets import (
     basket_pagerank,
     frequent_itemsets,
+    leaders_only,
     neighbour_counts,
     repeated_pairs,
+    twins,
 )
 from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
 from starmart.operators.difference import missing_rows
 from starmart.operators.frames import gathered
 from starmart.operators.graph import connected_components
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sift
 from starmart.operators.profile import column_profile
 from starmart.operators.ranking import running_totals
 from starmart.operators.repeat import repeat_rows
@@ -53,6 +55,13 @@ def test_lookup_spreads_dominant_and_null_keys(spark, skewed, no_broadcast, sett
     assert largest_share(lookup(skewed, names, "key")) < 0.2
 
 
+def test_sifting_parts_the_rows_without_shuffling_them(table, skewed, no_broadcast):
+    maybe, surely_not = sift(skewed, table("key bigint", (7,), (None,), (-1,)), ["key"])
+    assert bag(maybe) == bag(skewed.where("key = 7 OR key IS NULL"))
+    assert bag(surely_not) == bag(skewed.where("key != 7"))
+    assert maybe.rdd.getNumPartitions() == skewed.rdd.getNumPartitions()
+
+
 def test_rounding_noise_does_not_move_salted_rows(table, skewed, no_broadcast, setting):
     setting("spark.sql.adaptive.enabled", "false")
 
@@ -147,6 +156,20 @@ def test_repeated_pairs_equal_brute_force(items, baskets, tile_size):
     assert bag(repeated_pairs(items, tile_size)) == bag(expected)
 
 
+def test_strong_pairs_of_leaders_stand_for_all_strong_pairs(items, baskets):
+    spreads = Counter(item for basket in baskets for item in basket)
+    twinned = twins(items)
+    leader = {row.item: row.leader for row in twinned.collect()}
+    homes = {item: [item in basket for basket in baskets] for item in spreads if spreads[item] > 1}
+    assert leader == {a: min(b for b in homes if homes[b] == homes[a]) for a in homes}
+    expected = {
+        (leader[a], leader[b], n)
+        for (a, b), n in pair_counts(baskets).items()
+        if n >= 2 and 2 * n >= max(spreads[a], spreads[b]) and leader[a] < leader[b]
+    }
+    assert bag(repeated_pairs(leaders_only(items, twinned), 8, one_basket_in=2)) == bag([*expected])
+
+
 @pytest.mark.parametrize("tile_size", [3, 8, 100, 256])
 def test_neighbour_counts_equal_brute_force(items, baskets, tile_size):
     neighbours = Counter(a for a, _ in pair_counts(baskets))
