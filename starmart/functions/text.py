@@ -1,6 +1,7 @@
 """Keys under which differently written text can be compared."""
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,13 +43,14 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def near_spellings(word: Column) -> Column:
+def near_spellings(word: Column, digest: Callable[[Column], Column] = lambda text: text) -> Column:
     """A word, and the word less each one letter.
 
-    Two words share one of these if a letter was dropped, added, changed or moved.
+    Two words share one of these if a letter was dropped, added, changed or moved. Each is reduced
+    to its ``digest`` as it is made, so that a long word need not be held in all its spellings.
     """
 
     def without(position: Column) -> Column:
-        return F.overlay(word, F.lit(""), position, F.lit(1))
+        return digest(F.overlay(word, F.lit(""), position, F.lit(1)))
 
     return F.transform(F.sequence(F.lit(1), F.length(word) + 1), without)

@@ -16,7 +16,6 @@ from starmart.storage.scratch import materialize
 
 LEVEL_DAYS = 91
 SEASON_HALF_WIDTH_DAYS = 5
-SEASON_YEARS = 5
 
 
 def forecast_channels(sales: DataFrame, channels: DataFrame, start: date, days: int) -> DataFrame:
@@ -72,14 +71,15 @@ def _weekday_factors(totals: DataFrame) -> DataFrame:
 
 
 def _season_factors(totals: DataFrame, start: date, days: int) -> DataFrame:
-    """How the days around each forecast day compared, in earlier years, with the level before."""
+    """How the days around each forecast day compared with the level before, in all past years."""
     day, years_back = F.col("day"), F.col("years_back")
     shift = F.datediff(F.lit(start), F.add_months(F.lit(start), -12 * years_back))
     adjusted = F.greatest(F.col("sold"), F.lit(0.0)) / F.col("weekday_factor")
     level_then = F.median(F.when(day < 0, F.col("adjusted"))).over(Window.partitionBy(years_back))
     nearby = F.sequence(day - SEASON_HALF_WIDTH_DAYS, day + SEASON_HALF_WIDTH_DAYS)
+    age_in_years = F.ceil((days + SEASON_HALF_WIDTH_DAYS - day) / 365).cast("int")
     return (
-        totals.withColumn("years_back", F.explode(F.sequence(F.lit(1), F.lit(SEASON_YEARS))))
+        totals.withColumn("years_back", F.explode(F.sequence(F.lit(1), age_in_years)))
         .select(years_back, (day + shift).alias("day"), adjusted.alias("adjusted"))
         .where(day.between(-LEVEL_DAYS, days + SEASON_HALF_WIDTH_DAYS))
         .withColumn("lift", F.try_divide("adjusted", level_then))

@@ -12,13 +12,11 @@ from starmart.storage.scratch import materialize
 
 ACTIVE_MONTHS = 12
 HORIZON_MONTHS = 6
-# Past dates to learn from, in horizons before the scoring date. Two span a year's seasons.
-TRAINING_LAGS = (1, 2)
 # Fitted weights are rounded, so that scores do not depend on the order in which sums were taken.
 WEIGHT_DIGITS = 6
 
 
-def buyer_states(sales: DataFrame, as_of: date) -> DataFrame:
+def buyer_states(sales: DataFrame, as_of: date, training_dates: int) -> DataFrame:
     """Each active buyer as seen on ``as_of`` (``lag`` 0) and on each training date.
 
     The features use only purchases before that date, and ``lapsed`` only the horizon after it.
@@ -34,7 +32,7 @@ def buyer_states(sales: DataFrame, as_of: date) -> DataFrame:
         purchases(sales)
         .select("cust_id", F.to_date("time_id").alias("day"))
         .distinct()
-        .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(training_dates))))
         .groupBy("cust_id", "lag")
         .agg(
             F.min(age).cast("long").alias("recency_days"),
@@ -48,12 +46,13 @@ def buyer_states(sales: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def lapse_scores(sales: DataFrame, as_of: date) -> DataFrame:
+def lapse_scores(sales: DataFrame, as_of: date, training_dates: int = 2) -> DataFrame:
     """For each buyer of the year before ``as_of``, a ``lapse_score`` and whether they ``lapsed``.
 
-    The model learns only from outcomes that were complete on ``as_of``.
+    The model learns only from outcomes that were complete on ``as_of``: those of all buyers as they
+    stood on ``training_dates`` earlier dates, one horizon apart. Two span a year's seasons.
     """
-    states = materialize(buyer_states(sales, as_of))
+    states = materialize(buyer_states(sales, as_of, training_dates))
     score = _fitted_score(states.where(F.col("lag") > 0)).alias("lapse_score")
     return states.where(F.col("lag") == 0).select("cust_id", "recency_days", "lapsed", score)
 

@@ -6,8 +6,9 @@ up, so people are never compared in pairs, however many share a name or a town.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,6 @@ from starmart.storage.lake import SNAPSHOT_DATE
 from starmart.storage.scratch import materialize
 
 UNKNOWN_BIRTH_YEAR = 1900
-# A letter is forgiven in names of these lengths. Shorter ones differ by too little, and longer text
-# is not a name; both must be equal to match.
-MISSPELT_LENGTHS = (4, 100)
 
 
 @dataclass(frozen=True)
@@ -29,7 +27,8 @@ class Rule:
     """Attributes that must be ``equal``, and at most one that is forgiven in one of three ways.
 
     It may be ``misspelt`` by a letter. It may be ``unknown`` on at least one side. Or it may have
-    ``changed``, provided that all accounts with the key agree on it and so are one person.
+    ``changed``. If it is unknown for the user or has changed, all accounts with the key must agree
+    on it and so be one person.
     """
 
     name: str
@@ -77,43 +76,45 @@ def _profiles(people: DataFrame) -> DataFrame:
     return materialize(named.withColumns({name: name_key(name) for name in texts}).distinct())
 
 
-def _match_keys(profiles: DataFrame) -> DataFrame:
-    """Each profile's keys by rule, with whether it ``lacks`` and what may have ``changed``."""
+def _match_keys(profiles: DataFrame, min_letters: int) -> DataFrame:
+    """Each profile's keys by rule, with the attribute that is ``open`` and whether it ``lacks``."""
 
     def keys(index: int, rule: Rule) -> Column:
-        spellings = F.array(F.lit(""))
+        hashes = F.array(F.xxhash64(*rule.equal))
         applies = reduce(and_, map(F.isnotnull, rule.equal))
         if rule.misspelt:
-            spellings = near_spellings(F.col(rule.misspelt))
-            applies &= F.length(rule.misspelt).between(*MISSPELT_LENGTHS)
-        hashes = F.transform(spellings, lambda spelling: F.xxhash64(*rule.equal, spelling))
+            hashes = near_spellings(F.col(rule.misspelt), partial(F.xxhash64, *rule.equal))
+            applies &= F.length(rule.misspelt) >= min_letters
         lacks = F.isnull(rule.unknown) if rule.unknown else F.lit(True)
-        changed = F.xxhash64(rule.changed) if rule.changed else F.lit(None).cast("long")
-        fields = {"rule": F.lit(index), "lacks": lacks, "changed": changed, "keys": hashes}
+        loose = F.lit(None).cast("long")
+        if attribute := rule.unknown or rule.changed:
+            loose = F.when(F.isnotnull(attribute) | bool(rule.changed), F.xxhash64(attribute))
+        fields = {"rule": F.lit(index), "lacks": lacks, "open": loose, "keys": hashes}
         return F.when(applies, F.struct(*(value.alias(name) for name, value in fields.items())))
 
     by_rule = profiles.select("id", F.inline(F.array(*(keys(*rule) for rule in enumerate(RULES)))))
     return by_rule.withColumn("key", F.explode("keys")).drop("keys")
 
 
-def link_users(user_history: DataFrame, customers: DataFrame) -> DataFrame:
+def link_users(user_history: DataFrame, customers: DataFrame, min_letters: int = 4) -> DataFrame:
     """At most one ``cust_id`` per ``user_id``, with the ``match_rule`` that found it and its score.
 
     A user takes the account found by the strongest rule, the least id among equals. Several users
-    may take the same account, as people register more than once.
+    may take the same account, as people register more than once. A wrong letter is forgiven only in
+    names of ``min_letters`` or more, since shorter ones differ by too little.
     """
-    accounts = _match_keys(_account_profiles(customers)).groupBy("rule", "key")
+    accounts = _match_keys(_account_profiles(customers), min_letters).groupBy("rule", "key")
     accounts = accounts.agg(
         F.min("id").alias("any_account"),
         F.min(F.when(F.col("lacks"), F.col("id"))).alias("lacking_account"),
-        F.min("changed").eqNullSafe(F.max("changed")).alias("is_one_person"),
+        F.min("open").eqNullSafe(F.max("open")).alias("is_one_person"),
     )
-    account = F.when(F.col("lacks"), F.col("any_account")).otherwise(F.col("lacking_account"))
-    users = _match_keys(_user_profiles(user_history))
+    only_person = F.when(F.col("is_one_person"), F.col("any_account"))
+    account = F.when(F.col("lacks"), only_person).otherwise(F.col("lacking_account"))
+    users = _match_keys(_user_profiles(user_history), min_letters)
     # Spark's size estimates miss that each profile has dozens of keys, so it must not broadcast.
     found = (
         lookup(users, accounts.hint("merge"), ["rule", "key"], "inner")
-        .where("is_one_person")
         .select(F.col("id").alias("user_id"), "rule", account.alias("cust_id"))
         .dropna()
     )
@@ -127,27 +128,41 @@ def link_users(user_history: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def unified_customers(user_history: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per shop user, with their account if one was found, and one per remaining account.
+class UnifiedCustomers(NamedTuple):
+    """``people`` has one row per ``person_key``, and ``bridge`` that key for each ``user_id``."""
 
-    Rows of the same person share a ``person_key``. Names and year of birth come from the account
-    where it has them. The place comes from the shop, which tracks moves.
+    people: DataFrame
+    bridge: DataFrame
+
+
+def unified_customers(user_history: DataFrame, customers: DataFrame) -> UnifiedCustomers:
+    """One person for each account, with the users linked to it, and one for each other user.
+
+    A person shows their ``shop_users`` in number, and the best linked of them, the least id among
+    equals. Names and year of birth come from the account where it has them. The place comes from
+    the shop, which tracks moves.
     """
+    person = F.coalesce(F.concat(F.lit("sales-"), "cust_id"), F.concat(F.lit("shop-"), "user_id"))
     users = newest_row_per(user_history, "user_id")
-    linked = materialize(users.join(link_users(user_history, customers), "user_id", "left"))
-    remaining = customers.join(linked.select("cust_id").distinct(), "cust_id", "anti")
-    people = lookup(linked, customers, "cust_id").unionByName(remaining, allowMissingColumns=True)
+    linked = users.join(link_users(user_history, customers), "user_id", "left")
+    linked = materialize(linked.withColumn("person_key", person))
+
+    described = linked.drop("person_key", "cust_id", "user_id").columns
+    best = F.min(F.struct((-F.col("match_score")).alias("order"), "user_id", *described))
+    in_shop = linked.groupBy("person_key").agg(best.alias("best"), F.count("*").alias("shop_users"))
+    in_sales = customers.withColumn("person_key", F.concat(F.lit("sales-"), "cust_id"))
+    joined = in_shop.select("*", "best.*").join(in_sales, "person_key", "full")
 
     def first_filled(*names: str) -> Column:
         return F.coalesce(*(F.nullif(name, F.lit("")) for name in names))
 
-    person = F.coalesce(F.concat(F.lit("sales-"), "cust_id"), F.concat(F.lit("shop-"), "user_id"))
     known_to = F.when(F.isnull("cust_id"), "shop").when(F.isnull("user_id"), "sales")
-    return people.select(
-        person.alias("person_key"),
+    people = joined.select(
+        "person_key",
         "user_id",
         "cust_id",
         known_to.otherwise("both").alias("known_to"),
+        F.zeroifnull("shop_users").alias("shop_users"),
         "match_rule",
         "match_score",
         first_filled("cust_first_name", "first_name").alias("first_name"),
@@ -156,3 +171,5 @@ def unified_customers(user_history: DataFrame, customers: DataFrame) -> DataFram
         first_filled("city", "cust_city").alias("city"),
         first_filled("state", "cust_state_province").alias("state"),
     )
+    bridge = linked.select("user_id", "person_key", "cust_id", "match_rule", "match_score")
+    return UnifiedCustomers(people, bridge)

@@ -47,6 +47,12 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_source_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's users and the sales database's customers as one dimension, linked by person."""
+    """The shop's users and the sales database's customers as one dimension, a row per person."""
     folder = DataFolder(spark, data_dir)
-    return unified_customers(folder.shop_history("users"), folder.sales("customers"))
+    return unified_customers(folder.shop_history("users"), folder.sales("customers")).people
+
+
+def user_person_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop user's person in that dimension, through which order lines are joined to it."""
+    folder = DataFolder(spark, data_dir)
+    return unified_customers(folder.shop_history("users"), folder.sales("customers")).bridge

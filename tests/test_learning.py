@@ -88,6 +88,18 @@ class TestForecast:
         again = forecast_channels(past, data.sales("channels"), self.START, 31)
         assert bag(again.drop("actual_sold")) == bag(forecast.drop("actual_sold"))
 
+    def test_a_season_six_years_back_moves_the_forecast(self, spark, table):
+        def month(year, number, sold, channel):
+            return [sale(datetime(year, number, n), sold, channel=channel) for n in range(4, 25)]
+
+        def forecast(*rows):
+            sales, channels = sales_table(spark, *rows), table("channel_id bigint", (1,), (2,))
+            return values(forecast_channels(sales, channels, self.START, 10), "forecast_sold")[-1]
+
+        recent = month(2024, 11, "10", channel=1)
+        assert forecast(*recent) == 10
+        assert forecast(*recent, *month(2018, 11, "1", 2), *month(2018, 12, "3", 2)) == 30
+
     def test_baseline_and_actual_of_sparse_channels(self, spark, table):
         rows = [
             *(sale(datetime(2024, 11, 24, 9), "-3"), sale(datetime(2024, 12, 8, 23), "2")),
@@ -111,8 +123,13 @@ class TestOffers:
         owned, later, rules = defaultdict(set), defaultdict(set), defaultdict(dict)
         for line in lines.collect():
             (owned if line.order_date < self.SPLIT else later)[line.user_id].add(line.product_id)
-        for rule in offers.cart_rules(lines.where(F.col("order_date") < self.SPLIT)).collect():
-            rules[rule.product_id][rule.offer] = rule.confidence
+        past = lines.where(F.col("order_date") < self.SPLIT).dropna(subset="cart_id")
+        carts = past.groupBy("cart_id").agg(F.collect_set("product_id")).collect()
+        together = Counter((a, b) for _, cart in carts for a in cart for b in cart)
+        for (a, b), both in together.items():
+            confidence = both / (together[a, a] + offers.PRIOR_CARTS)
+            if both >= 2 and confidence >= offers.MIN_CONFIDENCE:
+                rules[a][b] = confidence
         buyers = Counter(product for products in owned.values() for product in products)
         charts = sorted(buyers, key=lambda product: (-buyers[product], product))
 
@@ -221,6 +238,20 @@ class TestMatching:
         links = link_users(table(self.USERS, *users), table(self.CUSTOMERS, *accounts))
         assert bag(links.drop("match_score")) == bag([(0, 10, "moved")])
 
+    def test_a_letter_is_forgiven_in_a_name_of_any_length_but_the_shortest(self, table):
+        names = [("abcde" * 30, "abcde" * 29 + "abxde"), ("Dahl", "Dehl"), ("Lee", "Lea")]
+        accounts = [(n, "Ann", last, 1990, "Old", "East") for n, (last, _) in enumerate(names)]
+        users = [(n, "Ann", last, 34, "Old", "East", self.DAY) for n, (_, last) in enumerate(names)]
+        links = link_users(table(self.USERS, *users), table(self.CUSTOMERS, *accounts))
+        assert bag(links.select("user_id", "cust_id")) == bag([(0, 0), (1, 1)])
+
+    def test_an_unknown_age_does_not_choose_between_namesakes(self, table):
+        born = [("Ann", 1960), ("Ann", 1990), ("Bo", 1990), ("Bo", 1990), ("Bo", None)]
+        accounts = [(n, name, "Lee", year, "Old", "East") for n, (name, year) in enumerate(born)]
+        users = [(n, born[n][0], "Lee", None, "Old", "East", self.DAY) for n in (1, 3)]
+        links = link_users(table(self.USERS, *users), table(self.CUSTOMERS, *accounts))
+        assert bag(links.drop("match_score")) == bag([(3, 2, "age_unknown")])
+
     def test_repeated_registrations_share_an_account_and_earlier_addresses_count(self, table):
         accounts = [(id_, "Ann", "Lee", 1990, "Old", "North") for id_ in (10, 11)]
         users = [(id_, "Ann", "Lee", 34, "Old", "North", date(2024, 1, 1)) for id_ in (1, 2)]
@@ -229,10 +260,13 @@ class TestMatching:
         links = link_users(table(self.USERS, *users), customers)
         assert bag(links) == bag([(1, 10, "exact", 1), (2, 10, "exact", 1)])
 
-    def test_the_dimension_holds_every_user_once_and_every_account(self, spark, data):
+    def test_each_person_is_one_row_and_every_user_has_one(self, spark, data):
         people = queries.cross_source_customer_match(spark, data.path).toPandas()
+        bridge = queries.user_person_bridge(spark, data.path).toPandas()
         users = set(values(data.shop_history("users"), "user_id")) - {None}
-        assert sorted(people.user_id.dropna()) == sorted(users)
-        accounts = people.drop_duplicates(["person_key", "known_to"]).cust_id.dropna()
-        assert sorted(accounts) == values(data.sales("customers"), "cust_id")
-        assert 0.25 < (people.known_to == "both").sum() / len(users) < 0.4
+        assert people.person_key.is_unique
+        assert sorted(people.cust_id.dropna()) == values(data.sales("customers"), "cust_id")
+        assert sorted(bridge.user_id) == sorted(users)
+        users_of = dict(zip(people.person_key, people.shop_users))
+        assert Counter(bridge.person_key) == Counter(users_of)
+        assert 0.25 < bridge.cust_id.notna().mean() < 0.4
