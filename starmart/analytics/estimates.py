@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
-from starmart.operators.frames import labelled, union_all
 from starmart.operators.joins import lookup
 
 # A sketch keeps at most 2**14 hashes, which gives a standard error of 0.8%.
@@ -80,11 +79,15 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     """
     candidates = rows.freqItems(list(columns), share / 2).first()
 
-    def confirmed(column: str, values: list) -> DataFrame:
+    def entry(column: str, values: list) -> Column:
         key = F.when(F.col(column).isin(values), F.col(column)).alias("key_value")
-        counts = rows.dropna(subset=column).groupBy(key).agg(F.count("*").alias("approx_rows"))
-        counts = counts.withColumn("filled_rows", counts.select(F.sum("approx_rows")).scalar())
-        is_hot = F.col("approx_rows") > share * F.col("filled_rows")
-        return labelled(counts.where(is_hot).dropna(subset="key_value"), column_name=column)
+        return F.struct(F.when(F.isnotnull(column), column).alias("column_name"), key)
 
-    return union_all(map(confirmed, columns, candidates))
+    entries = rows.select(F.inline(F.array(*map(entry, columns, candidates))))
+    return (
+        entries.groupBy(entries.columns)
+        .agg(F.count("*").alias("approx_rows"))
+        .withColumn("filled_rows", F.sum("approx_rows").over(Window.partitionBy("column_name")))
+        .where(F.col("approx_rows") > share * F.col("filled_rows"))
+        .dropna(subset="key_value")
+    )

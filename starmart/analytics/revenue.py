@@ -205,17 +205,31 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     A slope of -1 means that a price cut of 1% sells 1% more. Where prices hardly vary there is no
     line to fit, and slope and intercept are null.
+
+    The sales are first reduced to means and co-moments per product. The list price only shifts a
+    product's mean, so it is joined to those and never to the sales.
     """
-    quantity, amount, list_price = (
-        F.col(name).cast("double") for name in ("quantity_sold", "amount_sold", "prod_list_price")
+    quantity, amount = (F.col(name).cast("double") for name in MEASURES)
+    paid, units = F.log(amount / quantity), F.log(quantity)
+    per_product = _units_sold(sales).where("amount_sold > 0").groupBy("prod_id")
+    moments = per_product.agg(
+        F.count("*").alias("rows"),
+        F.avg(paid).alias("paid"),
+        F.avg(units).alias("units"),
+        F.var_pop(paid).alias("variance"),
+        F.covar_pop(paid, units).alias("covariance"),
     )
-    x, y = F.log(amount / quantity / list_price), F.log(quantity)
-    listed = products.where("prod_list_price > 0")
-    listed = listed.select("prod_id", "prod_category", "prod_list_price")
-    priced = lookup(_units_sold(sales).where("amount_sold > 0"), listed, "prod_id", "inner")
-    slope = F.when(F.var_pop(x) >= MIN_PRICE_VARIANCE, F.covar_pop(x, y) / F.var_pop(x))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("rows")) / F.sum("rows")
+
+    x, y = F.col("paid") - F.log(F.col("prod_list_price").cast("double")), F.col("units")
+    variance = mean(F.col("variance")) + mean(x * x) - mean(x) * mean(x)
+    covariance = mean(F.col("covariance")) + mean(x * y) - mean(x) * mean(y)
+    slope = F.when(variance >= MIN_PRICE_VARIANCE, covariance / variance)
+    priced = moments.join(products.where("prod_list_price > 0"), "prod_id")
     return priced.groupBy("prod_category").agg(
-        F.count("*").alias("sale_rows"),
+        F.sum("rows").alias("sale_rows"),
         slope.alias("elasticity"),
-        (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+        (mean(y) - slope * mean(x)).alias("intercept"),
     )
