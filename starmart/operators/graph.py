@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,33 +13,43 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node of its ``component`` and that component's ``size``.
 
     ``nodes`` has one column of distinct ids and ``edges`` two columns of those ids.
+    """
+    hosts = component_hosts(edges)
+    groups = hosts.groupBy("host").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return (
+        nodes.toDF("node")
+        .join(lookup(hosts, groups, "host"), "node", "left")
+        .select(
+            "node",
+            F.coalesce("component", "node").alias("component"),
+            F.coalesce("size", F.lit(1)).alias("size"),
+        )
+    )
+
+
+def component_hosts(
+    edges: DataFrame, few: int = 0, finish: Callable[[DataFrame], DataFrame] = lambda none: none
+) -> DataFrame:
+    """Each ``node`` that has a neighbour, with a ``host`` that is the same for its whole component.
 
     Each pass merges every node into a nearby one chosen by a hash. On average the graph shrinks by
     a constant factor, so even a long chain takes a logarithmic number of ever smaller passes,
     and no component is ever gathered in one place.
+
+    The passes end once only ``few`` edges are left, whose nodes ``finish`` must give their hosts.
     """
     edges = materialize(_simplified(edges.toDF("a", "b")))
     passes = []
-    while not edges.isEmpty():
+    while edges.count() > few:
         merged_into = _choose_hosts(edges, seed=len(passes))
         passes.append(merged_into)
         relabelled = _follow(_follow(edges, "a", merged_into), "b", merged_into, keys_like=edges)
         edges = materialize(_simplified(relabelled))
 
-    hosts = passes.pop() if passes else edges.toDF("node", "host")
+    hosts = finish(edges).toDF("node", "host")
     for merged_into in reversed(passes):
         hosts = materialize(_follow(merged_into, "host", hosts))
-
-    groups = hosts.groupBy("host").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return (
-        nodes.toDF("node")
-        .join(lookup(hosts, groups, "host"), "node", "left")
-        .select(
-            "node",
-            F.coalesce("component", "node").alias("component"),
-            F.coalesce("size", F.lit(1)).alias("size"),
-        )
-    )
+    return hosts
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
