@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -88,7 +89,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def _hash_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in map(_unrepeated, filter(len, batches)):
         owners, positions, n_lines, digests = [], [], [], bytearray()
         for row, (text,) in enumerate(python_rows(batch["text"])):
             keys = [line.strip() for line in (text or b"").lower().split(b"\n")]
@@ -105,6 +106,12 @@ def _hash_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield lines
 
 
+def _unrepeated(texts: pa.RecordBatch) -> pa.RecordBatch:
+    order = pc.sort_indices(texts, [(name, "ascending") for name in _DOCUMENT])
+    firsts = order.filter(_changes(texts.select(_DOCUMENT).take(order), _DOCUMENT))
+    return texts if len(firsts) == len(texts) else texts.take(firsts)
+
+
 def _changes(rows: pa.RecordBatch, columns: list[str]) -> np.ndarray:
     """Which rows differ from the row before them in any of ``columns``."""
     values = (rows[name].to_numpy(zero_copy_only=False) for name in columns)
@@ -122,6 +129,7 @@ def _stream_range(
     waiting = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*waiting, batch])
+        rows = rows.filter(_changes(rows, [*_HASH, *_DOCUMENT, "position"]))
         is_first = _changes(rows, _HASH)
         first_in_document = is_first | _changes(rows, _DOCUMENT)
         run, seen = np.cumsum(is_first) - 1, np.cumsum(first_in_document)

@@ -44,6 +44,7 @@ def test_lines_that_span_ranges_and_batches_are_counted_whole(spark, setting, no
     chance = random.Random(2)
     lines = [f"line {n}" for n in range(45)] + ["Home", " home\r", "HOME", "", "É", "é"] * 4
     docs = [Doc(n, "\n".join(chance.choices(lines, k=chance.randint(1, 12)))) for n in range(100)]
+    docs += docs[-1:] * 50
     assert cleaned(corpus(spark, docs), *rule) == bag(brute_force(docs, *rule))
 
 
