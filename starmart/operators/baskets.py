@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import partitions_for, union_all
 from starmart.operators.joins import lookup
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import Chain, materialize
 
 TILE_SIZE = 256
 LINKS_PER_SLICE = 10_000
@@ -184,13 +184,13 @@ def basket_pagerank(
     )
     share = (F.col("score") / F.col("weight")).alias("share")
     score = (1 - damping) / node_count + damping * F.sum(F.col("pool") - F.col("share"))
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    scores, steps = nodes.withColumn("score", F.lit(1 / node_count)), Chain()
     try:
         for _ in range(iterations):
             shares = scores.select("item", _every_part(item_slices).alias("slice"), share)
             put_in = by_item.join(shares, ["item", "slice"])
             pooled = _with_pools(put_in, links_per_slice, largest)
-            scores = materialize(pooled.groupBy("item").agg(*extent, score.alias("score")))
+            scores = steps.advance(pooled.groupBy("item").agg(*extent, score.alias("score")))
     finally:
         by_item.unpersist()
     return scores.select("item", "score")

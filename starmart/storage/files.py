@@ -89,10 +89,22 @@ class Location:
         if not system.rename(path, new_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def new_temporary_folder(self) -> "Location":
+    def new_temporary_folder(self) -> "TemporaryFolder":
         """Make a uniquely named folder in here, which is removed when the application ends."""
-        folder = self / f"temporary-{uuid.uuid4().hex}"
-        system, path = folder._resolve()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return folder
+        return TemporaryFolder(self)
+
+
+class TemporaryFolder:
+    """A folder that this object makes, and that it alone may remove."""
+
+    def __init__(self, parent: Location):
+        self._location = parent / f"temporary-{uuid.uuid4().hex}"
+        self._system, self._path = self._location._resolve()
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def __truediv__(self, name: str) -> Location:
+        return self._location / name
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

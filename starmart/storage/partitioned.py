@@ -14,6 +14,8 @@ from starmart.storage.files import Location, MissingDataError
 from starmart.storage.state import Note
 
 _PERIOD = "period"
+# Spark's name for the folder of the rows without a period.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
@@ -44,14 +46,16 @@ class PartitionedTable:
 
     def last_day(self) -> date | None:
         """The greatest day in the table, found in its last period that has rows."""
-        for period in sorted({*self._periods(), *self._unswapped_periods()}, reverse=True):
+        for period in sorted({*self._periods(), *self._unswapped_periods()} - {None}, reverse=True):
             day = self._rows().where(F.col(_PERIOD) == period).agg(F.max(self._day)).first()[0]
             if day:
                 return day
         return None
 
     def replace_all(self, rows: DataFrame) -> None:
-        self._swap()
+        if self.exists():
+            self._replace(F.lit(True), [*self._settled(), None], rows)
+            return
         arranged = arranged_by(rows.withColumn(_PERIOD, self._period), _PERIOD)
         self._overwrite(arranged, "static")
         self._schema.save(arranged.schema.jsonValue())
@@ -66,12 +70,12 @@ class PartitionedTable:
         periods = set(self._settled()) & {self._start_of(day) for day in days}
         self._replace(self._day.isin(list(days)), sorted(periods), rows)
 
-    def _replace(self, chosen: Column, periods: list[date], rows: DataFrame) -> None:
+    def _replace(self, chosen: Column, periods: list[date | None], rows: DataFrame) -> None:
         kept = self._rows().where(F.col(_PERIOD).isin(periods) & ~chosen)
         arrived = rows.where(chosen).withColumn(_PERIOD, self._period)
         staged = kept.unionByName(arrived, allowMissingColumns=True)
         arranged_by(staged, _PERIOD).write.mode("overwrite").parquet(self._staged.path)
-        if staged.columns != kept.columns:
+        if staged.dtypes != kept.dtypes:
             self._schema.save(staged.schema.jsonValue())
         self._staged_periods.write_text(json.dumps(periods, default=str))
         self._swap()
@@ -82,7 +86,7 @@ class PartitionedTable:
         staged, filled = self._read(self._staged), self._filled_periods()
         self._overwrite(staged, "dynamic")
         for period in self._replaced_periods() - filled:
-            emptied = self._data / f"{_PERIOD}={period}"
+            emptied = self._data / f"{_PERIOD}={period or _NO_PERIOD}"
             staged.drop(_PERIOD).limit(0).write.mode("overwrite").parquet(emptied.path)
         self._swapped.write_text("")
 
@@ -94,8 +98,9 @@ class PartitionedTable:
         stored = self._read(self._data)
         if not self._is_swap_due():
             return stored
-        unaffected = F.col(_PERIOD).isNull() | ~F.col(_PERIOD).isin(self._unswapped_periods())
-        return stored.where(unaffected).unionByName(self._read(self._staged))
+        periods, period = self._unswapped_periods(), F.col(_PERIOD)
+        is_stale = F.when(period.isNull(), None in periods).otherwise(period.isin(periods - {None}))
+        return stored.where(~is_stale).unionByName(self._read(self._staged))
 
     def _read(self, folder: Location) -> DataFrame:
         if not (schema := self._schema.read()):
@@ -117,12 +122,12 @@ class PartitionedTable:
     def _is_swap_due(self) -> bool:
         return self._staged_periods.exists() and not self._swapped.exists()
 
-    def _replaced_periods(self) -> set[date]:
-        return set(map(date.fromisoformat, json.loads(self._staged_periods.read_text())))
+    def _replaced_periods(self) -> set[date | None]:
+        listed = json.loads(self._staged_periods.read_text())
+        return {period and date.fromisoformat(period) for period in listed}
 
-    def _filled_periods(self) -> set[date]:
+    def _filled_periods(self) -> set[date | None]:
         return {period for (period,) in self._read(self._staged)[[_PERIOD]].distinct().collect()}
 
-    def _unswapped_periods(self) -> list[date]:
-        due = self._is_swap_due()
-        return sorted(self._replaced_periods() | self._filled_periods()) if due else []
+    def _unswapped_periods(self) -> set[date | None]:
+        return self._replaced_periods() | self._filled_periods() if self._is_swap_due() else set()

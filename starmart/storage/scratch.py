@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.files import Location
+from starmart.storage.files import Location, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -25,7 +25,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the optimizer the true size of
     the result for choosing later joins. The files last until the application ends.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).new_temporary_folder() / "rows"
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored_in(shared_folder(rows.sparkSession).new_temporary_folder(), rows)
+
+
+class Chain:
+    """Materializes steps of which each needs only the one before, and so keeps at most two."""
+
+    def __init__(self):
+        self._last: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``. Once that has succeeded, the previous step's result is gone."""
+        folder = shared_folder(rows.sparkSession).new_temporary_folder()
+        stored = _stored_in(folder, rows)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return stored
+
+
+def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

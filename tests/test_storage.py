@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.storage.files import Location, MissingDataError
 from starmart.storage.lake import Lake
 from starmart.storage.partitioned import PartitionedTable
-from starmart.storage.scratch import materialize, shared_folder
+from starmart.storage.scratch import Chain, materialize, shared_folder
 from starmart.storage.state import Watermarks
 from starmart.storage.versioned import MergedTable, VersionedTable
 from starmart.storage.warehouse import FactTable
@@ -24,6 +24,14 @@ def test_materialized_rows_lie_in_the_sessions_shared_folder(spark):
     assert values(rows, "id") == [0, 1, 2]
 
 
+def test_a_chain_of_steps_keeps_only_its_last_result(spark):
+    chain = Chain()
+    first = chain.advance(spark.range(3))
+    files = [Location(spark, file) for file in first.inputFiles()]
+    assert values(chain.advance(first.where("id > 0")), "id") == [1, 2]
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -304,6 +312,15 @@ class TestPartitionedTable:
         assert values(stored.read(), "day") == [date(2023, 12, 1), DAY_1, DAY_3, None]
         assert stored.last_day() == DAY_3
 
+    def test_a_full_rebuild_is_all_or_nothing(self, stored, rows):
+        before = bag(stored.read())
+        with pytest.raises(Exception, match=STOPPED):
+            stored.replace_all(failing(rows("new", DAY_3)))
+        assert bag(stored.read()) == before
+        for days in ([DAY_3], [None]):
+            stored.replace_all(rows("new", *days))
+            assert bag(stored.read()) == bag(rows("new", *days))
+
     def test_a_stopped_swap_is_read_as_done_and_then_completed(self, stored, rows, monkeypatch):
         def stop(*_):
             raise RuntimeError(STOPPED)
