@@ -3,7 +3,7 @@
     spark-submit corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 
 Each stage's result is written to the cluster's shared folder and read from there by the next, so a
-lost executor costs only the tasks it was running.
+lost executor costs only the tasks it was running. At most two such results are kept at a time.
 """
 
 import argparse
@@ -19,7 +19,7 @@ from starmart.llm.simhash import drop_near_duplicates
 from starmart.session import build_session
 from starmart.sources.tables import DataFolder
 from starmart.storage.files import Location
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import Chain
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -86,9 +86,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = DataFolder(spark, sf_dir).table("documents")
+    docs, results = DataFolder(spark, sf_dir).table("documents"), Chain()
     for _, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
 
 
