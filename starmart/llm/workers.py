@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,21 +18,26 @@ from starmart.storage.scratch import shared_folder
 
 ROWS_AT_ONCE = 256
 _supplied = WeakSet()
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, so that they need not have it installed."""
     package = Path(starmart.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _shipping:
+        if spark.sparkContext not in _supplied and package.is_dir():
+            file = shared_folder(spark).new_temporary_folder() / "starmart-workers.zip"
+            file.write_bytes(_zipped(package))
+            spark.sparkContext.addPyFile(file.absolute().path)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file = shared_folder(spark).new_temporary_folder() / "starmart-workers.zip"
-    file.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(file.absolute().path)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def python_rows(*columns: pa.Array) -> Iterator[tuple]:
