@@ -143,9 +143,6 @@ def extract_sales(source: Database, run_at: datetime, workspace: Workspace) -> N
     )
 
 
-def landed_facts(lake: Lake, loaded_until: datetime | None = None) -> DataFrame:
-    """The facts of all batches, or of those that may reach past ``loaded_until``.
-
-    Rows that a batch read again from midnight are left out.
-    """
-    return lake.batches(SALES.facts, loaded_until).where(FIRST_READING).drop(BATCH)
+def landed_facts(lake: Lake) -> DataFrame:
+    """The facts of all batches, less the rows that a batch read again from midnight."""
+    return lake.batches(SALES.facts).where(FIRST_READING).drop(BATCH)

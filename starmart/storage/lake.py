@@ -94,11 +94,9 @@ class Lake(Snapshots):
         """Note the greatest time in a batch that was just written, so that readers can skip it."""
         self._last_time(table, name).write_text(moment.isoformat())
 
-    def batches(self, table: str, ending_after: datetime | None = None) -> DataFrame:
-        """The rows of the batches that ``batch_names`` gives, with that name in ``lake_batch``."""
-        wanted = self.batch_names(table, ending_after)
-        rows = self._read_many(table, BATCH, "string", wanted or self.batch_names(table)[:1])
-        return rows if wanted else rows.where(F.lit(False))
+    def batches(self, table: str) -> DataFrame:
+        """The rows of all finished batches, each with its batch's name in ``lake_batch``."""
+        return self._read_many(table, BATCH, "string", self.batch_names(table))
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that has landed, by table name."""

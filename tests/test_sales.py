@@ -118,9 +118,11 @@ class TestLoad:
         source = source_of(spark, sale(jan(1)), sale(jan(3)), sale(jan(5)))
         for run_at in (jan(2), jan(4), jan(6)):
             extract_at(source, run_at, workspace)
-        opened = extract.landed_facts(workspace.lake, loaded_until=jan(3)).inputFiles()
-        assert opened and all("after-20240103" in file for file in opened)
-        assert extract.landed_facts(workspace.lake, loaded_until=jan(5)).isEmpty()
+            loaded_times(workspace)
+            # Deliberate damage, made up for the test, which a load would trip over.
+            for file in Path(workspace.lake.root.path).rglob("*.parquet"):
+                file.write_bytes(b"no longer Parquet")
+        assert loaded_times(workspace) == [jan(1), jan(3), jan(5)]
 
     def test_staging_shows_the_lakes_own_files_however_often_it_is_loaded(self, spark, workspace):
         times = [jan(2, 6), jan(2, 18), jan(3)]
