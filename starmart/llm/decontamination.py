@@ -31,19 +31,21 @@ class LeakSettings:
 
     The index's terms are runs of ``term_words`` words, and an item is retrieved at a score of
     ``threshold``. The overlap of a question or answer is the share of its words that lie in terms
-    which the passage has too. An item has leaked if both reach ``joint_overlap``, or if one reaches
-    ``lone_overlap`` with at least ``lone_words`` words. Items of fewer than ``min_words`` words
-    would be found by chance, and never count.
+    which the passage has too. A retrieved item has leaked if both reach ``joint_overlap``, if one
+    reaches ``lone_overlap`` with at least ``lone_words`` words, or if ``quoted_words`` of its words
+    in a row are there. Items of fewer than ``min_words`` words would be found by chance, and never
+    count.
 
     An index is built from about ``index_bytes`` of text at most. A larger benchmark is split, and
     takes one pass over the corpus for each part.
     """
 
     term_words: int = 3
-    threshold: float = 0.2
+    threshold: float = 0.15
     joint_overlap: float = 0.5
     lone_overlap: float = 0.8
     lone_words: int = 10
+    quoted_words: int = 13
     min_words: int = 5
     index_bytes: int = 16 * 2**20
 
@@ -135,7 +137,9 @@ class _Benchmark:
             part.mean() >= settings.lone_overlap and part.sum() >= settings.lone_words
             for part in given
         )
-        if alone or (together and covered.sum() >= settings.min_words):
+        longest_run = np.diff(np.flatnonzero(np.r_[True, ~found, True])).max() - 1
+        quoted = longest_run + settings.term_words - 1 >= settings.quoted_words
+        if alone or quoted or (together and covered.sum() >= settings.min_words):
             return [float(part.mean()) if len(part) else None for part in parts]
         return None
 

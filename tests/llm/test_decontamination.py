@@ -66,13 +66,14 @@ def test_disguised_copies_leak_and_chance_overlap_does_not(spark, table):
         "question alone": QUESTION,
         "short answer alone": ANSWER,
         "half the question": " ".join(words[:12]),
+        "thirteen words": " ".join(words[5:18]),
         "same words": " ".join(reversed(words)),
         "scattered": " ".join(f"{triple} {prose(at, 9)}" for at, triple in enumerate(triples)),
     }
     docs = corpus(spark, [Doc(n, f"{prose(n, 9)} {text}") for n, text in enumerate(texts.values())])
     found = leaks_by_doc(docs, table(ITEM_COLUMNS, (1, QUESTION, ANSWER)))
     leaking = {name: found[n][0] for n, name in enumerate(texts) if found[n]}
-    assert set(leaking) == {"shouted", "edited", "question alone"}
+    assert set(leaking) == {"shouted", "edited", "question alone", "thirteen words"}
     assert leaking["shouted"][2:] == (1.0, 1.0)
     assert leaking["question alone"][2:] == (1.0, 0.0)
 
