@@ -3,7 +3,7 @@
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import bounded_sample
-from starmart.llm.text import Kind, code_points, kinds_of, ngram_hashes
+from starmart.llm.text import Kind, code_points, kinds_of, ngram_hashes, pieces
 from starmart.llm.workers import batched_udf, python_rows, ship_library
 
 UNDETERMINED = "und"
@@ -92,7 +92,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, into: str = "langua
 
 def _ngram_counts(text: str | None) -> Vector:
     """The hashed runs of one to three letters, word edges included, and how often each occurs."""
-    points = code_points(f" {unicodedata.normalize('NFC', text or '').lower()} ")
+    return reduce(_added, map(_piece_counts, pieces(text)))
+
+
+def _added(one: Vector, other: Vector) -> Vector:
+    counts = np.bincount(*map(np.concatenate, zip(one, other)))
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
+def _piece_counts(piece: str) -> Vector:
+    points = code_points(f" {unicodedata.normalize('NFC', piece).lower()} ")
     kinds = kinds_of(points)
     if kinds.min() > Kind.UPPER:
         return np.empty(0, np.uint32), np.empty(0, np.int64)

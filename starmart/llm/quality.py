@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from starmart.llm.corpus import bounded_sample, first_rows, row_hash, spare_name
 from starmart.llm.factorisation import FactorisationMachine, Row
-from starmart.llm.text import Kind, code_points, kinds_of, ngram_hashes, word_hashes
+from starmart.llm.text import Kind, code_points, kinds_of, ngram_hashes, pieces, word_hashes
 from starmart.llm.workers import batched_udf
 from starmart.storage.scratch import materialize
 
@@ -134,7 +134,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _structure(text: str, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The mix of characters, the number and length of words, and five kinds of repetition."""
-    kinds = np.bincount(kinds_of(code_points(text)), minlength=len(Kind))
+    kinds = sum(np.bincount(kinds_of(code_points(p)), minlength=len(Kind)) for p in pieces(text))
     n_words, phrases = max(len(words), 1), ngram_hashes(words, 3)
     lines = [line for line in text.split("\n") if line]
     return np.array(

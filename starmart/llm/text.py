@@ -1,12 +1,16 @@
 """A text as NumPy arrays: its characters' kinds, its words' hashes and their n-grams."""
 
+import re
 import unicodedata
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+PIECE_CHARS = 2**18
+_BLANK = re.compile("[ \n]")
 # Unicode's first four planes hold all its letters and digits.
 _TABLE_SIZE = 0x40000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -43,6 +47,15 @@ def _kind_table() -> np.ndarray:
     return np.fromiter(map(_kind, map(chr, range(_TABLE_SIZE))), np.uint8)
 
 
+def pieces(text: str | None) -> Iterator[str]:
+    """A text cut between words into one or more pieces, so that no array of it gets large."""
+    text, start = text or "", 0
+    while blank := _BLANK.search(text, start + PIECE_CHARS):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -53,7 +66,11 @@ def kinds_of(points: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each run of letters and digits, whatever its case and Unicode form."""
-    points = code_points(f" {unicodedata.normalize('NFKC', text or '').casefold()} ")
+    return np.concatenate([_word_hashes(piece) for piece in pieces(text)])
+
+
+def _word_hashes(piece: str) -> np.ndarray:
+    points = code_points(f" {unicodedata.normalize('NFKC', piece).casefold()} ")
     in_word = kinds_of(points) <= Kind.DIGIT.value
     starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
     letters, lengths = points[in_word], ends - starts
