@@ -28,7 +28,9 @@ FEATURES = WORD_FEATURES + METADATA_FEATURES + STATISTICS
 # A statistic enters in units of this many standard deviations, and counts for two units at most.
 DEVIATIONS_PER_UNIT = 2.5
 LEAST_DEVIATION = 0.05
-LEAST_STEPS = 4_000
+# Few examples are gone through more often, up to this many steps or passes.
+SMALL_SET_STEPS = 4_000
+SMALL_SET_EPOCHS = 100
 _DESCRIPTION = "struct<features:array<int>,values:array<float>,statistics:array<double>>"
 
 
@@ -86,7 +88,7 @@ def train_quality_model(
     middles = seen.mean(axis=0)
     units = DEVIATIONS_PER_UNIT * np.maximum(seen.std(axis=0), LEAST_DEVIATION)
     rows = [_row(*parts, middles, units) for parts in zip(features, values, statistics)]
-    steps = max(epochs * len(rows), LEAST_STEPS)
+    steps = max(epochs * len(rows), min(SMALL_SET_STEPS, SMALL_SET_EPOCHS * len(rows)))
     machine = FactorisationMachine.fit(rows, examples["label"].to_pylist(), FEATURES, rank, steps)
     return QualityModel(machine, tuple(metadata), middles, units)
 
