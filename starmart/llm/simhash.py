@@ -1,6 +1,7 @@
 """Near-duplicate documents, by SimHash (Charikar, 2002) and multi-index hashing (Norouzi, 2012)."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -12,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from starmart.llm.corpus import document_key, first_rows, row_hash, spare_name
 from starmart.llm.workers import batched_udf
-from starmart.operators.graph import connected_components
+from starmart.operators.graph import component_hosts
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
@@ -20,6 +21,19 @@ from starmart.storage.scratch import materialize
 SEGMENTS = 2
 SEGMENT_BITS = 64 // SEGMENTS
 SHINGLE_SEED = 42
+_LINKS = "a long, b long"
+
+
+@dataclass(frozen=True)
+class TaskSizes:
+    """How the work is cut up, on which no result depends.
+
+    A crowded bucket is fetched in pages of about ``page`` fingerprints. The graph of links is
+    contracted across the cluster until it has at most ``links``, which one task then resolves.
+    """
+
+    page: int = 512
+    links: int = 1_000_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -38,47 +52,55 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, *, page_size: int = 512
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint``, ``group`` and ``component_id``, and its join ``key``.
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id in its group.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that
-    links reach. It is known by its least fingerprint and by its least id, the ``component_id``.
+    links reach.
 
     Texts count in full, however long. Null, empty and blank ones have the fingerprint zero and are
     linked like any other. Every input row gives one row, also where ids are null or rows repeat,
-    and a group of null ids only has a null ``component_id``. Other columns are ignored. The
-    ``page_size`` only decides how finely the work in a crowded bucket is spread.
+    and a group of null ids only has a null ``component_id``. Other columns are ignored.
     """
-    of_text = partial(fingerprint, shingle_words=shingle_words)
-    printed = batched_udf(docs.sparkSession, of_text, "long")(F.col("text").cast("binary"))
-    marked = materialize(docs.select(document_key().alias("key"), printed.alias("fingerprint")))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("key.doc_id").alias("first")))
-
-    prints = distinct.select("fingerprint")
-    links = _matches(prints, max_distance, page_size).mapInArrow(_spanning_links, "a long, b long")
-    components = connected_components(prints, links).select("node", "component")
-    members = materialize(components.toDF("fingerprint", "group").join(distinct, "fingerprint"))
-    names = members.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = lookup(members.drop("first"), names, "group")
-    return lookup(marked, named, "fingerprint").select("key.doc_id", "*")
+    grouped = materialize(_grouped(docs, shingle_words, max_distance, sizes))
+    least_of_several = F.when(F.count("*") > 1, F.min("key.doc_id")).alias("least")
+    names = materialize(grouped.groupBy("group").agg(least_of_several).dropna())
+    named = lookup(grouped, names, "group")
+    component_id = F.coalesce("least", "key.doc_id").alias("component_id")
+    return named.select("key.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
     """``docs`` with all their columns, but only one row of each group: the one of least id.
 
     Null ids come last, and a hash of the row decides between equal ids.
     """
-    key = spare_name(docs, "key")
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    best = F.min(F.struct(F.col("doc_id").isNull(), "key"))["key"]
-    keepers = materialize(groups.groupBy("group").agg(best.alias(key)).select(key))
+    key, grouped = spare_name(docs, "key"), _grouped(docs, shingle_words, max_distance, sizes)
+    best = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
+    keepers = materialize(grouped.groupBy("group").agg(best.alias(key)).select(key))
     unrepeated = first_rows(docs.withColumn(key, document_key()), key, row_hash(docs))
     return unrepeated.join(keepers, key, "semi").drop(key)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, sizes: TaskSizes) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``, and the fingerprint that stands for its ``group``."""
+    of_text = partial(fingerprint, shingle_words=shingle_words)
+    printed = batched_udf(docs.sparkSession, of_text, "long")(F.col("text").cast("binary"))
+    marked = materialize(docs.select(document_key().alias("key"), printed.alias("fingerprint")))
+    distinct = materialize(marked.select("fingerprint").distinct())
+
+    def resolved(links: DataFrame) -> DataFrame:
+        return materialize(links.coalesce(1).mapInArrow(_resolve, _LINKS))
+
+    links = _matches(distinct, max_distance, sizes.page).mapInArrow(_spanning_links, _LINKS)
+    hosts = component_hosts(links, sizes.links, resolved).toDF("fingerprint", "group")
+    linked = lookup(marked, hosts, "fingerprint")
+    return linked.withColumn("group", F.coalesce("group", "fingerprint"))
+
+
 def _buckets() -> Column:
     """A fingerprint's bucket in each table: the segment's number, followed by its bits."""
     segments = (
@@ -126,18 +148,22 @@ def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         others = batch["others"]
         own = np.repeat(batch["fingerprint"].to_numpy(), others.value_lengths().to_numpy())
-        nodes, ends = np.unique(np.r_[own, others.flatten().to_numpy()], return_inverse=True)
-        roots = nodes[_roots(len(nodes), *ends.reshape(2, -1))]
-        yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+        yield _stars(own, others.flatten().to_numpy())
+
+
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        yield _stars(*(ends.to_numpy() for ends in pa.concat_batches(held).columns))
 
 
-def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least node that each of ``count`` nodes reaches over the links from ``a`` to ``b``."""
-    root = np.arange(count)
+def _stars(starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """One link from each node of the given links to the least node that it reaches over them."""
+    nodes, numbers = np.unique(np.r_[starts, ends], return_inverse=True)
+    root, (a, b) = np.arange(len(nodes)), numbers.reshape(2, -1)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while ((above := root[root]) != root).any():
             root = above
         a, b = root[a], root[b]
-    return root
+    return pa.record_batch({"a": nodes, "b": nodes[root]})

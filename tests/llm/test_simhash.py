@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from starmart.llm import queries
-from starmart.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from starmart.llm.simhash import TaskSizes, drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.builders import bag
 from tests.llm.corpora import ODD_DOCS, Doc, corpus, prose
 
@@ -45,15 +45,15 @@ def test_fingerprints_follow_the_majority_of_shingles(length):
         assert fingerprint(text.encode(), length) % 2**64 == plain_fingerprint(text, length)
 
 
-@pytest.mark.parametrize("distance", [3, 4])
-def test_a_crowd_of_near_copies_groups_as_by_brute_force(spark, no_broadcast, distance):
+@pytest.mark.parametrize(("distance", "links"), [(3, 20), (4, 10_000)])
+def test_a_crowd_of_near_copies_groups_as_by_brute_force(spark, no_broadcast, distance, links):
     chance, docs = random.Random(1), []
     for doc_id in range(400):
         words = prose(doc_id % 3, 150).split()
         for _ in range(chance.randint(0, 3)):
             words[chance.randrange(150)] = f"edit{doc_id}"
         docs.append(Doc(doc_id, " ".join(words)))
-    found = near_duplicate_groups(corpus(spark, docs), max_distance=distance, page_size=4)
+    found = near_duplicate_groups(corpus(spark, docs), 3, distance, TaskSizes(page=4, links=links))
     assert bag(unsigned(found)) == bag(brute_force(docs, distance))
 
 
