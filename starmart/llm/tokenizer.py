@@ -78,19 +78,30 @@ class Encoder:
         self._known_ids = pa.array([], pa.large_binary())
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        """Number the words after the known ones, which so keep their numbers and their ids."""
-        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
         words = pc.ascii_split_whitespace(texts)
-        known_first = pa.chunked_array([self._known_words, words.flatten()])
-        coded = known_first.dictionary_encode().chunks[-1]
-        new = range(len(self._known_words), len(coded.dictionary), WORDS_AT_ONCE)
-        learned = [self._each(coded.dictionary.slice(start, WORDS_AT_ONCE)) for start in new]
-        self._known_words = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
-        by_text = pa.ListArray.from_arrays(words.offsets, self._known_ids.take(coded.indices))
+        coded = words.flatten().dictionary_encode()
+        ids = self._remembered(coded.dictionary).take(coded.indices)
+        by_text = pa.ListArray.from_arrays(words.offsets, ids)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, of which only the new ones are encoded."""
+        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        # Looking the many known words up among these few keeps the hash table small.
+        places = pc.index_in(self._known_words, words)
+        numbers = np.full(len(words), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known_words) + np.arange(len(new))
+        starts = range(0, len(new), WORDS_AT_ONCE)
+        learned = (self._each(new.slice(start, WORDS_AT_ONCE)) for start in starts)
+        self._known_ids, self._known_words = (
+            pa.concat_arrays([self._known_ids, *learned]),
+            pa.concat_arrays([self._known_words, new]),
+        )
+        return self._known_ids.take(numbers)
+
     def _each(self, words: pa.Array) -> pa.Array:
         """The ids of each of ``words``, from one call of the tokenizer."""
         line = " ".join(words.to_numpy(zero_copy_only=False))
