@@ -31,9 +31,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def document_key() -> Column:
-    """Tells documents apart even where ids repeat. It is never null, so joins on it lose no row."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+def document_key(content: Column | None = None) -> Column:
+    """A struct of the id and a ``hash`` of the text, or the given one of other ``content``.
+
+    It tells documents apart even where ids repeat, and is never null, so joins on it lose no row.
+    It has the type that it is read back with, as a cast at such a join would cost another shuffle.
+    """
+    hashed = F.xxhash64("text") if content is None else content
+    return F.struct("doc_id", hashed).cast("struct<doc_id: long, hash: long>")
 
 
 def row_hash(rows: DataFrame) -> Column:

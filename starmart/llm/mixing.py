@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import BLANKS, computed_once, first_rows, row_hash, spare_name
+from starmart.llm.corpus import (
+    BLANKS,
+    computed_once,
+    document_key,
+    first_rows,
+    row_hash,
+    spare_name,
+)
 from starmart.llm.mix_schedule import Schedule, source_targets
 from starmart.llm.workers import ship_library
 from starmart.operators.frames import literal_rows
@@ -145,7 +152,7 @@ def _per_source(rows: DataFrame) -> list[tuple]:
 
 
 def _key(docs: DataFrame) -> Column:
-    return F.struct("doc_id", row_hash(docs).alias("hash"))
+    return document_key(row_hash(docs))
 
 
 def _spaced_words() -> Column:

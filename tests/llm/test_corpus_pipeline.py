@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.storage.scratch import materialize
-from tests.builders import bag
+from tests.builders import bag, physical_plan
 from tests.llm.corpora import Doc, corpus, with_clashes
 
 JUNK, COPY, NEAR_COPY, LEAK = range(10_000, 10_004)
@@ -63,5 +64,13 @@ def test_every_stage_takes_odd_rows(spark, small_dir, odd_docs, name, stage):
     assert {row.doc_id for row in result.collect()} <= {row.doc_id for row in odd_docs.collect()}
 
 
+@pytest.mark.parametrize(("number", "shuffles"), [(0, 0), (1, 1), (2, 0), (3, 1)])
+def test_no_stage_shuffles_the_texts_twice(spark, small_dir, no_broadcast, number, shuffles):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = physical_plan(corpus_pipeline.STAGES[number][1](spark, docs, small_dir))
+    assert len(re.findall(r"Exchange\nInput.*text#", plan)) == shuffles
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 - shuffles
+
+
 def test_every_stage_takes_an_empty_table(spark, small_dir, no_docs):
     assert through_stages(spark, with_clashes(no_docs), small_dir) == [[]] * 5
