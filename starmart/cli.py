@@ -31,6 +31,7 @@ from starmart.session import build_session
 from starmart.sources.addresses import UnknownSourceError, open_database, open_pages
 from starmart.sources.database import Database, DatabaseAsOf
 from starmart.sources.rest import PageSource
+from starmart.storage.evolution import SchemaChangeError
 from starmart.storage.files import Location, MissingDataError
 from starmart.storage.jdbc import JdbcSchema
 from starmart.storage.versioned import VersionedTable
@@ -154,6 +155,10 @@ class SalesSteps(Steps):
         """show revenue by channel with its rank, by product and by year"""
         return all_reports(self._warehouse)
 
+    def columns(self) -> DataFrame:
+        """list the columns of the facts that the source added, dropped or widened"""
+        return SALES.fact_table(self._warehouse).column_history()
+
     def repair(self) -> None:
         """add the source rows that the watermark loads missed"""
         source = DatabaseAsOf(self._source(), self._args.run_at).table(SALES.facts)
@@ -234,7 +239,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING)
     try:
         outcome = args.execute(build_session(), args)
-    except (MissingDataError, UnknownSourceError) as error:
+    except (MissingDataError, SchemaChangeError, UnknownSourceError) as error:
         raise SystemExit(f"starmart: {error}") from error
     if not isinstance(outcome, DataFrame):
         return outcome or 0

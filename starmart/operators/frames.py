@@ -29,15 +29,6 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     return rows.observe(observation, *named), observation
 
 
-def all_columns(schemas: Iterable[StructType]) -> StructType:
-    """Every column that any of the schemas has, in the order of their first appearance."""
-    fields = {}
-    for schema in schemas:
-        for field in schema.toNullable():
-            fields.setdefault(field.name.lower(), field)
-    return StructType(list(fields.values()))
-
-
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     names = [name.lower() for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)

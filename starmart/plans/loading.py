@@ -80,7 +80,7 @@ def load_star(
     def load(table: str) -> None:
         staged = stage(table, state)
         if table == star.facts:
-            receipt = facts.load(staged, state)
+            receipt = facts.load(staged, state, run_at)
             name, written, stored = facts.name, receipt.rows_added, receipt.row_count
         else:
             name, (counted, size) = f"dim_{table}", observed(staged, rows=F.count("*"))

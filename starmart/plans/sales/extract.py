@@ -15,6 +15,7 @@ from starmart.operators.frames import gathered, observed
 from starmart.plans.loading import Star
 from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.database import Database
+from starmart.storage.evolution import SchemaChangeError, all_columns, require_widening
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.state import RunLog
 from starmart.storage.workspace import Workspace
@@ -85,7 +86,10 @@ def land_dimensions(source: Database, day: date, lake: Lake) -> None:
 
 
 def land_facts(source: Database, workspace: Workspace, from_midnight: bool = False) -> LandedFacts:
-    """Write all facts if no watermark is saved, else those after it. An empty delta is not written.
+    """Write all facts if no watermark is saved, else those after it, as the source has them.
+
+    An empty delta is written only if it brings a new or wider column. A source without the time
+    column, or with a type that does not hold the landed one, is an error and nothing is written.
 
     ``from_midnight`` drops the watermark's time of day, for sources that can only be asked by day.
     """
@@ -93,14 +97,19 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
     name = _delta_name(before) if before else FULL_BATCH
     if beyond := set(lake.batch_names(SALES.facts, ending_after=before)) - {name}:
         raise RuntimeError(f"the watermark was lost or set back: {min(beyond)} would land again")
+    if SALES.time_column not in map(str.lower, source.column_names(SALES.facts)):
+        raise SchemaChangeError(f"the source's {SALES.facts} have no {SALES.time_column}")
+    landed = lake.batch_columns(SALES.facts, lake.batch_names(SALES.facts))
     if before is None:
         rows = source.table(SALES.facts)
     else:
         start = midnight(before) if from_midnight else before
         rows = source.rows_after(SALES.facts, SALES.time_column, start)
-        if rows.isEmpty():
+        has_grown = bool(landed) and all_columns([landed, rows.schema]) != landed
+        if not has_grown and rows.isEmpty():
             return LandedFacts(None, 0, before, before)
         rows = gathered(rows)
+    require_widening(landed, rows.schema)
     rows, written = observed(rows, count=F.count("*"), last=_greatest_time().cast("string"))
     lake.write_batch(SALES.facts, rows, name)
     count, last = written.get["count"], written.get["last"]

@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import lower_case_columns
 from starmart.plans.loading import load_star
 from starmart.plans.sales.extract import FIRST_READING, SALES, extract_sales
 from starmart.sources.addresses import UnknownSourceError
 from starmart.sources.database import Database, DatabaseAsOf
+from starmart.storage.evolution import absent_columns
 from starmart.storage.files import MissingDataError
 from starmart.storage.lake import BATCH
 from starmart.storage.warehouse import Receipt
@@ -23,7 +25,9 @@ def load_sales(
 
     Staging links to the lake, and for the facts to all their batches. Pending facts are sought in
     every batch that may hold some, so nothing is lost when several extracts land before one load.
-    A table that has never landed is an error before anything is replaced.
+    The fact table is offered just the columns of those batches, from which it learns of any that
+    the source added, dropped or widened. A table that has never landed is an error before anything
+    is replaced.
     """
     lake, staging = workspace.lake, workspace.warehouse.staging
     snapshots = {table: lake.latest_folder(table) for table in tables if table != SALES.facts}
@@ -35,9 +39,11 @@ def load_sales(
         if table in snapshots:
             return staging.link(table, snapshots[table])
         until = datetime.fromisoformat(loaded.high_watermark) if loaded.high_watermark else None
-        may_be_new = F.col(BATCH).isin(lake.batch_names(table, ending_after=until))
+        open_batches = lake.batch_names(table, ending_after=until)
         staged = staging.link(table, lake.root / table, batches)
-        return staged.where(may_be_new).where(FIRST_READING).drop(BATCH)
+        delivered = lake.batch_columns(table, open_batches or batches)
+        offered = staged.where(F.col(BATCH).isin(open_batches)).where(FIRST_READING)
+        return lower_case_columns(offered.drop(*absent_columns(staged.schema, delivered)))
 
     load_star(workspace.warehouse, SALES, tables, stage, run_at)
 

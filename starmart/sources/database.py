@@ -23,6 +23,10 @@ class Database(ABC):
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
 
+    def column_names(self, name: str) -> list[str]:
+        """The columns that a table has now, found without reading its rows."""
+        return self.table(name).columns
+
     def rows_after(self, name: str, column: str, moment: datetime) -> DataFrame:
         """The rows whose ``column`` lies strictly after ``moment``, filtered at the source."""
         return self.table(name).where(F.col(column) > timestamp(moment))
@@ -71,6 +75,9 @@ class JdbcDatabase(Database):
     def table(self, name: str) -> DataFrame:
         return self._scan(name, "1 = 1")
 
+    def column_names(self, name: str) -> list[str]:
+        return self._scan(name, "1 = 0").columns
+
     def rows_after(self, name: str, column: str, moment: datetime) -> DataFrame:
         return self._scan(name, f"{identifier(column)} > {_jdbc_literal(moment)}")
 
@@ -132,6 +139,9 @@ class DatabaseAsOf(Database):
     def table(self, name: str) -> DataFrame:
         return self._committed(self._database.table(name))
 
+    def column_names(self, name: str) -> list[str]:
+        return self._database.column_names(name)
+
     def rows_after(self, name: str, column: str, moment: datetime) -> DataFrame:
         return self._committed(self._database.rows_after(name, column, moment))
 

@@ -1,13 +1,14 @@
 """The lake: raw extracts kept as dated full snapshots and as named batches of facts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.operators.frames import all_columns
+from starmart.storage.evolution import all_columns
 from starmart.storage.files import Location, MissingDataError
 from starmart.storage.versioned import VersionedTable
 
@@ -90,6 +91,10 @@ class Lake(Snapshots):
     def batch(self, table: str, name: str) -> DataFrame:
         return self._folder(table, BATCH, name).read()
 
+    def batch_columns(self, table: str, names: Iterable[str]) -> StructType:
+        """Every column that one of these batches was landed with, in its widest type."""
+        return all_columns(self._folder(table, BATCH, name).current().schema for name in names)
+
     def record_last_time(self, table: str, name: str, moment: datetime) -> None:
         """Note the greatest time in a batch that was just written, so that readers can skip it."""
         self._last_time(table, name).write_text(moment.isoformat())

@@ -8,13 +8,21 @@ import json
 import re
 from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.frames import all_columns, gathered, observed
+from starmart.operators.frames import gathered, literal_rows, observed
+from starmart.storage.evolution import (
+    DROPPED,
+    ColumnChange,
+    absent_columns,
+    all_columns,
+    column_changes,
+)
 from starmart.storage.files import Location, MissingDataError
 from starmart.storage.lake import BATCH
 from starmart.storage.state import Note
@@ -48,6 +56,36 @@ def _finished_loads(folder: Location, other_than: Container[int] = ()) -> Iterat
             yield load
 
 
+@dataclass(frozen=True)
+class Receipt:
+    """What one load added to a fact table, and what the table was like afterwards.
+
+    ``columns`` are all of the table's, as DDL. The ``absent`` ones are no longer delivered, and
+    ``changes`` tells how this load altered either.
+    """
+
+    rows_added: int = 0
+    row_count: int = 0
+    high_watermark: str | None = None
+    run_at: str | None = None
+    columns: str | None = None
+    absent: Sequence[str] = ()
+    changes: Sequence[ColumnChange] = ()
+
+
+def _receipt(folder: Location, load: int) -> Receipt:
+    return Receipt(**json.loads((folder / f"{LOAD_ID}={load}" / RECEIPT).read_text()))
+
+
+def _fact_columns(folder: Location) -> StructType:
+    """A fact table's columns: by its last receipt, or by its files if that names none."""
+    last = next(_finished_loads(folder), None)
+    if last is not None and (columns := _receipt(folder, last).columns):
+        return StructType.fromDDL(columns)
+    paths = ((folder / f"{LOAD_ID}={load}").path for load in sorted(_finished_loads(folder)))
+    return all_columns(folder.spark.read.parquet(path).schema for path in paths)
+
+
 class Schema:
     """One namespace of tables and views, created if it is missing."""
 
@@ -112,32 +150,37 @@ class Schema:
         views = self.spark.sql(f"SHOW VIEWS IN {self.name}").collect()
         return sorted(view.viewName for view in views if not view.isTemporary)
 
-    def register_loads(self, table: str, newest: StructType | None = None) -> None:
-        """Tell the catalog of a fact table's finished loads, and of any columns they added.
-
-        The schema of the ``newest`` load, if it is at hand, saves a look at its files.
-        """
+    def register_loads(self, table: str) -> None:
+        """Tell the catalog of a fact table's finished loads, and of columns they added or widened."""
         name, folder = self.qualified(table), self.location / table
         known = set()
         if is_registered := self.spark.catalog.tableExists(name):
             specs = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
             known = {int(spec.removeprefix(f"{LOAD_ID}=")) for (spec,) in specs}
-        partitions = [f"{LOAD_ID}={load}" for load in sorted(_finished_loads(folder, known))]
-        if not partitions:
+        loads = set(_finished_loads(folder, known))
+        if not loads:
             if not known:
                 raise MissingDataError(f"{name} has not been written")
             self.spark.catalog.refreshTable(name)
             return
-        paths = [(folder / partition).path for partition in partitions]
-        reader = self.spark.read.option("mergeSchema", True)
-        loaded = (reader.schema(newest) if newest and len(paths) == 1 else reader).parquet(*paths)
-        if not is_registered:
-            self._create(table, loaded.schema, folder, partitioned_by=f"{LOAD_ID} INT")
-        elif added := loaded.drop(*self.spark.table(name).columns).schema:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        clauses = " ".join(f"PARTITION ({partition})" for partition in partitions)
+        columns = _fact_columns(folder)
+        if not (is_registered and self._extend(name, columns)):
+            if is_registered:
+                self.spark.sql(f"DROP TABLE {name}")
+            self._create(table, columns, folder, partitioned_by=f"{LOAD_ID} INT")
+            loads |= known
+        clauses = " ".join(f"PARTITION ({LOAD_ID}={load})" for load in sorted(loads))
         self.spark.sql(f"ALTER TABLE {name} ADD {clauses}")
 
+    def _extend(self, name: str, columns: StructType) -> bool:
+        """Add the new ``columns`` to a fact table's entry. False if it would need other types."""
+        listed = self.spark.table(name).drop(LOAD_ID).schema
+        if listed.simpleString() != columns[: len(listed)].simpleString():
+            return False
+        if added := columns[len(listed) :]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+        return True
+
     def _own(self, table: str) -> VersionedTable:
         return VersionedTable(self.location / identifier(table))
 
@@ -187,15 +230,6 @@ class Schema:
         )
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """What one load added to a fact table, and the table's size and greatest time afterwards."""
-
-    rows_added: int = 0
-    row_count: int = 0
-    high_watermark: str | None = None
-
-
 class FactTable:
     """An append-only table with one partition per load.
 
@@ -216,7 +250,21 @@ class FactTable:
 
     def receipts(self) -> list[Receipt]:
         """The record of all finished loads, oldest first."""
-        return [self._receipt(load) for load in sorted(_finished_loads(self._folder))]
+        return list(self._receipts().values())
+
+    def loads(self) -> DataFrame:
+        """One row per finished load, which the table's rows name in ``load_id``, with its run."""
+        rows = [(load, each.run_at, each.rows_added) for load, each in self._receipts().items()]
+        columns = f"{LOAD_ID} int, run_at timestamp_ntz, rows_added bigint"
+        return literal_rows(self.schema.spark, rows, columns)
+
+    def column_history(self) -> DataFrame:
+        """One row for each column that a load added, dropped or widened, with that load's run."""
+        receipts = self._receipts().items()
+        rows = [(load, each.run_at, *change) for load, each in receipts for change in each.changes]
+        described = ", ".join(f"{name} string" for name in ColumnChange._fields)
+        columns = f"{LOAD_ID} int, run_at timestamp_ntz, {described}"
+        return literal_rows(self.schema.spark, rows, columns)
 
     def state(self) -> Receipt:
         """The last receipt, or an empty one if the table is missing or its files hold no rows.
@@ -226,7 +274,7 @@ class FactTable:
         loads = list(_finished_loads(self._folder))
         if not loads:
             return Receipt()
-        receipt = self._receipt(loads[0])
+        receipt = _receipt(self._folder, loads[0])
         reader = self.schema.spark.read.schema(StructType()).option("ignoreCorruptFiles", False)
         stored = reader.parquet(*(self._load_folder(load).path for load in loads)).count()
         if stored not in (0, receipt.row_count):
@@ -247,30 +295,52 @@ class FactTable:
             return staged
         return staged.where(F.col(self.time_column) > self._watermark(state, staged))
 
-    def load(self, staged: DataFrame, state: Receipt | None = None) -> Receipt:
+    def load(
+        self, staged: DataFrame, state: Receipt | None = None, run_at: datetime | None = None
+    ) -> Receipt:
         """Append the pending rows of ``staged``. Doing so again adds nothing."""
         state = state or self.state()
         pending = self.pending(staged, state)
-        return self.append(gathered(pending) if state.row_count else pending, state)
+        return self.append(gathered(pending) if state.row_count else pending, state, run_at)
 
-    def append(self, rows: DataFrame, state: Receipt | None = None) -> Receipt:
-        """Add ``rows`` whatever their times. Columns are matched by name and may be new."""
-        state = state or self.state()
+    def append(
+        self, rows: DataFrame, state: Receipt | None = None, run_at: datetime | None = None
+    ) -> Receipt:
+        """Add ``rows`` whatever their times.
+
+        Columns are matched by name, and may be new, wider or missing. Any other change of type is
+        an error before anything is written. A load without rows neither drops nor revives a column.
+        """
+        state, stored = state or self.state(), _fact_columns(self._folder)
+        changes = column_changes(stored, rows.schema, state.absent) if stored else []
+        columns = all_columns([stored, rows.schema])
         folder = self._load_folder(max(map(int, self._folder.names(f"{LOAD_ID}=")), default=0) + 1)
         greatest = F.greatest(F.max(self.time_column), self._watermark(state, rows))
         counted, written = observed(rows, added=F.count("*"), greatest=greatest.cast("string"))
         counted.write.parquet(folder.path)
-        added, watermark = written.get["added"], written.get["greatest"]
-        receipt = Receipt(added, state.row_count + added, watermark)
+        added = written.get["added"]
+        if not added:
+            lasting = (change for change in changes if change.column_name not in state.absent)
+            changes = [change for change in lasting if change.change != DROPPED]
+        receipt = Receipt(
+            rows_added=added,
+            row_count=state.row_count + added,
+            high_watermark=written.get["greatest"],
+            run_at=run_at and run_at.isoformat(),
+            columns=columns.toDDL(),
+            absent=absent_columns(columns, rows.schema) if added else state.absent,
+            changes=changes,
+        )
         (folder / RECEIPT).write_text(json.dumps(asdict(receipt)))
-        self.schema.register_loads(self.name, rows.schema)
+        self.schema.register_loads(self.name)
         return receipt
 
     def _load_folder(self, load: int) -> Location:
         return self._folder / f"{LOAD_ID}={load}"
 
-    def _receipt(self, load: int) -> Receipt:
-        return Receipt(**json.loads((self._load_folder(load) / RECEIPT).read_text()))
+    def _receipts(self) -> dict[int, Receipt]:
+        loads = sorted(_finished_loads(self._folder))
+        return {load: _receipt(self._folder, load) for load in loads}
 
     def _watermark(self, state: Receipt, like: DataFrame) -> Column:
         return F.lit(state.high_watermark).cast(like.schema[self.time_column].dataType)

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import literal_rows
 from starmart.sources.database import Database
 from starmart.sources.pages import RESPONSE_COLUMNS
+from starmart.storage.files import Location
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.sales import POSTING_COLUMNS
 
@@ -62,6 +64,12 @@ def physical_plan(rows: DataFrame) -> str:
     )
 
 
+def stored_files(folder: Location) -> dict[Path, int]:
+    """Every file below a local folder, with the time at which it was written."""
+    files = filter(Path.is_file, Path(folder.path).rglob("*"))
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
 def forget_catalog(warehouse: Warehouse) -> Warehouse:
     """The same folders as a new process sees them, under a name the catalog does not know."""
     return Warehouse(f"{warehouse.name}_again", warehouse.root)
