@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,13 +58,21 @@ def load_shop(lake: Snapshots, run_date: date, warehouse: Warehouse) -> None:
     load_star(warehouse, SHOP, tables, stage, midnight(run_date))
 
 
-def stage_shop(lake: Snapshots, staging: TableStore, dates_as_millis: bool = False) -> None:
-    """Replace the four staging tables, which is all that the models need."""
+def stage_table(
+    lake: Snapshots,
+    staging: TableStore,
+    table: str,
+    as_of: date = date.max,
+    dates_as_millis: bool = False,
+) -> None:
+    """Replace a staging table by a copy of its newest snapshot up to ``as_of``."""
+    rows = landed(staging.spark, lake, table, as_of)
+    staging.replace(table, with_dates(table, rows, dates_as_millis))
 
-    def stage(table: str) -> None:
-        rows = landed(staging.spark, lake, table)
-        staging.replace(table, with_dates(table, rows, dates_as_millis))
 
+def stage_shop(lake: Snapshots, staging: TableStore, dates_as_millis: bool = False) -> None:
+    """Replace the four staging tables, which is all that the models need."""
+    stage = partial(stage_table, lake, staging, dates_as_millis=dates_as_millis)
     for_each(staging.spark, stage, SHOP.tables)
 
 

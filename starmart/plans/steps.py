@@ -3,13 +3,15 @@
 import logging
 import time
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STEPS_AT_ONCE = 16
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -19,14 +21,26 @@ log = logging.getLogger(__name__)
 def for_each(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run ``step`` for all items at once, so that small tables do not leave the cluster idle.
+    """Run ``step`` for many items at once, so that small tables do not leave the cluster idle.
 
     Every step runs to its end even if another fails. The first failure is then raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = {i: pool.submit(inheritable_thread_target(spark)(step), i) for i in items}
-    return {item: future.result() for item, future in running.items()}
+    return {item: ended.result() for item, ended in _run_all(spark, step, items).items()}
+
+
+def failures_of(
+    spark: SparkSession, step: Callable[[Item], object], items: Iterable[Item]
+) -> dict[Item, BaseException]:
+    """Run the steps as ``for_each`` does, and return the error of each one that fails."""
+    outcomes = _run_all(spark, step, items).items()
+    return {item: error for item, ended in outcomes if (error := ended.exception()) is not None}
+
+
+def _run_all(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Future]:
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        return {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
