@@ -1,33 +1,112 @@
-"""Comparing tables that have no key."""
+"""Comparing tables that have no key. Null equals null, and each copy of a row counts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.repeat import repeat_rows
 
+SURPLUS = "_surplus"
+HASH_BUCKETS = 4096
+
+
+@dataclass(frozen=True)
+class Difference:
+    """The sizes of two tables, and what is left of them once equal rows are paired one to one.
+
+    ``left_over`` has each such row once. Its ``SURPLUS`` is how many more copies the first table
+    has, and is negative if the second has more.
+    """
+
+    first_rows: int
+    second_rows: int
+    left_over: DataFrame
+
 
 def row_checksum(columns: Sequence[str]) -> Column:
     """A hash of a row, of a type that can be summed over any number of rows."""
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+    return _row_hash(columns).cast("decimal(20,0)")
 
 
-def missing_rows(source: DataFrame, target: DataFrame, period: Column) -> DataFrame:
-    """The rows of ``source`` that ``target`` lacks. Null equals null, and each copy counts.
+def difference(first: DataFrame, second: DataFrame, part: Column | None = None) -> Difference:
+    """Pair the rows of two tables by all the columns of the first.
 
-    The result is that of ``source.exceptAll(target)``, which would shuffle both tables whole and
-    make all copies of a row in one task. Here the tables are first compared by row count and
-    checksum per ``period``, such as the day, and only the periods that differ row by row.
+    Shuffling both tables whole is avoided. They are first compared by row count and checksum per
+    ``part``, which must have few values and is by default a bucket of the row's hash. Only the
+    parts that differ are then compared row by row.
     """
-    columns, surplus = source.columns, F.col("_surplus")
-    signed = source.withColumn("_surplus", F.lit(1)).unionByName(
-        target.select(columns).withColumn("_surplus", F.lit(-1))
+    columns, surplus = first.columns, F.col(SURPLUS)
+    part = F.pmod(_row_hash(columns), HASH_BUCKETS) if part is None else part
+    signed = first.withColumn(SURPLUS, F.lit(1)).unionByName(
+        second.select(columns).withColumn(SURPLUS, F.lit(-1))
+    )
+    compared = signed.groupBy(part.alias("part")).agg(
+        F.count_if(surplus > 0).alias("first"),
+        F.count_if(surplus < 0).alias("second"),
+        F.sum(surplus * row_checksum(columns)).alias("checksum"),
     )
-    differs = (F.sum(surplus) != 0) | (F.sum(surplus * row_checksum(columns)) != 0)
-    compared = signed.groupBy(period.alias("period")).agg(differs.alias("differs"))
-    periods = {row.period for row in compared.where("differs").collect()}
-    in_doubt = period.isin(list(periods - {None})) | (period.isNull() & F.lit(None in periods))
-    balance = signed.where(in_doubt).groupBy(columns).agg(F.sum(surplus).alias("_surplus"))
-    return repeat_rows(balance, surplus, "_copy").select(columns)
+    parts = compared.collect()
+    differing = {row.part for row in parts if row.first != row.second or row.checksum}
+    in_doubt = part.isin(list(differing - {None})) | (part.isNull() & F.lit(None in differing))
+    balance = signed.where(in_doubt).groupBy(columns).agg(F.sum(surplus).alias(SURPLUS))
+    sizes = sum(row.first for row in parts), sum(row.second for row in parts)
+    return Difference(*sizes, balance.where(surplus != 0))
+
+
+def without_near_pairs(left_over: DataFrame, inexact: Sequence[str], tolerance: float) -> DataFrame:
+    """Also pair those rows of a ``Difference`` that differ only by rounding in ``inexact`` columns.
+
+    Two values are near if they differ by at most ``tolerance`` times the greatest of 1 and their
+    sizes. The other columns should be a key, as those of an aggregate are, because rows that agree
+    in them are paired in one task.
+    """
+    values, surplus = F.struct(*inexact), F.col(SURPLUS)
+
+    def copies(sign: int) -> Column:
+        repeated = F.array_repeat(values, (sign * surplus).cast("int"))
+        return F.sort_array(F.flatten(F.collect_list(repeated)))
+
+    def is_near(a: Column, b: Column) -> Column:
+        scale = F.greatest(F.lit(1), F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | (F.abs(a - b) / scale <= tolerance)
+
+    def take_partner(rows: Column, other: Column) -> Column:
+        near = F.transform(rows, lambda r: reduce(and_, (is_near(r[c], other[c]) for c in inexact)))
+        return F.filter(rows, lambda _, place: place + 1 != F.array_position(near, True))
+
+    def unpaired(sign: int) -> Column:
+        rest = F.aggregate(copies(-sign), copies(sign), take_partner)
+        return F.transform(rest, lambda row: row.withField(SURPLUS, F.lit(sign).cast("long")))
+
+    exact = [name for name in left_over.columns if name not in (*inexact, SURPLUS)]
+    groups = left_over.groupBy(exact).agg(F.concat(unpaired(1), unpaired(-1)).alias("_unpaired"))
+    return groups.select(*exact, F.inline("_unpaired")).select(left_over.columns)
+
+
+def missing_rows(
+    source: DataFrame, target: DataFrame, period: Column, ignored: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``source`` that ``target`` lacks, sought only in each ``period`` that differs.
+
+    The result is that of ``source.exceptAll(target)``, which would make all copies of a row in one
+    task. ``ignored`` columns are not compared. Where source rows differ in nothing else, those
+    returned get the greatest of their values.
+    """
+    compared = source.drop(*ignored)
+    lacking = difference(compared, target, period).left_over
+    if carried := [name for name in source.columns if name not in compared.columns]:
+        key = F.struct(*compared.columns).alias("_key")
+        wanted = lacking.select(key, SURPLUS)
+        found = source.select(key, F.struct(*carried).alias("_rest")).join(wanted, "_key")
+        chosen = found.groupBy("_key", SURPLUS).agg(F.max("_rest").alias("_rest"))
+        lacking = chosen.select("_key.*", "_rest.*", SURPLUS)
+    return repeat_rows(lacking, F.col(SURPLUS), "_copy").select(source.columns)
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -91,11 +91,13 @@ def reload_recent(source: Database, facts: PartitionedTable, days: int = LOOKBAC
 def repair_facts(source: DataFrame, workspace: Workspace) -> DataFrame:
     """Append exactly the source rows that the fact table lacks, and return them.
 
-    They are kept in the lake as a repair batch. A second repair finds nothing to add.
+    They are kept in the lake as a repair batch. A second repair finds nothing to add. A column that
+    the source ever added or dropped is null in some loads, so rows are not compared by it.
     """
     facts, lake = SALES.fact_table(workspace.warehouse), workspace.lake
     name = f"repair-{len(lake.batch_names(REPAIRS)) + 1:06}"
-    missing = missing_rows(source, facts.read(), F.to_date(SALES.time_column))
+    day = F.to_date(SALES.time_column)
+    missing = missing_rows(source, facts.read(), day, ignored=facts.partial_columns())
     lake.write_batch(REPAIRS, missing, name)
     repair = lake.batch(REPAIRS, name)
     if not repair.isEmpty():

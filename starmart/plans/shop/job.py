@@ -5,21 +5,41 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.loading import TableStore, publish
+from starmart.operators.frames import lower_case_columns
+from starmart.plans.loading import publish
 from starmart.plans.shop.extract import extract_shop, order_rows
-from starmart.plans.shop.load import SHOP, landed, load_shop, publish_shop, stage_shop
-from starmart.plans.shop.models import build_models, mart_tables, staged, star_tables
+from starmart.plans.shop.load import SHOP, landed, load_shop, stage_shop, with_dates
+from starmart.plans.shop.models import (
+    STAGED_COLUMNS,
+    VIEWS,
+    build_models,
+    create_staging_view,
+    mart_tables,
+    staged,
+    star_tables,
+)
 from starmart.plans.steps import Retry, for_each
 from starmart.sources.addresses import UnknownSourceError
 from starmart.sources.pages import parse_pages
 from starmart.sources.rest import PageSource
+from starmart.storage.jdbc import JdbcSchema
 from starmart.storage.lake import Snapshots
 from starmart.storage.warehouse import Warehouse
 from starmart.storage.workspace import Workspace
 
+# The column by which each large model is read back from a database in parallel.
+SPLIT_COLUMNS = {
+    "stg_products": "product_id",
+    "dim_products": "product_id",
+    "stg_users": "user_id",
+    "dim_users": "user_id",
+    "stg_orders": "cart_id",
+    "fct_orders": "cart_id",
+}
+
 
 def run_shop_job(source: PageSource, run_date: date, workspace: Workspace) -> None:
     """Extract the API's pages, load staging and the core star, and rebuild the models.
@@ -47,6 +67,8 @@ class Target(Protocol):
 
     def build(self, lake: Snapshots) -> None: ...
 
+    def model(self, name: str) -> DataFrame: ...
+
 
 @dataclass(frozen=True)
 class FolderTarget:
@@ -65,25 +87,45 @@ class FolderTarget:
     def build(self, lake: Snapshots) -> None:
         build_models(self.warehouse.staging, self.warehouse.models)
 
+    def model(self, name: str) -> DataFrame:
+        staging, models = self.warehouse.staging, self.warehouse.models
+        # A catalog that lasts only for a session has lost the views of an earlier build.
+        if name in VIEWS and name not in models.view_names():
+            return create_staging_view(staging, models, VIEWS[name])
+        return models.table(name)
+
 
 @dataclass(frozen=True)
 class DatabaseTarget:
     """A warehouse behind JDBC. ``connect`` opens one of its schemas by name.
 
-    Spark computes the models from the lake, so the staged rows are never read back over JDBC.
+    Spark computes the tables from the lake, so the staged rows are never read back over JDBC. Dates
+    are staged as dates, which leaves the views nothing that a database's dialect could differ in.
     """
 
     name: str
-    connect: Callable[[str], TableStore]
+    connect: Callable[[str], JdbcSchema]
 
     def load(self, lake: Snapshots) -> None:
-        publish_shop(lake, self.connect("STAGING"))
+        staging, models = self.connect("STAGING"), self.connect("MODELS")
+        tables = {t: with_dates(t, landed(staging.spark, lake, t)) for t in SHOP.tables}
+        # Databases refuse to replace a table on which a view depends.
+        for view in VIEWS:
+            models.drop_view(view.upper())
+        publish(staging, tables)
 
     def build(self, lake: Snapshots) -> None:
-        models = self.connect("MODELS")
+        staging, models = self.connect("STAGING"), self.connect("MODELS")
+        for view, table in VIEWS.items():
+            columns = [column.upper() for column in STAGED_COLUMNS[table]]
+            models.create_view(view.upper(), columns, staging.qualified(table.upper()))
         star = star_tables({t: staged(t, landed(models.spark, lake, t)) for t in SHOP.tables})
         publish(models, {**star, **mart_tables(star)})
 
+    def model(self, name: str) -> DataFrame:
+        split_by = SPLIT_COLUMNS[name].upper() if name in SPLIT_COLUMNS else None
+        return lower_case_columns(self.connect("MODELS").table(name.upper(), split_by))
+
 
 def build_warehouses(
     spark: SparkSession, lake: Snapshots, targets: Iterable[Target], retry: Retry = Retry()

@@ -33,6 +33,11 @@ DIMENSION_COLUMNS = {
     "dates": STAGED_COLUMNS["dates"],
 }
 
+# Each staging view with the table that it shows, and all models in the order of their building.
+VIEWS = {f"stg_{table}": table for table in STAGED_COLUMNS}
+MARTS = ("mart_revenue_by_category", "mart_orders_daily")
+MODELS = (*VIEWS, *(f"dim_{table}" for table in DIMENSION_COLUMNS), "fct_orders", *MARTS)
+
 # The two example models show that the checks work: the null in the first must be reported.
 PRIMARY_KEYS = {
     "dim_products": "product_id",
@@ -154,18 +159,20 @@ def _create_example_view(models: Schema) -> None:
     models.create_view("example_second", ["id"], models.relation("example_first"), "id = 1")
 
 
+def create_staging_view(staging: Schema, models: Schema, table: str) -> DataFrame:
+    """Define the view of a staged table's modelled columns."""
+    columns = staging_columns(table, staging.table(table))
+    return models.create_view(f"stg_{table}", columns, staging.relation(table))
+
+
 def build_models(staging: Schema, models: Schema) -> None:
     """Build every model from the staged tables into the ``models`` namespace, each in full.
 
     The staging views come first, then the star schema, and the marts from the star as stored.
     """
 
-    def create_view(table: str) -> DataFrame:
-        columns = staging_columns(table, staging.table(table))
-        return models.create_view(f"stg_{table}", columns, staging.relation(table))
-
     def build_star_and_marts() -> None:
-        views = {table: create_view(table) for table in STAGED_COLUMNS}
+        views = {table: create_staging_view(staging, models, table) for table in STAGED_COLUMNS}
         replace_all(models, mart_tables(replace_all(models, star_tables(views))))
 
     side_by_side(models.spark, build_star_and_marts, lambda: build_examples(models))

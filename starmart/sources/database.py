@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import timestamp
 from starmart.operators.frames import lower_case_columns
+from starmart.storage.jdbc import remainder_conditions
 from starmart.storage.warehouse import identifier
 
 FETCH_ROWS = 50_000
@@ -107,13 +108,11 @@ def split_conditions(column: str, least: object, greatest: object, parts: int) -
     if least == greatest or parts == 1:
         return []
     if isinstance(least, int) or (isinstance(least, Decimal) and least.as_tuple().exponent >= 0):
-        shares = [f"{{fn MOD({column}, {parts})}} IN ({part}, {-part})" for part in range(parts)]
-    else:
-        points = sorted({least + (greatest - least) * step // parts for step in range(1, parts)})
-        cuts = [_jdbc_literal(point) for point in points]
-        inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-        shares = [f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
-    return [*shares, f"{column} IS NULL"]
+        return remainder_conditions(column, parts)
+    points = sorted({least + (greatest - least) * step // parts for step in range(1, parts)})
+    cuts = [_jdbc_literal(point) for point in points]
+    inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+    return [f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}", f"{column} IS NULL"]
 
 
 def _jdbc_literal(value: object) -> str:

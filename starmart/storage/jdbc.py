@@ -1,7 +1,8 @@
 """A schema in an external warehouse that is reached through JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,12 @@ from starmart.storage.warehouse import identifier
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
+def remainder_conditions(column: str, parts: int) -> list[str]:
+    """Conditions on a column of whole numbers, of which each row meets exactly one."""
+    shares = [f"{{fn MOD({column}, {parts})}} IN ({part}, {-part})" for part in range(parts)]
+    return [*shares, f"{column} IS NULL"]
+
+
 class JdbcSchema:
     """Creates the schema if it is missing, and writes over up to ``connections`` connections.
 
@@ -38,19 +45,62 @@ class JdbcSchema:
         """
         writer = rows.write.format("jdbc").mode("overwrite")
         writer = writer.options(batchsize=10_000, numPartitions=self._connections)
-        writer.options(**self._options).save(dbtable=self._qualified(table))
-        counting = f"SELECT COUNT(*) AS stored FROM {self._qualified(table)}"
+        writer.options(**self._options).save(dbtable=self.qualified(table))
+        counting = f"SELECT COUNT(*) AS stored FROM {self.qualified(table)}"
         stored, sent = self._load(query=counting).collect()[0][0], rows.count()
         if stored != sent:
-            raise RuntimeError(f"{self._qualified(table)} holds {stored} rows instead of {sent}")
+            raise RuntimeError(f"{self.qualified(table)} holds {stored} rows instead of {sent}")
         return self.table(table)
 
-    def table(self, table: str) -> DataFrame:
-        return self._load(dbtable=self._qualified(table))
+    def table(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table or view. Given a column of whole numbers, all connections read a share of it."""
+        if split_by is None:
+            return self._load(dbtable=self.qualified(table))
+        shares = remainder_conditions(self._quoted(split_by), self._connections)
+        return self.spark.read.jdbc(
+            self._options["url"], self.qualified(table), predicates=shares, properties=self._options
+        )
+
+    def create_view(self, view: str, columns: Sequence[str], relation: str) -> None:
+        """Define ``view`` as some columns of a ``relation``, in place of any earlier definition."""
+        self.drop_view(view)
+        query = f"SELECT {', '.join(map(self._quoted, columns))} FROM {relation}"
+        with closing(self._connect()) as connection:
+            connection.createStatement().execute(f"CREATE VIEW {self.qualified(view)} AS {query}")
+
+    def drop_view(self, view: str) -> None:
+        """Drop ``view`` if it exists, which not every database lets one say in SQL."""
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            stored = str
+            if catalog.storesLowerCaseIdentifiers():
+                stored = str.lower
+            elif catalog.storesUpperCaseIdentifiers():
+                stored = str.upper
+            with closing(catalog.getTables(None, stored(self.name), stored(view), None)) as found:
+                exists = found.next()
+            if exists:
+                connection.createStatement().execute(f"DROP VIEW {self.qualified(view)}")
 
-    def _qualified(self, table: str) -> str:
+    def qualified(self, table: str) -> str:
         return f"{self.name}.{identifier(table)}"
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(identifier(column))
+
+    def _connect(self):
+        """A connection like those of Spark's own tasks, for statements that Spark cannot send."""
+        jvm = self.spark._jvm
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        # Spark's options insist on a table, although the connection reads none.
+        given = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self.name})
+        options = jdbc.JDBCOptions(given)
+        driver = jdbc.DriverRegistry.get(options.driverClass())
+        return driver.connect(options.url(), options.asConnectionProperties())
+
     def _load(self, **relation: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options).load(**relation)
 

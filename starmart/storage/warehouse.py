@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.frames import gathered, literal_rows, observed
 from starmart.storage.evolution import (
     DROPPED,
+    WIDENED,
     ColumnChange,
     absent_columns,
     all_columns,
@@ -151,7 +152,7 @@ class Schema:
         return sorted(view.viewName for view in views if not view.isTemporary)
 
     def register_loads(self, table: str) -> None:
-        """Tell the catalog of a fact table's finished loads, and of columns they added or widened."""
+        """Tell the catalog of a fact table's finished loads and their new or wider columns."""
         name, folder = self.qualified(table), self.location / table
         known = set()
         if is_registered := self.spark.catalog.tableExists(name):
@@ -266,6 +267,11 @@ class FactTable:
         columns = f"{LOAD_ID} int, run_at timestamp_ntz, {described}"
         return literal_rows(self.schema.spark, rows, columns)
 
+    def partial_columns(self) -> list[str]:
+        """The columns that some loads lacked."""
+        changes = (ColumnChange(*change) for each in self.receipts() for change in each.changes)
+        return sorted({change.column_name for change in changes if change.change != WIDENED})
+
     def state(self) -> Receipt:
         """The last receipt, or an empty one if the table is missing or its files hold no rows.
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 
 from starmart.plans.sales.extract import SALES, extract_facts
 from starmart.plans.sales.job import load_sales
+from starmart.plans.sales.late_rows import repair_facts
 from starmart.storage.evolution import SchemaChangeError, holds
 from starmart.storage.warehouse import RECEIPT, FactTable
 from tests.builders import TablesInMemory, bag, forget_catalog, jan, stored_files, values
@@ -76,6 +77,15 @@ def test_a_run_without_new_rows_still_adds_and_widens_columns(table, workspace):
     assert bag(facts) == {(jan(1), 1, None): 1}
 
 
+def test_a_repair_does_not_double_rows_loaded_before_a_column_came(table, workspace):
+    rows = [(jan(1), None, 7), (jan(2), 2, 8), (jan(1), None, 7), (jan(1), 3, 9)]
+    columns = "time_id timestamp_ntz, units int, promo int"
+    run(workspace, 1, table(columns, rows[0]).drop("promo"))
+    run(workspace, 2, table(columns, *rows))
+    assert bag(repair_facts(table(columns, *rows), workspace)) == bag(rows[2:])
+    assert repair_facts(table(columns, *rows), workspace).isEmpty()
+
+
 def test_a_change_that_loses_values_is_an_error_and_changes_nothing(table, workspace):
     run(workspace, 1, table("time_id timestamp_ntz, sold decimal(6,2)", (jan(1), "1.25")))
     before = stored_files(workspace.home)
@@ -113,9 +123,7 @@ def test_a_table_whose_receipts_name_no_columns_keeps_them_all(table, workspace)
     facts = FactTable(workspace.warehouse.main, "facts", "day")
     facts.append(table("day int, note string", (1, "a")))
     (receipt,) = Path(workspace.home.path).rglob(RECEIPT)
-    system, path = (facts.schema.location / "facts" / receipt.parent.name / RECEIPT)._resolve()
-    stream = system.create(path, True)
-    stream.write(json.dumps({"rows_added": 1, "row_count": 1, "high_watermark": "1"}).encode())
-    stream.close()
+    receipt.write_text(json.dumps({"rows_added": 1, "row_count": 1, "high_watermark": "1"}))
+    receipt.with_name(f".{RECEIPT}.crc").unlink()
     facts.load(table("day bigint", (1,), (2,)))
     assert values(facts.read(), "note") == ["a", None]

@@ -14,12 +14,15 @@ from starmart.plans.sales.job import run_sales_job
 from starmart.plans.sales.queries import BACKFILL_RUNS, sales_incremental_elt
 from starmart.plans.sales.reports import all_reports
 from starmart.plans.shop import queries as shop
-from starmart.plans.shop.job import DatabaseTarget, build_warehouses
+from starmart.plans.shop.job import DatabaseTarget, FolderTarget, build_warehouses
 from starmart.plans.shop.load import publish_shop
+from starmart.plans.shop.models import MODELS
+from starmart.plans.shop.parity import compare_warehouses
 from starmart.plans.steps import Retry
 from starmart.sources.database import JdbcDatabase, split_conditions
 from starmart.sources.tables import DataFolder
 from starmart.storage.jdbc import JdbcSchema
+from starmart.storage.versioned import VersionedTable
 from tests.builders import bag, jan, sale, sales_table, values
 from tests.comparison import assert_matches_sql
 
@@ -94,10 +97,15 @@ def test_publishing_twice_leaves_one_exact_copy(spark, url, table, workspace):
     assert target.table("DATES").count() == 366
 
 
-def test_a_database_gets_the_same_models(spark, url, data_root):
-    folder, connect = DataFolder(spark, str(data_root / "sf0.001")), partial(JdbcSchema, spark, url)
+def test_a_database_gets_the_same_models(spark, url, data_root, workspace):
+    folder = DataFolder(spark, str(data_root / "sf0.001"))
+    connect = partial(JdbcSchema, spark, url, connections=4)
     lake = folder.shop_snapshots(*shop.EXTRACTED)
-    build_warehouses(spark, lake, [DatabaseTarget("database", connect)], Retry(retries=0))
+    targets = FolderTarget(workspace.warehouse), DatabaseTarget("database", connect)
+    build_warehouses(spark, lake, targets, Retry(retries=0))
+    build_warehouses(spark, lake, targets[1:], Retry(retries=0))
+    compared = compare_warehouses(*targets, VersionedTable(workspace.home / "left_over"))
+    assert compared.where("cloud_rows > 0 AND only_local + only_cloud = 0").count() == len(MODELS)
     for model in (shop.fct_orders, shop.mart_revenue_by_category, shop.mart_orders_daily):
         stored = connect("MODELS").table(model.__name__)
         assert_matches_sql(lower_case_columns(stored), plain_sql(model), folder.path)
