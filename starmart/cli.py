@@ -23,13 +23,16 @@ from starmart.plans.sales.late_rows import repair_facts
 from starmart.plans.sales.models import create_staging_views
 from starmart.plans.sales.reports import all_reports
 from starmart.plans.shop import queries as shop_queries
+from starmart.plans.shop.erasure import IncompleteErasureError, erase_users, erasure_log
 from starmart.plans.shop.extract import extract_shop
 from starmart.plans.shop.job import DatabaseTarget, FolderTarget, build_warehouses, run_shop_job
 from starmart.plans.shop.load import load_shop, publish_shop
 from starmart.plans.shop.models import build_models, check_models
+from starmart.plans.shop.parity import compare_warehouses
+from starmart.plans.shop.refresh import refresh_shop
 from starmart.session import build_session
 from starmart.sources.addresses import UnknownSourceError, open_database, open_pages
-from starmart.sources.database import Database, DatabaseAsOf
+from starmart.sources.database import Database, DatabaseAsOf, FolderDatabase
 from starmart.sources.rest import PageSource
 from starmart.storage.evolution import SchemaChangeError
 from starmart.storage.files import Location, MissingDataError
@@ -39,6 +42,7 @@ from starmart.storage.warehouse import Warehouse
 from starmart.storage.workspace import Workspace
 
 SHOWN_ROWS = 100
+_PLAIN_ERRORS = (IncompleteErasureError, MissingDataError, SchemaChangeError, UnknownSourceError)
 _OUT_HELP = f"new folder for the whole result, as Parquet, in place of showing {SHOWN_ROWS} rows"
 
 
@@ -114,11 +118,28 @@ class ShopSteps(Steps):
 
     def fanout(self) -> None:
         """stage and build the models both here and at --target, with retries"""
+        build_warehouses(self._spark, self._workspace.lake, self._targets())
+
+    def compare(self) -> DataFrame:
+        """count the models' rows that differ from those at --target; see <home>/left_over"""
+        left_over = VersionedTable(self._workspace.home / "left_over")
+        return compare_warehouses(*self._targets(), left_over)
+
+    def refresh(self) -> None:
+        """replace lake, staging and star from flat tables at --source, a path with {table}"""
+        source = FolderDatabase(self._spark, self._required("source"))
+        extracts = {table: source.table(table) for table in shop_queries.EXTRACTED}
+        refresh_shop(extracts, self._args.run_at.date(), self._workspace)
+
+    def erase(self) -> DataFrame:
+        """erase the users in --requests from every snapshot in the lake"""
+        erase_users(self._spark.read.parquet(self._required("requests")), self._workspace)
+        return erasure_log(self._workspace)
+
+    def _targets(self) -> tuple[FolderTarget, FolderTarget | DatabaseTarget]:
         if self._required("target").startswith("jdbc:"):
-            second = DatabaseTarget("the database", self._database)
-        else:
-            second = FolderTarget(self._second_warehouse())
-        build_warehouses(self._spark, self._workspace.lake, [FolderTarget(self._warehouse), second])
+            return FolderTarget(self._warehouse), DatabaseTarget("the database", self._database)
+        return FolderTarget(self._warehouse), FolderTarget(self._second_warehouse())
 
     def _database(self, schema: str) -> JdbcSchema:
         return JdbcSchema(self._spark, self._args.target, schema, self._jdbc_options())
@@ -214,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     shop.add_argument("--source", help="URL with {endpoint} and {skip}, or path of stored pages")
     shop.add_argument("--stores", type=int, nargs="+", default=[1], help="values for {store_id}")
     shop.add_argument("--target", help="JDBC URL or folder of the second warehouse")
+    shop.add_argument("--requests", help="Parquet table with the user_id of each user to erase")
 
     sales = _add_source_command(commands, "sales", SalesSteps)
     sales.add_argument("--source", help="JDBC URL, or path with {table} in it")
@@ -239,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING)
     try:
         outcome = args.execute(build_session(), args)
-    except (MissingDataError, SchemaChangeError, UnknownSourceError) as error:
+    except _PLAIN_ERRORS as error:
         raise SystemExit(f"starmart: {error}") from error
     if not isinstance(outcome, DataFrame):
         return outcome or 0

@@ -76,6 +76,11 @@ class Lake(Snapshots):
     def snapshot(self, table: str, day: date) -> DataFrame:
         return self._folder(table, SNAPSHOT_DATE, day).read()
 
+    def started_snapshots(self, table: str) -> dict[date, VersionedTable]:
+        """The stored versions of each day for which a write was begun, finished or not."""
+        days = map(date.fromisoformat, (self.root / table).names(f"{SNAPSHOT_DATE}="))
+        return {day: self._folder(table, SNAPSHOT_DATE, day) for day in days}
+
     def history(self, table: str) -> DataFrame:
         """All snapshots with their ``snapshot_date``. A column is null where it was not landed."""
         return self._read_many(table, SNAPSHOT_DATE, "date", self.dates(table))

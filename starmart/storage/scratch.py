@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_in(shared_folder(rows.sparkSession).new_temporary_folder(), rows)
 
 
+@contextmanager
+def materialized_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for rows that must not stay on disk beyond a ``with`` block."""
+    folder = shared_folder(rows.sparkSession).new_temporary_folder()
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove()
+
+
 class Chain:
     """Materializes steps of which each needs only the one before, and so keeps at most two."""
 

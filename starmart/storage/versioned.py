@@ -30,10 +30,11 @@ def _marker(slot: Location, version: int) -> Location:
 
 @dataclass(frozen=True)
 class Stored:
-    """A folder of Parquet files whose columns are known."""
+    """A folder of Parquet files whose columns are known. Later versions may reuse the folder."""
 
     folder: Location
     schema: StructType
+    version: int = -1
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
@@ -64,7 +65,7 @@ class VersionedTable:
         if slots := _marked_slots(self.root):
             version = max(slots)
             schema = json.loads(_marker(slots[version], version).read_text())
-            return Stored(slots[version], StructType.fromJson(schema).toNullable())
+            return Stored(slots[version], StructType.fromJson(schema).toNullable(), version)
         if self.root.is_finished():
             return Stored(self.root, self.root.spark.read.parquet(self.root.path).schema)
         raise MissingDataError(f"nothing has been written to {self.root.path}")
@@ -72,6 +73,23 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.current().read()
 
+    def copies(self) -> list[Location]:
+        """The folder of every whole copy, be it current or superseded."""
+        plain = [self.root] if self.root.is_finished() else []
+        return [*plain, *_marked_slots(self.root).values()]
+
+    def has_stopped_write(self) -> bool:
+        """Whether a write that never took effect has left any bytes behind."""
+        marked = _marked_slots(self.root).values()
+        prefix = "slot-" if self.root.is_finished() else ""
+        entries = (self.root / f"{prefix}{name}" for name in self.root.names(prefix))
+        return any(entry.size_in_bytes() for entry in entries if entry not in marked)
+
+    def supersede_all(self) -> None:
+        """Write the current rows again until every kept version holds just those."""
+        for _ in range(self._keep - 1):
+            self.write(self.read())
+
     def write(
         self,
         rows: DataFrame,
