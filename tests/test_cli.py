@@ -3,6 +3,7 @@ import uuid
 import pytest
 
 from starmart import cli
+from starmart.sources.tables import DataFolder
 
 
 @pytest.fixture
@@ -30,6 +31,21 @@ def test_the_shop_step_by_step(starmart, data_root, tmp_path):
     assert "quarantine" in starmart("shop", "profile")[1]
 
 
+def test_an_erasure_shows_as_a_difference_from_a_stale_warehouse(
+    spark, starmart, data_root, tmp_path
+):
+    given, target = DataFolder(spark, str(data_root / "sf0.001")), ("--target", tmp_path / "second")
+    for name in ("products", "users", "orders"):
+        given.shop(name).write.parquet(str(tmp_path / name))
+    starmart("shop", "refresh", "--source", tmp_path / "{table}")
+    starmart("shop", "fanout", *target)
+    assert "rows_erased" in starmart("shop", "erase", "--requests", tmp_path / "users")[1]
+    starmart("shop", "load")
+    starmart("shop", "compare", *target, "--out", tmp_path / "compared")
+    differing = spark.read.parquet(str(tmp_path / "compared")).where("only_cloud > 0")
+    assert {row.model for row in differing.collect()} == {"stg_users", "stg_orders"}
+
+
 def test_the_sales_job_and_its_reports(spark, starmart, data_root, tmp_path):
     source = ("--source", data_root / "sf0.001" / "db_{table}.parquet")
     starmart("sales", "run", *source, "--run-at", "2024-07-01T08:00+02:00")
@@ -38,6 +54,7 @@ def test_the_sales_job_and_its_reports(spark, starmart, data_root, tmp_path):
         assert starmart("sales", step) == (0, "")
     assert starmart("sales", "repair", *source)[1] != "0 rows added\n"
     assert starmart("sales", "repair", *source)[1] == "0 rows added\n"
+    assert "new_type" in starmart("sales", "columns")[1]
     assert "fct_sales" in starmart("sales", "audit")[1]
     assert "channel_rank" in starmart("sales", "report")[1]
     assert starmart("sales", "audit", "--out", tmp_path / "audit") == (0, "")
