@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import fits_broadcast, literal_rows
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sift
 from starmart.storage.files import Location, replacing
 
 _SCANNED = "blob binary, rules array<string>"
@@ -80,7 +80,8 @@ class SecretLedger:
 
         A span has a ``kind``, a ``start``, an exclusive ``end`` and a ``secret_start``, in code
         points. Spans are ordered by start, and then as the rules are. Only pairs of blob and rule
-        that the ledger lacks are scanned; all others are answered from it.
+        that the ledger lacks are scanned; all others are answered from it. Where the unseen blobs
+        are too many to broadcast, a bit set of their hashes keeps known texts out of the shuffle.
 
         Texts are scanned in full, however long. Null and empty ones have no spans. Every row gives
         one row, also where paths are null or repeat, and an empty table gives none. Columns other
@@ -96,6 +97,8 @@ class SecretLedger:
         texts = versions.select(blob, text)
         if fits_broadcast(unseen):
             texts = texts.join(unseen, "blob", "semi")
+        elif self._finished_scans():
+            texts, _seen = sift(texts, unseen, ["blob"])
         pending = texts.dropDuplicates(["blob"]).join(unseen, "blob")
         self._store(_findings(pending, rules), run / "findings")
 
@@ -110,9 +113,12 @@ class SecretLedger:
         replacing(rows).mode("errorifexists").save(folder.path)
         return self._spark.read.schema(rows.schema).parquet(folder.path)
 
-    def _recorded(self, table: str, columns: str) -> DataFrame:
+    def _finished_scans(self) -> list[Location]:
         runs = (self._folder / f"scan-{name}" for name in self._folder.names("scan-"))
-        paths = [(run / table).path for run in runs if (run / "findings").is_finished()]
+        return [run for run in runs if (run / "findings").is_finished()]
+
+    def _recorded(self, table: str, columns: str) -> DataFrame:
+        paths = [(run / table).path for run in self._finished_scans()]
         if not paths:
             return literal_rows(self._spark, [], columns)
         return self._spark.read.schema(columns).parquet(*paths)
