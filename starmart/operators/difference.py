@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import literal_rows
 from starmart.operators.repeat import repeat_rows
 
 SURPLUS = "_surplus"
@@ -50,9 +51,11 @@ def difference(first: DataFrame, second: DataFrame, part: Column | None = None)
         F.sum(surplus * row_checksum(columns)).alias("checksum"),
     )
     parts = compared.collect()
-    differing = {row.part for row in parts if row.first != row.second or row.checksum}
-    in_doubt = part.isin(list(differing - {None})) | (part.isNull() & F.lit(None in differing))
-    balance = signed.where(in_doubt).groupBy(columns).agg(F.sum(surplus).alias(SURPLUS))
+    differing = [(row.part,) for row in parts if row.first != row.second or row.checksum]
+    listed = literal_rows(first.sparkSession, differing, f"_part {dict(compared.dtypes)['part']}")
+    in_doubt = signed.join(F.broadcast(listed), part.eqNullSafe(F.col("_part")), "semi")
+    copies = in_doubt.where(F.lit(bool(differing))).groupBy(columns)
+    balance = copies.agg(F.sum(surplus).alias(SURPLUS))
     sizes = sum(row.first for row in parts), sum(row.second for row in parts)
     return Difference(*sizes, balance.where(surplus != 0))
 
