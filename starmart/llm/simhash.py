@@ -1,18 +1,21 @@
 """Near-duplicate documents, by SimHash (Charikar, 2002) and multi-index hashing (Norouzi, 2012)."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import combinations, islice, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmart.llm.corpus import document_key, first_rows, row_hash, spare_name
-from starmart.llm.workers import batched_udf
+from starmart.llm.tiles import tiled
+from starmart.llm.workers import batched_udf, ship_library
 from starmart.operators.graph import component_hosts
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
@@ -21,6 +24,9 @@ from starmart.storage.scratch import materialize
 SEGMENTS = 2
 SEGMENT_BITS = 64 // SEGMENTS
 SHINGLE_SEED = 42
+# Looking a value up in a hash table takes about as long as verifying this many distances.
+DISTANCES_PER_LOOKUP = 8
+CANDIDATES_AT_ONCE = 2**20
 _LINKS = "a long, b long"
 
 
@@ -28,11 +34,13 @@ _LINKS = "a long, b long"
 class TaskSizes:
     """How the work is cut up, on which no result depends.
 
-    A crowded bucket is fetched in pages of about ``page`` fingerprints. The graph of links is
-    contracted across the cluster until it has at most ``links``, which one task then resolves.
+    A bucket of at most ``bucket`` fingerprints is fetched whole. A more crowded one is searched in
+    pages of about ``page``. The graph of links is contracted across the cluster until it has at
+    most ``links``, which one task then resolves.
     """
 
-    page: int = 512
+    bucket: int = 512
+    page: int = 2**18
     links: int = 1_000_000
 
 
@@ -85,6 +93,34 @@ def drop_near_duplicates(
     return unrepeated.join(keepers, key, "semi").drop(key)
 
 
+def link_fingerprints(
+    prints: DataFrame, max_distance: int, sizes: TaskSizes = TaskSizes()
+) -> DataFrame:
+    """Links from ``a`` to ``b`` that connect just what all pairs within ``max_distance`` bits do.
+
+    ``prints`` has each ``fingerprint`` once. Two near ones differ in at most ``max_distance //
+    SEGMENTS`` bits of some segment, so that ball is all that must be probed. Only its lower half
+    is: the other side finds the rest. In a crowded bucket a probe goes on to enumerate the ball
+    around its other segment, so it is not compared with every near copy of a popular text.
+    """
+    ship_library(prints.sparkSession)
+    entries = prints.select("fingerprint", F.explode(_buckets()).alias("bucket"))
+    masks = F.lit(_hamming_ball(max_distance // SEGMENTS))
+    probed = F.col("bucket").bitwiseXOR(F.col("mask"))
+    ball = entries.withColumn("mask", F.explode(masks)).where(probed <= F.col("bucket"))
+    radius = max_distance - F.bit_count("mask")
+    probes = ball.select("fingerprint", probed.alias("bucket"), radius.alias("radius"))
+
+    counts = entries.groupBy("bucket").count()
+    crowded = materialize(counts.where(F.col("count") > sizes.bucket).select("bucket"))
+    links = _fetch_buckets(lookup(entries, crowded, "bucket", "anti"), probes, max_distance)
+    if crowded.isEmpty():
+        return links
+    crowds = (lookup(rows, crowded, "bucket", "semi") for rows in (entries, probes))
+    pages = tiled(*map(materialize, crowds), "bucket", sizes.page, sizes.page)
+    return links.union(pages.applyInArrow(_search_page, _LINKS))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, sizes: TaskSizes) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the fingerprint that stands for its ``group``."""
     of_text = partial(fingerprint, shingle_words=shingle_words)
@@ -95,7 +131,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, sizes: Task
     def resolved(links: DataFrame) -> DataFrame:
         return materialize(links.coalesce(1).mapInArrow(_resolve, _LINKS))
 
-    links = _matches(distinct, max_distance, sizes.page).mapInArrow(_spanning_links, _LINKS)
+    links = link_fingerprints(distinct, max_distance, sizes)
     hosts = component_hosts(links, sizes.links, resolved).toDF("fingerprint", "group")
     linked = lookup(marked, hosts, "fingerprint")
     return linked.withColumn("group", F.coalesce("group", "fingerprint"))
@@ -111,36 +147,59 @@ def _buckets() -> Column:
     return F.array(*segments)
 
 
-def _hamming_ball(radius: int) -> list[int]:
+@cache
+def _hamming_ball(radius: int) -> np.ndarray:
     """The masks that flip at most ``radius`` bits of a segment."""
     flips = (combinations(range(SEGMENT_BITS), count) for count in range(radius + 1))
-    return [sum(1 << bit for bit in bits) for choices in flips for bits in choices]
-
+    return np.array([sum(1 << bit for bit in bits) for choices in flips for bits in choices])
 
-def _matches(prints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
-    """Fingerprints, each with an array of ``others`` that lie within ``max_distance`` bits.
 
-    Two such fingerprints differ in at most ``max_distance // SEGMENTS`` bits of some segment, so
-    that ball is all that must be probed. Only its lower half is: the other side finds the rest.
-    """
-    entries = prints.select("fingerprint", F.explode(_buckets()).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / page_size).alias("pages"))
-    paged = lookup(entries, materialize(sizes.where(F.col("pages") > 1)), "bucket")
-    page = F.pmod(F.xxhash64("fingerprint"), F.col("pages")).alias("page")
-    table = paged.groupBy("bucket", page).agg(F.collect_list("fingerprint").alias("others"))
-
-    masks = F.lit(_hamming_ball(max_distance // SEGMENTS)).cast("array<long>")
-    probed = F.col("bucket").bitwiseXOR(F.col("mask"))
-    ball = entries.withColumn("mask", F.explode(masks)).where(probed <= F.col("bucket"))
-    probes = ball.select("fingerprint", probed.alias("bucket"))
+def _fetch_buckets(entries: DataFrame, probes: DataFrame, max_distance: int) -> DataFrame:
+    """The links that probes find by verifying all the few fingerprints of their bucket."""
+    table = entries.groupBy("bucket").agg(F.collect_list("fingerprint").alias("others"))
     # Spark takes the probes to be no larger than the fingerprints, and might broadcast them.
-    fetched = lookup(probes, table.drop("page").hint("shuffle_hash"), "bucket", "inner")
+    fetched = lookup(probes.drop("radius"), table.hint("shuffle_hash"), "bucket", "inner")
 
     def is_near(other: Column) -> Column:
         return F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
     near = fetched.select("fingerprint", F.filter("others", is_near).alias("others"))
-    return near.where(F.size("others") > 0)
+    return near.where(F.size("others") > 0).mapInArrow(_spanning_links, _LINKS)
+
+
+def _search_page(entries: pa.Table, probes: pa.Table) -> pa.Table:
+    """The links that probes find in a page of a crowded bucket: at most one per fingerprint."""
+    nodes = np.r_[entries["fingerprint"].to_numpy(), probes["fingerprint"].to_numpy()]
+    table, sought = pd.Index(_other_segments(entries)), _other_segments(probes)
+    root, radii = np.arange(len(nodes)), probes["radius"].to_numpy()
+    for radius in np.unique(radii).tolist():
+        asking = np.flatnonzero(radii == radius)
+        for probe, entry in _within(table, sought[asking], radius):
+            root = _united(root, len(table) + asking[probe], entry)
+    return pa.table({"a": nodes, "b": nodes[root]}).filter(nodes != nodes[root])
+
+
+def _other_segments(rows: pa.Table) -> np.ndarray:
+    """The bits of each row's fingerprint that its bucket says nothing about."""
+    shift = np.where(rows["bucket"].to_numpy() >> SEGMENT_BITS, 0, SEGMENT_BITS)
+    return (rows["fingerprint"].to_numpy() >> shift) & (2**SEGMENT_BITS - 1)
+
+
+def _within(table: pd.Index, sought: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The places in ``sought`` and ``table`` of segments within ``radius`` bits, some at a time."""
+    ball_size = sum(math.comb(SEGMENT_BITS, count) for count in range(radius + 1))
+    by_ball = ball_size * DISTANCES_PER_LOOKUP < len(table)
+    step = math.ceil(CANDIDATES_AT_ONCE / (ball_size if by_ball else len(table) or 1))
+    for start in range(0, len(sought), step):
+        segments = sought[start : start + step, None]
+        if by_ball:
+            found = table.get_indexer((segments ^ _hamming_ball(radius)).ravel())
+            hits = np.flatnonzero(found >= 0)
+            yield start + hits // ball_size, found[hits]
+        else:
+            hits = np.flatnonzero(np.bitwise_count(segments ^ table.to_numpy()) <= radius)
+            probe, entry = np.divmod(hits, len(table))
+            yield start + probe, entry
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +218,17 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stars(starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """One link from each node of the given links to the least node that it reaches over them."""
     nodes, numbers = np.unique(np.r_[starts, ends], return_inverse=True)
-    root, (a, b) = np.arange(len(nodes)), numbers.reshape(2, -1)
+    root = _united(np.arange(len(nodes)), *numbers.reshape(2, -1))
+    return pa.record_batch({"a": nodes, "b": nodes[root]})
+
+
+def _united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's ``root``, the least of its group, once nodes ``a`` are linked to nodes ``b``."""
+    a, b = root[a], root[b]
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while ((above := root[root]) != root).any():
             root = above
         a, b = root[a], root[b]
-    return pa.record_batch({"a": nodes, "b": nodes[root]})
+    return root

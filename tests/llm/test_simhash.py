@@ -2,12 +2,20 @@ import random
 import re
 import string
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
 from starmart.llm import queries
-from starmart.llm.simhash import TaskSizes, drop_near_duplicates, fingerprint, near_duplicate_groups
+from starmart.llm.simhash import (
+    TaskSizes,
+    drop_near_duplicates,
+    fingerprint,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from tests.builders import bag
 from tests.llm.corpora import ODD_DOCS, Doc, corpus, prose
 
@@ -35,6 +43,22 @@ def brute_force(docs: list[Doc], distance: int) -> list[tuple]:
     return rows
 
 
+def least_reached(links: list[tuple[int, int]]) -> dict[int, int]:
+    """For each node that reaches a lesser one over ``links``, the least of them."""
+    above = {}
+
+    def top(node: int) -> int:
+        while node in above:
+            node = above[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(top, link))
+        if low != high:
+            above[high] = low
+    return {node: top(node) for node in above}
+
+
 def unsigned(groups) -> list[tuple]:
     return [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
 
@@ -53,10 +77,29 @@ def test_a_crowd_of_near_copies_groups_as_by_brute_force(spark, no_broadcast, di
         for _ in range(chance.randint(0, 3)):
             words[chance.randrange(150)] = f"edit{doc_id}"
         docs.append(Doc(doc_id, " ".join(words)))
-    found = near_duplicate_groups(corpus(spark, docs), 3, distance, TaskSizes(page=4, links=links))
+    sizes = TaskSizes(bucket=4, page=4, links=links)
+    found = near_duplicate_groups(corpus(spark, docs), 3, distance, sizes)
     assert bag(unsigned(found)) == bag(brute_force(docs, distance))
 
 
+@pytest.mark.parametrize(("distance", "page"), [(1, 2**18), (2, 2**18), (3, 2**18), (3, 1500)])
+def test_crowded_buckets_link_what_comparing_all_pairs_does(spark, distance, page):
+    chance = np.random.default_rng(distance)
+    shared = np.repeat(np.uint64(0xF0F0F0F0) ^ np.uint64([0, 1, 16, 3]), [5000, 900, 100, 600])
+    varied = chance.integers(0, 2**22, len(shared), np.uint64) << np.uint64(10)
+    half = np.uint64(32)
+    prints = np.unique(np.r_[shared << half | varied, varied << half | shared])
+    signed = prints.view(np.int64)
+    pairs = [
+        (own, other)
+        for own, bits in zip(signed.tolist(), prints)
+        for other in signed[np.bitwise_count(prints ^ bits) <= distance].tolist()
+    ]
+    rows = spark.createDataFrame(pa.table({"fingerprint": signed}))
+    links = link_fingerprints(rows, distance, TaskSizes(page=page)).collect()
+    assert least_reached(links) == least_reached(pairs) != {}
+
+
 def test_odd_rows_each_get_a_group(odd_docs):
     assert bag(unsigned(near_duplicate_groups(odd_docs))) == bag(brute_force(ODD_DOCS, 3))
 
