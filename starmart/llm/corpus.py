@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starmart.operators.joins import lookup
+
 # Space, tab, line feed, vertical tab, form feed and carriage return, as a regular expression.
 BLANKS = r"\x20\x09-\x0D"
 # How many more rows than wanted pass a sample's first, approximate cut.
@@ -41,6 +43,16 @@ def document_key(content: Column | None = None) -> Column:
     return F.struct("doc_id", hashed).cast("struct<doc_id: long, hash: long>")
 
 
+def with_value(docs: DataFrame, values: DataFrame, into: str) -> DataFrame:
+    """``docs`` with the new column ``into``, from rows of a ``document_key`` and its value.
+
+    A document without such a row gets null. Copies of one document are spread over many tasks.
+    """
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
+    found = lookup(keyed, values.toDF("key", "value"), "key")
+    return found.select("document.*", F.col("value").alias(into))
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all of a row's values, of whatever types."""
     values = [

@@ -2,7 +2,7 @@
 
 Every passage of every document is a query to a BM25 index of the items. Each item that it retrieves
 is then verified, by how much of its question and of its answer the passage repeats in one place.
-The corpus is only scanned, never shuffled.
+For a benchmark that fits into one index, the corpus is only scanned and never shuffled.
 """
 
 import math
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bm25 import Bm25Index
-from starmart.llm.corpus import spare_name
+from starmart.llm.corpus import document_key, spare_name, with_value
 from starmart.llm.text import ngram_hashes, word_hashes
 from starmart.llm.workers import batched_udf
+from starmart.operators.frames import union_all
 from starmart.storage.scratch import materialize
 
 # How much longer than an item a copy of it may be, through inserted words.
@@ -37,7 +38,7 @@ class LeakSettings:
     count.
 
     An index is built from about ``index_bytes`` of text at most. A larger benchmark is split, and
-    takes one pass over the corpus for each part.
+    takes one pass over the corpus for each part. A pass stores only the leaks that it found.
     """
 
     term_words: int = 3
@@ -76,11 +77,19 @@ def find_leaks(
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
         return batched_udf(docs.sparkSession, lambda text: shared.value.leaks(text), _LEAKS)("text")
 
-    docs = docs.withColumn(into, leaks_of(0))
-    for number in range(1, passes):
-        docs = materialize(docs).withColumn(into, F.concat(into, leaks_of(number)))
-    keyed = F.transform(into, lambda leak: F.struct(-leak.score, leak.alias("leak")))
-    return docs.withColumn(into, F.sort_array(keyed)["leak"])
+    def leaking(number: int) -> DataFrame:
+        judged = docs.select(document_key().alias("key"), leaks_of(number).alias("leaks"))
+        return materialize(judged.where(F.size("leaks") > 0).distinct())
+
+    found = spare_name(docs.withColumn(into, F.lit(None)), "found")
+    if passes == 1:
+        docs = docs.withColumn(found, leaks_of(0))
+    else:
+        by_document = union_all(map(leaking, range(passes))).groupBy("key")
+        leaks = materialize(by_document.agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
+        docs = with_value(docs, leaks, found).withColumn(found, F.coalesce(found, F.array()))
+    keyed = F.transform(found, lambda leak: F.struct(-leak.score, leak.alias("leak")))
+    return docs.withColumn(into, F.sort_array(keyed)["leak"]).drop(found)
 
 
 def drop_contaminated(

@@ -9,6 +9,7 @@ import pytest
 from starmart.llm import queries
 from starmart.llm.bm25 import Bm25Index
 from starmart.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
+from starmart.storage.scratch import shared_folder
 from tests.builders import bag
 from tests.llm.corpora import ODD_DOCS, Doc, corpus, prose
 
@@ -86,6 +87,17 @@ def test_a_benchmark_split_into_several_indexes_finds_the_same(spark, table):
     assert leaks_by_doc(docs, items, LeakSettings(index_bytes=1500)) == whole
 
 
+def test_several_passes_keep_odd_rows_and_store_no_texts(spark, odd_docs, table, no_broadcast):
+    items = table("item_id long, text string", *((n, prose(n, 30)) for n in range(7, 13)))
+    whole = find_leaks(odd_docs, items)
+    before = shared_folder(spark).size_in_bytes()
+    split = find_leaks(odd_docs, items, LeakSettings(index_bytes=500))
+    stored = shared_folder(spark).size_in_bytes() - before
+    assert stored < sum(len(doc.text or "") for doc in ODD_DOCS) / 10
+    assert split.dtypes == whole.dtypes
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_odd_rows_and_odd_items(odd_docs, table):
     leaked = prose(7, 30)
     odd_items = [(1, None, None), (2, "", "One"), (3, leaked, None), (3, leaked, None)]
