@@ -74,15 +74,21 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda only: use(only))[0]
 
 
-def bounded_sample(rows: DataFrame, identity: str, limit: int, by: str | None = None) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, identity: str, limit: int, by: str | None = None, max_strata: int = 1
+) -> DataFrame:
     """At most ``limit`` rows of distinct ``identity``, in all or for each non-null value of ``by``.
 
     A hash of the identity chooses them, so the sample does not depend on order or partitioning,
-    and only about as many rows as are wanted are shuffled. ``by`` must have few values.
+    and only about as many rows as are wanted are shuffled. It is an error if ``by`` has more than
+    ``max_strata`` values.
     """
     stratum, draw = F.col(by) if by else F.lit(""), F.pmod(F.xxhash64(identity), _DRAWS)
-    counts = rows.groupBy(stratum).agg(F.approx_count_distinct(identity)).collect()
-    shares = [(name, OVERDRAW * limit / max(n, 1)) for name, n in counts if name is not None]
+    strata = rows.where(stratum.isNotNull()).groupBy(stratum)
+    counts = strata.agg(F.approx_count_distinct(identity)).take(max_strata + 1)
+    if len(counts) > max_strata:
+        raise ValueError(f"{by} has more than {max_strata} values")
+    shares = [(name, OVERDRAW * limit / max(n, 1)) for name, n in counts]
     if not shares:
         return rows.limit(0)
     share = F.create_map(*map(F.lit, chain.from_iterable(shares)))[stratum]

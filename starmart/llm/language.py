@@ -49,12 +49,16 @@ def train_language_model(
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
     coverage: float = 0.99,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from those ``docs`` that have a ``lang``, and a letter in their ``text``.
 
     Document frequencies are counted over all rows. Each language's centroids come from spherical
     k-means on at most ``sample_per_language`` of its distinct whole texts. Its radius is the cosine
     distance from the nearest centroid within which ``coverage`` of those texts lie.
+
+    Every worker holds the model, a quarter of a megabyte for each centroid. More languages than
+    ``max_languages`` are therefore an error.
     """
     ship_library(docs.sparkSession)
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -66,7 +70,7 @@ def train_language_model(
     rarity = (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32)
 
     fit = partial(_fit_language, rarity, centroids_per_language, coverage)
-    sample = bounded_sample(labelled, "text", sample_per_language, by="lang")
+    sample = bounded_sample(labelled, "text", sample_per_language, "lang", max_languages)
     fitted = sample.groupBy("lang").applyInArrow(lambda texts: fit(texts), _CENTROIDS)
     fitted = fitted.toArrow().sort_by("lang")
     centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)

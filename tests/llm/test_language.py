@@ -46,7 +46,7 @@ def test_frequencies_cover_all_rows_and_order_does_not_matter(spark, model):
 
 
 def test_odd_rows_train_a_model_and_each_get_a_verdict(odd_docs):
-    learned = train_language_model(odd_docs)
+    learned = train_language_model(odd_docs, max_languages=3)
     assert set(learned.langs) == {"de", "en", "fr"}
     found = identify_language(odd_docs, learned)
     assert found.columns == odd_docs.columns
@@ -54,6 +54,11 @@ def test_odd_rows_train_a_model_and_each_get_a_verdict(odd_docs):
     assert bag(found.select("doc_id", "language.nearest")) == bag(expected)
 
 
+def test_more_languages_than_a_model_may_hold_are_an_error(odd_docs):
+    with pytest.raises(ValueError, match="lang has more than 2 values"):
+        train_language_model(odd_docs, max_languages=2)
+
+
 def test_an_empty_table_teaches_nothing(no_docs):
     learned = train_language_model(no_docs)
     assert learned.verdict("some words") == ("und", "und", 0.0)
