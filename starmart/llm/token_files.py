@@ -48,12 +48,14 @@ def write_token_files(
     *,
     frame_bytes: int = 2**16,
     file_tokens: int = 2**26,
+    file_documents: int = 2**20,
 ) -> None:
     """Encode every whole text and store the ids in ``folder``, in ascending order of ``doc_id``.
 
     A frame ends after the document that fills ``frame_bytes``, and a file after the one that fills
-    ``file_tokens``, so a very long text is never cut. A null or empty text is just the end id. Null
-    ids come last, rows that share an id go by a hash of their text, and repeated rows are all
+    ``file_tokens``, so a very long text is never cut. A file also ends at ``file_documents``, which
+    bounds its list of documents however short they are. A null or empty text is just the end id.
+    Null ids come last, rows that share an id go by a hash of their text, and repeated rows are all
     stored. An empty corpus gives a store without files. Other columns are ignored.
     """
     if (folder / MANIFEST).exists():
@@ -67,7 +69,8 @@ def write_token_files(
     )
     order = [F.asc_nulls_last("doc_id"), "tie"]
     ordered = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
-    write = partial(_write_range, folder.absolute().path, vocabulary, frame_bytes, file_tokens)
+    limits = frame_bytes, file_tokens, file_documents
+    write = partial(_write_range, folder.absolute().path, vocabulary, *limits)
     files = materialize(ordered.mapInArrow(write, from_arrow_schema(_FILES)))
 
     earlier = Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,6 +111,7 @@ def _write_range(
     vocabulary: Vocabulary,
     frame_bytes: int,
     file_tokens: int,
+    file_documents: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     system, folder = _open_folder(address)
@@ -122,7 +126,7 @@ def _write_range(
             writer = TokenFileWriter(sink, encoder.id_bytes, frame_bytes)
             for doc_id, ids in chain([first], documents):
                 writer.add(doc_id, ids)
-                if writer.n_tokens >= file_tokens:
+                if writer.n_tokens >= file_tokens or len(writer.doc_ids) >= file_documents:
                     break
             writer.finish()
         name = f"tokens-{part:07d}-{number:05d}.zst"

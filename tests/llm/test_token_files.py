@@ -1,5 +1,6 @@
 import io
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -147,3 +148,11 @@ def test_query_equals_encoding_each_text(spark, data_root, plain_ids, setting):
     starts = accumulate(map(len, ids), initial=0)
     expected = zip(docs["doc_id"].to_pylist(), starts, map(len, ids), map(zlib.crc32, ids))
     assert bag(queries.token_ids(spark, str(data_root / "sf0.001"))) == bag(list(expected))
+
+
+def test_a_run_of_empty_texts_is_spread_over_files(spark, folder, vocabulary):
+    docs = corpus(spark, [Doc(n, "") for n in range(100)])
+    write_token_files(docs, folder, vocabulary, file_documents=7)
+    stored = read_token_files(folder).collect()
+    assert max(Counter(row.file for row in stored).values()) == 7
+    assert sorted((row.doc_id, row.start) for row in stored) == [(n, n) for n in range(100)]
