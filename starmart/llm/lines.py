@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starmart.llm.corpus import computed_once, document_key, spare_name
+from starmart.llm.corpus import computed_once, document_key, spare_name, with_value
 from starmart.llm.workers import python_rows, ship_library
 from starmart.storage.scratch import materialize
 
@@ -71,8 +71,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     ``n_lines`` and ``n_dropped`` count the lines it had and lost, and replace any columns of those
     names. A text without a bitmap stays as it is, even null. One that loses all lines is empty.
     """
-    key, keep = spare_name(docs, "key"), spare_name(docs, "keep")
-    joined = docs.withColumn(key, document_key()).join(bitmaps.toDF(key, keep), key, "left")
+    keep = spare_name(docs, "keep")
+    joined = with_value(docs, bitmaps, keep)
 
     def kept_lines(lines: Column) -> Column:
         return F.flatten(F.transform(keep, lambda run: F.slice(lines, run.start + 1, run.length)))
@@ -84,7 +84,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         joined.withColumn("n_lines", n_lines)
         .withColumn("n_dropped", F.zeroifnull(F.col("n_lines") - n_kept))
         .withColumn("text", F.when(F.col(keep).isNull(), F.col("text")).otherwise(kept_text))
-        .drop(key, keep)
+        .drop(keep)
     )
 
 
