@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.corpus import bounded_sample, first_rows
 from starmart.llm.kdtree import KdTree, depth_for
+from starmart.llm.tiles import tiled
 from starmart.llm.workers import batched_udf, python_rows
 from starmart.storage.scratch import materialize
 
@@ -165,30 +166,10 @@ def _search_cells(
     entries: DataFrame, search: partial, settings: SearchSettings, visits: DataFrame
 ) -> DataFrame:
     """Bring every block of a cell's visitors to every part of its entries, in bounded groups."""
-
-    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
-
-    def one_of(count: str, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    parts = pieces(entries, settings.cell_rows, "parts")
-    blocks = pieces(visits, settings.block_queries, "blocks")
-    # One row per cell, and there are fewer cells than sampled vectors.
-    grid = F.broadcast(materialize(parts.join(blocks, "cell")))
-    task = ["cell", "part", "block"]
-    held = entries.join(grid, "cell").select(
-        "cell", one_of("parts", "vec_id"), each_of("blocks"), "vec_id", "vector"
-    )
-    asking = visits.join(grid, "cell").select(
-        "cell", each_of("parts"), one_of("blocks", "query_id"), "query_id", "vector", "floor"
-    )
-    held = held.toDF(*task, "vec_id", "vector").groupBy(task)
-    asking = asking.toDF(*task, "query_id", "vector", "floor").groupBy(task)
-    return held.cogroup(asking).applyInArrow(lambda a, b: search(a, b), from_arrow_schema(_FOUND))
+    held = entries.select("vec_id", "cell", "vector")
+    asking = visits.select("query_id", "cell", "vector", "floor")
+    tiles = tiled(held, asking, "cell", settings.cell_rows, settings.block_queries)
+    return tiles.applyInArrow(lambda a, b: search(a, b), from_arrow_schema(_FOUND))
 
 
 def _search_cell(space: _Space, k: int, entries: pa.Table, visits: pa.Table) -> pa.Table:
