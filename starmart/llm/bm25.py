@@ -1,13 +1,13 @@
 """A BM25 inverted index that finds all items above a score by block-max WAND (Ding and Suel, 2011).
 
-An item's scores are divided by the score of its own terms. One threshold then suits items of any
-length: 1 means that the query has all of the item's terms.
+An item's scores are divided by the score of its own terms, so 1 means that the query has them all.
+Each item can have a bar of its own. Its postings are divided by it, which keeps WAND exact.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
-from math import inf
+from math import fsum, inf
 from operator import attrgetter
 
 import numpy as np
@@ -31,19 +31,29 @@ class Bm25Index:
 
         count = max(len(items), 1)
         owners = np.repeat(np.arange(len(items)), lengths)
-        postings, repeats = np.unique(self._item_terms * count + owners, return_counts=True)
+        postings, places, repeats = np.unique(
+            self._item_terms * count + owners, return_inverse=True, return_counts=True
+        )
         terms, self._items = np.divmod(postings, count)
         holders = np.bincount(terms)
         rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
         damping = K1 * (1 - B + B * lengths[self._items] * count / max(len(hashes), 1))
         weights = rarity[terms] * repeats * (K1 + 1) / (repeats + damping)
         self._weights = weights / np.bincount(self._items, weights)[self._items]
+        self._shares = (self._weights / repeats)[places]
 
         self._block_postings = block_postings
         self._starts = np.r_[0, np.cumsum(holders)]
-        opens_block = (np.arange(len(terms)) - self._starts[terms]) % block_postings == 0
+        self._opens_block = (np.arange(len(terms)) - self._starts[terms]) % block_postings == 0
         self._block_starts = np.r_[0, np.cumsum(-(-holders // block_postings))]
-        self._block_bounds = np.maximum.reduceat(self._weights, np.flatnonzero(opens_block))
+        self._bars = np.ones(len(items))
+        self.set_bars(self._bars)
+
+    def set_bars(self, bars: np.ndarray) -> None:
+        """Make thresholds and ``bounds`` count in multiples of a positive score for each item."""
+        self._weights *= (self._bars / bars)[self._items]
+        self._bars = bars
+        self._block_bounds = np.maximum.reduceat(self._weights, np.flatnonzero(self._opens_block))
         self.bounds = np.maximum.reduceat(self._weights, self._starts[:-1])
 
     def terms(self, hashes: np.ndarray) -> np.ndarray:
@@ -53,8 +63,12 @@ class Bm25Index:
     def terms_of(self, item: int) -> np.ndarray:
         return self._item_terms[self._item_starts[item] : self._item_starts[item + 1]]
 
-    def search(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Every item that scores at least ``threshold`` for a set of terms, with its score."""
+    def shares_of(self, item: int) -> np.ndarray:
+        """What each place of ``terms_of`` adds to the score. Repeats share their term's weight."""
+        return self._shares[self._item_starts[item] : self._item_starts[item + 1]]
+
+    def search(self, terms: Iterable[int], threshold: float = 1) -> Iterator[tuple[int, float]]:
+        """Every item that a set of terms takes to ``threshold`` times its bar, with its score."""
         cursors = [self._cursor(term) for term in sorted(set(terms))]
         while True:
             cursors.sort(key=attrgetter("item"))
@@ -70,8 +84,8 @@ class Bm25Index:
             elif behind[0].item < pivot:
                 target = pivot
             else:
-                if (score := sum(cursor.weight() for cursor in behind)) >= threshold:
-                    yield int(pivot), float(score)
+                if (score := fsum(cursor.weight() for cursor in behind)) >= threshold:
+                    yield int(pivot), float(score * self._bars[pivot])
                 target = pivot + 1
             for cursor in behind:
                 cursor.advance(target)

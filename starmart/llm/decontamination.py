@@ -23,6 +23,8 @@ from starmart.storage.scratch import materialize
 
 # How much longer than an item a copy of it may be, through inserted words.
 STRETCH = 1.5
+# Keeps a bound below its exact value, whichever way floating point rounds it.
+_JUST_UNDER = 1 - 1e-9
 _LEAKS = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 
 
@@ -30,12 +32,13 @@ _LEAKS = "array<struct<item_id:long,score:double,question_overlap:double,answer_
 class LeakSettings:
     """What counts as a leak. Case, punctuation, spacing and Unicode form never matter.
 
-    The index's terms are runs of ``term_words`` words, and an item is retrieved at a score of
-    ``threshold``. The overlap of a question or answer is the share of its words that lie in terms
-    which the passage has too. A retrieved item has leaked if both reach ``joint_overlap``, if one
-    reaches ``lone_overlap`` with at least ``lone_words`` words, or if ``quoted_words`` of its words
-    in a row are there. Items of fewer than ``min_words`` words would be found by chance, and never
-    count.
+    The index's terms are runs of ``term_words`` words. The overlap of a question or answer is the
+    share of its words that lie in terms which the passage has too. An item has leaked if both reach
+    ``joint_overlap``, if one reaches ``lone_overlap`` with at least ``lone_words`` words, or if
+    ``quoted_words`` of its words in a row are there. It is retrieved at a score of ``threshold``,
+    or at the least score that a leak of it can have if that is lower, so retrieval loses no leak.
+
+    Items of fewer than ``min_words`` words would be found by chance, and never count.
 
     An index is built from about ``index_bytes`` of text at most. A larger benchmark is split, and
     takes one pass over the corpus for each part. A pass stores only the leaks that it found.
@@ -115,29 +118,59 @@ class _Benchmark:
                 terms.append(ngram_hashes(words, settings.term_words))
         self._index = Bm25Index(terms)
         self._stride = math.ceil(STRETCH * max(map(len, terms), default=1))
+        self._index.set_bars(np.array([self._bar(item) for item in range(len(terms))]))
 
     def leaks(self, text: str | None) -> list[tuple]:
         best = {}
         terms = self._index.terms(ngram_hashes(word_hashes(text), self._settings.term_words))
         for passage in self._passages(terms):
             query = passage[passage >= 0].tolist()
-            for item, score in self._index.search(query, self._settings.threshold):
+            for item, score in self._index.search(query):
                 is_better = item not in best or score > best[item][0]
                 if is_better and (overlaps := self._verified(item, passage)):
                     best[item] = (round(score, 9), *overlaps)
         return [(self._ids[item], *leak) for item, leak in best.items()]
 
+    def _bar(self, item: int) -> float:
+        """A score that the item reaches in every passage which ``_verified`` would accept."""
+        settings, shares = self._settings, self._index.shares_of(item)
+        reach, asked = settings.term_words - 1, self._question_words[item]
+
+        def words_for(overlap: float, words: int) -> int:
+            return math.ceil(overlap * words * _JUST_UNDER)
+
+        def lightest_cover(words: int, among: np.ndarray) -> float:
+            return np.sort(among)[: math.ceil(words / settings.term_words)].sum()
+
+        sizes = asked, len(shares) + reach - asked
+        jointly = sum(words_for(settings.joint_overlap, size) for size in sizes)
+        scores = [settings.threshold, lightest_cover(max(jointly, settings.min_words), shares)]
+        for size, touching in zip(sizes, (shares[:asked], shares[max(asked - reach, 0) :])):
+            alone = max(words_for(settings.lone_overlap, size), settings.lone_words)
+            if alone <= size:
+                scores.append(lightest_cover(alone, touching))
+        if (run := max(settings.quoted_words - reach, 1)) <= len(shares):
+            scores.append(np.convolve(shares, np.ones(run), "valid").min())
+        return max(min(scores), shares.min()) * _JUST_UNDER
+
     def _passages(self, terms: np.ndarray) -> Iterator[np.ndarray]:
         """The passages for which WAND finds a first pivot, tested for all of them at once."""
         known = np.flatnonzero(terms >= 0)
         halves = np.bincount(known // self._stride, self._index.bounds[terms[known]], minlength=2)
-        for number in np.flatnonzero(halves[:-1] + halves[1:] >= self._settings.threshold):
+        for number in np.flatnonzero(halves[:-1] + halves[1:] >= 1):
             yield terms[number * self._stride : (number + 2) * self._stride]
 
     def _verified(self, item: int, passage: np.ndarray) -> list[float | None] | None:
-        """The overlaps of the item's question and answer, if they amount to a leak."""
-        settings, terms = self._settings, self._index.terms_of(item)
-        found = np.isin(terms, _richest_stretch(passage, terms))
+        """The overlaps in the richest stretch of ``passage`` that leaks the item, if any does."""
+        terms = self._index.terms_of(item)
+        if not self._overlaps(item, np.isin(terms, passage)):
+            return None
+        judged = (self._overlaps(item, np.isin(terms, part)) for part in _stretches(passage, terms))
+        return next(filter(None, judged), None)
+
+    def _overlaps(self, item: int, found: np.ndarray) -> list[float | None] | None:
+        """The overlaps of the item's question and answer, if its ``found`` terms make a leak."""
+        settings = self._settings
         covered = np.convolve(found, np.ones(settings.term_words)) > 0
         parts = np.split(covered, [self._question_words[item]])
         given = [part for part in parts if len(part)]
@@ -153,12 +186,15 @@ class _Benchmark:
         return None
 
 
-def _richest_stretch(passage: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The stretch of ``passage``, a little longer than ``terms``, that has most of them."""
+def _stretches(passage: np.ndarray, terms: np.ndarray) -> Iterator[np.ndarray]:
+    """The stretches of ``passage`` a little longer than ``terms``, those with most of them first.
+
+    Each starts at one of the terms. One that has no hit beyond those of another is left out.
+    """
     width = math.ceil(STRETCH * len(terms))
     places = np.flatnonzero(np.isin(passage, terms))
     hits = list(zip(places.tolist(), passage[places].tolist()))
-    inside, first, most, best_start = Counter(), 0, 0, 0
+    inside, first, distinct = Counter(), 0, Counter()
     for place, term in hits:
         inside[term] += 1
         while hits[first][0] <= place - width:
@@ -167,6 +203,5 @@ def _richest_stretch(passage: np.ndarray, terms: np.ndarray) -> np.ndarray:
             if not inside[left]:
                 del inside[left]
             first += 1
-        if len(inside) > most:
-            most, best_start = len(inside), hits[first][0]
-    return passage[best_start : best_start + width]
+        distinct[hits[first][0]] = len(inside)
+    return (passage[start : start + width] for start, _ in distinct.most_common())

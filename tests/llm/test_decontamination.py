@@ -79,6 +79,42 @@ def test_disguised_copies_leak_and_chance_overlap_does_not(spark, table):
     assert leaking["question alone"][2:] == (1.0, 0.0)
 
 
+def excerpt(text: str, start: int, words: int) -> str:
+    return " ".join(text.split()[start : start + words])
+
+
+def test_small_parts_of_a_long_item_leak(spark, table):
+    question, answer = prose(200, 370), prose(201, 30)
+    edited = " ".join("other" if at % 5 == 4 else word for at, word in enumerate(answer.split()))
+    leaking = [excerpt(question, 90, 13), excerpt(question, 200, 55), answer, edited]
+    texts = [*leaking, excerpt(question, 90, 12), excerpt(answer, 0, 12)]
+    docs = [Doc(n, f"{prose(n, 590)} {text} {prose(n + 9, 40)}") for n, text in enumerate(texts)]
+    found = leaks_by_doc(corpus(spark, docs), table(ITEM_COLUMNS, (1, question, answer)))
+    assert [len(found[n]) for n in range(6)] == [1, 1, 1, 1, 0, 0]
+    assert tuple(found[0][0]) == pytest.approx((1, 11 / 398, 13 / 370, 0))
+    assert tuple(found[2][0]) == pytest.approx((1, 28 / 398, 0, 1))
+
+
+def test_a_quote_is_not_hidden_by_more_terms_scattered_nearby(spark, table):
+    item = prose(200, 60)
+    scattered = f"{excerpt(item, 0, 9)} other {excerpt(item, 15, 9)}"
+    docs = corpus(spark, [Doc(0, f"{excerpt(item, 40, 13)} {prose(1, 100)} {scattered}")])
+    found = leaks_by_doc(docs, table("item_id long, text string", (1, item)))
+    assert [leak.answer_overlap for leak in found[0]] == [13 / 30]
+
+
+def test_the_threshold_loses_no_leak_among_common_and_repeated_terms(spark, table):
+    random = np.random.default_rng(5)
+    phrases = [prose(n, 3 + n % 9) for n in range(40)]
+    parts = [" ".join(random.choice(phrases, random.integers(1, 30))) for _ in range(40)]
+    items = table(ITEM_COLUMNS, *zip(range(20), parts[:20], parts[20:]))
+    texts = [" ".join(random.choice(phrases, random.integers(1, 6))) for _ in range(100)]
+    docs = corpus(spark, [Doc(n, text) for n, text in enumerate(texts)])
+    all_verified = leaks_by_doc(docs, items, LeakSettings(threshold=1e-9))
+    assert any(all_verified.values()) and not all(all_verified.values())
+    assert leaks_by_doc(docs, items) == all_verified
+
+
 def test_a_benchmark_split_into_several_indexes_finds_the_same(spark, table):
     items = table("item_id long, text string", *((n, prose(n, 20)) for n in range(30)))
     docs = corpus(spark, [Doc(n, f"{prose(n + 1, 20)} {prose(n, 20)}") for n in range(40)])
