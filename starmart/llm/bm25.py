@@ -6,6 +6,7 @@ Each item can have a bar of its own. Its postings are divided by it, which keeps
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from math import fsum, inf
 from operator import attrgetter
@@ -19,10 +20,31 @@ B = 0.75
 BLOCK_POSTINGS = 32
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """The number, total length and greatest length of all items, of which an index holds a part.
+
+    ``holders`` counts the items that have each term hash. Terms of that part alone may be missing.
+    """
+
+    count: int
+    length: int
+    longest: int
+    holders: pd.Series
+
+
 class Bm25Index:
-    """Indexes items, given as arrays of term hashes and known by their place in that list."""
+    """Indexes items, given as arrays of term hashes and known by their place in that list.
 
-    def __init__(self, items: Sequence[np.ndarray], block_postings: int = BLOCK_POSTINGS):
+    Items that are part of a larger ``whole`` score as they would in one index of it all.
+    """
+
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        block_postings: int = BLOCK_POSTINGS,
+        whole: Statistics | None = None,
+    ):
         lengths = np.array([len(terms) for terms in items], np.int64)
         hashes = np.concatenate([np.empty(0, np.uint64), *items])
         vocabulary, self._item_terms = np.unique(hashes, return_inverse=True)
@@ -36,8 +58,12 @@ class Bm25Index:
         )
         terms, self._items = np.divmod(postings, count)
         holders = np.bincount(terms)
-        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[self._items] * count / max(len(hashes), 1))
+        all_holders, total_length = holders, len(hashes)
+        if whole:
+            known = whole.holders.reindex(vocabulary, fill_value=0).to_numpy()
+            all_holders, total_length, count = np.maximum(holders, known), whole.length, whole.count
+        rarity = np.log1p((count - all_holders + 0.5) / (all_holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[self._items] * count / max(total_length, 1))
         weights = rarity[terms] * repeats * (K1 + 1) / (repeats + damping)
         self._weights = weights / np.bincount(self._items, weights)[self._items]
         self._shares = (self._weights / repeats)[places]

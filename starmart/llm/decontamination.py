@@ -7,14 +7,15 @@ For a benchmark that fits into one index, the corpus is only scanned and never s
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.bm25 import Bm25Index
+from starmart.llm.bm25 import Bm25Index, Statistics
 from starmart.llm.corpus import document_key, spare_name, with_value
 from starmart.llm.text import ngram_hashes, word_hashes
 from starmart.llm.workers import batched_udf
@@ -42,6 +43,7 @@ class LeakSettings:
 
     An index is built from about ``index_bytes`` of text at most. A larger benchmark is split, and
     takes one pass over the corpus for each part. A pass stores only the leaks that it found.
+    All parts are scored by the statistics of the whole, so the split changes no result.
     """
 
     term_words: int = 3
@@ -73,10 +75,12 @@ def find_leaks(
     items = items.select(F.col("item_id").cast("long"), F.array(*parts).alias("parts")).distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.array_join("parts", " ")) + 8)).first()
     passes = math.ceil((size or 1) / settings.index_bytes)
+    items = items.withColumn("share", F.pmod(F.xxhash64("item_id", "parts"), passes))
+    statistics_for = _statistics(items, settings) if passes > 1 else lambda _: None
 
     def leaks_of(number: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64("item_id", "parts"), passes) == number)
-        benchmark = _Benchmark(share.orderBy("item_id", "parts").collect(), settings)
+        share = items.where(F.col("share") == number).drop("share").orderBy("item_id", "parts")
+        benchmark = _Benchmark(share.collect(), settings, statistics_for(number))
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
         return batched_udf(docs.sparkSession, lambda text: shared.value.leaks(text), _LEAKS)("text")
 
@@ -103,21 +107,55 @@ def drop_contaminated(
     return find_leaks(docs, items, settings, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
+def _item_terms(parts: Sequence[str | None], settings: LeakSettings) -> tuple[np.ndarray, int]:
+    """An item's term hashes, none if it is too short, and the number of its question's words."""
+    first, *rest = map(word_hashes, parts)
+    words = np.concatenate([first, *rest])
+    counted = words if len(words) >= settings.min_words else words[:0]
+    return ngram_hashes(counted, settings.term_words), len(first) if rest else (len(words) + 1) // 2
+
+
+def _statistics(items: DataFrame, settings: LeakSettings) -> Callable[[int], Statistics]:
+    """Count over all ``items``. Each ``share`` of them then fetches the counts of its own terms."""
+
+    def signed_terms(parts: list[str | None]) -> np.ndarray:
+        return _item_terms(parts, settings)[0].view(np.int64)
+
+    terms = batched_udf(items.sparkSession, signed_terms, "array<long>")("parts")
+    hashed, size = materialize(items.select("share", terms.alias("terms"))), F.size("terms")
+    totals = hashed.where(size > 0).agg(F.count("*"), F.sum(size), F.max(size)).fillna(0).first()
+    held = hashed.select("share", F.explode(F.array_distinct("terms")).alias("term"))
+    counted = held.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("share").alias("of"))
+    common = materialize(counted.where(F.size("of") > 1))
+
+    def statistics_for(share: int) -> Statistics:
+        own = common.where(F.array_contains("of", share)).drop("of").toArrow()
+        holders = pd.Series(own["n"].to_numpy(), own["term"].to_numpy().view(np.uint64))
+        return Statistics(*totals, holders)
+
+    return statistics_for
+
+
 class _Benchmark:
     """Indexed items. Passages overlap by half, and a half is long enough for a copy of any item."""
 
-    def __init__(self, items: Sequence[tuple[int, list[str]]], settings: LeakSettings):
+    def __init__(
+        self,
+        items: Sequence[tuple[int, list[str]]],
+        settings: LeakSettings,
+        whole: Statistics | None = None,
+    ):
         self._settings = settings
         self._ids, self._question_words, terms = [], [], []
         for item_id, parts in items:
-            first, *rest = map(word_hashes, parts)
-            words = np.concatenate([first, *rest])
-            if len(words) >= max(settings.min_words, settings.term_words):
+            hashes, question_words = _item_terms(parts, settings)
+            if len(hashes):
                 self._ids.append(item_id)
-                self._question_words.append(len(first) if rest else (len(words) + 1) // 2)
-                terms.append(ngram_hashes(words, settings.term_words))
-        self._index = Bm25Index(terms)
-        self._stride = math.ceil(STRETCH * max(map(len, terms), default=1))
+                self._question_words.append(question_words)
+                terms.append(hashes)
+        self._index = Bm25Index(terms, whole=whole)
+        longest = whole.longest if whole else max(map(len, terms), default=0)
+        self._stride = math.ceil(STRETCH * max(longest, 1))
         self._index.set_bars(np.array([self._bar(item) for item in range(len(terms))]))
 
     def leaks(self, text: str | None) -> list[tuple]:

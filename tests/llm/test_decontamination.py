@@ -123,6 +123,16 @@ def test_a_benchmark_split_into_several_indexes_finds_the_same(spark, table):
     assert leaks_by_doc(docs, items, LeakSettings(index_bytes=1500)) == whole
 
 
+def test_partial_copies_score_the_same_in_a_split_benchmark(spark, table):
+    texts = [f"{prose(500 + n % 3, 6)} {prose(n, 14 + n * n // 2)}" for n in range(20)]
+    items = table("item_id long, text string", *enumerate([*texts, "too short", None]))
+    quotes = (f"{excerpt(text, 2, 14)} {prose(99, 260)} {excerpt(text, 16, 4)}" for text in texts)
+    docs = corpus(spark, [Doc(n, f"{prose(98, 17 * n)} {text}") for n, text in enumerate(quotes)])
+    whole = leaks_by_doc(docs, items)
+    assert all(whole[n][0].item_id == n and whole[n][0].score < 1 for n in range(20))
+    assert leaks_by_doc(docs, items, LeakSettings(index_bytes=3500)) == whole
+
+
 def test_several_passes_keep_odd_rows_and_store_no_texts(spark, odd_docs, table, no_broadcast):
     items = table("item_id long, text string", *((n, prose(n, 30)) for n in range(7, 13)))
     whole = find_leaks(odd_docs, items)
