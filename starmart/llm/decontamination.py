@@ -5,6 +5,7 @@ is then verified, by how much of its question and of its answer the passage repe
 For a benchmark that fits into one index, the corpus is only scanned and never shuffled.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +23,8 @@ from starmart.llm.workers import batched_udf
 from starmart.operators.frames import union_all
 from starmart.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # How much longer than an item a copy of it may be, through inserted words.
 STRETCH = 1.5
 # Keeps a bound below its exact value, whichever way floating point rounds it.
@@ -39,7 +42,9 @@ class LeakSettings:
     ``quoted_words`` of its words in a row are there. It is retrieved at a score of ``threshold``,
     or at the least score that a leak of it can have if that is lower, so retrieval loses no leak.
 
-    Items of fewer than ``min_words`` words would be found by chance, and never count.
+    In scripts written without spaces, such as Chinese, Japanese and Thai, each letter is a word.
+    Items of fewer than ``min_words`` words would be found by chance, and never count. A warning in
+    the log says how many there are.
 
     An index is built from about ``index_bytes`` of text at most. A larger benchmark is split, and
     takes one pass over the corpus for each part. A pass stores only the leaks that it found.
@@ -73,14 +78,17 @@ def find_leaks(
     """
     parts = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
     items = items.select(F.col("item_id").cast("long"), F.array(*parts).alias("parts")).distinct()
-    (size,) = items.agg(F.sum(F.octet_length(F.array_join("parts", " ")) + 8)).first()
+    item_bytes = F.octet_length(F.array_join("parts", " ")) + 8
+    count, size = items.agg(F.count("*"), F.sum(item_bytes)).first()
     passes = math.ceil((size or 1) / settings.index_bytes)
     items = items.withColumn("share", F.pmod(F.xxhash64("item_id", "parts"), passes))
     statistics_for = _statistics(items, settings) if passes > 1 else lambda _: None
+    indexed = []
 
     def leaks_of(number: int) -> Column:
         share = items.where(F.col("share") == number).drop("share").orderBy("item_id", "parts")
         benchmark = _Benchmark(share.collect(), settings, statistics_for(number))
+        indexed.append(len(benchmark))
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
         return batched_udf(docs.sparkSession, lambda text: shared.value.leaks(text), _LEAKS)("text")
 
@@ -95,6 +103,10 @@ def find_leaks(
         by_document = union_all(map(leaking, range(passes))).groupBy("key")
         leaks = materialize(by_document.agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
         docs = with_value(docs, leaks, found).withColumn(found, F.coalesce(found, F.array()))
+    if short := count - sum(indexed):
+        least = max(settings.min_words, settings.term_words)
+        message = "%d of %d benchmark items have under %d words and are not searched for"
+        log.warning(message, short, count, least)
     keyed = F.transform(found, lambda leak: F.struct(-leak.score, leak.alias("leak")))
     return docs.withColumn(into, F.sort_array(keyed)["leak"]).drop(found)
 
@@ -107,9 +119,13 @@ def drop_contaminated(
     return find_leaks(docs, items, settings, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
+def _words(text: str | None) -> np.ndarray:
+    return word_hashes(text, split_unspaced=True)
+
+
 def _item_terms(parts: Sequence[str | None], settings: LeakSettings) -> tuple[np.ndarray, int]:
     """An item's term hashes, none if it is too short, and the number of its question's words."""
-    first, *rest = map(word_hashes, parts)
+    first, *rest = map(_words, parts)
     words = np.concatenate([first, *rest])
     counted = words if len(words) >= settings.min_words else words[:0]
     return ngram_hashes(counted, settings.term_words), len(first) if rest else (len(words) + 1) // 2
@@ -158,9 +174,12 @@ class _Benchmark:
         self._stride = math.ceil(STRETCH * max(longest, 1))
         self._index.set_bars(np.array([self._bar(item) for item in range(len(terms))]))
 
+    def __len__(self) -> int:
+        return len(self._ids)
+
     def leaks(self, text: str | None) -> list[tuple]:
         best = {}
-        terms = self._index.terms(ngram_hashes(word_hashes(text), self._settings.term_words))
+        terms = self._index.terms(ngram_hashes(_words(text), self._settings.term_words))
         for passage in self._passages(terms):
             query = passage[passage >= 0].tolist()
             for item, score in self._index.search(query):

@@ -13,6 +13,11 @@ PIECE_CHARS = 2**18
 _BLANK = re.compile("[ \n]")
 # Unicode's first four planes hold all its letters and digits.
 _TABLE_SIZE = 0x40000
+# How the Unicode names of characters begin in the scripts that put no spaces between words.
+_UNSPACED = re.compile(
+    r"(CJK|IDEOGRAPHIC|HIRAGANA|KATAKANA|HENTAIGANA|BOPOMOFO|YI|THAI|LAO|KHMER|MYANMAR"
+    r"|TAI|NEW TAI LUE|BALINESE|JAVANESE|BUGINESE)\b"
+)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_MULTIPLIERS = np.array([xxh3_64_intdigest(bytes([n])) | 1 for n in range(256)], np.uint64)
 
@@ -47,6 +52,14 @@ def _kind_table() -> np.ndarray:
     return np.fromiter(map(_kind, map(chr, range(_TABLE_SIZE))), np.uint8)
 
 
+@cache
+def _unspaced_table() -> np.ndarray:
+    letters = np.flatnonzero(_kind_table() == Kind.LOWER.value).tolist()
+    table = np.zeros(_TABLE_SIZE, bool)
+    table[[point for point in letters if _UNSPACED.match(unicodedata.name(chr(point), ""))]] = True
+    return table
+
+
 def pieces(text: str | None) -> Iterator[str]:
     """A text cut between words into one or more pieces, so that no array of it gets large."""
     text, start = text or "", 0
@@ -64,21 +77,40 @@ def kinds_of(points: np.ndarray) -> np.ndarray:
     return _kind_table().take(points, mode="clip")
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash of each run of letters and digits, whatever its case and Unicode form."""
-    return np.concatenate([_word_hashes(piece) for piece in pieces(text)])
+def word_hashes(text: str | None, split_unspaced: bool = False) -> np.ndarray:
+    """A hash of each run of letters and digits, whatever its case and Unicode form.
 
+    With ``split_unspaced``, each letter of a script written without spaces is a word of its own,
+    together with its marks.
+    """
+    return np.concatenate([_word_hashes(piece, split_unspaced) for piece in pieces(text)])
 
-def _word_hashes(piece: str) -> np.ndarray:
+
+def _word_hashes(piece: str, split_unspaced: bool) -> np.ndarray:
     points = code_points(f" {unicodedata.normalize('NFKC', piece).casefold()} ")
     in_word = kinds_of(points) <= Kind.DIGIT.value
     starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
     letters, lengths = points[in_word], ends - starts
     firsts = lengths.cumsum() - lengths
+    if split_unspaced and not piece.isascii():
+        firsts = _split_unspaced(letters, firsts)
+        lengths = np.diff(firsts, append=len(letters))
     places = (np.arange(len(letters)) - firsts.repeat(lengths)) & 255
     return np.add.reduceat(letters * _PLACE_MULTIPLIERS.take(places), firsts)
 
 
+def _split_unspaced(letters: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The words' ``firsts``, and more of them at and after each letter of an unspaced script."""
+    unspaced = _unspaced_table().take(letters, mode="clip")
+    if not unspaced.any():
+        return firsts
+    bases = np.flatnonzero(kinds_of(letters) != Kind.MARK.value)
+    opens = unspaced.copy()
+    opens[bases[1:]] |= unspaced[bases[:-1]]
+    opens[firsts] = True
+    return np.flatnonzero(opens)
+
+
 def ngram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` neighbours in ``hashes``. Its high bits are the best."""
     count = max(len(hashes) - length + 1, 0)

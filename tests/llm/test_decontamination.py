@@ -159,6 +159,31 @@ def test_odd_rows_and_odd_items(odd_docs, table):
     assert bag(kept.select(*Doc._fields)) == bag(clean)
 
 
+@pytest.mark.parametrize(
+    "item",
+    [
+        "小明用3个篮子装了十二个苹果和八个橘子，每个篮子里有几个苹果？四个",
+        "たろうはスーパーでりんごをいくつかいましたか。みっつです",
+        "แม่ค้าขายมะม่วงได้กี่ผลในตอนเช้า",
+    ],
+    ids=["Chinese", "Japanese", "Thai"],
+)
+def test_items_written_without_spaces_leak(spark, table, item):
+    texts = [item, f"前面的话{item}后面的话", f"{item[:11]}\n{item[11:]}", item[:4], item[::-1]]
+    docs = corpus(spark, [Doc(n, text) for n, text in enumerate(texts)])
+    found = leaks_by_doc(docs, table("item_id long, text string", (1, item)))
+    assert [list(map(tuple, found[n])) for n in range(5)] == [[(1, 1.0, 1.0, 1.0)]] * 3 + [[]] * 2
+
+
+@pytest.mark.parametrize("index_bytes", [100, 2**20])
+def test_items_too_short_to_count_are_reported(no_docs, table, caplog, index_bytes):
+    items = table("item_id long, text string", (1, ITEM), (2, "just four short words"), (3, None))
+    find_leaks(no_docs, items.where("item_id = 1"))
+    assert "benchmark items" not in caplog.text
+    find_leaks(no_docs, items, LeakSettings(index_bytes=index_bytes))
+    assert caplog.text.count("2 of 3 benchmark items have under 5 words") == 1
+
+
 def test_empty_tables_leak_nothing(odd_docs, no_docs, table):
     assert drop_contaminated(odd_docs, table(ITEM_COLUMNS)).count() == len(ODD_DOCS)
     assert leaks_by_doc(no_docs, table(ITEM_COLUMNS, (1, QUESTION, ANSWER))) == {}
