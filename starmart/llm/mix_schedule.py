@@ -70,6 +70,9 @@ class Schedule:
 
     A source is used up once before any of it repeats. Each such epoch takes the full blocks in a
     new order and the short last block at its end. A source's very last draw is cut to its target.
+
+    Many sources are scheduled in groups, which fill the same shards. These sources are then number
+    ``group`` and start at ``first_source``, and ``group_quotas`` has every group's total of blocks.
     """
 
     sizes: tuple[int, ...]
@@ -77,6 +80,9 @@ class Schedule:
     block_words: int
     shard_blocks: int
     seed: int
+    group: int = 0
+    first_source: int = 0
+    group_quotas: tuple[int, ...] = ()
 
     @property
     def quotas(self) -> np.ndarray:
@@ -87,18 +93,19 @@ class Schedule:
 
     @property
     def shards(self) -> int:
-        return -(-int(self.quotas.sum()) // self.shard_blocks)
+        return -(-int(self._all_quotas().sum()) // self.shard_blocks)
 
     def slots(self, shard: int) -> dict[str, np.ndarray]:
         """For each slot of ``shard`` the source, epoch and block it holds, and how many words."""
-        before, counts = self._counts(shard)
-        sources = np.flatnonzero(counts).tolist()
+        before, counts, groups = self._counts(shard)
+        sources = np.flatnonzero(counts).tolist() or [0]
         drawn = (self._draws(at, before[at] + np.arange(counts[at])) for at in sources)
         epoch, block, length = map(np.concatenate, zip(*drawn))
+        order = np.random.default_rng([self.seed, 1, shard]).permutation(groups.sum())
         return {
             "shard": np.full(len(block), shard),
-            "slot": np.random.default_rng([self.seed, 1, shard]).permutation(len(block)),
-            "source_number": np.repeat(np.arange(len(counts)), counts),
+            "slot": order[groups[: self.group].sum() :][: len(block)],
+            "source_number": self.first_source + np.repeat(np.arange(len(counts)), counts),
             "epoch": epoch,
             "block": block,
             "length": length,
@@ -107,23 +114,29 @@ class Schedule:
     def _blocks_in(self, words: np.ndarray | int) -> np.ndarray | int:
         return -(-words // self.block_words)
 
-    def _counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each source's blocks in all earlier shards, and in this one.
+    def _all_quotas(self) -> np.ndarray:
+        return np.array(self.group_quotas or [self.quotas.sum()], np.int64)
+
+    def _counts(self, shard: int) -> tuple[np.ndarray, ...]:
+        """Each source's blocks in all earlier shards and in this one, and each group's in this one.
 
         The range of shards is halved again and again, and a multinomial draw parts the quotas
         between the halves. The shards' counts so vary by chance, but add up to the quotas.
         """
-        counts = self.quotas
+        counts, groups = self.quotas, self._all_quotas()
         before, low, high = np.zeros_like(counts), 0, self.shards
         while high - low > 1:
             middle = (low + high) // 2
-            random = np.random.default_rng([self.seed, 2, middle])
-            lower = _multinomial(random, (middle - low) * self.shard_blocks, counts)
+            shared = np.random.default_rng([self.seed, 4, middle])
+            lower_groups = _multinomial(shared, (middle - low) * self.shard_blocks, groups)
+            random = np.random.default_rng([self.seed, 2, middle + self.group * self.shards])
+            lower = _multinomial(random, lower_groups[self.group], counts)
             if shard < middle:
-                counts, high = lower, middle
+                counts, groups, high = lower, lower_groups, middle
             else:
                 before, counts, low = before + lower, counts - lower, middle
-        return before, counts
+                groups = groups - lower_groups
+        return before, counts, groups
 
     def _draws(self, source: int, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
         size = self.sizes[source]
@@ -131,6 +144,7 @@ class Schedule:
         blocks, full = places.copy(), size // self.block_words
         for epoch in np.unique(epochs).tolist():
             shuffled = (epochs == epoch) & (places < full)
-            blocks[shuffled] = permuted(places[shuffled], full, [self.seed, 3, source, epoch])
+            seed = [self.seed, 3, self.first_source + source, epoch]
+            blocks[shuffled] = permuted(places[shuffled], full, seed)
         left = np.minimum(size, self.words[source] - epochs * size) - places * self.block_words
         return epochs, blocks, np.minimum(left, self.block_words)

@@ -7,7 +7,7 @@ on word counts; texts are shuffled only when the mix is asked for them.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, count, cycle
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +22,16 @@ from starmart.llm.corpus import (
     spare_name,
 )
 from starmart.llm.mix_schedule import Schedule, source_targets
-from starmart.llm.workers import ship_library
-from starmart.operators.frames import literal_rows
+from starmart.llm.workers import batched_udf, python_rows
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import running_totals
 from starmart.storage.scratch import materialize
 
-MAX_SOURCES = 100_000
+SOURCES_PER_TASK = 100_000
 SLOTS_PER_TASK = 2**20
 _WORD = f"[^{BLANKS}]+"
-_SOURCES = "name string, source_number long, source_size long, target double, source_start long"
+# Enough binary places to make a whole number of any double's mantissa.
+_MANTISSA_BITS = 54
 _SLOTS = "shard long, slot long, source_number long, epoch long, block long, length long"
 
 
@@ -101,7 +102,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Mapping[str | None, float] | DataFrame,
     *,
     volume: float = 1.0,
     max_epochs: float = 3,
@@ -114,6 +115,9 @@ def mix_sources(
     Words are parted by ASCII white space. No source is used more than ``max_epochs`` times, and
     each gives its target to the nearest word. The mix depends only on the rows and the ``seed``.
 
+    There may be any number of sources. For many, give ``weights`` as a table with one row of
+    ``source`` and ``weight`` for each.
+
     A null source is a source, under the key None, and one without a weight gives nothing. Null,
     empty and blank texts have no words and are never drawn; a very long text fills many blocks.
     Each row is a document of its own, also where ids are null or rows repeat. An empty corpus
@@ -122,33 +126,74 @@ def mix_sources(
     spark = docs.sparkSession
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
     sized = materialize(docs.select(_key(docs).alias("key"), "source", size.alias("size")))
-    totals = dict(_per_source(sized.groupBy("source").agg(F.sum("size"))))
-    sizes = tuple(totals.values())
-    shares = [weights.get(source, 0) for source in totals]
-    targets = source_targets(sizes, shares, volume * sum(sizes), max_epochs)
-    schedule = Schedule(sizes, tuple(map(round, targets)), block_words, shard_blocks, seed)
-
-    plan = zip(totals, count(), sizes, targets, accumulate(sizes, initial=0))
-    sources = F.broadcast(literal_rows(spark, plan, _SOURCES))
-    packed = _pack(sized.join(sources, F.col("source").eqNullSafe(F.col("name"))), seed)
-    pieces = _pieces(packed, block_words)
-    drawn = pieces.join(_slots(spark, schedule).hint("shuffle_hash"), ["source_number", "block"])
+    weights = weights if isinstance(weights, DataFrame) else _weight_table(spark, weights)
+    sources = _sources(sized, weights)
+    sources = sources.withColumn("target", _target(sources, volume, max_epochs))
+
+    # Inside a struct, a null source joins like any other.
+    name = F.struct("source").alias("name")
+    placed = lookup(sized.select(name, "key", "size"), sources.select(name, "*"), "name")
+    packed = _pack(placed, seed)
+    slots = _slots(sources, block_words, shard_blocks, seed).hint("shuffle_hash")
+    drawn = _pieces(packed, block_words).join(slots, ["source_number", "block"])
     n_words = F.least("n_words", F.col("length") - F.col("offset"))
     spans = drawn.withColumn("n_words", n_words).where(F.col("n_words") > 0)
     return Mix(docs, packed, spans.drop("source_number", "length"))
 
 
-def cycled_weights(docs: DataFrame, *weights: float) -> dict[str | None, float]:
+def cycled_weights(docs: DataFrame, *weights: float) -> DataFrame:
     """``weights`` dealt in turn to the corpus's sources, in code point order with null last."""
-    sources = _per_source(docs.select("source").distinct())
-    return {source: weight for (source,), weight in zip(sources, cycle(weights))}
+    sources = _numbered(materialize(docs.select("source").distinct()))
+    turn = (F.col("source_number") % len(weights)).cast("int")
+    return sources.select("source", F.lit(list(map(float, weights)))[turn].alias("weight"))
+
+
+def _weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
+    columns = {"source": list(weights), "weight": list(map(float, weights.values()))}
+    schema = pa.schema({"source": pa.string(), "weight": pa.float64()})
+    return spark.createDataFrame(pa.table(columns, schema))
+
 
+def _numbered(sources: DataFrame, **totals: Column) -> DataFrame:
+    laid = running_totals(sources, [F.asc_nulls_last("source")], {"place": F.lit(1), **totals})
+    return laid.withColumn("source_number", F.col("place") - 1)
 
-def _per_source(rows: DataFrame) -> list[tuple]:
-    found = rows.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    return found
+
+def _sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source's number, size and weight, and the words of all sources before it."""
+    rows = sized.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
+    size, weight = F.col("source_size"), F.zeroifnull(F.max("weight")).cast("double")
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), weight.alias("weight"))
+    laid = _numbered(materialize(totals.where(size.isNotNull())), end=size)
+    start = (F.col("end") - size).alias("source_start")
+    return materialize(laid.select("source", "source_number", "source_size", "weight", start))
+
+
+def _target(sources: DataFrame, volume: float, max_epochs: float) -> Column:
+    """A source's share of the words, as ``source_targets`` would give it.
+
+    The sources that are used up count as one, and so do the others. Any whose share then exceeds
+    its limit is used up too, until none does. Weights are added as whole numbers for each binary
+    exponent, so that their sum does not depend on the order of the rows.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    words, negative = sources.agg(F.zeroifnull(F.sum(size)), F.bool_or(weight < 0)).first()
+    if negative:
+        raise ValueError("weights must not be negative")
+    exponent = F.floor(F.log2(weight))
+    mantissa = (weight / F.pow(2.0, exponent) * 2**_MANTISSA_BITS).cast("long").cast("decimal(38)")
+    limit, used_up, before = size * float(max_epochs), F.lit(False), None
+    while True:
+        pools = sources.where(weight > 0).groupBy(used_up.alias("used_up"), exponent)
+        sizes, weights = [0, 0], [0, 0]
+        for pool, power, supply, digits in pools.agg(F.sum(size), F.sum(mantissa)).collect():
+            sizes[pool] += supply
+            weights[pool] += int(digits) * Fraction(2) ** (power - _MANTISSA_BITS)
+        left, _ = source_targets(sizes, weights, volume * words, max_epochs)
+        share = weight * left / float(weights[0] or 1)
+        if weights == before:
+            return F.when(used_up, limit).otherwise(share)
+        used_up, before = used_up | (share > limit), weights
 
 
 def _key(docs: DataFrame) -> Column:
@@ -190,12 +235,29 @@ def _pieces(packed: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
+def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """Every slot's block. A task fills what one group of sources has of some of the shards."""
+    layout, group_size = (block_words, shard_blocks, seed), SOURCES_PER_TASK
+    wanted = F.bround("target").cast("long").alias("words")
+    members = F.sort_array(F.collect_list(F.struct("source_number", "source_size", wanted)))
+    number = F.call_function("div", F.col("source_number"), F.lit(group_size)).alias("group")
+    groups = sources.groupBy(number).agg(
+        members["source_size"].alias("sizes"), members["words"].alias("words")
+    )
+
+    def blocks(sizes: list[int], words: list[int]) -> int:
+        return int(Schedule(sizes, words, *layout).quotas.sum())
+
+    quota = batched_udf(sources.sparkSession, blocks, "long")("sizes", "words")
+    quotas = tuple(total for _, total in sorted(groups.select("group", quota).collect()))
+    tasks = 1 + sum(quotas) // SLOTS_PER_TASK
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch["id"].to_pylist():
-                yield pa.record_batch(schedule.slots(shard))
+            for group, sizes, words, task in python_rows(*batch.columns):
+                schedule = Schedule(sizes, words, *layout, group, group * group_size, quotas)
+                for shard in range(task, schedule.shards, tasks):
+                    yield pa.record_batch(schedule.slots(shard))
 
-    ship_library(spark)
-    tasks = 1 + int(schedule.quotas.sum()) // SLOTS_PER_TASK
-    return spark.range(schedule.shards, numPartitions=tasks).mapInArrow(fill, _SLOTS)
+    work = groups.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return work.repartition(max(tasks * len(quotas), 1)).mapInArrow(fill, _SLOTS)

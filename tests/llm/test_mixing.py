@@ -82,7 +82,7 @@ def test_only_the_seed_changes_a_mix(spark, mix, setting, no_broadcast):
 
 def test_two_full_epochs_double_every_odd_row_with_words(odd_docs):
     weights = cycled_weights(odd_docs, 1, 2, 3)
-    assert list(weights.items()) == [("books", 1), ("web", 2), ("Émile", 3), (None, 1)]
+    assert bag(weights) == bag([("books", 1.0), ("web", 2.0), ("Émile", 3.0), (None, 1.0)])
     doubled = mix_sources(odd_docs, weights, volume=2, max_epochs=2)
     expected = [(doc.doc_id, len(words(doc.text)), 2 * len(words(doc.text))) for doc in ODD_DOCS]
     assert bag(doubled.usage().select("doc_id", "size", "taken")) == bag(expected)
@@ -91,6 +91,18 @@ def test_two_full_epochs_double_every_odd_row_with_words(odd_docs):
     assert bag(documents.select(*Doc._fields)) == bag([d for d in ODD_DOCS if words(d.text)] * 2)
 
 
+def test_more_sources_than_one_task_holds_are_all_mixed(spark, no_broadcast):
+    sizes = [1 + n % 7 for n in range(100_003)]
+    docs = [Doc(n, "word " * size, "en", f"site{n:06}") for n, size in enumerate(sizes)]
+    mixed = queries.standard_mix(corpus(spark, docs))
+    usage = mixed.usage().toArrow().sort_by("doc_id").to_pydict()
+    targets = source_targets(sizes, [1 + n % 3 for n in range(len(sizes))], sum(sizes), 3)
+    assert usage["target"] == targets
+    assert usage["taken"] == list(map(round, targets))
+    places = mixed.spans.selectExpr("shard * 4096 + slot").toArrow()[0].to_pylist()
+    assert sorted(places) == list(range(len(places)))
+
+
 def test_a_corpus_without_words_gives_an_empty_mix(spark, no_docs):
     assert queries.standard_mix(no_docs).usage().collect() == []
     wordless = queries.standard_mix(corpus(spark, [Doc(1, None)]))
