sales_reconcile_and_repair: tally the source once

Symptom: Two repairs and their report scanned the same source four times, and each repair read its batch back to learn whether it was empty.
Evidence: On 3,048,000 sales the query read 41,750,524 rows in 18 scans. Its two costliest stages were the checksum passes, and both hashed the whole source.
Fix: tally_sales takes the source's daily counts and checksums once, for both repairs and the report. Each repair still scans the stored fact table, and its batch is counted while it is written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 467 -> 293 s, shuffle 0.77 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 69 MB; at 6 GB of input CPU 1868 -> 1018 s, shuffle 5.93 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 24.67 -> 21.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 906 -> 76 MB; with hot keys, at 1 GB of input CPU 350 -> 303 s, shuffle 0.75 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 69 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
@@ -28,36 +29,59 @@ class Difference:
     left_over: DataFrame
 
 
+@dataclass(frozen=True)
+class Tally:
+    """A table's row count and checksum per part, and the columns that were hashed for it."""
+
+    dtypes: list[tuple[str, str]]
+    totals: dict[object, tuple[int, Decimal]]
+
+    @property
+    def rows(self) -> int:
+        return sum(count for count, _ in self.totals.values())
+
+
 def row_checksum(columns: Sequence[str]) -> Column:
     """A hash of a row, of a type that can be summed over any number of rows."""
     return _row_hash(columns).cast("decimal(20,0)")
 
 
-def difference(first: DataFrame, second: DataFrame, part: Column | None = None) -> Difference:
+def tally(rows: DataFrame, part: Column) -> Tally:
+    """Scan a table once, for any number of comparisons by the same ``part``."""
+    return _tallies(rows.withColumn(SURPLUS, F.lit(1)), part)[0]
+
+
+def difference(
+    first: DataFrame,
+    second: DataFrame,
+    part: Column | None = None,
+    first_tally: Tally | None = None,
+) -> Difference:
     """Pair the rows of two tables by all the columns of the first.
 
     Shuffling both tables whole is avoided. They are first compared by row count and checksum per
     ``part``, which must have few values and is by default a bucket of the row's hash. Only the
     parts that differ are then compared row by row.
+
+    A ``first_tally`` at hand spares the first table its scan for checksums, provided that it was
+    taken over the columns and types that are compared now.
     """
     columns, surplus = first.columns, F.col(SURPLUS)
     part = F.pmod(_row_hash(columns), HASH_BUCKETS) if part is None else part
     signed = first.withColumn(SURPLUS, F.lit(1)).unionByName(
         second.select(columns).withColumn(SURPLUS, F.lit(-1))
     )
-    compared = signed.groupBy(part.alias("part")).agg(
-        F.count_if(surplus > 0).alias("first"),
-        F.count_if(surplus < 0).alias("second"),
-        F.sum(surplus * row_checksum(columns)).alias("checksum"),
-    )
-    parts = compared.collect()
-    differing = [(row.part,) for row in parts if row.first != row.second or row.checksum]
-    listed = literal_rows(first.sparkSession, differing, f"_part {dict(compared.dtypes)['part']}")
+    if first_tally and first_tally.dtypes == signed.drop(SURPLUS).dtypes:
+        _, second_tally = _tallies(signed.where(surplus < 0), part)
+    else:
+        first_tally, second_tally = _tallies(signed, part)
+    differing = {(value,) for value, _ in first_tally.totals.items() ^ second_tally.totals.items()}
+    part_columns = signed.select(part.alias("_part")).schema.toNullable().toDDL()
+    listed = literal_rows(first.sparkSession, differing, part_columns)
     in_doubt = signed.join(F.broadcast(listed), part.eqNullSafe(F.col("_part")), "semi")
     copies = in_doubt.where(F.lit(bool(differing))).groupBy(columns)
     balance = copies.agg(F.sum(surplus).alias(SURPLUS))
-    sizes = sum(row.first for row in parts), sum(row.second for row in parts)
-    return Difference(*sizes, balance.where(surplus != 0))
+    return Difference(first_tally.rows, second_tally.rows, balance.where(surplus != 0))
 
 
 def without_near_pairs(left_over: DataFrame, inexact: Sequence[str], tolerance: float) -> DataFrame:
@@ -91,16 +115,20 @@ def without_near_pairs(left_over: DataFrame, inexact: Sequence[str], tolerance:
 
 
 def missing_rows(
-    source: DataFrame, target: DataFrame, period: Column, ignored: Sequence[str] = ()
+    source: DataFrame,
+    target: DataFrame,
+    period: Column,
+    ignored: Sequence[str] = (),
+    source_tally: Tally | None = None,
 ) -> DataFrame:
     """The rows of ``source`` that ``target`` lacks, sought only in each ``period`` that differs.
 
     The result is that of ``source.exceptAll(target)``, which would make all copies of a row in one
     task. ``ignored`` columns are not compared. Where source rows differ in nothing else, those
-    returned get the greatest of their values.
+    returned get the greatest of their values. A ``source_tally`` must be by the same ``period``.
     """
     compared = source.drop(*ignored)
-    lacking = difference(compared, target, period).left_over
+    lacking = difference(compared, target, period, source_tally).left_over
     if carried := [name for name in source.columns if name not in compared.columns]:
         key = F.struct(*compared.columns).alias("_key")
         wanted = lacking.select(key, SURPLUS)
@@ -110,6 +138,16 @@ def missing_rows(
     return repeat_rows(lacking, F.col(SURPLUS), "_copy").select(source.columns)
 
 
+def _tallies(signed: DataFrame, part: Column) -> tuple[Tally, Tally]:
+    """The tallies of the rows whose ``SURPLUS`` is 1 and of those where it is -1, in one job."""
+    hashed = signed.drop(SURPLUS)
+    summed = signed.groupBy(SURPLUS, part).agg(F.count("*"), F.sum(row_checksum(hashed.columns)))
+    totals = {1: {}, -1: {}}
+    for sign, value, count, checksum in summed.collect():
+        totals[sign][value] = count, checksum
+    return Tally(hashed.dtypes, totals[1]), Tally(hashed.dtypes, totals[-1])
+
+
 def _row_hash(columns: Sequence[str]) -> Column:
     # The hash skips nulls, so it is also told where they are.
     return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight, month_of
 from starmart.functions.money import exact_sum, or_zero
-from starmart.operators.difference import missing_rows
-from starmart.operators.frames import labelled, union_all
+from starmart.operators.difference import Tally, missing_rows, tally
+from starmart.operators.frames import labelled, literal_rows, observed, union_all
 from starmart.plans.sales.extract import SALES
 from starmart.sources.database import Database
 from starmart.storage.partitioned import PartitionedTable
@@ -88,32 +88,58 @@ def reload_recent(source: Database, facts: PartitionedTable, days: int = LOOKBAC
     facts.replace_from(cut, source.rows_after(SALES.facts, SALES.time_column, just_before))
 
 
-def repair_facts(source: DataFrame, workspace: Workspace) -> DataFrame:
+def _sale_day() -> Column:
+    return F.to_date(SALES.time_column).alias("day")
+
+
+def tally_sales(source: DataFrame) -> Tally:
+    """The source's counts and checksums by day. Repairs can share them while it stays the same."""
+    return tally(source, _sale_day())
+
+
+def repair_facts(
+    source: DataFrame, workspace: Workspace, source_tally: Tally | None = None
+) -> DataFrame:
     """Append exactly the source rows that the fact table lacks, and return them.
 
     They are kept in the lake as a repair batch. A second repair finds nothing to add. A column that
     the source ever added or dropped is null in some loads, so rows are not compared by it.
+
+    Given its ``tally_sales``, the source is read only if the stored table differs from it.
     """
     facts, lake = SALES.fact_table(workspace.warehouse), workspace.lake
     name = f"repair-{len(lake.batch_names(REPAIRS)) + 1:06}"
-    day = F.to_date(SALES.time_column)
-    missing = missing_rows(source, facts.read(), day, ignored=facts.partial_columns())
-    lake.write_batch(REPAIRS, missing, name)
+    missing = missing_rows(source, facts.read(), _sale_day(), facts.partial_columns(), source_tally)
+    counted, written = observed(missing, rows=F.count("*"))
+    lake.write_batch(REPAIRS, counted, name)
     repair = lake.batch(REPAIRS, name)
-    if not repair.isEmpty():
+    if written.get["rows"]:
         facts.append(repair)
     return repair
 
 
-def reconciliation(source: DataFrame, repair: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Per month of sale: rows in the source, loaded before the ``repair``, added, and there now."""
-    tables = {"source": source, "repair": repair, "repaired": repaired}
-    stacked = union_all(
-        labelled(rows.select("time_id", "amount_sold"), side=side) for side, rows in tables.items()
-    )
+def reconciliation(
+    source: DataFrame, repair: DataFrame, repaired: DataFrame, source_tally: Tally | None = None
+) -> DataFrame:
+    """Per month of sale: rows in the source, loaded before the ``repair``, added, and there now.
+
+    Given its ``tally_sales``, the source is not read again.
+    """
+    one, no_amount = F.lit(1).alias("rows"), F.lit(None).alias("amount_sold")
+    if source_tally:
+        days = [(day, rows) for day, (rows, _) in source_tally.totals.items()]
+        source_counts = literal_rows(source.sparkSession, days, "day date, rows bigint")
+    else:
+        source_counts = source.select(_sale_day(), one)
+    tables = {
+        "source": source_counts.select("day", "rows", no_amount),
+        "repair": repair.select(_sale_day(), one, "amount_sold"),
+        "repaired": repaired.select(_sale_day(), one, no_amount),
+    }
+    stacked = union_all(labelled(rows, side=side) for side, rows in tables.items())
     in_source, in_repair, in_table = (F.col("side") == side for side in tables)
-    return stacked.groupBy(month_of("time_id").alias("sale_month")).agg(
-        F.count_if(in_source).alias("source_rows"),
+    return stacked.groupBy(month_of("day").alias("sale_month")).agg(
+        F.sum(F.when(in_source, F.col("rows")).otherwise(0)).alias("source_rows"),
         (F.count_if(in_table) - F.count_if(in_repair)).alias("loaded_rows"),
         F.count_if(in_repair).alias("missing_rows"),
         or_zero(exact_sum(F.when(in_repair, F.col("amount_sold")))).alias("missing_amount"),

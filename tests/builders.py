@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,17 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped for the test").isNull())
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever a job reads any of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note_reading() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note_reading, "boolean").asNondeterministic()()), reads
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().explainString(
         rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")

@@ -15,7 +15,7 @@ from starmart.operators.baskets import (
     twins,
 )
 from starmart.operators.checks import NotNull, Relationship, Unique, run_checks
-from starmart.operators.difference import missing_rows
+from starmart.operators.difference import missing_rows, tally
 from starmart.operators.frames import gathered
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup, sift
@@ -24,7 +24,7 @@ from starmart.operators.ranking import running_totals
 from starmart.operators.repeat import repeat_rows
 from starmart.operators.skew import arranged_by
 from starmart.storage.scratch import materialize
-from tests.builders import bag, values
+from tests.builders import bag, metered, values
 
 
 def largest_share(rows):
@@ -105,6 +105,17 @@ def test_missing_rows_sees_a_difference_that_leaves_the_count_alone(table):
     assert bag(missing_rows(source, target, F.col("day"))) == bag([(1, 5, None)])
 
 
+@pytest.mark.parametrize(
+    ("stored", "ignored"), [("a bigint", []), ("a smallint", []), ("a int", ["a"])]
+)
+def test_a_tally_of_other_columns_or_types_puts_no_equal_rows_in_doubt(table, stored, ignored):
+    source, reads = metered(table("day int, a int", (1, 5), (None, None)))
+    target, day = table(f"day int, {stored}", (1, 5), (None, None)), F.col("day")
+    missing = missing_rows(source, target, day, ignored, tally(source, day))
+    before = reads.value
+    assert (missing.collect(), reads.value) == ([], before)
+
+
 def test_running_totals_equal_a_sequential_sum(table):
     chance = random.Random(1)
     rows = [(key, chance.choice([5, 5, chance.randint(-9, 99)])) for key in range(300)]

@@ -31,6 +31,7 @@ from tests.builders import (
     failing,
     forget_catalog,
     jan,
+    metered,
     sale,
     sales_table,
     values,
@@ -221,6 +222,42 @@ class TestLateRows:
         assert late_rows.repair_facts(source, workspace).isEmpty()
         assert bag(facts.read()) == bag(source)
 
+    def test_a_tallied_source_is_read_again_only_to_fetch_missing_rows(self, spark, workspace):
+        rows = [sale(jan(1)), sale(jan(2)), sale(jan(3))]
+        source, reads = metered(sales_table(spark, *rows))
+        facts = SALES.fact_table(workspace.warehouse)
+        facts.load(sales_table(spark, *rows[1:]))
+        tally = late_rows.tally_sales(source)
+        repair = late_rows.repair_facts(source, workspace, tally)
+        assert late_rows.repair_facts(source, workspace, tally).isEmpty()
+        report = late_rows.reconciliation(source, repair, facts.read(), tally)
+        assert report.collect() == [(date(2024, 1, 1), 3, 2, 1, 1, 3)]
+        assert reads.value == 2 * len(rows)
+
+    @pytest.mark.parametrize("tallied", [True, False])
+    def test_the_report_counts_nulls_copies_and_strays(self, spark, workspace, tallied):
+        rows = [*[sale(jan(1), "2.50")] * 3, *[sale(None, None, product=None)] * 2, sale(jan(9))]
+        facts, source = SALES.fact_table(workspace.warehouse), sales_table(spark, *rows)
+        facts.load(sales_table(spark, *rows[2:4], sale(datetime(2024, 2, 29))))
+        tally = late_rows.tally_sales(source) if tallied else None
+        repair = late_rows.repair_facts(source, workspace, tally)
+        assert late_rows.repair_facts(source, workspace, tally).isEmpty()
+        assert bag(late_rows.reconciliation(source, repair, facts.read(), tally)) == bag(
+            [
+                (date(2024, 1, 1), 4, 1, 3, 6, 4),
+                (date(2024, 2, 1), 0, 1, 0, 0, 1),
+                (None, 2, 1, 1, 0, 2),
+            ]
+        )
+
+    def test_an_empty_source_needs_no_repair_and_has_no_months(self, spark, workspace):
+        facts, source = SALES.fact_table(workspace.warehouse), sales_table(spark)
+        facts.load(source)
+        tally = late_rows.tally_sales(source)
+        repair = late_rows.repair_facts(source, workspace, tally)
+        assert late_rows.reconciliation(source, repair, facts.read(), tally).isEmpty()
+        assert len(facts.receipts()) == 1
+
     def test_a_refresh_recomputes_touched_days_in_all_channels(self, spark, folder):
         early = [sale(jan(1)), sale(jan(2)), sale(jan(2), channel=None)]
         late = [sale(jan(2, 9), committed=jan(9)), sale(None, committed=jan(9))]
