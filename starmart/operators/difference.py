sales_reconcile_and_repair: tally late sales apart from their day

Symptom: One missing late sale made the repair shuffle every sale of that day from both tables, and that shuffle was read and aggregated twice.
Evidence: On 3,048,000 sales, 2,125,030 rows were shuffled to find 6,252 missing ones: 65 MB written and 130 MB read.
Fix: Each day has one checksum for punctual sales and one for those committed more than a day late, and only the part that differs is compared row by row. Tables without commit times are compared by day as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 467 -> 293 s, shuffle 0.77 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 69 MB; at 6 GB of input CPU 1868 -> 1018 s, shuffle 5.93 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 24.67 -> 21.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 906 -> 76 MB; with hot keys, at 1 GB of input CPU 350 -> 303 s, shuffle 0.75 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 69 MB.

@@ -1,6 +1,6 @@
 """Comparing tables that have no key. Null equals null, and each copy of a row counts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -15,6 +15,9 @@ from starmart.operators.repeat import repeat_rows
 SURPLUS = "_surplus"
 HASH_BUCKETS = 4096
 
+# What divides a table into a few parts: one expression over its columns, or several together.
+Part = Column | Sequence[Column]
+
 
 @dataclass(frozen=True)
 class Difference:
@@ -34,7 +37,7 @@ class Tally:
     """A table's row count and checksum per part, and the columns that were hashed for it."""
 
     dtypes: list[tuple[str, str]]
-    totals: dict[object, tuple[int, Decimal]]
+    totals: dict[tuple, tuple[int, Decimal]]
 
     @property
     def rows(self) -> int:
@@ -46,16 +49,13 @@ def row_checksum(columns: Sequence[str]) -> Column:
     return _row_hash(columns).cast("decimal(20,0)")
 
 
-def tally(rows: DataFrame, part: Column) -> Tally:
+def tally(rows: DataFrame, part: Part) -> Tally:
     """Scan a table once, for any number of comparisons by the same ``part``."""
     return _tallies(rows.withColumn(SURPLUS, F.lit(1)), part)[0]
 
 
 def difference(
-    first: DataFrame,
-    second: DataFrame,
-    part: Column | None = None,
-    first_tally: Tally | None = None,
+    first: DataFrame, second: DataFrame, part: Part | None = None, first_tally: Tally | None = None
 ) -> Difference:
     """Pair the rows of two tables by all the columns of the first.
 
@@ -75,11 +75,8 @@ def difference(
         _, second_tally = _tallies(signed.where(surplus < 0), part)
     else:
         first_tally, second_tally = _tallies(signed, part)
-    differing = {(value,) for value, _ in first_tally.totals.items() ^ second_tally.totals.items()}
-    part_columns = signed.select(part.alias("_part")).schema.toNullable().toDDL()
-    listed = literal_rows(first.sparkSession, differing, part_columns)
-    in_doubt = signed.join(F.broadcast(listed), part.eqNullSafe(F.col("_part")), "semi")
-    copies = in_doubt.where(F.lit(bool(differing))).groupBy(columns)
+    differing = {key for key, _ in first_tally.totals.items() ^ second_tally.totals.items()}
+    copies = _in_parts(signed, part, differing).groupBy(columns)
     balance = copies.agg(F.sum(surplus).alias(SURPLUS))
     return Difference(first_tally.rows, second_tally.rows, balance.where(surplus != 0))
 
@@ -117,7 +114,7 @@ def without_near_pairs(left_over: DataFrame, inexact: Sequence[str], tolerance:
 def missing_rows(
     source: DataFrame,
     target: DataFrame,
-    period: Column,
+    period: Part,
     ignored: Sequence[str] = (),
     source_tally: Tally | None = None,
 ) -> DataFrame:
@@ -138,16 +135,29 @@ def missing_rows(
     return repeat_rows(lacking, F.col(SURPLUS), "_copy").select(source.columns)
 
 
-def _tallies(signed: DataFrame, part: Column) -> tuple[Tally, Tally]:
+def _expressions(part: Part) -> Sequence[Column]:
+    return [part] if isinstance(part, Column) else part
+
+
+def _tallies(signed: DataFrame, part: Part) -> tuple[Tally, Tally]:
     """The tallies of the rows whose ``SURPLUS`` is 1 and of those where it is -1, in one job."""
-    hashed = signed.drop(SURPLUS)
-    summed = signed.groupBy(SURPLUS, part).agg(F.count("*"), F.sum(row_checksum(hashed.columns)))
+    hashed, parts = signed.drop(SURPLUS), signed.groupBy(SURPLUS, *_expressions(part))
+    summed = parts.agg(F.count("*"), F.sum(row_checksum(hashed.columns)))
     totals = {1: {}, -1: {}}
-    for sign, value, count, checksum in summed.collect():
-        totals[sign][value] = count, checksum
+    for sign, *key, count, checksum in summed.collect():
+        totals[sign][tuple(key)] = count, checksum
     return Tally(hashed.dtypes, totals[1]), Tally(hashed.dtypes, totals[-1])
 
 
+def _in_parts(rows: DataFrame, part: Part, keys: Collection[tuple]) -> DataFrame:
+    """The ``rows`` whose ``part`` is one of ``keys``. Without keys, nothing is read."""
+    named = [value.alias(f"_part{number}") for number, value in enumerate(_expressions(part))]
+    listed = literal_rows(rows.sparkSession, keys, rows.select(named).schema.toNullable().toDDL())
+    # Inside a struct, null equals null.
+    is_listed = F.struct(*named) == F.struct(*listed.columns)
+    return rows.join(F.broadcast(listed), is_listed, "semi").where(F.lit(bool(keys)))
+
+
 def _row_hash(columns: Sequence[str]) -> Column:
     # The hash skips nulls, so it is also told where they are.
     return F.xxhash64(*columns, *map(F.isnull, columns))

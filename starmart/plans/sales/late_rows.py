@@ -92,9 +92,20 @@ def _sale_day() -> Column:
     return F.to_date(SALES.time_column).alias("day")
 
 
+def _repair_parts(sales: DataFrame) -> list[Column]:
+    """The day of a sale and, if commit times are recorded, whether it came more than a day late.
+
+    A few late sales are missed on many days. Tallied apart, they do not draw all the punctual sales
+    of those days into the comparison row by row.
+    """
+    if not dict(sales.dtypes).get("committed_at", "").startswith("timestamp"):
+        return [_sale_day()]
+    return [_sale_day(), F.datediff("committed_at", SALES.time_column) > 1]
+
+
 def tally_sales(source: DataFrame) -> Tally:
     """The source's counts and checksums by day. Repairs can share them while it stays the same."""
-    return tally(source, _sale_day())
+    return tally(source, _repair_parts(source))
 
 
 def repair_facts(
@@ -109,7 +120,9 @@ def repair_facts(
     """
     facts, lake = SALES.fact_table(workspace.warehouse), workspace.lake
     name = f"repair-{len(lake.batch_names(REPAIRS)) + 1:06}"
-    missing = missing_rows(source, facts.read(), _sale_day(), facts.partial_columns(), source_tally)
+    ignored = facts.partial_columns()
+    parts = _repair_parts(source.drop(*ignored))
+    missing = missing_rows(source, facts.read(), parts, ignored, source_tally)
     counted, written = observed(missing, rows=F.count("*"))
     lake.write_batch(REPAIRS, counted, name)
     repair = lake.batch(REPAIRS, name)
@@ -127,7 +140,7 @@ def reconciliation(
     """
     one, no_amount = F.lit(1).alias("rows"), F.lit(None).alias("amount_sold")
     if source_tally:
-        days = [(day, rows) for day, (rows, _) in source_tally.totals.items()]
+        days = [(day, rows) for (day, *_), (rows, _) in source_tally.totals.items()]
         source_counts = literal_rows(source.sparkSession, days, "day date, rows bigint")
     else:
         source_counts = source.select(_sale_day(), one)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime
 from pathlib import Path
 
@@ -76,6 +77,21 @@ def physical_plan(rows: DataFrame) -> str:
     )
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Compute ``rows``, and give one of Spark's metrics for each shuffle, the last first."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply(metric).value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def stored_files(folder: Location) -> dict[Path, int]:
     """Every file below a local folder, with the time at which it was written."""
     files = filter(Path.is_file, Path(folder.path).rglob("*"))

@@ -34,6 +34,7 @@ from tests.builders import (
     metered,
     sale,
     sales_table,
+    shuffled,
     values,
 )
 
@@ -250,6 +251,32 @@ class TestLateRows:
             ]
         )
 
+    def test_a_late_sale_is_found_without_shuffling_its_day(self, spark, workspace, monkeypatch):
+        punctual = [sale(jan(1), customer=number) for number in range(50)]
+        late = sale(jan(1), committed=jan(9))
+        SALES.fact_table(workspace.warehouse).load(sales_table(spark, *punctual))
+        write_batch, shuffled_rows = workspace.lake.write_batch, []
+
+        def measure_and_write(table, rows, name):
+            shuffled_rows.extend(shuffled(rows))
+            write_batch(table, rows, name)
+
+        monkeypatch.setattr(workspace.lake, "write_batch", measure_and_write)
+        repair = late_rows.repair_facts(sales_table(spark, *punctual, late), workspace)
+        assert bag(repair) == bag(sales_table(spark, late))
+        assert sum(shuffled_rows) == 1
+
+    @pytest.mark.parametrize("loaded_without", [[], ["committed_at"]])
+    def test_a_repair_needs_no_commit_times(self, table, workspace, loaded_without):
+        columns = "time_id timestamp_ntz, committed_at timestamp_ntz"
+        rows = [(jan(1), jan(5)), (jan(2), None), (jan(2), None), (jan(3), jan(3)), (None, None)]
+        facts, source = SALES.fact_table(workspace.warehouse), table(columns, *rows)
+        facts.load(table(columns, *rows[:2]).drop(*loaded_without))
+        facts.load(table(columns))
+        tally = late_rows.tally_sales(source)
+        assert bag(late_rows.repair_facts(source, workspace, tally)) == bag(rows[2:])
+        assert late_rows.repair_facts(source, workspace, tally).isEmpty()
+
     def test_an_empty_source_needs_no_repair_and_has_no_months(self, spark, workspace):
         facts, source = SALES.fact_table(workspace.warehouse), sales_table(spark)
         facts.load(source)
