@@ -15,7 +15,7 @@ from starmart.operators.frames import gathered, observed
 from starmart.plans.loading import Star
 from starmart.plans.steps import for_each, side_by_side
 from starmart.sources.database import Database
-from starmart.storage.evolution import SchemaChangeError, all_columns, require_widening
+from starmart.storage.evolution import SchemaChangeError, all_columns, only_widens, require_widening
 from starmart.storage.lake import BATCH, Lake
 from starmart.storage.state import RunLog
 from starmart.storage.workspace import Workspace
@@ -85,12 +85,17 @@ def land_dimensions(source: Database, day: date, lake: Lake) -> None:
     for_each(lake.spark, land, SALES.dimensions)
 
 
-def land_facts(source: Database, workspace: Workspace, from_midnight: bool = False) -> LandedFacts:
+def land_facts(
+    source: Database, workspace: Workspace, from_midnight: bool = False, expect_rows: bool = True
+) -> LandedFacts:
     """Write all facts if no watermark is saved, else those after it, as the source has them.
 
-    An empty delta is written only if it brings a new or wider column. A source without the time
+    An empty delta is landed only if it brings a new or wider column. A source without the time
     column, or with a type that does not hold the landed one, is an error and nothing is written.
 
+    A delta is read once, into a draft that becomes a batch if it has rows. Without ``expect_rows``
+    the source is first asked whether there are any, which is cheaper if there are none.
+
     ``from_midnight`` drops the watermark's time of day, for sources that can only be asked by day.
     """
     lake, before = workspace.lake, saved_watermark(workspace)
@@ -101,17 +106,24 @@ def land_facts(source: Database, workspace: Workspace, from_midnight: bool = Fal
         raise SchemaChangeError(f"the source's {SALES.facts} have no {SALES.time_column}")
     landed = lake.batch_columns(SALES.facts, lake.batch_names(SALES.facts))
     if before is None:
-        rows = source.table(SALES.facts)
+        rows, needs_rows = source.table(SALES.facts), False
     else:
         start = midnight(before) if from_midnight else before
         rows = source.rows_after(SALES.facts, SALES.time_column, start)
-        has_grown = bool(landed) and all_columns([landed, rows.schema]) != landed
-        if not has_grown and rows.isEmpty():
+        needs_rows = not landed or all_columns([landed, rows.schema]) == landed
+        ask_first = not (expect_rows and only_widens(landed, rows.schema))
+        if needs_rows and ask_first and rows.isEmpty():
             return LandedFacts(None, 0, before, before)
         rows = gathered(rows)
     require_widening(landed, rows.schema)
     rows, written = observed(rows, count=F.count("*"), last=_greatest_time().cast("string"))
-    lake.write_batch(SALES.facts, rows, name)
+    if needs_rows:
+        with lake.draft(rows) as draft:
+            if not written.get["count"]:
+                return LandedFacts(None, 0, before, before)
+            lake.publish_batch(SALES.facts, draft, name)
+    else:
+        lake.write_batch(SALES.facts, rows, name)
     count, last = written.get["count"], written.get["last"]
     if last is None:
         return LandedFacts(name, count, before, before)
@@ -138,7 +150,8 @@ def extract_facts(
     source: Database, run_at: datetime, workspace: Workspace, from_midnight: bool = False
 ) -> LandedFacts:
     """Land the new facts, and only then move the watermark."""
-    landed = land_facts(source, workspace, from_midnight)
+    is_repeat = any(entry["run_at"] == str(run_at) for entry in extract_log(workspace).last())
+    landed = land_facts(source, workspace, from_midnight, expect_rows=not is_repeat)
     commit_facts(landed, run_at, workspace)
     return landed
 

@@ -67,6 +67,13 @@ def all_columns(schemas: Iterable[StructType]) -> StructType:
     return StructType(list(fields.values()))
 
 
+def only_widens(table: StructType, batch: StructType) -> bool:
+    """Whether each column that both have keeps its type in the batch, or gets a wider one."""
+    stored, arriving = _by_name(table), _by_name(batch)
+    shared = stored.keys() & arriving.keys()
+    return all(holds(arriving[key].dataType, stored[key].dataType) for key in shared)
+
+
 def require_widening(table: StructType, batch: StructType) -> None:
     """Raise unless each column that both have keeps its type in the batch, or gets a wider one."""
     arriving = _by_name(batch)

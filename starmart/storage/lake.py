@@ -1,7 +1,8 @@
 """The lake: raw extracts kept as dated full snapshots and as named batches of facts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starmart.storage.evolution import all_columns
 from starmart.storage.files import Location, MissingDataError
-from starmart.storage.versioned import VersionedTable
+from starmart.storage.versioned import Stored, VersionedTable
 
 SNAPSHOT_DATE = "snapshot_date"
 BATCH = "lake_batch"
@@ -88,6 +89,21 @@ class Lake(Snapshots):
     def write_batch(self, table: str, rows: DataFrame, name: str) -> None:
         self._folder(table, BATCH, name).write(rows)
 
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator[Stored]:
+        """Write ``rows`` where no reader looks. Unless published, they end with the block."""
+        folder = self.root.new_temporary_folder()
+        try:
+            draft = Stored(folder / "rows", rows.schema)
+            rows.write.parquet(draft.folder.path)
+            yield draft
+        finally:
+            folder.remove()
+
+    def publish_batch(self, table: str, draft: Stored, name: str) -> None:
+        """As ``write_batch``, for rows that have been written as a ``draft``."""
+        self._folder(table, BATCH, name).adopt(draft)
+
     def batch_names(self, table: str, ending_after: datetime | None = None) -> list[str]:
         """The finished batches, less those known to end no later than ``ending_after``."""
         names = self._finished(table, BATCH)

@@ -63,6 +63,12 @@ class RunLog:
         lines = "".join(json.dumps(entry, default=str) + "\n" for entry in entries)
         (self._folder / f"{time.time_ns()}-{uuid.uuid4().hex[:8]}.json").write_text(lines)
 
+    def last(self) -> list[dict]:
+        """The entries that were recorded last, with their times as text."""
+        names = [name for name in self._folder.names() if name.endswith(".json")]
+        lines = (self._folder / names[-1]).read_text().splitlines() if names else []
+        return [json.loads(line) for line in lines]
+
     def read(self) -> DataFrame:
         reader = self._folder.spark.read.schema(self._columns)
         return reader.json(self._folder.path, mode="FAILFAST")

@@ -116,6 +116,19 @@ class VersionedTable:
             confirm(Stored(slot, rows.schema).read())
         _marker(slot, version).write_text(rows.schema.json())
 
+    def adopt(self, draft: Stored) -> None:
+        """Make a ``draft`` on the same file system the current version.
+
+        Its folder is moved into place. Only if older files lie there is it written again.
+        """
+        version = self.version() + 1
+        slot = _slot(self.root, version % self._keep)
+        if slot.exists():
+            self.write(draft.read())
+        else:
+            draft.folder.move_to(slot)
+            _marker(slot, version).write_text(draft.schema.json())
+
 
 @dataclass
 class _Contents:

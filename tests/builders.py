@@ -1,8 +1,10 @@
 """Small inputs for the tests, and ways to look at results. All names and values are made up."""
 
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -60,6 +62,19 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped for the test").isNull())
 
 
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the ``with`` block, the ids of the Spark jobs started in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count that rises by one whenever a job reads any of them."""
     reads = rows.sparkSession.sparkContext.accumulator(0)

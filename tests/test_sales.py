@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from starmart.operators import frames
 from starmart.plans.sales import (
     compaction,
     daily_mart,
@@ -35,6 +37,8 @@ from tests.builders import (
     sale,
     sales_table,
     shuffled,
+    started_jobs,
+    stored_files,
     values,
 )
 
@@ -70,6 +74,48 @@ class TestExtract:
         assert (workspace.lake.root / "sales").names() == ["lake_batch=full"]
         assert extract.saved_watermark(workspace) == jan(1, 9)
 
+    def test_a_delta_takes_one_pass_over_the_source(self, spark, workspace):
+        odd = [*[sale(jan(3), None, product=None)] * 2, sale(None, committed=jan(3))]
+        source = source_of(spark, sale(jan(1)), *odd)
+        extract_at(source, jan(2), workspace)
+        with started_jobs(spark) as jobs:
+            landed = extract_at(source, jan(4), workspace)
+        assert bag(workspace.lake.batch("sales", landed.batch)) == bag(sales_table(spark, *odd[:2]))
+        assert len(jobs) == 1
+
+    @pytest.mark.parametrize("large_input_bytes", [0, frames.LARGE_INPUT_BYTES])
+    def test_an_empty_or_failed_delta_leaves_no_draft(
+        self, spark, workspace, monkeypatch, large_input_bytes
+    ):
+        monkeypatch.setattr(frames, "LARGE_INPUT_BYTES", large_input_bytes)
+        sales = sales_table(spark, sale(jan(1)), sale(jan(9)))
+        narrower = sales.withColumn("prod_id", F.col("prod_id").cast("int"))
+        extract_at(TablesInMemory(sales=sales), jan(2), workspace)
+        before = stored_files(workspace.lake.root)
+        for rows, run_at in ((sales, jan(3)), (narrower, jan(4))):
+            assert extract_at(TablesInMemory(sales=rows), run_at, workspace).batch is None
+        with pytest.raises(Exception, match="stopped for the test"):
+            extract_at(TablesInMemory(sales=failing(sales)), jan(10), workspace)
+        assert stored_files(workspace.lake.root) == before
+        assert workspace.lake.root.names() == ["sales"]
+
+    def test_a_delta_replaces_its_own_batch_however_often_it_is_retried(self, spark, workspace):
+        source = source_of(spark, *(sale(jan(day)) for day in range(1, 6)))
+        extract_at(source, jan(1), workspace)
+        for last in range(2, 6):
+            extract.land_facts(DatabaseAsOf(source, jan(last)), workspace)
+            times = values(extract.landed_facts(workspace.lake), "time_id")
+            assert times == [jan(day) for day in range(1, last + 1)]
+        assert workspace.lake.root.names() == ["sales"]
+
+    def test_a_repeated_run_drafts_only_if_there_is_more(self, spark, workspace, monkeypatch):
+        source = source_of(spark, sale(jan(1)))
+        extract_at(source, jan(5), workspace)
+        with monkeypatch.context() as patch:
+            patch.setattr(workspace.lake, "draft", lambda _: pytest.fail("a draft was written"))
+            assert extract_at(source, jan(5), workspace).batch is None
+        assert extract_at(source_of(spark, sale(jan(1)), sale(jan(2))), jan(5), workspace).rows == 1
+
     def test_late_rows_never_lower_the_watermark(self, spark, workspace):
         source = source_of(spark, sale(jan(5)), sale(jan(1), committed=jan(7)))
         for run_at in (jan(6), jan(8)):
