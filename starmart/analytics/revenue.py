@@ -104,21 +104,37 @@ def running_revenue(sales: DataFrame, trailing_days: int = 28) -> DataFrame:
     """Each product's revenue per day with sales, for the year to date, and over the last days.
 
     The windows run over daily sums, so a best seller has no more rows in them than any product.
+    Both totals are differences of one running sum, which takes a single sort.
     """
-    daily = _dated_amounts(sales).groupBy("prod_id", F.to_date("time_id").alias("sale_date"))
-    by_day = Window.partitionBy("prod_id").orderBy(F.unix_date("sale_date"))
-    within_year = Window.partitionBy("prod_id", F.year("sale_date")).orderBy("sale_date")
+    daily = (
+        _dated_amounts(sales)
+        .groupBy("prod_id", F.to_date("time_id").alias("sale_date"))
+        .agg(F.sum("amount_sold").alias("sold"))
+        # Left to the windows, this shuffle would also carry the columns derived below.
+        .repartition("prod_id")
+        .withColumns({"day_number": F.unix_date("sale_date"), "year": F.year("sale_date")})
+    )
+    by_day = Window.partitionBy("prod_id").orderBy("day_number")
 
     def sold_until(days_back: int) -> Column:
         frame = by_day.rangeBetween(Window.unboundedPreceding, -days_back)
         return F.zeroifnull(F.sum("sold").over(frame))
 
-    trailing = sold_until(0) - sold_until(trailing_days)
-    return daily.agg(F.sum("amount_sold").alias("sold")).select(
+    running = daily.select(
+        "*",
+        sold_until(0).alias("total"),
+        sold_until(trailing_days).alias("before_trailing"),
+        F.lag("year").over(by_day).eqNullSafe(F.col("year")).alias("same_year"),
+    )
+    total = F.col("total")
+    at_new_year = F.when(~F.col("same_year"), total - F.col("sold"))
+    year_to_date = total - F.last(at_new_year, ignorenulls=True).over(by_day)
+    trailing = total - F.col("before_trailing")
+    return running.select(
         "prod_id",
         "sale_date",
         F.col("sold").cast(MONEY_TOTAL).alias("day_sold"),
-        F.sum("sold").over(within_year).cast(MONEY_TOTAL).alias("year_to_date"),
+        year_to_date.cast(MONEY_TOTAL).alias("year_to_date"),
         trailing.cast(MONEY_TOTAL).alias(f"trailing_{trailing_days}_days"),
     )
 

@@ -92,12 +92,12 @@ def physical_plan(rows: DataFrame) -> str:
     )
 
 
-def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
-    """Compute ``rows``, and give one of Spark's metrics for each shuffle, the last first."""
+def shuffled(rows: DataFrame) -> list[int]:
+    """Compute ``rows``, and tell how many rows each shuffle wrote, the last first."""
 
     def below(node) -> Iterator[int]:
         if node.nodeName() == "Exchange":
-            yield node.metrics().apply(metric).value()
+            yield node.metrics().apply("shuffleRecordsWritten").value()
         if node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         for place in range(node.children().size()):

@@ -13,8 +13,8 @@ from starmart.learning.offers import recommend
 from starmart.operators.profile import spelling_variants
 from starmart.plans.sales import late_rows, validation
 from starmart.plans.shop import lake_audit
-from starmart.storage.scratch import shared_folder
-from tests.builders import bag, jan, physical_plan, sale, sales_table
+from starmart.storage.scratch import materialize, shared_folder
+from tests.builders import bag, jan, physical_plan, sale, sales_table, shuffled
 
 PRODUCTS = "prod_id bigint, prod_category string"
 CART_LINES = "cart_id bigint, product_id bigint"
@@ -79,6 +79,30 @@ class TestRevenue:
             [(1, day(0), 100, 100, 100), (1, day(27), 10, 10, 110), (1, day(28), -1, 9, 9)]
         )
 
+    def test_running_revenue_shuffles_only_daily_sums_and_sorts_them_once(self, spark):
+        sales = materialize(sales_table(spark, *[sale(jan(1)), sale(jan(2))] * 50))
+        plan = physical_plan(revenue.running_revenue(sales))
+        by_product = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)[-1]
+        assert re.findall(r"(\w+)#", by_product) == ["prod_id", "sale_date", "sold"]
+        assert len(re.findall(r"\) Sort\n", plan)) == 1
+        assert shuffled(revenue.running_revenue(sales)) == [2, 2]
+
+    def test_running_revenue_is_exact_over_gaps_repeats_nulls_and_huge_amounts(self, spark):
+        most, first, later = Decimal("9999999999999999.99"), datetime(1969, 12, 31, 23), jan(2, 9)
+        skipped = [sale(None), sale(jan(3), None), sale(jan(3), product=None)]
+        sold = [*[sale(first, most)] * 20, sale(jan(1), "0"), sale(jan(2), "5"), sale(later, "-7")]
+        sales = sales_table(spark, *skipped, *sold, sale(jan(2), "0.01", product=2))
+        assert bag(revenue.running_revenue(sales)) == bag(
+            [
+                (1, first.date(), *[20 * most] * 3),
+                (1, day(1), 0, 0, 0),
+                (1, day(2), -2, -2, -2),
+                (2, day(2), *[Decimal("0.01")] * 3),
+            ]
+        )
+        assert revenue.running_revenue(sales_table(spark, *skipped)).isEmpty()
+        assert revenue.running_revenue(sales_table(spark)).isEmpty()
+
     def test_the_tenth_place_of_a_category_goes_to_the_lesser_id(self, spark, table):
         products = table(f"{PRODUCTS}, prod_name string", *((n, None, "same") for n in range(12)))
         sold = [sale(jan(1), product=n) for n in (*range(12), 11, 99, 99, 99)]
