sales_reconcile_and_repair: report from the stored table's tally

Symptom: The report scanned the whole fact table right after the second repair had counted it by day.
Evidence: On 3,048,000 sales the report's stage read 3,054,253 rows to make 38.
Fix: The fact table is tallied from storage once after the first repair, and the second repair and the report share that tally. If the second repair adds a load, the report scans the table anew.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 467 -> 293 s, shuffle 0.77 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 69 MB; at 6 GB of input CPU 1868 -> 1018 s, shuffle 5.93 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 24.67 -> 21.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 906 -> 76 MB; with hot keys, at 1 GB of input CPU 350 -> 303 s, shuffle 0.75 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 69 MB.

@@ -51,11 +51,15 @@ def row_checksum(columns: Sequence[str]) -> Column:
 
 def tally(rows: DataFrame, part: Part) -> Tally:
     """Scan a table once, for any number of comparisons by the same ``part``."""
-    return _tallies(rows.withColumn(SURPLUS, F.lit(1)), part)[0]
+    return _tallies(rows.withColumn(SURPLUS, F.lit(1)), part, [1])[1]
 
 
 def difference(
-    first: DataFrame, second: DataFrame, part: Part | None = None, first_tally: Tally | None = None
+    first: DataFrame,
+    second: DataFrame,
+    part: Part | None = None,
+    first_tally: Tally | None = None,
+    second_tally: Tally | None = None,
 ) -> Difference:
     """Pair the rows of two tables by all the columns of the first.
 
@@ -63,18 +67,18 @@ def difference(
     ``part``, which must have few values and is by default a bucket of the row's hash. Only the
     parts that differ are then compared row by row.
 
-    A ``first_tally`` at hand spares the first table its scan for checksums, provided that it was
-    taken over the columns and types that are compared now.
+    A table whose ``tally`` by the same ``part`` is at hand is not scanned for checksums, provided
+    that it was taken over the columns and types that are compared now.
     """
     columns, surplus = first.columns, F.col(SURPLUS)
     part = F.pmod(_row_hash(columns), HASH_BUCKETS) if part is None else part
     signed = first.withColumn(SURPLUS, F.lit(1)).unionByName(
         second.select(columns).withColumn(SURPLUS, F.lit(-1))
     )
-    if first_tally and first_tally.dtypes == signed.drop(SURPLUS).dtypes:
-        _, second_tally = _tallies(signed.where(surplus < 0), part)
-    else:
-        first_tally, second_tally = _tallies(signed, part)
+    given, dtypes = {1: first_tally, -1: second_tally}, signed.drop(SURPLUS).dtypes
+    if needed := [sign for sign, known in given.items() if not known or known.dtypes != dtypes]:
+        taken = _tallies(signed, part, needed)
+        first_tally, second_tally = taken.get(1, first_tally), taken.get(-1, second_tally)
     differing = {key for key, _ in first_tally.totals.items() ^ second_tally.totals.items()}
     copies = _in_parts(signed, part, differing).groupBy(columns)
     balance = copies.agg(F.sum(surplus).alias(SURPLUS))
@@ -117,15 +121,16 @@ def missing_rows(
     period: Part,
     ignored: Sequence[str] = (),
     source_tally: Tally | None = None,
+    target_tally: Tally | None = None,
 ) -> DataFrame:
     """The rows of ``source`` that ``target`` lacks, sought only in each ``period`` that differs.
 
     The result is that of ``source.exceptAll(target)``, which would make all copies of a row in one
     task. ``ignored`` columns are not compared. Where source rows differ in nothing else, those
-    returned get the greatest of their values. A ``source_tally`` must be by the same ``period``.
+    returned get the greatest of their values. Tallies at hand must be by the same ``period``.
     """
     compared = source.drop(*ignored)
-    lacking = difference(compared, target, period, source_tally).left_over
+    lacking = difference(compared, target, period, source_tally, target_tally).left_over
     if carried := [name for name in source.columns if name not in compared.columns]:
         key = F.struct(*compared.columns).alias("_key")
         wanted = lacking.select(key, SURPLUS)
@@ -139,14 +144,15 @@ def _expressions(part: Part) -> Sequence[Column]:
     return [part] if isinstance(part, Column) else part
 
 
-def _tallies(signed: DataFrame, part: Part) -> tuple[Tally, Tally]:
-    """The tallies of the rows whose ``SURPLUS`` is 1 and of those where it is -1, in one job."""
-    hashed, parts = signed.drop(SURPLUS), signed.groupBy(SURPLUS, *_expressions(part))
+def _tallies(signed: DataFrame, part: Part, signs: list[int]) -> dict[int, Tally]:
+    """For each of ``signs``, the tally of the rows that have it as ``SURPLUS``, all in one job."""
+    hashed = signed.drop(SURPLUS)
+    parts = signed.where(F.col(SURPLUS).isin(signs)).groupBy(SURPLUS, *_expressions(part))
     summed = parts.agg(F.count("*"), F.sum(row_checksum(hashed.columns)))
-    totals = {1: {}, -1: {}}
+    totals = {sign: {} for sign in signs}
     for sign, *key, count, checksum in summed.collect():
         totals[sign][tuple(key)] = count, checksum
-    return Tally(hashed.dtypes, totals[1]), Tally(hashed.dtypes, totals[-1])
+    return {sign: Tally(hashed.dtypes, totals[sign]) for sign in signs}
 
 
 def _in_parts(rows: DataFrame, part: Part, keys: Collection[tuple]) -> DataFrame:

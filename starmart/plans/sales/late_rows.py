@@ -103,26 +103,29 @@ def _repair_parts(sales: DataFrame) -> list[Column]:
     return [_sale_day(), F.datediff("committed_at", SALES.time_column) > 1]
 
 
-def tally_sales(source: DataFrame) -> Tally:
-    """The source's counts and checksums by day. Repairs can share them while it stays the same."""
-    return tally(source, _repair_parts(source))
+def tally_sales(sales: DataFrame) -> Tally:
+    """Counts and checksums by day. Repairs and their report can share them until sales change."""
+    return tally(sales, _repair_parts(sales))
 
 
 def repair_facts(
-    source: DataFrame, workspace: Workspace, source_tally: Tally | None = None
+    source: DataFrame,
+    workspace: Workspace,
+    source_tally: Tally | None = None,
+    stored_tally: Tally | None = None,
 ) -> DataFrame:
     """Append exactly the source rows that the fact table lacks, and return them.
 
     They are kept in the lake as a repair batch. A second repair finds nothing to add. A column that
     the source ever added or dropped is null in some loads, so rows are not compared by it.
 
-    Given its ``tally_sales``, the source is read only if the stored table differs from it.
+    A side whose ``tally_sales`` is given is read only if the two sides differ.
     """
     facts, lake = SALES.fact_table(workspace.warehouse), workspace.lake
     name = f"repair-{len(lake.batch_names(REPAIRS)) + 1:06}"
     ignored = facts.partial_columns()
     parts = _repair_parts(source.drop(*ignored))
-    missing = missing_rows(source, facts.read(), parts, ignored, source_tally)
+    missing = missing_rows(source, facts.read(), parts, ignored, source_tally, stored_tally)
     counted, written = observed(missing, rows=F.count("*"))
     lake.write_batch(REPAIRS, counted, name)
     repair = lake.batch(REPAIRS, name)
@@ -131,30 +134,38 @@ def repair_facts(
     return repair
 
 
+def _counted_days(sales: DataFrame, known: Tally | None) -> DataFrame:
+    """Numbers of ``rows`` that add up to the sales of each ``day``."""
+    if not known:
+        return sales.select(_sale_day(), F.lit(1).alias("rows"))
+    days = [(day, rows) for (day, *_), (rows, _) in known.totals.items()]
+    return literal_rows(sales.sparkSession, days, "day date, rows bigint")
+
+
 def reconciliation(
-    source: DataFrame, repair: DataFrame, repaired: DataFrame, source_tally: Tally | None = None
+    source: DataFrame,
+    repair: DataFrame,
+    repaired: DataFrame,
+    source_tally: Tally | None = None,
+    repaired_tally: Tally | None = None,
 ) -> DataFrame:
     """Per month of sale: rows in the source, loaded before the ``repair``, added, and there now.
 
-    Given its ``tally_sales``, the source is not read again.
+    A table whose ``tally_sales`` is given is not read again.
     """
-    one, no_amount = F.lit(1).alias("rows"), F.lit(None).alias("amount_sold")
-    if source_tally:
-        days = [(day, rows) for (day, *_), (rows, _) in source_tally.totals.items()]
-        source_counts = literal_rows(source.sparkSession, days, "day date, rows bigint")
-    else:
-        source_counts = source.select(_sale_day(), one)
     tables = {
-        "source": source_counts.select("day", "rows", no_amount),
-        "repair": repair.select(_sale_day(), one, "amount_sold"),
-        "repaired": repaired.select(_sale_day(), one, no_amount),
+        "source": labelled(_counted_days(source, source_tally), amount_sold=None),
+        "repair": repair.select(_sale_day(), F.lit(1).alias("rows"), "amount_sold"),
+        "repaired": labelled(_counted_days(repaired, repaired_tally), amount_sold=None),
     }
     stacked = union_all(labelled(rows, side=side) for side, rows in tables.items())
-    in_source, in_repair, in_table = (F.col("side") == side for side in tables)
+    in_source, in_repair, in_table = (
+        F.sum(F.when(F.col("side") == side, F.col("rows")).otherwise(0)) for side in tables
+    )
     return stacked.groupBy(month_of("day").alias("sale_month")).agg(
-        F.sum(F.when(in_source, F.col("rows")).otherwise(0)).alias("source_rows"),
-        (F.count_if(in_table) - F.count_if(in_repair)).alias("loaded_rows"),
-        F.count_if(in_repair).alias("missing_rows"),
-        or_zero(exact_sum(F.when(in_repair, F.col("amount_sold")))).alias("missing_amount"),
-        F.count_if(in_table).alias("rows_after_repair"),
+        in_source.alias("source_rows"),
+        (in_table - in_repair).alias("loaded_rows"),
+        in_repair.alias("missing_rows"),
+        or_zero(exact_sum("amount_sold")).alias("missing_amount"),
+        in_table.alias("rows_after_repair"),
     )

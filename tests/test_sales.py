@@ -281,6 +281,26 @@ class TestLateRows:
         assert report.collect() == [(date(2024, 1, 1), 3, 2, 1, 1, 3)]
         assert reads.value == 2 * len(rows)
 
+    def test_a_tallied_fact_table_that_is_whole_is_not_opened_again(self, spark, workspace):
+        facts, source = SALES.fact_table(workspace.warehouse), sales_table(spark, sale(jan(1)))
+        facts.load(source)
+        tallies = late_rows.tally_sales(source), late_rows.tally_sales(facts.read())
+        # Deliberate damage, made up for the test, which a scan would trip over.
+        for file in Path(workspace.warehouse.root.path).rglob("*.parquet"):
+            file.write_bytes(b"no longer Parquet")
+        repair = late_rows.repair_facts(source, workspace, *tallies)
+        report = late_rows.reconciliation(source, repair, facts.read(), *tallies)
+        assert report.collect() == [(date(2024, 1, 1), 1, 1, 0, 0, 1)]
+
+    def test_an_outdated_tally_of_the_fact_table_doubles_nothing(self, spark, workspace):
+        rows = [sale(jan(1)), sale(jan(1)), sale(None)]
+        facts, source = SALES.fact_table(workspace.warehouse), sales_table(spark, *rows)
+        facts.load(sales_table(spark, rows[0]))
+        stored = late_rows.tally_sales(facts.read())
+        for _ in range(2):
+            late_rows.repair_facts(source, workspace, stored_tally=stored)
+        assert bag(facts.read()) == bag(source)
+
     @pytest.mark.parametrize("tallied", [True, False])
     def test_the_report_counts_nulls_copies_and_strays(self, spark, workspace, tallied):
         rows = [*[sale(jan(1), "2.50")] * 3, *[sale(None, None, product=None)] * 2, sale(jan(9))]
@@ -288,8 +308,9 @@ class TestLateRows:
         facts.load(sales_table(spark, *rows[2:4], sale(datetime(2024, 2, 29))))
         tally = late_rows.tally_sales(source) if tallied else None
         repair = late_rows.repair_facts(source, workspace, tally)
-        assert late_rows.repair_facts(source, workspace, tally).isEmpty()
-        assert bag(late_rows.reconciliation(source, repair, facts.read(), tally)) == bag(
+        stored = late_rows.tally_sales(facts.read()) if tallied else None
+        assert late_rows.repair_facts(source, workspace, tally, stored).isEmpty()
+        assert bag(late_rows.reconciliation(source, repair, facts.read(), tally, stored)) == bag(
             [
                 (date(2024, 1, 1), 4, 1, 3, 6, 4),
                 (date(2024, 2, 1), 0, 1, 0, 0, 1),
